@@ -1,0 +1,210 @@
+"""A model as tables.
+
+Vectors grow with the data and stay in DataFrames. For training, all tensors share one layout, *weight
+rows*: ``tensor``, ``row_no`` and the numbers ``vec``. The row number is the index of a user or an item,
+the input of a kernel, or 0 for a bias.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tacitrec.functions.arrow import to_lists, to_matrix
+from tacitrec.functions.lists import sum_of_squares
+from tacitrec.model.network import ITEM, SIDES, USER, Network, Shape
+from tacitrec.operators.joins import join_lookup
+from tacitrec.operators.numbering import number_rows
+from tacitrec.session import side_by_side
+from tacitrec.sources.tables import small_table
+
+WEIGHT_ROWS = "tensor string, row_no bigint, vec array<double>"
+LAYERS = "layer_no bigint, kernel array<array<double>>, bias array<double>"
+
+
+@dataclass(frozen=True)
+class VectorTable:
+    """The users or the items of a model: ``<name>_id``, ``<name>_ix`` and, once it has weights, ``vec``.
+
+    Ids and indexes are distinct. ``is_dense`` says that the indexes are known to run from 0 without gaps.
+    """
+
+    name: str
+    table: DataFrame
+    rows: int
+    is_dense: bool = False
+
+    @property
+    def id(self) -> str:
+        """The name of the raw id column."""
+        return f"{self.name}_id"
+
+    @property
+    def ix(self) -> str:
+        """The name of the index column."""
+        return f"{self.name}_ix"
+
+    def with_indexes(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add the index of each row's raw id."""
+        return join_lookup(rows, self.table.select(self.id, self.ix), self.id, how, lookup_rows=self.rows)
+
+    def with_ids(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add the raw id of each row's index."""
+        return join_lookup(rows, self.table.select(self.id, self.ix), self.ix, how, lookup_rows=self.rows)
+
+    def densely_indexed(self) -> VectorTable:
+        """The same rows, numbered from 0 in index order, as sampling needs them."""
+        if self.is_dense:
+            return self
+        numbered = number_rows(self.table.withColumnRenamed(self.ix, "old_ix"), ["old_ix"], self.ix)
+        return replace(self, table=numbered.table.select(self.table.columns), is_dense=True)
+
+    def indexed_like(self, other: VectorTable) -> VectorTable:
+        """The same vectors under the indexes that another table gives their ids."""
+        joined = other.table.select(self.id, self.ix).join(self.table.select(self.id, "vec"), self.id)
+        return replace(other, table=joined)
+
+    def with_vectors(self, weights: DataFrame) -> VectorTable:
+        """The same ids and indexes with the vectors from a table of weight rows."""
+        vectors = weights.where(F.col("tensor") == self.name).select(F.col("row_no").alias(self.ix), "vec")
+        return replace(self, table=self.table.drop("vec").join(vectors, self.ix).select(self.id, self.ix, "vec"))
+
+
+@dataclass(frozen=True)
+class ModelSize:
+    """A shape together with the numbers of users and items."""
+
+    shape: Shape
+    users: int
+    items: int
+
+    def rows(self, side: str) -> int:
+        """The number of vectors of one side."""
+        return self.users if side == USER else self.items
+
+    def values(self, *sides: str) -> int:
+        """How many numbers the vectors of these sides hold."""
+        return sum(map(self.rows, sides)) * self.shape.width
+
+
+@dataclass(frozen=True)
+class Model:
+    """User vectors, item vectors and layers."""
+
+    users: VectorTable
+    items: VectorTable
+    network: Network
+
+    @classmethod
+    def load(cls, users: DataFrame, items: DataFrame, layers: DataFrame) -> Model:
+        """A model from its three tables. Raises ``ValueError`` unless their shapes fit together."""
+        is_sound = "forall(vec, number -> abs(number) < double('inf')) <=> true AS is_sound"
+        user_shapes, item_shapes = (
+            table.selectExpr(f"'{side}' AS side", "array_size(vec) AS width", is_sound, f"{side}_ix AS ix")
+            for side, table in ((USER, users), (ITEM, items))
+        )
+        census = user_shapes.union(item_shapes).groupBy("side", "width", "is_sound")
+        census = census.agg(F.count("*"), F.expr("min(ix) = 0 AND max(ix) = count(*) - 1"))
+        groups, network = side_by_side(users.sparkSession, census.collect, lambda: _read_network(layers))
+        extents = dict.fromkeys(SIDES, (0, True))
+        for side, width, sound, count, is_dense in groups:
+            if width != network.shape.width or not sound:
+                raise ValueError(f"{count} {side} vectors are not {network.shape.width} finite numbers")
+            extents[side] = (count, is_dense)
+        return cls(VectorTable(USER, users, *extents[USER]), VectorTable(ITEM, items, *extents[ITEM]), network)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the model's tables."""
+        return self.users.table.sparkSession
+
+    @property
+    def size(self) -> ModelSize:
+        """The model's shape and numbers of vectors."""
+        return ModelSize(self.network.shape, self.users.rows, self.items.rows)
+
+    def facing(self, side: str) -> tuple[VectorTable, VectorTable]:
+        """The table of the named side, and that of the other."""
+        return (self.users, self.items) if side == USER else (self.items, self.users)
+
+    def densely_indexed(self) -> Model:
+        """The same model with both sides numbered from 0 without gaps."""
+        return replace(self, users=self.users.densely_indexed(), items=self.items.densely_indexed())
+
+    def index_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose ``user_id`` and ``item_id`` the model knows, with its indexes for them."""
+        return self.items.with_indexes(self.users.with_indexes(pairs, "inner"), "inner")
+
+    def fingerprint(self) -> int:
+        """A hash of all weights, by which a job recognizes the model of an earlier attempt."""
+        return self.weights().agg(F.bit_xor(F.xxhash64("tensor", "row_no", "vec"))).first()[0]
+
+    def describe(self) -> DataFrame:
+        """Per tensor: its number of ``weights``, their ``sum_squares`` and, for a side, its ``mapped_ids``."""
+        return (
+            self.weights()
+            .groupBy("tensor")
+            .agg(
+                F.sum(F.size("vec")).alias("weights"),
+                F.sum(sum_of_squares("vec")).alias("sum_squares"),
+                F.when(F.col("tensor").isin(*SIDES), F.count("*")).alias("mapped_ids"),
+            )
+        )
+
+    def layers(self) -> DataFrame:
+        """The layers in the form that :meth:`load` takes."""
+        rows = [
+            {"layer_no": number, "kernel": kernel.tolist(), "bias": bias.tolist()}
+            for number, (kernel, bias) in enumerate(zip(self.network.kernels, self.network.biases, strict=True), 1)
+        ]
+        return small_table(self.spark, rows, LAYERS).coalesce(1)
+
+    def weights(self) -> DataFrame:
+        """All tensors as weight rows."""
+        users, items = (
+            side.table.selectExpr(f"'{side.name}' AS tensor", f"{side.ix} AS row_no", "CAST(vec AS array<double>)")
+            for side in (self.users, self.items)
+        )
+        dense = [weight_rows(name, np.arange(len(tensor)), vec=tensor) for name, tensor in self.network.tensors().items()]
+        return users.union(items).union(self.spark.createDataFrame(pa.concat_tables(dense)).coalesce(1))
+
+
+def weight_rows(tensor: str, row_nos: np.ndarray, **matrices: np.ndarray) -> pa.Table:
+    """The weight rows of one tensor, with a list column for each matrix."""
+    lists = {name: to_lists(matrix) for name, matrix in matrices.items()}
+    return pa.table({"tensor": pa.repeat(tensor, len(row_nos)), "row_no": pa.array(row_nos, pa.int64()), **lists})
+
+
+def split_tensors(rows: pa.Table) -> dict[str, pa.Table]:
+    """Collected weight rows by tensor, each in row order."""
+    names = pc.unique(rows["tensor"]).to_pylist()
+    return {name: rows.filter(pc.equal(rows["tensor"], name)).sort_by("row_no") for name in names}
+
+
+def network_of(tensors: Mapping[str, pa.Table]) -> Network:
+    """The layers among the result of :func:`split_tensors`."""
+    return Network.from_tensors({name: to_matrix(rows["vec"]) for name, rows in tensors.items() if name not in SIDES})
+
+
+def single_weights(weights: DataFrame, *kept: str, **lists: str) -> DataFrame:
+    """One row per ``tensor``, ``row_no`` and ``col_no``. Each keyword names a column for a list's entries."""
+    entries = F.posexplode(F.arrays_zip(*lists.values())).alias("col_no", "entry")
+    return weights.select("tensor", "row_no", *kept, entries).select(
+        "tensor", "row_no", "col_no", *kept, *[F.col(f"entry.{source}").alias(name) for name, source in lists.items()]
+    )
+
+
+def _read_network(layers: DataFrame) -> Network:
+    rows = sorted(layers.select("layer_no", "kernel", "bias").collect(), key=lambda row: row["layer_no"])
+    if [row["layer_no"] for row in rows] != list(range(1, len(rows) + 1)):
+        raise ValueError("the layers must be numbered from 1 without gaps")
+    return Network(
+        tuple(np.array(row["kernel"], np.float64) for row in rows),
+        tuple(np.array(row["bias"], np.float64) for row in rows),
+    )

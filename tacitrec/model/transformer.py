@@ -1,0 +1,29 @@
+"""Scoring as a stage of a Spark ML pipeline."""
+
+from __future__ import annotations
+
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+
+from tacitrec.operators.scoring import score
+from tacitrec.sources.model_store import ModelStore
+
+
+class PairScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``logit``, ``score`` and ``class_id`` to rows with a ``user_id`` and an ``item_id``.
+
+    It scores with the newest completed recommender in a model store, so a saved pipeline picks up each
+    newly published model.
+    """
+
+    store_folder = Param(Params._dummy(), "store_folder", "the folder of the model store", TypeConverters.toString)
+
+    def __init__(self, store_folder: str | None = None):
+        super().__init__()
+        if store_folder is not None:
+            self.set(self.store_folder, store_folder)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return score(dataset, ModelStore(dataset.sparkSession, self.getOrDefault(self.store_folder)).load())

@@ -1,0 +1,92 @@
+"""Joins and fan-outs that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from tacitrec.functions.arithmetic import ceil_div
+from tacitrec.session import Limits
+from tacitrec.sources.scratch import stage
+
+# Keys past this many of the most frequent ones each hold too small a share to slow a join down.
+_SALTED_KEYS = 100_000
+
+# Below this many rows per task, starting more tasks costs more than it saves.
+_ROWS_WORTH_A_TASK = 1 << 15
+
+
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    lookup_rows: int,
+    row_values: int = 8,
+) -> DataFrame:
+    """Join many facts, whose keys may be skewed, with a table that has few rows per key.
+
+    The lookup is broadcast if its ``lookup_rows`` (a count or an upper bound) of ``row_values`` numbers
+    each are within the limit. Otherwise both sides are shuffled, with the facts of each frequent key
+    spread over several tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    limits = Limits.of(facts.sparkSession)
+    if lookup_rows * row_values <= limits.broadcast_values:
+        return facts.join(F.broadcast(lookup), keys, how)
+    return _join_salted(facts, lookup, keys, how, limits.group_rows)
+
+
+def _join_salted(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, group_rows: int) -> DataFrame:
+    frequent = stage(
+        facts.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / group_rows).alias("_ways"))
+        .where(F.col("_ways") > 1)
+        .orderBy(F.desc("_ways"))
+        .limit(_SALTED_KEYS)
+        .select(F.xxhash64(*keys).alias("_key_hash"), "_ways")
+        .groupBy("_key_hash")
+        .agg(F.max("_ways").alias("_ways")),
+        "frequent-keys",
+    )
+    if not frequent.rows:
+        return facts.join(lookup, keys, how)
+
+    def with_ways(side: DataFrame) -> DataFrame:
+        key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+        hashed = side.withColumn("_key_hash", key_hash)
+        return hashed.join(F.broadcast(frequent.table), "_key_hash", "left").drop("_key_hash")
+
+    # The salt is a function of the row, so a repeated task sends every row the same way again.
+    ways = F.coalesce("_ways", F.lit(1))
+    row_hash = F.xxhash64(*[field.name for field in facts.schema if isinstance(field.dataType, AtomicType)])
+    salted_facts = with_ways(facts).withColumn("_salt", F.pmod(row_hash, ways)).drop("_ways")
+    copies = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
+    return salted_facts.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def task_count(table: DataFrame, work_rows: int) -> int:
+    """How many tasks should share the work on ``work_rows`` rows."""
+    spark = table.sparkSession
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil_div(work_rows, _ROWS_WORTH_A_TASK))
+    return max(1, to_fill_cores, min(ceil_div(work_rows, 1 << 22), 1 << 17))
+
+
+def spread(table: DataFrame, keys: Sequence[str], work_rows: int) -> DataFrame:
+    """Repartition rows that are about to grow into ``work_rows``, which Spark cannot foresee."""
+    return table.repartition(task_count(table, work_rows), *keys)
+
+
+def explode_range(table: DataFrame, name: str, start: Column, stop: Column) -> DataFrame:
+    """One row per integer from ``start`` up to ``stop``, without ever building the range as one array."""
+    size = Limits.of(table.sparkSession).block_rows
+    return (
+        table.where(start < stop)
+        .withColumn("_first", F.explode(F.sequence(start.cast("bigint"), stop - 1, F.lit(size))))
+        .withColumn(name, F.explode(F.sequence("_first", F.least(F.col("_first") + size, stop) - 1)))
+        .drop("_first")
+    )

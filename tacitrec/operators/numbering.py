@@ -1,0 +1,72 @@
+"""Row numbers and running totals over a whole table, or over groups of any size, without one big task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tacitrec.functions.arithmetic import quotient
+from tacitrec.functions.lists import number_list
+from tacitrec.operators.joins import join_lookup
+from tacitrec.session import Limits
+from tacitrec.sources.scratch import Staged, stage
+
+# monotonically_increasing_id() counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
+
+def number_rows(table: DataFrame, order_by: Sequence[Column | str], name: str, **measures: Column) -> Staged:
+    """Number all rows from 0 without gaps. ``order_by`` must leave no ties between different rows.
+
+    The rows are sorted in ranges and written with their place in their range, so the numbers hold
+    whatever is recomputed later. Only one count per range is collected.
+    """
+    seated = table.orderBy(*order_by).withColumn("_seat", F.monotonically_increasing_id())
+    staged = stage(seated, "numbered", last_seat=F.max("_seat"), **measures)
+    number = F.col("_seat")
+    if staged.rows and staged.measures["last_seat"] != staged.rows - 1:
+        rows_before = _total_before(staged.table, F.shiftright("_seat", _ROW_BITS), F.lit(1))
+        number = rows_before + number % (1 << _ROW_BITS)
+    return replace(staged, table=staged.table.withColumn(name, number).drop("_seat"))
+
+
+def number_within(
+    table: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    name: str,
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Number the rows of each group from 0. Keys must not be null.
+
+    A window does it if ``largest_group`` shows that every group fits one task. Otherwise the whole table
+    is numbered, with a large group spanning many ranges, and each group's first number is subtracted.
+    """
+    if largest_group is not None and largest_group <= Limits.of(table.sparkSession).group_rows:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+        return table.withColumn(name, place.cast("bigint") - 1)
+    numbered = number_rows(table, [*keys, *order_by], name)
+    firsts = numbered.table.groupBy(*keys).agg(F.min(name).alias("_first"))
+    joined = join_lookup(numbered.table, firsts, keys, lookup_rows=numbered.rows)
+    return joined.select(*table.columns, (F.col(name) - F.col("_first")).alias(name))
+
+
+def running_total(table: DataFrame, index: str, size: int, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, along a dense ``index`` below ``size``."""
+    span = max(Limits.of(table.sparkSession).block_rows, math.isqrt(size))
+    bucket = quotient(index, span)
+    so_far = Window.partitionBy(bucket).orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(value).over(so_far)
+    return table.withColumn(name, total + _total_before(table, bucket, F.col(value)) if size > span else total)
+
+
+def _total_before(table: DataFrame, bucket: Column, value: Column) -> Column:
+    """For a row, the sum of ``value`` over all lower buckets. Buckets are few and count from 0."""
+    totals = dict(table.groupBy(bucket).agg(F.sum(value)).collect())
+    before = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    return F.get(number_list(list(before)), bucket.cast("int"))

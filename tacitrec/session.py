@@ -1,0 +1,63 @@
+"""The Spark session, the size limits read from it, and running independent jobs side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, fields
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    app_name: str = "tacitrec", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside one process on this machine."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+@dataclass(frozen=True)
+class Limits:
+    """How much may be held in one place. Limits choose between plans; they never change a result.
+
+    Each is read from the session setting ``spark.tacitrec.<name>``.
+
+    Attributes:
+        broadcast_values: the most numbers that a broadcast table or model may hold.
+        group_rows: the most rows of one key that go to one task; larger groups are split.
+        block_rows: the length of one collected list, and of one side of a scoring tile.
+    """
+
+    broadcast_values: int = 1 << 24
+    group_rows: int = 1 << 20
+    block_rows: int = 1 << 12
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Limits:
+        """The limits that the session sets."""
+        return cls(*(int(spark.conf.get(f"spark.tacitrec.{f.name}", str(f.default))) for f in fields(cls)))
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order."""
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

@@ -1,0 +1,87 @@
+"""Small files and folder listings on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+import json
+import posixpath
+import uuid
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a plain file is at the path."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int | None:
+    """The size of all files below a folder, or None if there is no such folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength() if system.exists(location) else None
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    if not system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not rename {draft} to {path}")
+
+
+def write_json_lines(spark: SparkSession, path: str, records: Iterable[Mapping]) -> None:
+    """Write a new file with one JSON record per line. Readers see all of it or nothing."""
+    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write("".join(json.dumps(record) + "\n" for record in records).encode())
+    finally:
+        stream.close()
+    publish(spark, draft, path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The one JSON record in a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+class OwnFolder:
+    """A folder under a fresh name: the only kind of path that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self._spark = spark
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
