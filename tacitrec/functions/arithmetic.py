@@ -18,4 +18,4 @@ def next_multiple(count: int, step: int) -> int:
 
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:
     """Integer division of numbers that are not negative, without a detour through doubles."""
-    return F.call_function("div", dividend, F.lit(divisor).cast("bigint"))
+    return F.call_function("div", dividend, F.lit(divisor))

@@ -14,7 +14,7 @@ def to_array(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type | str = np.float64) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
     values = to_array(pc.list_flatten(lists)).astype(dtype, copy=False)
     return values.reshape(len(lists), len(values) // max(len(lists), 1))

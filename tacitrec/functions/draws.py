@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from tacitrec.functions.arrow import to_array
 
-_FEISTEL_PASSES = 8
+_FEISTEL_PASSES = 6
 
 
-def random_below(bound: Column | int, seed: int, purpose: str, *key: Column | str) -> Column:
-    """A uniform integer from 0 up to ``bound``; different purposes draw independently."""
-    return F.pmod(F.xxhash64(F.lit(f"{seed}:{purpose}"), *key), F.lit(bound).cast("bigint"))
+def random_key(seed: int, purpose: str, *key: Column | str) -> Column:
+    """64 random bits for each value of the key; different purposes draw independently."""
+    return F.xxhash64(F.lit(f"{seed}:{purpose}"), *key)
+
+
+def random_below(bound: int, seed: int, purpose: str, *key: Column | str) -> Column:
+    """A uniform integer from 0 up to ``bound``."""
+    return F.pmod(random_key(seed, purpose, *key), F.lit(bound))
 
 
 def random_signed_unit(seed: int, purpose: str, *key: Column | str) -> Column:
@@ -26,6 +31,17 @@ def random_signed_unit(seed: int, purpose: str, *key: Column | str) -> Column:
     return random_below(1 << 53, seed, purpose, *key) / float(1 << 52) - 1.0
 
 
+def stream_bits(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Inside a task: the 64 random bits at a given place of the endless stream that a :func:`random_key` starts.
+
+    This is SplitMix64, from Steele et al., "Fast Splittable Pseudorandom Number Generators" (2014).
+    """
+    bits = keys.view(np.uint64) + places.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ (bits >> np.uint64(31))).view(np.int64)
+
+
 def shuffled_position(element: Column | str, size: int, seed: int, epoch: Column | str) -> Column:
     """Where an element of ``0 .. size - 1`` lands in its epoch's pseudo-random permutation.
 
@@ -34,31 +50,25 @@ def shuffled_position(element: Column | str, size: int, seed: int, epoch: Column
 
     @F.arrow_udf("bigint")
     def position(elements: pa.Array, keys: pa.Array) -> pa.Array:
-        return pa.array(_permute(to_array(elements), to_array(keys), size))
+        return pa.array(permute(to_array(elements), to_array(keys), size))
 
-    return position(element, F.xxhash64(F.lit(f"{seed}:shuffle"), epoch))
+    return position(element, random_key(seed, "shuffle", epoch))
 
 
-def _permute(elements: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
-    """A keyed Feistel network on the next power of four, repeated until a value falls below ``size``.
+def permute(elements: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
+    """A keyed Feistel network on the next power of two, repeated until a value falls below ``size``.
 
     This is the cycle walking of Black and Rogaway, "Ciphers with Arbitrary Finite Domains" (2002).
     """
-    half_bits = np.uint64(max(((size - 1).bit_length() + 1) // 2, 3))
-    low_half = (np.uint64(1) << half_bits) - np.uint64(1)
-    positions, keys = elements.astype(np.uint64), keys.view(np.uint64)
+    bits = max((size - 1).bit_length(), 6)
+    low_bits = bits // 2
+    positions = elements.astype(np.int64)
     walking = np.arange(len(positions))
     while len(walking):
-        left, right, key = positions[walking] >> half_bits, positions[walking] & low_half, keys[walking]
-        for turn in range(_FEISTEL_PASSES):
-            left, right = right, left ^ (_scramble(key + right + np.uint64(turn << 40)) & low_half)
-        positions[walking] = (left << half_bits) | right
+        (high, low), key = np.divmod(positions[walking], 1 << low_bits), keys[walking]
+        for turn in range(0, _FEISTEL_PASSES, 2):
+            high ^= stream_bits(key, low + (turn << 40)) & ((1 << (bits - low_bits)) - 1)
+            low ^= stream_bits(key, high + ((turn + 1) << 40)) & ((1 << low_bits) - 1)
+        positions[walking] = (high << low_bits) | low
         walking = walking[positions[walking] >= size]
-    return positions.astype(np.int64)
-
-
-def _scramble(bits: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer."""
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> np.uint64(31))
+    return positions

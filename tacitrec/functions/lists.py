@@ -18,24 +18,24 @@ def number_list(numbers: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
 
 
-def has_null_entry(values: str) -> Column:
-    """Whether a list holds a null."""
-    return F.exists(values, F.isnull)
+def has_null_entry(*lists: str) -> Column:
+    """Whether any of the lists holds a null."""
+    return F.expr(" OR ".join(f"exists({values}, entry -> entry IS NULL)" for values in lists))
 
 
-def is_whole(values: str, length: int) -> Column:
-    """Whether a list has exactly ``length`` entries and no null among them."""
-    return F.array_size(values).eqNullSafe(length) & ~has_null_entry(values)
+def is_whole(length: int, *lists: str) -> Column:
+    """Whether each of the lists has exactly ``length`` entries and no null among them."""
+    return F.expr(" AND ".join(f"array_size({values}) <=> {length}" for values in lists)) & ~has_null_entry(*lists)
 
 
 def sum_of_squares(values: str) -> Column:
     """The sum of the squares of a list of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+    return F.expr(f"aggregate({values}, 0D, (total, entry) -> total + entry * entry)")
 
 
-def collect_in_order(place: Column | str, value: Column) -> Column:
-    """Aggregate a group's values into a list ordered by ``place``. The caller bounds the group."""
-    return F.sort_array(F.collect_list(F.struct(place, value.alias("entry"))))["entry"]
+def collect_in_order(place: str, value: str) -> Column:
+    """Aggregate the SQL expression ``value`` into a list ordered by ``place``. The caller bounds the group."""
+    return F.expr(f"sort_array(collect_list(struct({place}, {value} AS entry))).entry")
 
 
 def count_leading(values: Column, holds: Callable[[Column, Column], Column]) -> Column:

@@ -13,12 +13,7 @@ TOP_K = 10
 
 def sigmoid(logit: str) -> Column:
     """The probability of a logit; 0 or 1 rather than NaN at the extremes."""
-    return 1.0 / (1.0 + F.exp(-F.col(logit)))
-
-
-def discounted_gain(position: Column, cutoff: int = TOP_K) -> Column:
-    """The NDCG of a list whose one relevant item is at ``position``, counted from 0."""
-    return F.when(position < cutoff, math.log(2) / F.log(position + 2)).otherwise(0.0)
+    return F.expr(f"1 / (1 + exp(-{logit}))")
 
 
 def finite(number: Column) -> Column:

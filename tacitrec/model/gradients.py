@@ -1,4 +1,4 @@
-"""Loss and gradient of a table of examples: ``user_ix``, ``item_ix`` and ``label``.
+"""Loss and gradient of a table of examples: ``user_ix``, ``item_ix``, ``label`` and their ``bundle``.
 
 Each task sums its examples' gradients per vector before anything is shuffled or collected. Examples with
 an index that the model lacks are left out.
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.functions.arrow import to_array
-from tacitrec.model.network import ITEM, SIDES, USER, Network, Projected, cross_entropy
+from tacitrec.model.network import ITEM, SIDES, USER, Network, cross_entropy
 from tacitrec.model.placement import Placement, Vectors
 from tacitrec.model.tables import WEIGHT_ROWS, Model, weight_rows
-from tacitrec.operators.records import record_examples, record_is_whole
+from tacitrec.sources.schemas import declared
 from tacitrec.sources.scratch import Staged, stage
 
+EXAMPLE_COLUMNS = ("bundle", "user_ix", "item_ix", "label")
+
 # Gradient rows come with one more row under this tensor name: the summed loss and the number of examples.
 TOTALS = "totals"
 
@@ -41,41 +43,26 @@ class Loss(NamedTuple):
         return Loss(self.total + other.total, self.examples + other.examples)
 
 
-def example_losses(placement: Placement, examples: DataFrame, count: int, *keys: str) -> DataFrame:
+def example_losses(placement: Placement, examples: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
     """The summed ``loss`` and number of usable ``examples`` by ``keys``, for at most ``count`` examples."""
 
     def losses(rows: pa.Table, network: Network, vectors: Mapping[str, Vectors]) -> pa.Table:
         rows, used, places = _usable(rows, vectors)
         users, items = (network.project(side, used[side].values) for side in SIDES)
-        users = Projected(*(part.take(places[USER], axis=1) for part in users))
-        logits = network.list_logits(users, items, places[ITEM][:, None])[:, 0]
+        logits = network.list_logits(users.take(places[USER]), items, places[ITEM][:, None])[:, 0]
         loss = pa.array(cross_entropy(logits, to_array(rows["label"])))
         sums = rows.append_column("loss", loss).group_by(keys, use_threads=False)
         totals = sums.aggregate([("loss", "sum"), ("loss", "count")])
         return totals.select([*keys, "loss_sum", "loss_count"])
 
-    key_fields = [f"{name} {kind}" for name, kind in examples.select(*keys).dtypes]
-    partial = placement.map(examples, losses, ", ".join([*key_fields, "loss_sum double", "loss_count bigint"]), count)
-    return partial.groupBy(*keys).agg(F.sum("loss_sum").alias("loss"), F.sum("loss_count").alias("examples"))
-
-
-def record_losses(model: Model, records: DataFrame, record_size: int) -> DataFrame:
-    """Per whole record: its usable ``examples``, and their summed loss over their number and over its size."""
-    examples = record_examples(records, record_size)
-    losses = example_losses(Placement.of(model), examples, records.count() * record_size, "record_id")
-    whole = records.where(record_is_whole(record_size)).select("record_id", "cycle")
-    return whole.join(losses, "record_id", "left").selectExpr(
-        "record_id",
-        "cycle",
-        "int(coalesce(examples, 0)) AS examples",
-        "coalesce(loss / examples, 0) AS mean_loss",
-        f"coalesce(loss / {record_size}, 0) AS batch_loss",
-    )
+    schema = declared(examples.selectExpr(*keys, "0D AS loss_sum", "0L AS loss_count"))
+    partial = placement.map(examples.select(*keys, *EXAMPLE_COLUMNS), losses, schema, count)
+    return partial.groupBy(*keys).agg(F.expr("sum(loss_sum) AS loss"), F.expr("sum(loss_count) AS examples"))
 
 
-def partial_gradients(placement: Placement, examples: DataFrame, count: int) -> DataFrame:
+def partial_gradients(placement: Placement, examples: DataFrame, count: int | None) -> DataFrame:
     """Weight rows that add up to the gradient of the summed loss, with :data:`TOTALS` rows among them."""
-    return placement.map(examples, _gradient_rows, WEIGHT_ROWS, count)
+    return placement.map(examples.select(*EXAMPLE_COLUMNS), _gradient_rows, WEIGHT_ROWS, count)
 
 
 def add_up(partials: DataFrame, network: Network) -> DataFrame:
@@ -85,9 +72,9 @@ def add_up(partials: DataFrame, network: Network) -> DataFrame:
     return partials.groupBy("tensor", "row_no").agg(F.expr(f"slice(array({sums}), 1, max(size(vec))) AS vec"))
 
 
-def stage_gradients(placement: Placement, examples: DataFrame, count: int) -> tuple[Staged, Loss]:
+def stage_gradients(placement: Placement, examples: DataFrame, count: int | None = None) -> tuple[Staged, Loss]:
     """The gradient of the summed loss as a written table, and that loss."""
-    totals = F.any_value(F.when(F.col("tensor") == TOTALS, F.col("vec")), True)
+    totals = f"any_value(IF(tensor = '{TOTALS}', vec, NULL), true)"
     summed = stage(add_up(partial_gradients(placement, examples, count), placement.network), "gradients", totals=totals)
     total, usable = summed.measures["totals"] or (0.0, 0)
     return summed, Loss(total, int(usable))
@@ -96,13 +83,13 @@ def stage_gradients(placement: Placement, examples: DataFrame, count: int) -> tu
 def with_mean_gradient(weights: DataFrame, summed: DataFrame, loss: Loss) -> DataFrame:
     """Add the ``gradient`` of the mean loss to every weight row: zeros where no example touched it."""
     joined = weights.join(summed.withColumnRenamed("vec", "gradient"), ["tensor", "row_no"], "left")
-    mean = F.transform("gradient", lambda total: total / max(loss.examples, 1))
-    return joined.withColumn("gradient", F.coalesce(mean, F.array_repeat(F.lit(0.0), F.size("vec"))))
+    mean = f"transform(gradient, total -> total / {max(loss.examples, 1)})"
+    return joined.withColumn("gradient", F.expr(f"coalesce({mean}, array_repeat(0D, size(vec)))"))
 
 
-def dense_gradients(model: Model, examples: DataFrame, count: int) -> DataFrame:
-    """The model's weight rows with the ``gradient`` of the mean cross-entropy of at most ``count`` examples."""
-    summed, loss = stage_gradients(Placement.of(model), examples, count)
+def dense_gradients(model: Model, examples: DataFrame) -> DataFrame:
+    """The model's weight rows with the ``gradient`` of the examples' mean cross-entropy."""
+    summed, loss = stage_gradients(Placement.of(model), examples)
     return with_mean_gradient(model.weights(), summed.table, loss)
 
 
@@ -121,6 +108,6 @@ def _gradient_rows(rows: pa.Table, network: Network, vectors: Mapping[str, Vecto
     loss, gradients = network.gradients({side: used[side].values for side in SIDES}, places, to_array(rows["label"]))
     gradients[TOTALS] = np.array([[loss, rows.num_rows]])
     return pa.concat_tables(
-        weight_rows(name, used[name].ixs if name in SIDES else np.arange(len(gradient)), vec=gradient)
+        weight_rows(name, used[name].ixs if name in SIDES else np.arange(len(gradient)), vec=gradient.astype(float))
         for name, gradient in gradients.items()
     )

@@ -16,6 +16,7 @@ SIDES = (USER, ITEM)
 
 # Pairs are worked on in chunks whose widest layer holds about this many numbers, to stay in the CPU's cache.
 _CHUNK_VALUES = 1 << 17
+_FEWEST_CHUNK_EXAMPLES = 2000
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,13 @@ class Projected(NamedTuple):
     hidden: np.ndarray
 
     def part(self, columns: slice) -> Projected:
-        """The same for some of the vectors."""
+        """The same for a range of the vectors."""
         return Projected(self.factors[:, columns], self.hidden[:, columns])
 
+    def take(self, places: np.ndarray) -> Projected:
+        """A copy of the columns at the given places."""
+        return Projected(self.factors.take(places, axis=1), self.hidden.take(places, axis=1))
+
 
 @dataclass(frozen=True, eq=False)
 class Network:
@@ -89,6 +94,10 @@ class Network:
         kernels = {f"kernel_{number}": kernel for number, kernel in enumerate(self.kernels, 1)}
         return kernels | {f"bias_{number}": bias[None, :] for number, bias in enumerate(self.biases, 1)}
 
+    def astype(self, precision: str) -> Network:
+        """The same layers in another floating-point type."""
+        return Network.from_tensors({name: tensor.astype(precision) for name, tensor in self.tensors().items()})
+
     @property
     def shape(self) -> Shape:
         """The sizes that the kernels imply."""
@@ -133,10 +142,9 @@ class Network:
         """The logits of the n-th user with the items at the places that the n-th row of ``lists`` names."""
         logits = np.empty(lists.shape)
         for rows in slices(len(lists), self._chunk_pairs // lists.shape[1]):
-            first = items.hidden.take(lists[rows], axis=1)
+            factors, first = items.take(lists[rows])
             first += users.hidden[:, rows, None]
-            products = np.einsum("fl,fls->ls", users.factors[:, rows], items.factors.take(lists[rows], axis=1))
-            logits[rows] = products + self._hidden_share(first)
+            logits[rows] = np.einsum("fl,fls->ls", users.factors[:, rows], factors) + self._hidden_share(first)
         return logits
 
     def gradients(
@@ -151,11 +159,11 @@ class Network:
         sums = {side: Projected(*map(np.zeros_like, projected[side])) for side in SIDES}
         gradients = {name: np.zeros_like(tensor) for name, tensor in self.tensors().items()}
         loss = 0.0
-        for part in slices(len(labels), 1 << 14):
-            user, item = (Projected(*(p.take(places[side][part], axis=1) for p in projected[side])) for side in SIDES)
+        for part in slices(len(labels), max(self._chunk_pairs, _FEWEST_CHUNK_EXAMPLES)):
+            user, item = (projected[side].take(places[side][part]) for side in SIDES)
             signals = self._hidden_signals(user.hidden + item.hidden)
             logits = (user.factors * item.factors).sum(axis=0) + self._output_share(signals[-1])
-            loss += cross_entropy(logits, labels[part]).sum()
+            loss += cross_entropy(logits, labels[part]).sum(dtype=np.float64)
 
             errors = np.exp(-np.logaddexp(0.0, -logits)) - labels[part]
             gradients[f"bias_{output}"] += errors.sum()
@@ -224,4 +232,4 @@ def _affine_in_order(signal: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -
 
 def _add_to_columns(totals: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
     for total, row in zip(totals, values, strict=True):
-        total += np.bincount(columns, weights=row, minlength=len(total))
+        np.add.at(total, columns, row)

@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.arrow import to_array, to_matrix
-from tacitrec.model.network import SIDES, Network
+from tacitrec.model.network import ITEM, SIDES, Network
 from tacitrec.model.tables import Model, ModelSize, network_of, split_tensors
 from tacitrec.operators.joins import task_count
 from tacitrec.session import Limits
@@ -29,6 +28,9 @@ from tacitrec.session import Limits
 # Arrow batches are merged up to this size, so that a kernel combines more rows before it emits anything.
 _MERGED_BYTES = 1 << 23
 
+# Tiles are hashed to tasks, which evens out only if each task gets several.
+_FEWEST_TILES_PER_TASK = 8
+
 
 class Vectors(NamedTuple):
     """Vectors of one side inside a task: ascending indexes, and one row of numbers for each."""
@@ -37,11 +39,11 @@ class Vectors(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table | None, width: int) -> Vectors:
+    def of(cls, rows: pa.Table | None, width: int, precision: str = "float64") -> Vectors:
         """The vectors in sorted weight rows."""
         if rows is None:
-            return cls(np.empty(0, np.int64), np.empty((0, width)))
-        return cls(to_array(rows["row_no"]), to_matrix(rows["vec"]))
+            return cls(np.empty(0, np.int64), np.empty((0, width), precision))
+        return cls(to_array(rows["row_no"]), to_matrix(rows["vec"], precision))
 
     def locate(self, ixs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row of each index, and whether it has one at all."""
@@ -68,6 +70,7 @@ class Placement:
 
     network: Network
     shared: Broadcast
+    precision: str
     routed_sides: Sequence[str] = ()
     weights: DataFrame | None = None
 
@@ -77,26 +80,27 @@ class Placement:
         return cls.of_weights(model.weights(), model.size)
 
     @classmethod
-    def of_weights(cls, weights: DataFrame, size: ModelSize) -> Placement:
+    def of_weights(cls, weights: DataFrame, size: ModelSize, precision: str = "float64") -> Placement:
         """Place a table of weight rows. Only the layers and the sides within the limit are collected."""
         spark = weights.sparkSession
-        routed = [side for side in SIDES if size.values(side) > Limits.of(spark).broadcast_values]
+        limit = Limits.of(spark).broadcast_values
+        routed = [side for side in SIDES if size.values(side) > limit]
         weights = weights.select("tensor", "row_no", "vec")
-        tensors = split_tensors(weights.where(~F.col("tensor").isin(routed)).toArrow())
+        tensors = split_tensors(weights.where(~F.col("tensor").isin(routed)).toArrow().sort_by("row_no"))
         shared = {side: Vectors.of(tensors.get(side), size.shape.width) for side in SIDES if side not in routed}
-        return cls(network_of(tensors), broadcast_vectors(spark, shared), routed, weights)
+        return cls(network_of(tensors), broadcast_vectors(spark, shared, precision), precision, routed, weights)
 
-    def map(self, rows: DataFrame, kernel: Kernel, schema: str, lookups: int) -> DataFrame:
-        """Run a kernel over rows that name at most ``lookups`` vectors of a side, repeats included.
+    def map(self, rows: DataFrame, kernel: Kernel, schema: str, lookups: int | None = None) -> DataFrame:
+        """Run a kernel over rows with a ``user_ix``, and an ``item_ix`` or a list ``item_ixs``.
 
-        A side's indexes are in ``<side>_ix``, or in the list ``<side>_ixs``. Rows should carry a column
-        that tells them apart, as equal rows share a tile.
+        Rows of one ``bundle``, which must be few, share a tile. ``lookups`` bounds the item indexes in all rows,
+        repeats included; it is counted if it is needed and not given.
         """
-        network, shared = self.network, self.shared
+        network, shared, precision = self.network.astype(self.precision), self.shared, self.precision
         width = network.shape.width
 
         def run(table: pa.Table, routed: Mapping[str, pa.Table]) -> pa.Table:
-            sent = {side: Vectors.of(routed.get(side), width) for side in SIDES}
+            sent = {side: Vectors.of(routed.get(side), width, precision) for side in SIDES}
             return kernel(table, network, sent | {side: Vectors(*held) for side, held in shared.value.items()})
 
         def run_on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +108,16 @@ class Placement:
                 yield from run(table, {}).to_batches()
 
         def run_on_tile(table: pa.Table, weights: pa.Table) -> pa.Table:
-            return run(table, split_tensors(weights))
+            return run(table, split_tensors(weights.sort_by("row_no")))
 
         if not self.routed_sides:
-            return rows.mapInArrow(run_on_partition, schema)
+            return rows.drop("bundle").mapInArrow(run_on_partition, schema)
+        if lookups is None:
+            lookups = rows.selectExpr(_index_column(rows, ITEM)).count()
         tile_lookups = max(Limits.of(rows.sparkSession).group_rows * 4 // width, 1)
-        tasks = task_count(rows, lookups)
-        row_hash = F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
-        tiled = rows.withColumn("tile", F.pmod(row_hash, F.lit(max(ceil_div(lookups, tile_lookups), tasks))))
+        tasks = task_count(rows.sparkSession, lookups)
+        tiles = max(ceil_div(lookups, tile_lookups), _FEWEST_TILES_PER_TASK * tasks)
+        tiled = rows.selectExpr("* EXCEPT (bundle)", f"pmod(xxhash64(bundle), {tiles}) AS tile")
         left, right = (side.repartition(tasks, "tile").groupBy("tile") for side in (tiled, self._route(tiled)))
         return left.cogroup(right).applyInArrow(run_on_tile, schema)
 
@@ -120,18 +126,23 @@ class Placement:
         self.shared.destroy()
 
     def _route(self, tiled: DataFrame) -> DataFrame:
-        def named(side: str) -> DataFrame:
-            ix = F.col(f"{side}_ix") if f"{side}_ix" in tiled.columns else F.explode(f"{side}_ixs")
-            return tiled.select(F.col("tile").alias("destination"), F.lit(side).alias("tensor"), ix.alias("row_no"))
-
-        needs = reduce(DataFrame.union, map(named, self.routed_sides)).distinct()
+        named = [
+            tiled.selectExpr("tile AS destination", f"'{side}' AS tensor", f"{_index_column(tiled, side)} AS row_no")
+            for side in self.routed_sides
+        ]
+        needs = reduce(DataFrame.union, named).distinct()
         vectors = self.weights.where(F.col("tensor").isin(list(self.routed_sides)))
         return needs.join(vectors, ["tensor", "row_no"]).withColumnRenamed("destination", "tile")
 
 
-def broadcast_vectors(spark: SparkSession, vectors: Mapping[str, Vectors]) -> Broadcast:
+def broadcast_vectors(spark: SparkSession, vectors: Mapping[str, Vectors], precision: str) -> Broadcast:
     """Broadcast vectors of checked size, as plain tuples that executors can read without this package."""
-    return spark.sparkContext.broadcast({side: tuple(held) for side, held in vectors.items()})
+    plain = {side: (held.ixs, held.values.astype(precision, copy=False)) for side, held in vectors.items()}
+    return spark.sparkContext.broadcast(plain)
+
+
+def _index_column(rows: DataFrame, side: str) -> str:
+    return f"{side}_ix" if f"{side}_ix" in rows.columns else f"explode({side}_ixs)"
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -1,0 +1,26 @@
+"""The best sellers as a model, so that they can be evaluated and served like a trained one."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from tacitrec.model.network import ITEM, USER, Network
+from tacitrec.model.tables import Model, VectorTable
+from tacitrec.operators.ratings import Ratings
+from tacitrec.sources.scratch import stage
+
+
+def popularity_model(ratings: Ratings) -> Model:
+    """A model whose logit is the item's number of training positives, whoever the user is.
+
+    That number is the item's one factor, each user's factor is 1, and the hidden branch is all zeros.
+    """
+    users = ratings.user_map.selectExpr("*", "array(1D, 0D) AS vec")
+    vec = F.expr("array(double(count_if(NOT is_holdout)), 0D) AS vec")
+    items = stage(ratings.table.groupBy("item_id", "item_ix").agg(vec), "best-sellers").table
+    return Model(
+        VectorTable(USER, users, ratings.user_count, is_dense=True),
+        VectorTable(ITEM, items, ratings.item_count, is_dense=True),
+        Network(kernels=(np.zeros((2, 1)), np.array([[1.0], [0.0]])), biases=(np.zeros(1), np.zeros(1))),
+    )

@@ -66,13 +66,15 @@ class VectorTable:
         return replace(self, table=numbered.table.select(self.table.columns), is_dense=True)
 
     def indexed_like(self, other: VectorTable) -> VectorTable:
-        """The same vectors under the indexes that another table gives their ids."""
+        """The inverse of :meth:`densely_indexed`: these vectors under the indexes of the original table."""
+        if other.is_dense:
+            return self
         joined = other.table.select(self.id, self.ix).join(self.table.select(self.id, "vec"), self.id)
         return replace(other, table=joined)
 
     def with_vectors(self, weights: DataFrame) -> VectorTable:
         """The same ids and indexes with the vectors from a table of weight rows."""
-        vectors = weights.where(F.col("tensor") == self.name).select(F.col("row_no").alias(self.ix), "vec")
+        vectors = weights.where(f"tensor = '{self.name}'").selectExpr(f"row_no AS {self.ix}", "vec")
         return replace(self, table=self.table.drop("vec").join(vectors, self.ix).select(self.id, self.ix, "vec"))
 
 
@@ -135,7 +137,8 @@ class Model:
 
     def densely_indexed(self) -> Model:
         """The same model with both sides numbered from 0 without gaps."""
-        return replace(self, users=self.users.densely_indexed(), items=self.items.densely_indexed())
+        users, items = side_by_side(self.spark, self.users.densely_indexed, self.items.densely_indexed)
+        return replace(self, users=users, items=items)
 
     def index_pairs(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``user_id`` and ``item_id`` the model knows, with its indexes for them."""
@@ -171,10 +174,19 @@ class Model:
             side.table.selectExpr(f"'{side.name}' AS tensor", f"{side.ix} AS row_no", "CAST(vec AS array<double>)")
             for side in (self.users, self.items)
         )
-        dense = [weight_rows(name, np.arange(len(tensor)), vec=tensor) for name, tensor in self.network.tensors().items()]
+        layers = self.network.tensors()
+        dense = [weight_rows(name, np.arange(len(tensor)), vec=tensor) for name, tensor in layers.items()]
         return users.union(items).union(self.spark.createDataFrame(pa.concat_tables(dense)).coalesce(1))
 
 
+def known_pairs(pairs: DataFrame, users: VectorTable, items: VectorTable) -> DataFrame:
+    """The rows whose ``user_id`` and ``item_id`` are both in a model."""
+    for side in sorted((users, items), key=lambda side: side.rows):
+        ids = side.table.select(side.id)
+        pairs = join_lookup(pairs, ids, side.id, "left_semi", lookup_rows=side.rows, costly_facts=True)
+    return pairs
+
+
 def weight_rows(tensor: str, row_nos: np.ndarray, **matrices: np.ndarray) -> pa.Table:
     """The weight rows of one tensor, with a list column for each matrix."""
     lists = {name: to_lists(matrix) for name, matrix in matrices.items()}
@@ -182,22 +194,20 @@ def weight_rows(tensor: str, row_nos: np.ndarray, **matrices: np.ndarray) -> pa.
 
 
 def split_tensors(rows: pa.Table) -> dict[str, pa.Table]:
-    """Collected weight rows by tensor, each in row order."""
-    names = pc.unique(rows["tensor"]).to_pylist()
-    return {name: rows.filter(pc.equal(rows["tensor"], name)).sort_by("row_no") for name in names}
+    """Weight rows by tensor, in the order in which they came."""
+    return {name: rows.filter(pc.equal(rows["tensor"], name)) for name in pc.unique(rows["tensor"]).to_pylist()}
 
 
 def network_of(tensors: Mapping[str, pa.Table]) -> Network:
-    """The layers among the result of :func:`split_tensors`."""
+    """The layers among sorted weight rows, given by tensor."""
     return Network.from_tensors({name: to_matrix(rows["vec"]) for name, rows in tensors.items() if name not in SIDES})
 
 
 def single_weights(weights: DataFrame, *kept: str, **lists: str) -> DataFrame:
     """One row per ``tensor``, ``row_no`` and ``col_no``. Each keyword names a column for a list's entries."""
-    entries = F.posexplode(F.arrays_zip(*lists.values())).alias("col_no", "entry")
-    return weights.select("tensor", "row_no", *kept, entries).select(
-        "tensor", "row_no", "col_no", *kept, *[F.col(f"entry.{source}").alias(name) for name, source in lists.items()]
-    )
+    entries = weights.selectExpr("*", f"posexplode(arrays_zip({', '.join(lists.values())})) AS (col_no, entry)")
+    numbers = [f"entry.{source} AS {name}" for name, source in lists.items()]
+    return entries.selectExpr("tensor", "row_no", "col_no", *kept, *numbers)
 
 
 def _read_network(layers: DataFrame) -> Network:

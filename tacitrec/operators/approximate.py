@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.arrow import slices, to_lists, to_matrix
+from tacitrec.functions.draws import random_key
 from tacitrec.functions.lists import number_list
 from tacitrec.functions.measures import TOP_K
 from tacitrec.model.network import ITEM, USER, Network
@@ -27,7 +27,7 @@ from tacitrec.model.tables import Model
 from tacitrec.operators.joins import explode_range, join_lookup
 from tacitrec.operators.ranking import BEST_TARGETS, as_recommendations, best_in_tile, best_targets, keep_best
 from tacitrec.operators.tiles import Matchup
-from tacitrec.session import Limits, side_by_side
+from tacitrec.session import Limits, background, side_by_side
 from tacitrec.sources.scratch import stage
 
 _CALIBRATION_USERS = 256
@@ -43,30 +43,29 @@ def recommend_approximately(
     Scores and their order are exact. A user whose cells hold too few unbought items is ranked exactly, so
     everyone gets as many rows as the exact result has.
     """
-    everyone = Matchup.of(model, USER, purchases)
+    everyone = Matchup.of_unbought(model, USER, purchases)
     everyone = replace(everyone, subjects=everyone.subjects.withColumn("num", F.lit(num)))
     cells = min(math.isqrt(model.items.rows), _MOST_CELLS)
     if cells < 2 or model.users.rows == 0:
         return as_recommendations(best_targets(everyone, num), model, USER)
 
-    def rank_sample() -> tuple[Matchup, DataFrame]:
-        matchup = replace(everyone, links=stage(everyone.known_links(), "links").table)
-        sample = matchup.subjects.orderBy(F.xxhash64("subject", F.lit(seed)), "subject").limit(_CALIBRATION_USERS)
-        best = best_targets(replace(matchup, subjects=sample, subject_count=_CALIBRATION_USERS), num)
-        return matchup, stage(best.join(sample.drop("num"), "subject"), "sample-answers").table
-
-    (everyone, sample_answers), (centres, items) = side_by_side(
-        model.spark, rank_sample, lambda: _cluster(everyone.targets, cells, seed)
-    )
+    with background(model.spark) as start:
+        clustering = start(_cluster, everyone.targets, cells, seed)
+        everyone = replace(everyone, links=stage(everyone.links, "links").table)
+        sample = everyone.subjects.orderBy(random_key(seed, "calibration", "subject")).limit(_CALIBRATION_USERS)
+        exact = best_targets(everyone.only(sample, _CALIBRATION_USERS), num)
+        sample_answers = stage(exact.join(sample.drop("num"), "subject"), "sample-answers").table
+    centres, items = clustering.result()
     probes = _probes_for_recall(sample_answers, items, model.network, centres, recall)
-    found = stage(_search_cells(replace(everyone, targets=items), centres, probes, num), "found").table
-    served = found.where(F.col("position") == num).select("subject")
-    short = stage(everyone.subjects.join(served, "subject", "left_anti"), "short-users")
-    if short.rows:
-        exact = best_targets(replace(everyone, subjects=short.table, subject_count=short.rows), num)
-        complete = join_lookup(found, short.table.select("subject"), "subject", "left_anti", lookup_rows=short.rows)
-        found = complete.unionByName(exact)
-    return as_recommendations(found, model, USER)
+    searched = _search_cells(replace(everyone, targets=items), centres, probes, num)
+    found = stage(searched, "found", served=f"count_if(position = {num})")
+    best, short_count = found.table, model.users.rows - found.measures["served"]
+    if short_count:
+        served = best.where(f"position = {num}").select("subject")
+        short = stage(everyone.subjects.join(served, "subject", "left_anti"), "short-users").table
+        complete = join_lookup(best, short.select("subject"), "subject", "left_anti", lookup_rows=short_count)
+        best = complete.unionByName(best_targets(everyone.only(short, short_count), num))
+    return as_recommendations(best, model, USER)
 
 
 def _cluster(items: DataFrame, cells: int, seed: int) -> tuple[np.ndarray, DataFrame]:
@@ -90,35 +89,38 @@ def _best_cells(network: Network, centres: np.ndarray, count: int) -> Column:
     return best_cells("vec")
 
 
-def _probes_for_recall(answers: DataFrame, items: DataFrame, network: Network, centres: np.ndarray, recall: float) -> int:
+def _probes_for_recall(
+    answers: DataFrame, items: DataFrame, network: Network, centres: np.ndarray, recall: float
+) -> int:
     """The fewest best cells per user that hold the share ``recall`` of the given exact answers."""
     located = answers.join(items.select("target", "cell"), "target")
-    depths = located.select(F.array_position(_best_cells(network, centres, len(centres)), F.col("cell")).alias("depth"))
-    return depths.agg(F.percentile_approx("depth", recall)).first()[0] or 1
+    ranked = located.withColumn("cells", _best_cells(network, centres, len(centres)))
+    return ranked.selectExpr(f"percentile_approx(array_position(cells, cell), {recall})").first()[0] or 1
 
 
 def _search_cells(matchup: Matchup, centres: np.ndarray, probes: int, num: int) -> DataFrame:
-    """Each user's best items within their best cells. A crowded or a popular cell is cut into many tiles."""
+    """Each user's best items within their best cells. A crowded or a popular cell is cut into a grid of tiles."""
     spark = matchup.subjects.sparkSession
     visited = F.explode(_best_cells(matchup.network, centres, probes))
-    visits = stage(matchup.subjects.withColumn("cell", visited), "visits").table
-    counts = side_by_side(spark, *[side.groupBy("cell").count().collect for side in (visits, matchup.targets)])
-    visitors, sizes = ([by_cell.get(cell, 0) for cell in range(len(centres))] for by_cell in map(dict, counts))
-    block_rows = Limits.of(spark).block_rows
-    user_blocks, item_blocks = ([max(ceil_div(n, block_rows), 1) for n in side] for side in (visitors, sizes))
-    first_tiles = list(accumulate(map(math.prod, zip(user_blocks, item_blocks, strict=True)), initial=0))
-    rows, columns, first = (F.get(number_list(n), F.col("cell")) for n in (user_blocks, item_blocks, first_tiles))
-    row, column = F.pmod(F.xxhash64("subject"), rows), F.pmod(F.xxhash64("target"), columns)
-
-    cells = matchup.targets.select("target", "cell")
-    links = join_lookup(matchup.links, cells, "target", lookup_rows=matchup.target_count)
-    links = join_lookup(links, visits.select("subject", "cell"), ["subject", "cell"], "left_semi", lookup_rows=sum(visitors))
+    visits = stage(matchup.subjects.withColumn("cell", visited), "visits")
+    counts = side_by_side(spark, *[side.groupBy("cell").count().collect for side in (visits.table, matchup.targets)])
+    visitors, sizes = (np.array([found.get(cell, 0) for cell in range(len(centres))]) for found in map(dict, counts))
+    rows, columns = (np.maximum(ceil_div(side, Limits.of(spark).block_rows), 1) for side in (visitors, sizes))
+    grids = {"rows": rows, "columns": columns, "first": np.cumsum(rows * columns) - rows * columns}
+    grid = {name: F.get(number_list(by_cell.tolist()), "cell") for name, by_cell in grids.items()}
+
+    def in_tile(side: DataFrame, row: str, column: str) -> DataFrame:
+        return side.withColumn("tile", F.expr(f"first + {row} * columns + {column}")).drop("copy", *grid)
+
+    links = join_lookup(matchup.links, matchup.targets.select("target", "cell"), "target", lookup_rows=int(sizes.sum()))
+    links = join_lookup(links, visits.table, ["subject", "cell"], "left_semi", lookup_rows=visits.rows)
+    own_row, own_column = "pmod(xxhash64(subject), rows)", "pmod(xxhash64(target), columns)"
     best = matchup.map_tiles(
-        explode_range(visits, "tile", F.lit(0), columns).withColumn("tile", first + row * columns + F.col("tile")),
-        explode_range(matchup.targets, "tile", F.lit(0), rows).withColumn("tile", first + F.col("tile") * columns + column),
-        links.withColumn("tile", first + row * columns + column),
+        in_tile(explode_range(visits.table.withColumns(grid), "copy", 0, "columns"), own_row, "copy"),
+        in_tile(explode_range(matchup.targets.withColumns(grid), "copy", 0, "rows"), "copy", own_column),
+        in_tile(links.withColumns(grid), own_row, own_column),
         best_in_tile,
         BEST_TARGETS,
-        pairs=sum(map(math.prod, zip(visitors, sizes, strict=True))),
+        pairs=int(visitors @ sizes),
     )
-    return keep_best(best, ["subject"], num, num * sum(sorted(item_blocks)[-probes:]))
+    return keep_best(best, ["subject"], num, num * int(np.sort(columns)[-probes:].sum()))

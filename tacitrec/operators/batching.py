@@ -10,14 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arithmetic import ceil_div, next_multiple, quotient
+from tacitrec.functions.arithmetic import ceil_div, next_multiple
 from tacitrec.functions.arrow import to_array, to_lists
 from tacitrec.functions.draws import random_below
 from tacitrec.functions.lists import collect_in_order, number_list
-from tacitrec.operators.joins import explode_range, spread
+from tacitrec.operators.joins import explode_range, spread, task_count
 from tacitrec.operators.numbering import number_rows
 from tacitrec.operators.sampling import EVAL_NEGATIVES, LIST_LENGTH, TRAIN_NEGATIVES, epoch_size
 
+SYNTHETIC_BATCHES = 2000
+
 
 @dataclass(frozen=True)
 class EpochPlan:
@@ -72,22 +74,23 @@ def batch_examples(
     it up is valid and concentrates on no one vector.
     """
     padded_size = next_multiple(examples_per_epoch, batch_size * devices)
-    pad_no = F.least(F.col("id") - examples_per_epoch, F.col("id") % batch_size)
-    padding = examples.sparkSession.range(examples_per_epoch, padded_size).select(
-        F.explode(number_list(epochs).cast("array<int>")).alias("epoch"),
-        F.col("id").alias("position"),
-        (pad_no % max(user_count, 1)).alias("user_ix"),
-        (pad_no % max(item_count, 1)).alias("item_ix"),
-        F.lit(False).alias("label"),
+    pad_no = f"least(id - {examples_per_epoch}, id % {batch_size})"
+    padding = examples.sparkSession.range(examples_per_epoch, padded_size, numPartitions=1).selectExpr(
+        f"explode(array({', '.join(map(str, epochs))})) AS epoch",
+        "id AS position",
+        f"{pad_no} % {max(user_count, 1)} AS user_ix",
+        f"{pad_no} % {max(item_count, 1)} AS item_ix",
+        "false AS label",
     )
-    return examples.unionByName(padding).select(
+    slots = examples.select(padding.columns).union(padding)
+    return slots.selectExpr(
         "epoch",
-        quotient("position", batch_size).alias("batch_id"),
-        (F.col("position") % batch_size).cast("int").alias("pos"),
+        f"position DIV {batch_size} AS batch_id",
+        f"int(position % {batch_size}) AS pos",
         "user_ix",
         "item_ix",
         "label",
-        (F.col("position") < examples_per_epoch).alias("is_valid"),
+        f"position < {examples_per_epoch} AS is_valid",
     )
 
 
@@ -128,28 +131,23 @@ def batch_eval_lists(lists: DataFrame, user_count: int, batch_size: int) -> Data
         f"array_repeat(0L, {LIST_LENGTH}) AS item_ixs",
         f"array_append(array_repeat(true, {EVAL_NEGATIVES}), false) AS is_duplicate",
     )
-    duplicates = F.size(F.array_remove("is_duplicate", False))
-    return (
-        lists.withColumn("list_no", F.col("user_ix"))
-        .unionByName(padding)
-        .select(
-            quotient("list_no", seats).alias("batch_id"),
-            (F.col("list_no") % seats).cast("int").alias("seat"),
-            *lists.columns,
-            (F.col("list_no") >= user_count).alias("is_padding"),
-            duplicates.alias("duplicates"),
-        )
-        .withColumn("weight", (F.col("duplicates") < EVAL_NEGATIVES).cast("int"))
-    )
+    seated = lists.selectExpr("*", "user_ix AS list_no").unionByName(padding)
+    return seated.selectExpr(
+        f"list_no DIV {seats} AS batch_id",
+        f"int(list_no % {seats}) AS seat",
+        *lists.columns,
+        f"list_no >= {user_count} AS is_padding",
+        "size(array_remove(is_duplicate, false)) AS duplicates",
+    ).selectExpr("*", f"int(duplicates < {EVAL_NEGATIVES}) AS weight")
 
 
 def pack_eval_lists(seated: DataFrame, slot_count: int) -> DataFrame:
     """Turn :func:`batch_eval_lists` into one row per batch, whose first ``real_lists`` lists are not padding."""
-    contents = collect_in_order("seat", F.struct("user_ix", "item_ixs", "is_duplicate"))
+    contents = collect_in_order("seat", "struct(user_ix, item_ixs, is_duplicate)")
     return (
         spread(seated.drop("positive_ix", "duplicates", "weight"), ["batch_id"], slot_count)
         .groupBy("batch_id")
-        .agg(F.count_if(~F.col("is_padding")).cast("int").alias("real_lists"), contents.alias("lists"))
+        .agg(F.expr("int(count_if(NOT is_padding)) AS real_lists"), contents.alias("lists"))
         .selectExpr(
             "batch_id",
             "real_lists",
@@ -179,10 +177,12 @@ def assign_shards(table: DataFrame, order_by: Sequence[str], shards: int, rows_p
     numbered = number_rows(table, order_by, "_row")
     shards = max(min(shards, numbered.rows), 1)
     block_size = shards * rows_per_shard
-    rows_in_block = F.least(F.lit(block_size), numbered.rows - F.col("block") * block_size)
-    shard = quotient((F.col("_row") % block_size + 1) * shards - 1, rows_in_block)
-    blocks = numbered.table.withColumn("block", quotient("_row", block_size))
-    return blocks.withColumn("shard", shard.cast("int")).drop("_row")
+    rows_in_block = f"least({block_size}, {numbered.rows} - _row DIV {block_size} * {block_size})"
+    return numbered.table.selectExpr(
+        "* EXCEPT (_row)",
+        f"_row DIV {block_size} AS block",
+        f"int(((_row % {block_size} + 1) * {shards} - 1) DIV {rows_in_block}) AS shard",
+    )
 
 
 def random_batches(
@@ -190,8 +190,8 @@ def random_batches(
     user_count: int,
     item_count: int,
     *,
-    batches: int,
     batch_size: int,
+    batches: int = SYNTHETIC_BATCHES,
     masks: Sequence[str] = ("is_positive", "is_valid"),
     seed: int = 0,
 ) -> DataFrame:
@@ -203,9 +203,13 @@ def random_batches(
     def uniform(name: str, bound: int) -> Column:
         return F.transform(number_list(range(batch_size)), lambda slot: random_below(bound, seed, name, slot))
 
-    batch = spark.range(1 if user_count and item_count else 0, numPartitions=1).select(
+    # Every task draws the same batch for itself, and repeats it for its own range of batch ids.
+    tasks = min(task_count(spark, batches * batch_size), batches)
+    batch = spark.range(tasks if user_count and item_count else 0, numPartitions=max(tasks, 1)).select(
+        "id",
         uniform("user_ixs", max(user_count, 1)).alias("user_ixs"),
         uniform("item_ixs", max(item_count, 1)).alias("item_ixs"),
         *[uniform(mask, 2).cast("array<boolean>").alias(mask) for mask in masks],
     )
-    return explode_range(batch, "batch_id", F.lit(0), F.lit(batches)).select("batch_id", *batch.columns)
+    repeated = explode_range(batch, "batch_id", f"id * {batches} DIV {tasks}", f"(id + 1) * {batches} DIV {tasks}")
+    return repeated.select("batch_id", "user_ixs", "item_ixs", *masks)

@@ -7,13 +7,14 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tacitrec.functions.arrow import to_array, to_matrix
-from tacitrec.functions.lists import number_list
-from tacitrec.functions.measures import TOP_K, discounted_gain
+from tacitrec.functions.measures import TOP_K
+from tacitrec.model.gradients import example_losses
 from tacitrec.model.network import ITEM, USER, Network, close_margin, cross_entropy
 from tacitrec.model.placement import Placement, Vectors
+from tacitrec.model.tables import Model
+from tacitrec.operators.records import record_examples, record_is_whole
 from tacitrec.operators.sampling import LIST_LENGTH, TRAIN_NEGATIVES
 
 LIST_RANKS = (
@@ -21,8 +22,11 @@ LIST_RANKS = (
     "positive_loss double, negative_loss double"
 )
 
+# The NDCG of a list whose one relevant item is at `position`, counted from 0.
+_GAIN = "(1 / log2(position + 2))"
 
-def rank_lists(lists: DataFrame, placement: Placement, list_count: int) -> DataFrame:
+
+def rank_lists(lists: DataFrame, placement: Placement, list_count: int | None = None) -> DataFrame:
     """Rank the last item of each usable list among the negatives before it; it loses every tie.
 
     ``lists`` has at most ``list_count`` rows of ``list_id``, ``user_ix`` and equally long ``item_ixs``. A list
@@ -30,16 +34,18 @@ def rank_lists(lists: DataFrame, placement: Placement, list_count: int) -> DataF
     ``position_deduped`` counts each other item once, and ``negative_loss`` is the negatives' mean
     cross-entropy. A list is scored where it lies and never exploded.
     """
-    lists = lists.select("list_id", "user_ix", "item_ixs")
-    return placement.map(lists, _rank_positives, LIST_RANKS, list_count * LIST_LENGTH)
+    lists = lists.selectExpr("list_id AS bundle", "list_id", "user_ix", "item_ixs")
+    return placement.map(lists, _rank_positives, LIST_RANKS, list_count and list_count * LIST_LENGTH)
 
 
 def with_hit_and_ndcg(ranks: DataFrame, cutoff: int = TOP_K) -> DataFrame:
     """Add ``hit`` and ``ndcg`` for each row's ``position``, counted from 0."""
-    return ranks.withColumns({"hit": F.col("position") < cutoff, "ndcg": discounted_gain(F.col("position"), cutoff)})
+    return ranks.selectExpr("*", f"position < {cutoff} AS hit", f"IF(position < {cutoff}, {_GAIN}, 0) AS ndcg")
 
 
-def ranking_measures(ranks: DataFrame, cutoffs: Sequence[int] = (TOP_K,), negatives: int = TRAIN_NEGATIVES) -> DataFrame:
+def ranking_measures(
+    ranks: DataFrame, cutoffs: Sequence[int] = (TOP_K,), negatives: int = TRAIN_NEGATIVES
+) -> DataFrame:
     """The measures of :func:`rank_lists` for each cutoff ``k``, with and without ``drop_duplicates``.
 
     ``loss`` weighs the negatives as if there were ``negatives`` per positive, so it compares with the
@@ -49,29 +55,42 @@ def ranking_measures(ranks: DataFrame, cutoffs: Sequence[int] = (TOP_K,), negati
     def histogram(position: str) -> str:
         return "array(" + ", ".join(f"count_if({position} = {place})" for place in range(max(cutoffs))) + ")"
 
+    def sum_within_cutoff(term: str, zero: str) -> str:
+        return f"aggregate(sequence(0, k - 1), {zero}, (total, position) -> total + histogram[position] * {term})"
+
     totals = ranks.selectExpr(
         "count(*) AS lists",
         f"avg((positive_loss + {negatives} * negative_loss) / {1 + negatives}) AS loss",
         f"map(false, {histogram('position')}, true, {histogram('position_deduped')}) AS histograms",
     )
-    within_cutoff = F.slice("histogram", 1, F.col("k"))
-    gains = F.transform(within_cutoff, lambda lists, place: lists * discounted_gain(place, max(cutoffs)))
-    hits = F.aggregate(within_cutoff, F.lit(0).cast("bigint"), lambda total, lists: total + lists)
     return (
-        totals.select("lists", "loss", F.explode("histograms").alias("drop_duplicates", "histogram"))
-        .withColumn("k", F.explode(number_list(cutoffs).cast("array<int>")))
-        .select(
+        totals.selectExpr("lists", "loss", "explode(histograms) AS (drop_duplicates, histogram)")
+        .selectExpr("*", f"explode(array({', '.join(map(str, cutoffs))})) AS k")
+        .selectExpr(
             "k",
             "drop_duplicates",
             "lists",
-            hits.alias("hits"),
-            F.try_divide(hits, F.col("lists")).alias("hr"),
-            F.try_divide(F.aggregate(gains, F.lit(0.0), lambda total, gain: total + gain), "lists").alias("ndcg"),
+            f"{sum_within_cutoff('1', '0L')} AS hits",
+            f"try_divide({sum_within_cutoff('1', '0L')}, lists) AS hr",
+            f"try_divide({sum_within_cutoff(_GAIN, '0D')}, lists) AS ndcg",
             "loss",
         )
     )
 
 
+def record_losses(model: Model, records: DataFrame, record_size: int) -> DataFrame:
+    """Per whole record: its usable ``examples``, and their summed loss over their number and over its size."""
+    losses = example_losses(Placement.of(model), record_examples(records, record_size), "record_id")
+    whole = records.where(record_is_whole(record_size)).select("record_id", "cycle")
+    return whole.join(losses, "record_id", "left").selectExpr(
+        "record_id",
+        "cycle",
+        "int(coalesce(examples, 0)) AS examples",
+        "coalesce(loss / examples, 0) AS mean_loss",
+        f"coalesce(loss / {record_size}, 0) AS batch_loss",
+    )
+
+
 def _rank_positives(rows: pa.Table, network: Network, vectors: Mapping[str, Vectors]) -> pa.Table:
     item_ixs = to_matrix(rows["item_ixs"], np.int64)
     user_places, user_known = vectors[USER].locate(to_array(rows["user_ix"]))

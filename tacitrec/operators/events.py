@@ -117,6 +117,20 @@ def find_unreadable_purchases(events: DataFrame, rule: PurchaseRule) -> DataFram
     return judged.where(F.isnotnull("reason")).distinct()
 
 
+def count_entities(purchases: DataFrame) -> DataFrame:
+    """Per app: its users, items and pairs, and the most partners that one user and one item have."""
+    pairs = purchases.select("app_name", *PAIR).distinct()
+    ends = pairs.selectExpr("app_name", "stack(2, true, user_id, false, item_id) AS (is_user, id)")
+    partners = ends.groupBy("app_name", "is_user", "id").count()
+    return partners.groupBy("app_name").agg(
+        F.expr("count_if(is_user) AS users"),
+        F.expr("count_if(NOT is_user) AS items"),
+        F.expr("sum(count) FILTER (WHERE is_user) AS pairs"),
+        F.expr("max(count) FILTER (WHERE is_user) AS most_items_per_user"),
+        F.expr("max(count) FILTER (WHERE NOT is_user) AS most_users_per_item"),
+    )
+
+
 def estimate_entity_counts(purchases: DataFrame) -> DataFrame:
     """Per app: its purchase rows, and estimates of its users, items and pairs. Only sketches are shuffled."""
 

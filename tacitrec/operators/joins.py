@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.session import Limits
-from tacitrec.sources.scratch import stage
+from tacitrec.sources.scratch import Staged, stage
 
 # Keys past this many of the most frequent ones each hold too small a share to slow a join down.
 _SALTED_KEYS = 100_000
 
-# Below this many rows per task, starting more tasks costs more than it saves.
-_ROWS_WORTH_A_TASK = 1 << 15
+# Frequent keys are found in a sample that has this many rows of a key which just fills one task.
+_SAMPLED_ROWS_PER_TASK = 64
+
+# Below the first number of rows a task costs more than it saves; the second is what one should hold.
+_FEWEST_TASK_ROWS = 1 << 15
+_MOST_TASK_ROWS = 1 << 22
+MOST_TASKS = 1 << 17
 
 
 def join_lookup(
@@ -27,66 +32,68 @@ def join_lookup(
     *,
     lookup_rows: int,
     row_values: int = 8,
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join many facts, whose keys may be skewed, with a table that has few rows per key.
 
-    The lookup is broadcast if its ``lookup_rows`` (a count or an upper bound) of ``row_values`` numbers
-    each are within the limit. Otherwise both sides are shuffled, with the facts of each frequent key
-    spread over several tasks. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The lookup is broadcast if it is within the limit. Otherwise both sides are shuffled, with the facts of each
+    frequent key spread over several tasks; finding those keys takes one more pass over the facts.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        lookup_rows: the lookup's row count, or an upper bound of it.
+        row_values: the room that one of its rows takes, in numbers.
+        costly_facts: write the facts to scratch rather than computing them for both passes.
     """
     keys = [on] if isinstance(on, str) else list(on)
     limits = Limits.of(facts.sparkSession)
     if lookup_rows * row_values <= limits.broadcast_values:
         return facts.join(F.broadcast(lookup), keys, how)
-    return _join_salted(facts, lookup, keys, how, limits.group_rows)
-
-
-def _join_salted(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, group_rows: int) -> DataFrame:
-    frequent = stage(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / group_rows).alias("_ways"))
-        .where(F.col("_ways") > 1)
-        .orderBy(F.desc("_ways"))
-        .limit(_SALTED_KEYS)
-        .select(F.xxhash64(*keys).alias("_key_hash"), "_ways")
-        .groupBy("_key_hash")
-        .agg(F.max("_ways").alias("_ways")),
-        "frequent-keys",
-    )
-    if not frequent.rows:
-        return facts.join(lookup, keys, how)
+    if costly_facts:
+        facts = stage(facts, "facts").table
+    frequent = _frequent_keys(facts.select(keys), limits.group_rows)
+    return _join_salted(facts, lookup, keys, how, frequent.table) if frequent.rows else facts.join(lookup, keys, how)
+
+
+def _frequent_keys(keys: DataFrame, group_rows: int) -> Staged:
+    """The hash of each key that has more rows than one task should take, and how many ways to split it."""
+    per_task = min(group_rows, _SAMPLED_ROWS_PER_TASK)
+    sample = keys.sample(per_task / group_rows, seed=0).selectExpr("xxhash64(*) AS _key_hash")
+    ways = sample.groupBy("_key_hash").agg(F.expr(f"ceil(count(*) / {per_task}) AS _ways"))
+    return stage(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(_SALTED_KEYS), "frequent-keys")
+
+
+def _join_salted(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, frequent: DataFrame) -> DataFrame:
+    types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*[F.expr(f"CAST(`{key}` AS {types[key]})") for key in keys])
 
-    def with_ways(side: DataFrame) -> DataFrame:
-        key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-        hashed = side.withColumn("_key_hash", key_hash)
-        return hashed.join(F.broadcast(frequent.table), "_key_hash", "left").drop("_key_hash")
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        ways = side.withColumn("_key_hash", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
+        return ways.selectExpr("* EXCEPT (_key_hash, _ways)", f"{salt} AS _salt")
 
     # The salt is a function of the row, so a repeated task sends every row the same way again.
-    ways = F.coalesce("_ways", F.lit(1))
-    row_hash = F.xxhash64(*[field.name for field in facts.schema if isinstance(field.dataType, AtomicType)])
-    salted_facts = with_ways(facts).withColumn("_salt", F.pmod(row_hash, ways)).drop("_ways")
-    copies = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
-    return salted_facts.join(copies, [*keys, "_salt"], how).drop("_salt")
+    row = ", ".join(f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType))
+    spread_facts = salted(facts, f"pmod(xxhash64({row}), coalesce(_ways, 1))")
+    copies = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    return spread_facts.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def task_count(table: DataFrame, work_rows: int) -> int:
+def task_count(spark: SparkSession, work_rows: int) -> int:
     """How many tasks should share the work on ``work_rows`` rows."""
-    spark = table.sparkSession
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil_div(work_rows, _ROWS_WORTH_A_TASK))
-    return max(1, to_fill_cores, min(ceil_div(work_rows, 1 << 22), 1 << 17))
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil_div(work_rows, _FEWEST_TASK_ROWS))
+    return max(1, to_fill_cores, min(ceil_div(work_rows, _MOST_TASK_ROWS), MOST_TASKS))
 
 
 def spread(table: DataFrame, keys: Sequence[str], work_rows: int) -> DataFrame:
     """Repartition rows that are about to grow into ``work_rows``, which Spark cannot foresee."""
-    return table.repartition(task_count(table, work_rows), *keys)
+    return table.repartition(task_count(table.sparkSession, work_rows), *keys)
 
 
-def explode_range(table: DataFrame, name: str, start: Column, stop: Column) -> DataFrame:
-    """One row per integer from ``start`` up to ``stop``, without ever building the range as one array."""
+def explode_range(table: DataFrame, name: str, start: int | str, stop: int | str) -> DataFrame:
+    """One row per integer from ``start`` up to ``stop``, both SQL, without building the range as one array."""
     size = Limits.of(table.sparkSession).block_rows
     return (
-        table.where(start < stop)
-        .withColumn("_first", F.explode(F.sequence(start.cast("bigint"), stop - 1, F.lit(size))))
-        .withColumn(name, F.explode(F.sequence("_first", F.least(F.col("_first") + size, stop) - 1)))
-        .drop("_first")
+        table.where(f"({start}) < ({stop})")
+        .selectExpr("*", f"explode(sequence(bigint({start}), ({stop}) - 1, {size})) AS _first")
+        .selectExpr("* EXCEPT (_first)", f"explode(sequence(_first, least(_first + {size}, {stop}) - 1)) AS {name}")
     )

@@ -1,150 +1,29 @@
-"""A user's negatives, the items that are not among their positives, and uniform draws from them.
+"""Find a user's negatives by rank, and draw uniformly from them.
 
-If a user's positives are ``p[0] < p[1] < ...``, then ``p[k] - k`` negatives lie below ``p[k]``: its tally.
-The negative of rank ``r`` is ``r`` plus the number of positives whose tally is at most ``r``. So the sorted
-positives are enough to find any negative by bisection, and no draw is ever rejected and repeated.
+The negative of rank ``r`` is ``r`` plus the number of the user's positives whose tally is at most ``r``. So the
+sorted positives are enough to find any negative by bisection, and no draw is ever rejected and repeated.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arithmetic import ceil_div, quotient
-from tacitrec.functions.draws import random_below
+from tacitrec.functions.arrow import slices, to_array
+from tacitrec.functions.draws import stream_bits
 from tacitrec.functions.lists import collect_in_order, count_leading
-from tacitrec.operators.joins import explode_range, join_lookup, spread
-from tacitrec.operators.numbering import running_total
-from tacitrec.operators.ratings import Ratings
-from tacitrec.session import Limits
+from tacitrec.operators.joins import join_lookup
+from tacitrec.operators.positives import PositivePages
+from tacitrec.sources.schemas import declared
 from tacitrec.sources.scratch import stage
 
 
-@dataclass(frozen=True)
-class PositivePages:
-    """Every user's sorted positives, in lists of bounded length.
-
-    Most users have one page. A user with more positives than fit is split into ranges of item indexes.
-
-    Attributes:
-        table: ``user_ix``, ``page``, the sorted ``items``, the user's count of ``positives``, how many of
-            them come ``before`` the page, the last of those as ``previous`` (else -1), and ``is_split``.
-        user_count: all user indexes are below it.
-        item_count: the catalog is the item indexes from 0 up to it.
-        split_pages: the number of pages of split users.
-    """
-
-    table: DataFrame
-    user_count: int
-    item_count: int
-    positive_count: int
-    page_count: int
-    split_pages: int
-
-    @classmethod
-    def of(cls, ratings: Ratings) -> PositivePages:
-        """The pages of the training positives."""
-        return cls.build(ratings.positives, ratings.user_count, ratings.item_count)
-
-    @classmethod
-    def build(cls, positives: DataFrame, user_count: int, item_count: int) -> PositivePages:
-        """The pages of ``(user_ix, item_ix)`` rows; a repeated pair counts once."""
-        page_size = max(Limits.of(positives.sparkSession).block_rows, math.isqrt(item_count))
-        positives = positives.select("user_ix", "item_ix")
-        pages = _whole_users(positives)
-        if item_count > page_size:
-            large = stage(positives.groupBy("user_ix").count().where(F.col("count") > page_size), "large-users")
-            if large.rows:
-                whole, split = (
-                    join_lookup(positives, large.table, "user_ix", how, lookup_rows=large.rows)
-                    for how in ("left_anti", "left_semi")
-                )
-                pages = _whole_users(whole).unionByName(_split_users(split, page_size))
-        staged = stage(pages, "positive-pages", pairs=F.sum(F.size("items")), split=F.count_if("is_split"))
-        measured = staged.measures
-        return cls(staged.table, user_count, item_count, measured["pairs"] or 0, staged.rows, measured["split"])
-
-    @property
-    def users(self) -> DataFrame:
-        """``user_ix`` and their count of ``positives``."""
-        return self.table.where(F.col("before") == 0).select("user_ix", "positives")
-
-    def numbered(self) -> DataFrame:
-        """``user_ix``, ``positive_ix`` and ``positive_no``, which counts all positives from 0 in that order."""
-        starts = segment_bounds(self.users, self.user_count, self.item_count).select("user_ix", "lo")
-        return (
-            join_lookup(self.table, starts, "user_ix", lookup_rows=self.page_count)
-            .selectExpr("user_ix", "lo + before AS first_no", "posexplode(items) AS (place, positive_ix)")
-            .selectExpr("user_ix", "positive_ix", "first_no + place AS positive_no")
-        )
-
-    def pairs(self) -> DataFrame:
-        """``user_ix`` and ``positive_ix``."""
-        return self.table.select("user_ix", F.explode("items").alias("positive_ix"))
-
-    def tallies(self) -> DataFrame:
-        """Per positive, the user's negatives below it (``tally``) and those just below it (``gap``)."""
-        return _gaps(self.table).select("user_ix", "item_ix", "gap", "tally")
-
-    def list_negatives(self) -> DataFrame:
-        """Every negative of every user by ``rank``: the gaps between their positives, written out."""
-        is_last_page = F.col("before") + F.size("items") == F.col("positives")
-        catalog_end = F.array_append("items", F.lit(self.item_count).cast("bigint"))
-        closed = self.table.withColumn("items", F.when(is_last_page, catalog_end).otherwise(F.col("items")))
-        gaps = _gaps(spread(closed, ["user_ix", "page"], self.page_count * self.item_count))
-        return explode_range(gaps, "rank", F.col("tally") - F.col("gap"), F.col("tally")).selectExpr(
-            "user_ix", "rank", "item_ix - tally + rank AS item_ix", f"{self.item_count} - positives AS negatives"
-        )
-
-
-def segment_bounds(users: DataFrame, user_count: int, item_count: int) -> DataFrame:
-    """Each user's range ``lo`` up to ``hi`` in the positives sorted by user, from their ``positives`` counts."""
-    return running_total(users.select("user_ix", "positives"), "user_ix", user_count, "positives", "hi").selectExpr(
-        "user_ix", "hi - positives AS lo", "hi", "positives", f"{item_count} - positives AS negatives"
-    )
-
-
-def _whole_users(positives: DataFrame) -> DataFrame:
-    pages = positives.groupBy("user_ix").agg(F.sort_array(F.collect_set("item_ix")).alias("items"))
-    return pages.selectExpr(
-        "user_ix",
-        "0L AS page",
-        "items",
-        "bigint(size(items)) AS positives",
-        "0L AS before",
-        "-1L AS previous",
-        "false AS is_split",
-    )
-
-
-def _split_users(positives: DataFrame, page_size: int) -> DataFrame:
-    by_page = positives.groupBy("user_ix", quotient("item_ix", page_size).alias("page"))
-    pages = stage(by_page.agg(F.sort_array(F.collect_set("item_ix")).alias("items")), "split-pages").table
-    user = Window.partitionBy("user_ix")
-    in_order = user.orderBy("page")
-    places = pages.selectExpr("user_ix", "page", "size(items) AS size", "element_at(items, -1) AS last").select(
-        "user_ix",
-        "page",
-        F.sum("size").over(user).alias("positives"),
-        (F.sum("size").over(in_order) - F.col("size")).alias("before"),
-        F.lag("last", 1, -1).over(in_order).alias("previous"),
-        F.lit(True).alias("is_split"),
-    )
-    return pages.join(places, ["user_ix", "page"])
-
-
-def _gaps(pages: DataFrame) -> DataFrame:
-    entries = """transform(items, (item, place) -> named_struct(
-        'item_ix', item,
-        'gap', item - coalesce(get(items, place - 1), previous) - 1,
-        'tally', item - before - place))"""
-    return pages.selectExpr("user_ix", "positives", f"inline({entries})")
-
-
 class NegativeSampler(ABC):
     """Finds negatives by rank and draws them uniformly. Every strategy gives the same rows."""
 
@@ -155,65 +34,57 @@ class NegativeSampler(ABC):
     def lookup(self, rows: DataFrame) -> DataFrame:
         """Add ``item_ix``: the negative of each row's ``user_ix`` at its ``rank``, counted from 0."""
 
-    def with_negative_counts(self, rows: DataFrame) -> DataFrame:
-        """Add the number of ``negatives`` of each row's user; without positives it is the whole catalog."""
-        counts = self.pages.users.withColumnRenamed("positives", "negatives")
-        joined = join_lookup(rows, counts, "user_ix", "left", lookup_rows=self.pages.page_count)
-        return joined.withColumn("negatives", self.pages.item_count - F.coalesce("negatives", F.lit(0)))
-
-    def draw(self, rows: DataFrame, count: int, seed: int, purpose: str) -> DataFrame:
-        """Add ``drawn``: ``count`` negatives of each row's user, with replacement.
+    def draw(self, pages: DataFrame, count: int | str, stream: Column) -> DataFrame:
+        """Add ``drawn``: negatives of each row's user, with replacement; none if they bought the whole catalog.
 
-        The rows must be distinct, since their columns decide the draws. A user who has bought the whole
-        catalog gets an empty list.
+        Args:
+            pages: rows that each hold a page, and any other columns.
+            count: how many to draw, as a number or in SQL.
+            stream: a random key that differs between the rows of one page. A page reads its stream from the
+                place ``before``, so one draw per positive comes out the same however a user is split.
         """
-        ranks = _random_ranks(rows.columns, count, seed, purpose)
-        asked = self.with_negative_counts(rows).select(*rows.columns, F.posexplode_outer(ranks).alias("slot", "rank"))
-        drawn = F.array_compact(collect_in_order("slot", F.col("item_ix")))
-        return self.lookup(asked).groupBy(*rows.columns).agg(drawn.alias("drawn"))
+        draws = F.expr(f"bigint(IF(positives < {self.pages.item_count}, {count}, 0))")
+        return self._draw(pages.withColumns({"stream": stream, "draws": draws})).drop("stream", "draws")
+
+    def _draw(self, asks: DataFrame) -> DataFrame:
+        """Draw ranks, look each one up wherever its answer lies, and bring the items back."""
+        keys = ["user_ix", "stream", "before"]
+        without_positives = asks.selectExpr(*keys, "positives", "draws", "CAST(array() AS array<bigint>) AS items")
+        ranks = self._draw_in_page(without_positives).selectExpr(*keys, "posexplode(drawn) AS (draw_no, rank)")
+        drawn = self.lookup(ranks).groupBy(*keys).agg(collect_in_order("draw_no", "item_ix").alias("drawn"))
+        return asks.join(drawn, keys, "left").withColumn("drawn", F.expr("coalesce(drawn, array())"))
+
+    def _draw_in_page(self, asks: DataFrame) -> DataFrame:
+        """Draw ranks and step over the row's own ``items``."""
+        schema = f"{declared(asks)}, drawn array<bigint>"
+        return asks.mapInArrow(partial(_add_draws, item_count=self.pages.item_count), schema)
 
 
 class RankSampler(NegativeSampler):
     """Bisects the sorted positives. Its work grows with the positives and draws, not with the catalog."""
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        paged = rows.withColumn("page", F.lit(0).cast("bigint"))
+        paged = rows
         if self.pages.split_pages:
             passed = count_leading(F.col("fences"), lambda fence, _: fence["tally"] <= F.col("rank"))
-            page = F.get("fences", F.greatest(passed - 1, F.lit(0)))["page"]
-            paged = join_lookup(rows, self._fences(), "user_ix", "left", lookup_rows=self.pages.split_pages)
-            paged = paged.select(*rows.columns, F.coalesce(page, F.lit(0)).alias("page"))
-        found = self._join_pages(paged, self.pages.table.select("user_ix", "page", "items", "before"), "page")
-        rank_in_page = F.col("rank") + F.coalesce("before", F.lit(0))
-        return found.select(*rows.columns, _skip_positives(rank_in_page).alias("item_ix"))
-
-    def draw(self, rows: DataFrame, count: int, seed: int, purpose: str) -> DataFrame:
-        """Draw next to the user's one page, so that only the draws of split users are ever shuffled."""
-        first_pages = self.pages.table.where(F.col("before") == 0).select(
-            "user_ix", "positives", "is_split", F.when(~F.col("is_split"), F.col("items")).alias("items")
-        )
-        joined = self._join_pages(rows, first_pages)
-        is_split = F.col("is_split").eqNullSafe(True)
-        ranks = _random_ranks(rows.columns, count, seed, purpose)
-        in_place = (
-            joined.where(~is_split)
-            .withColumn("negatives", self.pages.item_count - F.coalesce("positives", F.lit(0)))
-            .select(*rows.columns, F.transform(ranks, _skip_positives).alias("drawn"))
-        )
+            fenced = join_lookup(rows, self._fences(), "user_ix", "left", lookup_rows=self.pages.split_pages)
+            paged = fenced.withColumn("passed", passed).selectExpr(
+                *rows.columns, "coalesce(get(fences, greatest(passed - 1, 0)).page, 0) AS page"
+            )
+        rank_in_page = F.expr("rank + before")
+        skipped = count_leading(F.col("items"), lambda item, place: item - place <= rank_in_page)
+        return self.pages.with_page(paged).select(*rows.columns, (rank_in_page + skipped).alias("item_ix"))
+
+    def _draw(self, asks: DataFrame) -> DataFrame:
+        """A user's only page holds all that their draws need, so only those of split users are shuffled."""
         if not self.pages.split_pages:
-            return in_place
-        return in_place.unionByName(super().draw(joined.where(is_split).select(rows.columns), count, seed, purpose))
+            return self._draw_in_page(asks)
+        return self._draw_in_page(asks.where("NOT is_split")).unionByName(super()._draw(asks.where("is_split")))
 
     def _fences(self) -> DataFrame:
         """For each split user, the tally at which each of their pages begins."""
-        fence = F.struct((F.get("items", 0) - F.col("before")).alias("tally"), "page")
-        split = self.pages.table.where("is_split")
-        return split.groupBy("user_ix").agg(F.sort_array(F.collect_list(fence)).alias("fences"))
-
-    def _join_pages(self, rows: DataFrame, pages: DataFrame, *more_keys: str) -> DataFrame:
-        count = self.pages.page_count
-        page_values = 8 + ceil_div(self.pages.positive_count, max(count, 1))
-        return join_lookup(rows, pages, ["user_ix", *more_keys], "left", lookup_rows=count, row_values=page_values)
+        fences = collect_in_order("page", "struct(items[0] - before AS tally, page)")
+        return self.pages.table.where("is_split").groupBy("user_ix").agg(fences.alias("fences"))
 
 
 class TableSampler(NegativeSampler):
@@ -226,7 +97,7 @@ class TableSampler(NegativeSampler):
     def lookup(self, rows: DataFrame) -> DataFrame:
         listed = self._negatives
         found = join_lookup(rows, listed.table, ["user_ix", "rank"], "left", lookup_rows=listed.rows)
-        return found.select(*rows.columns, F.coalesce("item_ix", "rank").alias("item_ix"))
+        return found.selectExpr(*rows.columns, "coalesce(item_ix, rank) AS item_ix")
 
 
 STRATEGIES = {"rank": RankSampler, "table": TableSampler}
@@ -239,11 +110,27 @@ def negative_sampler(pages: PositivePages, strategy: str = "rank") -> NegativeSa
     return STRATEGIES[strategy](pages)
 
 
-def _random_ranks(key: list[str], count: int, seed: int, purpose: str) -> Column:
-    slots = F.array_repeat(F.xxhash64(*key), F.when(F.col("negatives") > 0, count).otherwise(0))
-    return F.transform(slots, lambda row_key, slot: random_below(F.col("negatives"), seed, purpose, row_key, slot))
+def _add_draws(batches: Iterator[pa.RecordBatch], item_count: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        mean_draws = int(to_array(batch["draws"]).mean()) + 1
+        for part in slices(batch.num_rows, (1 << 17) // mean_draws):
+            yield batch[part].append_column("drawn", _drawn_lists(batch[part], item_count))
+
+
+def _drawn_lists(asks: pa.RecordBatch, item_count: int) -> pa.ListArray:
+    streams, before, positives, draws = (to_array(asks[name]) for name in ("stream", "before", "positives", "draws"))
+    ask, draw_no, draw_starts = _entries(draws)
+    ranks = stream_bits(streams[ask], before[ask] + draw_no) % (item_count - positives[ask])
+
+    # Shifting each row's tallies past those of the rows before it lets one bisection serve them all.
+    owner, place, item_starts = _entries(to_array(asks["items"].value_lengths()))
+    tallies = to_array(asks["items"].flatten()) - place
+    skipped = np.searchsorted(owner * item_count + tallies, ask * item_count + ranks, "right") - item_starts[ask]
+    return pa.ListArray.from_arrays(draw_starts.astype(np.int32), ranks + skipped)
 
 
-def _skip_positives(rank: Column) -> Column:
-    """The number at ``rank`` among those that are not in the sorted list ``items``."""
-    return rank + count_leading(F.col("items"), lambda item, place: item - place <= rank)
+def _entries(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For lists of these lengths laid end to end: each entry's list and place in it, and where the lists start."""
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    lists = np.repeat(np.arange(len(lengths)), lengths)
+    return lists, np.arange(len(lists)) - starts[lists], starts

@@ -20,18 +20,17 @@ from tacitrec.sources.scratch import Staged, stage
 _ROW_BITS = 33
 
 
-def number_rows(table: DataFrame, order_by: Sequence[Column | str], name: str, **measures: Column) -> Staged:
+def number_rows(table: DataFrame, order_by: Sequence[Column | str], name: str, **measures: str) -> Staged:
     """Number all rows from 0 without gaps. ``order_by`` must leave no ties between different rows.
 
     The rows are sorted in ranges and written with their place in their range, so the numbers hold
     whatever is recomputed later. Only one count per range is collected.
     """
-    seated = table.orderBy(*order_by).withColumn("_seat", F.monotonically_increasing_id())
-    staged = stage(seated, "numbered", last_seat=F.max("_seat"), **measures)
-    number = F.col("_seat")
-    if staged.rows and staged.measures["last_seat"] != staged.rows - 1:
-        rows_before = _total_before(staged.table, F.shiftright("_seat", _ROW_BITS), F.lit(1))
-        number = rows_before + number % (1 << _ROW_BITS)
+    seated = table.orderBy(*order_by).selectExpr("*", "monotonically_increasing_id() AS _seat")
+    staged = stage(seated, "numbered", last_seat="max(_seat)", **measures)
+    if not staged.rows or staged.measures["last_seat"] == staged.rows - 1:
+        return replace(staged, table=staged.table.withColumnRenamed("_seat", name))
+    number = _total_before(staged.table, F.shiftright("_seat", _ROW_BITS), "1") + F.expr(f"_seat % {1 << _ROW_BITS}")
     return replace(staged, table=staged.table.withColumn(name, number).drop("_seat"))
 
 
@@ -53,7 +52,7 @@ def number_within(
     numbered = number_rows(table, [*keys, *order_by], name)
     firsts = numbered.table.groupBy(*keys).agg(F.min(name).alias("_first"))
     joined = join_lookup(numbered.table, firsts, keys, lookup_rows=numbered.rows)
-    return joined.select(*table.columns, (F.col(name) - F.col("_first")).alias(name))
+    return joined.selectExpr(*table.columns, f"{name} - _first AS {name}")
 
 
 def running_total(table: DataFrame, index: str, size: int, value: str, name: str) -> DataFrame:
@@ -62,11 +61,11 @@ def running_total(table: DataFrame, index: str, size: int, value: str, name: str
     bucket = quotient(index, span)
     so_far = Window.partitionBy(bucket).orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum(value).over(so_far)
-    return table.withColumn(name, total + _total_before(table, bucket, F.col(value)) if size > span else total)
+    return table.withColumn(name, total + _total_before(table, bucket, value) if size > span else total)
 
 
-def _total_before(table: DataFrame, bucket: Column, value: Column) -> Column:
+def _total_before(table: DataFrame, bucket: Column, value: str) -> Column:
     """For a row, the sum of ``value`` over all lower buckets. Buckets are few and count from 0."""
-    totals = dict(table.groupBy(bucket).agg(F.sum(value)).collect())
+    totals = dict(table.groupBy(bucket).agg(F.expr(f"sum({value})")).collect())
     before = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
     return F.get(number_list(list(before)), bucket.cast("int"))

@@ -27,7 +27,7 @@ def recommend(model: Model, purchases: DataFrame, subject_side: str = USER, num:
 
     To serve only some subjects or to offer only some targets, pass a model whose tables hold only those.
     """
-    matchup = Matchup.of(model, subject_side, purchases)
+    matchup = Matchup.of_unbought(model, subject_side, purchases)
     best = best_targets(replace(matchup, subjects=matchup.subjects.withColumn("num", F.lit(num))), num)
     return as_recommendations(best, model, subject_side)
 
@@ -35,9 +35,8 @@ def recommend(model: Model, purchases: DataFrame, subject_side: str = USER, num:
 def as_recommendations(best: DataFrame, model: Model, subject_side: str) -> DataFrame:
     """The rows of :func:`best_targets` under the names of the raw ids, with a score in place of the logit."""
     own, other = model.facing(subject_side)
-    return best.select(
-        F.col("subject").alias(own.id), "position", F.col("target").alias(other.id), sigmoid("logit").alias("score")
-    )
+    scored = best.withColumn("score", sigmoid("logit"))
+    return scored.selectExpr(f"subject AS {own.id}", "position", f"target AS {other.id}", "score")
 
 
 def best_targets(matchup: Matchup, largest_num: int) -> DataFrame:
@@ -60,8 +59,8 @@ def keep_best(candidates: DataFrame, keys: Sequence[str], largest_num: int, larg
         ranked = candidates.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         ranked = number_within(candidates, keys, order, "position").withColumn("position", F.col("position") + 1)
-    kept = ranked.where(F.col("position") <= largest_num).where("position <= num")
-    return kept.withColumn("position", F.col("position").cast("int"))
+    kept = ranked.where(f"position <= {largest_num} AND position <= num")
+    return kept.withColumn("position", F.expr("int(position)"))
 
 
 def best_in_tile(tile: Tile) -> pa.Table:
@@ -104,7 +103,7 @@ def rank_in_catalog(model: Model, holdouts: DataFrame, purchases: DataFrame) ->
     ``holdouts`` has one ``item_id`` per ``user_id``, and ``purchases`` includes those pairs. Pairs with an id
     outside the model give no row. ``position`` counts the ``rivals`` that score at least as high.
     """
-    matchup = Matchup.of(model, USER, purchases)
+    matchup = Matchup.of_unbought(model, USER, purchases)
     held_out = join_lookup(
         holdouts.selectExpr("user_id AS subject", "item_id"),
         model.items.table.selectExpr("item_id", "vec AS item_vec"),
@@ -115,7 +114,7 @@ def rank_in_catalog(model: Model, holdouts: DataFrame, purchases: DataFrame) ->
     counts = replace(matchup, subjects=matchup.subjects.join(held_out, "subject")).map_grid(
         _count_rivals, "user_id bigint, item_id bigint, rivals bigint, position bigint"
     )
-    return counts.groupBy("user_id", "item_id").agg(F.sum("rivals").alias("rivals"), F.sum("position").alias("position"))
+    return counts.groupBy("user_id", "item_id").sum("rivals", "position").toDF(*counts.columns)
 
 
 def _count_rivals(tile: Tile) -> pa.Table:

@@ -26,6 +26,7 @@ class Ratings:
         users: ``user_id``, ``user_ix``, the count of training ``positives`` and the held-out ``item_id``.
         items: ``item_id`` and ``item_ix``.
         positive_count: the number of rows that are not held out.
+        most_positives: the most of them that one user has.
         fingerprint: a hash of the interactions, by which a job recognizes the data of an earlier attempt.
     """
 
@@ -35,8 +36,14 @@ class Ratings:
     user_count: int
     item_count: int
     positive_count: int
+    most_positives: int
     fingerprint: int
 
+    @property
+    def figures(self) -> dict[str, int]:
+        """All attributes but the tables."""
+        return {name: value for name, value in vars(self).items() if isinstance(value, int)}
+
     @property
     def user_map(self) -> DataFrame:
         """``user_id`` and ``user_ix``."""
@@ -45,7 +52,7 @@ class Ratings:
     @property
     def positives(self) -> DataFrame:
         """The rows to train on."""
-        return self.table.where(~F.col("is_holdout"))
+        return self.table.where("NOT is_holdout")
 
     @property
     def holdouts(self) -> DataFrame:
@@ -56,13 +63,13 @@ class Ratings:
 
 def latest_per_pair(interactions: DataFrame) -> DataFrame:
     """One row per ``user_id`` and ``item_id`` with its latest ``ts``; rows that lack one of the three go."""
-    return interactions.dropna(subset=[*PAIR, "ts"]).groupBy(*PAIR).agg(F.max("ts").alias("ts"))
+    return interactions.dropna(subset=[*PAIR, "ts"]).groupBy(*PAIR).agg(F.expr("max(ts) AS ts"))
 
 
 def user_holdouts(interactions: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
     """Each active user's last item by ``(ts, item_id)`` and their number of other items, without indexing."""
     users = _active_users(latest_per_pair(interactions), min_items, "ts", ["ts", "item_id"])
-    return users.select("user_id", "last.item_id", "last.ts", (F.col("rows") - 1).alias("train_items"))
+    return users.selectExpr("user_id", "last.item_id", "last.ts", "rows - 1 AS train_items")
 
 
 def build_ratings(interactions: DataFrame, min_items: int = MIN_ITEMS) -> Ratings:
@@ -72,64 +79,61 @@ def build_ratings(interactions: DataFrame, min_items: int = MIN_ITEMS) -> Rating
     their least time, and each user's greatest ``(ts, item_id)`` is held out.
     """
     ratings = index_and_split(latest_per_pair(interactions), min_items, "ts", ["ts", "item_id"])
-    table = ratings.table.select(*PAIR, "user_ix", "item_ix", F.lit(1).alias("rating"), "ts", "is_holdout")
+    table = ratings.table.selectExpr(*PAIR, "user_ix", "item_ix", "1 AS rating", "ts", "is_holdout")
     return replace(ratings, table=table)
 
 
 def index_and_split(rows: DataFrame, min_rows: int, first_seen: str, recency: Sequence[str]) -> Ratings:
     """Keep users with ``min_rows`` rows, index users and items from 0, and hold out each user's last row.
 
+    Users are aggregated rather than windowed, so one with a third of all rows is no slower than others.
+
     Args:
         rows: has ``user_id``, ``item_id`` and the columns named below.
         first_seen: ids are indexed by the least value of this column among their kept rows, then by id.
         recency: columns, ``item_id`` among them, that order a user's rows without ties.
-
-    Users are aggregated rather than windowed, so one with a third of all rows is no slower than others.
     """
-    staged = stage(rows, "interactions", fingerprint=F.bit_xor(F.xxhash64(*rows.columns)))
+    staged = stage(rows, "interactions", fingerprint=f"bit_xor(xxhash64({min_rows}, {', '.join(rows.columns)}))")
     active = _active_users(staged.table, min_rows, first_seen, recency)
     kept = join_lookup(staged.table, active, "user_id", "left_semi", lookup_rows=staged.rows // max(min_rows, 1))
-    first_seen_items = kept.groupBy(F.col("item_id").alias("id")).agg(F.min(first_seen).alias("first_seen"))
+    first_seen_items = kept.groupBy(F.expr("item_id AS id")).agg(F.expr(f"min({first_seen}) AS first_seen"))
 
-    # One sort indexes both sides: users come first, and items continue where they end.
-    is_item = F.isnull("rows")
+    # One sort indexes both sides: users come first, and items, which have no count of rows, follow them.
     entities = number_rows(
         active.withColumnRenamed("user_id", "id").unionByName(first_seen_items, allowMissingColumns=True),
-        [is_item, "first_seen", "id"],
+        [F.isnull("rows"), "first_seen", "id"],
         "number",
-        users=F.count("rows"),
-        kept_rows=F.sum("rows"),
+        users="count(rows)",
+        positives="coalesce(sum(rows - 1), 0)",
+        most_positives="coalesce(max(rows - 1), 0)",
     )
     user_count = entities.measures["users"]
     item_count = entities.rows - user_count
-    users = entities.table.where(~is_item).withColumnsRenamed({"id": "user_id", "number": "user_ix"})
-    items = entities.table.where(is_item).selectExpr("id AS item_id", f"number - {user_count} AS item_ix")
+    users = entities.table.where("rows IS NOT NULL").selectExpr("id AS user_id", "number AS user_ix", "rows", "last")
+    items = entities.table.where("rows IS NULL").selectExpr("id AS item_id", f"number - {user_count} AS item_ix")
 
-    table = join_lookup(staged.table, users.select("user_id", "user_ix", "last"), "user_id", lookup_rows=user_count)
+    table = join_lookup(staged.table, users.drop("rows"), "user_id", lookup_rows=user_count)
     table = join_lookup(table, items, "item_id", lookup_rows=item_count)
     return Ratings(
-        table=table.withColumn("is_holdout", F.struct(*recency) == F.col("last")).drop("last"),
+        table=table.selectExpr("* EXCEPT (last)", f"struct({', '.join(recency)}) = last AS is_holdout"),
         users=users.selectExpr("user_id", "user_ix", "rows - 1 AS positives", "last.item_id"),
         items=items,
         user_count=user_count,
         item_count=item_count,
-        positive_count=(entities.measures["kept_rows"] or 0) - user_count,
+        positive_count=entities.measures["positives"],
+        most_positives=entities.measures["most_positives"],
         fingerprint=staged.measures["fingerprint"] or 0,
     )
 
 
-def check_indexes(table: DataFrame, users: DataFrame, items: DataFrame) -> None:
+def check_indexes(ratings: Ratings) -> None:
     """Raise unless each map has one row per distinct id of the table, and indexes up to that count minus one."""
-
-    def entries(index_map: DataFrame, side: str) -> DataFrame:
-        return index_map.selectExpr(f"'{side}' AS side", f"{side}_ix AS ix")
-
-    ids = table.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)").distinct()
-    indexes = entries(users, "user").unionByName(entries(items, "item"))
+    ids = ratings.table.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)").distinct()
+    indexes = ratings.users.selectExpr("'user'", "user_ix").union(ratings.items.selectExpr("'item'", "item_ix"))
     sizes = (
-        ids.unionByName(indexes, allowMissingColumns=True)
+        ids.unionByName(indexes.toDF("side", "ix"), allowMissingColumns=True)
         .groupBy("side")
-        .agg(F.count("id").alias("ids"), F.count("ix").alias("entries"), F.max("ix").alias("largest"))
+        .agg(F.count("id"), F.count("ix"), F.max("ix"))
     )
     for side, id_count, entry_count, largest in sizes.collect():
         if entry_count != id_count or largest != id_count - 1:
@@ -138,6 +142,8 @@ def check_indexes(table: DataFrame, users: DataFrame, items: DataFrame) -> None:
 
 def _active_users(rows: DataFrame, min_rows: int, first_seen: str, recency: Sequence[str]) -> DataFrame:
     summary = rows.groupBy("user_id").agg(
-        F.count("*").alias("rows"), F.min(first_seen).alias("first_seen"), F.max(F.struct(*recency)).alias("last")
+        F.expr("count(*) AS rows"),
+        F.expr(f"min({first_seen}) AS first_seen"),
+        F.expr(f"max(struct({', '.join(recency)})) AS last"),
     )
-    return summary.where(F.col("rows") >= min_rows)
+    return summary.where(f"rows >= {min_rows}")

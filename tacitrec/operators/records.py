@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_, xor
+from operator import xor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arithmetic import quotient
 from tacitrec.functions.lists import collect_in_order, duplicate_mask, has_null_entry, is_whole, kept_slots
 from tacitrec.model.tables import VectorTable
 from tacitrec.operators.joins import explode_range, join_lookup
@@ -20,22 +19,28 @@ from tacitrec.sources.scratch import stage
 
 RECORD_LISTS = ("user_ixs", "item_ixs", "is_positive", "is_valid")
 
+# In order of precedence: a faulty record is reported with the first that applies.
+PROBLEMS = ("missing_list", "wrong_length", "null_entry", "unknown_user", "unknown_item")
+
+_TRAIN_SOURCE = ("'train' AS source", "record_id AS source_id")
+_EVAL_SOURCE = ("'eval' AS source", "list_id AS source_id")
+
 
 def record_is_whole(record_size: int) -> Column:
     """Whether all four lists of a training record have ``record_size`` entries, none null."""
-    return reduce(and_, (is_whole(values, record_size) for values in RECORD_LISTS))
+    return is_whole(record_size, *RECORD_LISTS)
 
 
 def whole_lists(lists: DataFrame) -> DataFrame:
     """The evaluation lists that have all their items."""
-    return lists.where(is_whole("item_ixs", LIST_LENGTH))
+    return lists.where(is_whole(LIST_LENGTH, "item_ixs"))
 
 
 def record_slots(records: DataFrame, record_size: int) -> DataFrame:
     """One row per position of every whole record, padding included."""
     return (
         records.where(record_is_whole(record_size))
-        .select("record_id", "cycle", F.posexplode(F.arrays_zip(*RECORD_LISTS)).alias("pos", "slot"))
+        .selectExpr("record_id", "cycle", f"posexplode(arrays_zip({', '.join(RECORD_LISTS)})) AS (pos, slot)")
         .selectExpr(
             "record_id",
             "cycle",
@@ -49,110 +54,102 @@ def record_slots(records: DataFrame, record_size: int) -> DataFrame:
 
 
 def record_examples(records: DataFrame, record_size: int) -> DataFrame:
-    """The positions of whole records that are not padding."""
-    return record_slots(records, record_size).where("is_valid").drop("is_valid")
+    """The positions of whole records that are not padding. For training, each record is one ``bundle``."""
+    return record_slots(records, record_size).where("is_valid").selectExpr("* EXCEPT (is_valid)", "record_id AS bundle")
 
 
 @dataclass(frozen=True)
-class CycleCensus:
-    """The number of examples in each cycle that has any, ascending; the broken records; a hash of all."""
+class StoredCycles:
+    """The examples of training records by cycle.
+
+    Attributes:
+        sizes: the number of examples in each cycle that has any, ascending.
+        skipped_records: how many records are not whole.
+        fingerprint: a hash of all records, by which a job recognizes the data of an earlier attempt.
+    """
 
-    examples: dict[int, int]
+    examples: DataFrame
+    sizes: dict[int, int]
     skipped_records: int
     fingerprint: int
 
+    @classmethod
+    def of(cls, records: DataFrame, record_size: int) -> StoredCycles:
+        """Count training records in one pass. One row per cycle is collected."""
+        judged = records.withColumns({"is_whole": record_is_whole(record_size), "hash": F.xxhash64(*records.columns)})
+        census = judged.groupBy("cycle").agg(
+            F.expr("sum(IF(is_whole, size(array_remove(is_valid, false)), 0)) AS examples"),
+            F.expr("count_if(NOT is_whole) AS skipped"),
+            F.expr("bit_xor(hash) AS hash"),
+        )
+        cycles = sorted(census.collect())
+        return cls(
+            examples=record_examples(records, record_size),
+            sizes={row["cycle"]: row["examples"] for row in cycles if row["examples"]},
+            skipped_records=sum(row["skipped"] for row in cycles),
+            fingerprint=reduce(xor, (row["hash"] for row in cycles), 0),
+        )
 
-def cycle_census(records: DataFrame, record_size: int) -> CycleCensus:
-    """Count training records in one pass. One row per cycle is collected."""
-    examples = F.when(record_is_whole(record_size), F.size(F.array_remove("is_valid", False)))
-    counted = records.select("cycle", examples.alias("examples"), F.xxhash64(*records.columns).alias("hash"))
-    totals = F.sum("examples").alias("examples"), F.count_if(F.isnull("examples")).alias("skipped")
-    cycles = sorted(counted.groupBy("cycle").agg(*totals, F.bit_xor("hash").alias("hash")).collect())
-    return CycleCensus(
-        examples={row["cycle"]: row["examples"] for row in cycles if row["examples"]},
-        skipped_records=sum(row["skipped"] for row in cycles),
-        fingerprint=reduce(xor, (row["hash"] for row in cycles), 0),
-    )
+    def batch(self, cycle: int) -> tuple[DataFrame, int]:
+        """The examples of a cycle, and their number."""
+        return self.examples.where(f"cycle = {cycle}"), self.sizes[cycle]
 
 
 def duplicate_slots(lists: DataFrame) -> DataFrame:
     """The negatives of whole lists that repeat the positive or an earlier slot, with the slot that counts."""
-    slots = F.arrays_zip("item_ixs", kept_slots("item_ixs").alias("kept_slot"))
     return (
         whole_lists(lists)
-        .select("list_id", F.posexplode(slots).alias("slot", "entry"))
-        .selectExpr("list_id", "slot", "entry.item_ixs AS item_ix", "entry.kept_slot")
+        .withColumn("kept_slots", kept_slots("item_ixs"))
+        .selectExpr("*", "posexplode(kept_slots) AS (slot, kept_slot)")
         .where("slot != kept_slot")
+        .selectExpr("list_id", "slot", "item_ixs[slot] AS item_ix", "kept_slot")
     )
 
 
 def unify_records(records: DataFrame, lists: DataFrame, record_size: int) -> DataFrame:
     """Whole training records and evaluation lists in one schema; a mask that a kind lacks is all false."""
-
-    def all_false(length: int) -> Column:
-        return F.array_repeat(F.lit(False), length)
-
-    training = records.where(record_is_whole(record_size)).select(
-        F.lit("train").alias("source"),
-        F.col("record_id").alias("source_id"),
-        *RECORD_LISTS,
-        all_false(record_size).alias("is_duplicate"),
+    training = records.where(record_is_whole(record_size)).selectExpr(
+        *_TRAIN_SOURCE, *RECORD_LISTS, f"array_repeat(false, {record_size}) AS is_duplicate"
     )
-    evaluation = whole_lists(lists).select(
-        F.lit("eval").alias("source"),
-        F.col("list_id").alias("source_id"),
-        F.array_repeat("user_ix", LIST_LENGTH).alias("user_ixs"),
+    evaluation = whole_lists(lists).selectExpr(
+        *_EVAL_SOURCE,
+        f"array_repeat(user_ix, {LIST_LENGTH}) AS user_ixs",
         "item_ixs",
-        all_false(LIST_LENGTH).alias("is_positive"),
-        all_false(LIST_LENGTH).alias("is_valid"),
-        duplicate_mask("item_ixs").alias("is_duplicate"),
+        f"array_repeat(false, {LIST_LENGTH}) AS is_positive",
+        f"array_repeat(false, {LIST_LENGTH}) AS is_valid",
     )
-    return training.unionByName(evaluation)
-
-
-# In order of precedence: a record is reported with the first that applies.
-PROBLEMS = ("missing_list", "wrong_length", "null_entry", "unknown_user", "unknown_item")
+    return training.unionByName(evaluation.withColumn("is_duplicate", duplicate_mask("item_ixs")))
 
 
 def find_faulty_records(
     records: DataFrame, lists: DataFrame, users: VectorTable, items: VectorTable, record_size: int
 ) -> DataFrame:
     """The records and lists of the wrong shape, or with an index outside the model, and their problem."""
-    checked = records.select(
-        F.lit("train").alias("source"),
-        F.col("record_id").alias("source_id"),
-        "user_ixs",
-        "item_ixs",
-        _shape_problem(RECORD_LISTS, record_size).alias("problem_no"),
-    ).unionByName(
-        lists.select(
-            F.lit("eval").alias("source"),
-            F.col("list_id").alias("source_id"),
-            F.array("user_ix").alias("user_ixs"),
-            "item_ixs",
-            _shape_problem(["item_ixs"], LIST_LENGTH).alias("problem_no"),
-        )
+    training = records.withColumn("problem_no", _shape_problem(RECORD_LISTS, record_size))
+    evaluation = lists.withColumn("problem_no", _shape_problem(["item_ixs"], LIST_LENGTH))
+    checked = training.selectExpr(*_TRAIN_SOURCE, "problem_no", "user_ixs", "item_ixs").unionByName(
+        evaluation.selectExpr(*_EVAL_SOURCE, "problem_no", "array(user_ix) AS user_ixs", "item_ixs")
     )
 
     def unknown(side: VectorTable) -> DataFrame:
-        indexes = checked.select("source", "source_id", F.explode(F.array_distinct(f"{side.ix}s")).alias(side.ix))
+        indexes = checked.selectExpr("source", "source_id", f"explode(array_distinct({side.ix}s)) AS {side.ix}")
         strays = join_lookup(indexes, side.table.select(side.ix), side.ix, "left_anti", lookup_rows=side.rows)
         return strays.select("source", "source_id", F.lit(PROBLEMS.index(f"unknown_{side.name}")))
 
-    misshapen = checked.where(F.isnotnull("problem_no")).select("source", "source_id", "problem_no")
+    misshapen = checked.where("problem_no IS NOT NULL").select("source", "source_id", "problem_no")
     findings = misshapen.union(unknown(users)).union(unknown(items))
     first_problem = F.get(F.lit(list(PROBLEMS)), F.min("problem_no"))
     return findings.groupBy("source", "source_id").agg(first_problem.alias("problem"))
 
 
-def _shape_problem(columns: Sequence[str], length: int) -> Column:
-    def in_any(conditions: Iterable[Column]) -> Column:
-        return reduce(or_, conditions)
+def _shape_problem(lists: Sequence[str], length: int) -> Column:
+    def in_any(condition: str) -> Column:
+        return F.expr(" OR ".join(map(condition.format, lists)))
 
     return (
-        F.when(in_any(map(F.isnull, columns)), PROBLEMS.index("missing_list"))
-        .when(in_any(F.size(values) != length for values in columns), PROBLEMS.index("wrong_length"))
-        .when(in_any(map(has_null_entry, columns)), PROBLEMS.index("null_entry"))
+        F.when(in_any("{} IS NULL"), PROBLEMS.index("missing_list"))
+        .when(in_any(f"size({{}}) != {length}"), PROBLEMS.index("wrong_length"))
+        .when(has_null_entry(*lists), PROBLEMS.index("null_entry"))
     )
 
 
@@ -164,28 +161,26 @@ def rebatch(records: DataFrame, record_size: int, batch_size: int, devices: int
     out on the record ids alone; the lists move once, as slices.
     """
     ids = stage(records.where(record_is_whole(record_size)).select("shard", "cycle", "record_id"), "record-ids")
-    starts = number_within(ids.table, ["shard"], ["cycle", "record_id"], "place", largest_group=ids.rows).select(
-        "record_id", (F.col("place") * record_size).alias("start")
-    )
-    shards = ids.table.groupBy("shard").agg(quotient(F.count("*") * record_size, batch_size).alias("batches"))
-    full_batches = explode_range(shards, "batch_no", F.lit(0), F.col("batches")).drop("batches")
-    dealt = number_rows(full_batches, ["batch_no", "shard"], "turn")
-    steps = dealt.table.where(F.col("turn") < dealt.rows - dealt.rows % devices).select(
-        "shard", "batch_no", quotient("turn", devices).alias("step")
+    placed = number_within(ids.table, ["shard"], ["cycle", "record_id"], "place", largest_group=ids.rows)
+    starts = placed.selectExpr("record_id", f"place * {record_size} AS start")
+    shards = ids.table.groupBy("shard").agg(F.expr(f"count(*) * {record_size} DIV {batch_size} AS batches"))
+    dealt = number_rows(explode_range(shards, "batch_no", 0, "batches"), ["batch_no", "shard"], "turn")
+    steps = dealt.table.where(f"turn < {dealt.rows - dealt.rows % devices}").selectExpr(
+        "shard", "batch_no", f"turn DIV {devices} AS step"
     )
 
-    start = F.col("start")
-    touched = F.sequence(quotient(start, batch_size), quotient(start + record_size - 1, batch_size))
-    batch_start = F.col("batch_no") * batch_size - start
-    first, stop = F.greatest(batch_start, F.lit(0)), F.least(batch_start + batch_size, F.lit(record_size))
-    offset, length = (first + 1).cast("int"), (stop - first).cast("int")
-    piece = F.struct(*[F.slice(values, offset, length).alias(values) for values in RECORD_LISTS])
+    touched = f"sequence(start DIV {batch_size}, (start + {record_size} - 1) DIV {batch_size})"
     pieces = (
         join_lookup(records, starts, "record_id", lookup_rows=ids.rows)
-        .withColumn("batch_no", F.explode(touched))
-        .select("shard", "batch_no", "start", piece.alias("piece"))
+        .selectExpr("*", f"explode({touched}) AS batch_no")
+        .selectExpr(
+            "*",
+            f"int(greatest(batch_no * {batch_size} - start, 0)) AS first",
+            f"int(least((batch_no + 1) * {batch_size} - start, {record_size})) AS stop",
+        )
     )
-    batches = pieces.groupBy("shard", "batch_no").agg(collect_in_order("start", F.col("piece")).alias("pieces"))
-    return batches.join(steps, ["shard", "batch_no"]).select(
-        "shard", "batch_no", "step", *[F.flatten(f"pieces.{values}").alias(values) for values in RECORD_LISTS]
+    piece = ", ".join(f"slice({values}, first + 1, stop - first) AS {values}" for values in RECORD_LISTS)
+    batches = pieces.groupBy("shard", "batch_no").agg(collect_in_order("start", f"struct({piece})").alias("pieces"))
+    return batches.join(steps, ["shard", "batch_no"]).selectExpr(
+        "shard", "batch_no", "step", *[f"flatten(pieces.{values}) AS {values}" for values in RECORD_LISTS]
     )

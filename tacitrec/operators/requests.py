@@ -9,22 +9,20 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arithmetic import ceil_div, quotient
 from tacitrec.functions.lists import collect_in_order
 from tacitrec.functions.measures import sigmoid
 from tacitrec.model.network import ITEM, SIDES, USER
-from tacitrec.model.tables import Model, VectorTable
+from tacitrec.model.tables import Model, VectorTable, known_pairs
 from tacitrec.operators.events import PAIR
 from tacitrec.operators.joins import explode_range, join_lookup
-from tacitrec.operators.ranking import BEST_TARGETS, best_targets, keep_best
-from tacitrec.operators.scoring import score
+from tacitrec.operators.ranking import best_targets, keep_best
+from tacitrec.operators.scoring import with_logits
 from tacitrec.operators.tiles import Matchup
 from tacitrec.session import Limits
 from tacitrec.sources.scratch import stage
-from tacitrec.sources.tables import small_table
 
 OK = "ok"
 SUBJECT = ["subject_type", "subject"]
@@ -50,35 +48,41 @@ class Routed:
     @classmethod
     def of(cls, requests: DataFrame, model: Model) -> Routed:
         """Route requests for a model. ``wanted`` is their ``num``, or the number of targets if that is less."""
-        targets = _target_count(model.users, model.items)
-        wanted = F.when((F.col("status") == OK) & (F.col("num") > 0), F.least("num", targets)).otherwise(0)
+        wanted = f"int(IF(status = '{OK}' AND num > 0, least(num, {_target_count(model.users, model.items)}), 0))"
         staged = stage(
-            route(requests, model.users, model.items).withColumn("wanted", wanted.cast("int")),
+            route(requests, model.users, model.items).selectExpr("*", f"{wanted} AS wanted"),
             "requests",
-            rejected=F.count_if(F.col("status") != OK),
-            largest=F.coalesce(F.max("wanted"), F.lit(0)),
-            total=F.coalesce(F.sum("wanted"), F.lit(0)),
-            **{side: F.count_if((F.col("subject_type") == side) & (F.col("wanted") > 0)) for side in SIDES},
+            rejected_count=f"count_if(status != '{OK}')",
+            largest_num="coalesce(max(wanted), 0)",
+            answer_bound="coalesce(sum(wanted), 0)",
+            **{side: f"count_if(subject_type = '{side}' AND wanted > 0)" for side in SIDES},
         )
-        found = staged.measures
-        return cls(staged.table, {side: found[side] for side in SIDES}, found["rejected"], found["largest"], found["total"])
+        sizes = dict(staged.measures)
+        answerable = {side: sizes.pop(side) for side in SIDES}
+        return cls(staged.table, answerable, **sizes)
 
     @property
     def accepted(self) -> DataFrame:
         """The requests that get a result, even an empty one."""
-        return self.table.where(F.col("status") == OK)
+        return self.table.where(f"status = '{OK}'")
 
     @property
     def rejected(self) -> DataFrame:
         """The other requests as they came, with the ``status`` that says why."""
-        others = self.table.where(F.col("status") != OK)
+        others = self.table.where(f"status != '{OK}'")
         return others.select("request_id", "user_id", "item_id", "num", "requested_at", "status")
 
+    @property
+    def subjects(self) -> DataFrame:
+        """Each subject that needs targets, the ``num`` its greediest request wants, and when it was ``first_asked``."""
+        demands = F.expr("max(wanted) AS num"), F.expr("min(requested_at) AS first_asked")
+        return self.table.where("wanted > 0").groupBy(*SUBJECT).agg(*demands)
+
 
 def with_subject(requests: DataFrame) -> DataFrame:
     """Add ``subject_type`` and the id ``subject``; both are null for a request with neither id."""
-    subject_type = F.when(F.isnotnull("user_id"), USER).when(F.isnotnull("item_id"), ITEM)
-    return requests.withColumns({"subject_type": subject_type, "subject": F.coalesce("user_id", "item_id")})
+    subject_type = f"CASE WHEN user_id IS NOT NULL THEN '{USER}' WHEN item_id IS NOT NULL THEN '{ITEM}' END"
+    return requests.selectExpr("*", f"{subject_type} AS subject_type", "coalesce(user_id, item_id) AS subject")
 
 
 def route(requests: DataFrame, users: VectorTable, items: VectorTable) -> DataFrame:
@@ -87,49 +91,44 @@ def route(requests: DataFrame, users: VectorTable, items: VectorTable) -> DataFr
         side.table.selectExpr(f"'{side.name}' AS subject_type", f"{side.id} AS subject", "true AS is_known")
         for side in (users, items)
     )
-    status = (
-        F.when(F.isnull("subject"), "no_subject")
-        .when(F.isnull("num"), "no_num")
-        .when(F.isnull("is_known"), "unknown_subject")
-        .otherwise(OK)
-    )
+    status = f"""CASE WHEN subject IS NULL THEN 'no_subject'
+                      WHEN num IS NULL THEN 'no_num'
+                      WHEN is_known IS NULL THEN 'unknown_subject'
+                      ELSE '{OK}' END"""
     asked = with_subject(requests.distinct())
     joined = join_lookup(asked, known_users.union(known_items), SUBJECT, "left", lookup_rows=users.rows + items.rows)
-    return joined.select(*asked.columns, status.alias("status"))
+    return joined.selectExpr(*asked.columns, f"{status} AS status")
 
 
 def seen_targets(requests: DataFrame, purchases: DataFrame) -> DataFrame:
     """For each subject that is asked for, the targets linked with it, how often and when last."""
     subjects = stage(with_subject(requests).select(SUBJECT).dropna().distinct(), "subjects")
-    ends = _from_both_ends(purchases.select(*PAIR, "event_id", "ts"))
     return (
-        join_lookup(ends, subjects.table, SUBJECT, "left_semi", lookup_rows=subjects.rows)
+        _links_of(subjects.table, subjects.rows, purchases.select(*PAIR, "event_id", "ts"))
         .groupBy(*SUBJECT, "target")
-        .agg(F.count_distinct("event_id").alias("purchases"), F.max("ts").alias("last_at"))
+        .agg(F.expr("count(DISTINCT event_id) AS purchases"), F.expr("max(ts) AS last_at"))
     )
 
 
 def count_candidates(routed: DataFrame, purchases: DataFrame, users: VectorTable, items: VectorTable) -> DataFrame:
     """Add to the ``ok`` rows of :func:`route` their number of unlinked targets and of answers."""
-    known = items.with_indexes(users.with_indexes(purchases.select(PAIR), "left_semi"), "left_semi").distinct()
-    linked = _from_both_ends(known).groupBy(*SUBJECT).agg(F.count("*").alias("linked"))
-    is_ok = F.col("status") == OK
-    return (
-        join_lookup(routed, linked, SUBJECT, "left", lookup_rows=users.rows + items.rows)
-        .withColumn("candidates", F.when(is_ok, _target_count(users, items) - F.coalesce("linked", F.lit(0))))
-        .withColumn("answers", F.when(is_ok, F.greatest(F.least("candidates", "num"), F.lit(0))))
-        .drop("linked")
+    bought = known_pairs(purchases.select(PAIR), users, items).distinct()
+    linked = _from_both_ends(bought).groupBy(*SUBJECT).agg(F.expr("count(*) AS linked"))
+    candidates = f"{_target_count(users, items)} - coalesce(linked, 0)"
+    return join_lookup(routed, linked, SUBJECT, "left", lookup_rows=users.rows + items.rows).selectExpr(
+        *routed.columns,
+        f"IF(status = '{OK}', {candidates}, NULL) AS candidates",
+        f"IF(status = '{OK}', greatest(least({candidates}, num), 0), NULL) AS answers",
     )
 
 
 def answer(routed: Routed, purchases: DataFrame, model: Model) -> DataFrame:
     """Each request's best targets that no purchase links with its subject, from ``position`` 1."""
-    asked = routed.table.select("request_id", *SUBJECT, F.col("wanted").cast("bigint"))
-    places = explode_range(asked, "position", F.lit(1), F.col("wanted") + 1)
-    best = _best_unlinked(routed, purchases, model).select(*SUBJECT, "position", "target", "logit")
-    return join_lookup(places, best, [*SUBJECT, "position"], lookup_rows=routed.answer_bound).select(
-        "request_id", F.col("position").cast("int"), "target", sigmoid("logit").alias("score")
-    )
+    links = stage(_asked_links(routed, purchases.select(PAIR), model).distinct(), "links").table
+    best = _best_unlinked(routed, links, model).select(*SUBJECT, "position", "target", "logit")
+    places = explode_range(routed.table, "position", 1, "wanted + 1L").select("request_id", *SUBJECT, "position")
+    answers = join_lookup(places, best, [*SUBJECT, "position"], lookup_rows=routed.answer_bound)
+    return _scored(answers).selectExpr("request_id", "int(position) AS position", "target", "score")
 
 
 def answer_as_of(routed: Routed, purchases: DataFrame, model: Model) -> DataFrame:
@@ -140,11 +139,12 @@ def answer_as_of(routed: Routed, purchases: DataFrame, model: Model) -> DataFram
     last of those; each request then picks from pages of them, without a row per request and contender.
     """
     contenders = stage(_contenders(routed, purchases, model), "contenders")
-    largest_group = min(contenders.rows, max(model.users.rows, model.items.rows))
-    most_pages = max(ceil_div(largest_group, Limits.of(model.spark).block_rows), 1)
-    contender = F.struct("logit", "target_ix", "target", "stored_at")
-    pages = contenders.table.groupBy(*SUBJECT, F.pmod(F.xxhash64("target"), F.lit(most_pages)).alias("page")).agg(
-        F.sort_array(F.collect_list(contender), asc=False).alias("contenders")
+    sizes = stage(contenders.table.groupBy(*SUBJECT).count(), "contender-counts", largest="coalesce(max(count), 0)")
+    page = F.expr(f"pmod(xxhash64(target), ceil(count / {Limits.of(model.spark).block_rows}))")
+    pages = (
+        join_lookup(contenders.table, sizes.table, SUBJECT, lookup_rows=sizes.rows)
+        .groupBy(*SUBJECT, page)
+        .agg(F.expr("sort_array(collect_list(struct(logit, target_ix, target, stored_at)), false) AS contenders"))
     )
     asked = routed.table.where("wanted > 0").selectExpr("request_id", *SUBJECT, "requested_at", "wanted AS num")
     picks = join_lookup(asked, pages, SUBJECT, lookup_rows=contenders.rows).selectExpr(
@@ -152,10 +152,8 @@ def answer_as_of(routed: Routed, purchases: DataFrame, model: Model) -> DataFram
         "num",
         "inline(slice(filter(contenders, c -> c.stored_at IS NULL OR c.stored_at > requested_at), 1, num))",
     )
-    largest_pick = min(largest_group, most_pages * routed.largest_num)
-    return keep_best(picks, ["request_id"], routed.largest_num, largest_pick).select(
-        "request_id", "position", "target", sigmoid("logit").alias("score"), F.isnotnull("stored_at").alias("bought_later")
-    )
+    best = _scored(keep_best(picks, ["request_id"], routed.largest_num, sizes.measures["largest"]))
+    return best.selectExpr("request_id", "position", "target", "score", "stored_at IS NOT NULL AS bought_later")
 
 
 def nest_answers(accepted: DataFrame, answers: DataFrame) -> DataFrame:
@@ -163,19 +161,21 @@ def nest_answers(accepted: DataFrame, answers: DataFrame) -> DataFrame:
 
     An answer too long for one task continues in further rows, numbered by ``part``.
     """
-    part = quotient(F.col("position") - 1, Limits.of(answers.sparkSession).group_rows)
-    nested = answers.groupBy("request_id", part.alias("part")).agg(
-        collect_in_order("position", F.struct("target", "score")).alias("target_scores")
-    )
+    part = F.expr(f"(position - 1) DIV {Limits.of(answers.sparkSession).group_rows} AS part")
+    target_scores = collect_in_order("position", "struct(target, score)").alias("target_scores")
     return (
         accepted.select("request_id")
-        .join(nested, "request_id", "left")
+        .join(answers.groupBy("request_id", part).agg(target_scores), "request_id", "left")
         .selectExpr("request_id", "coalesce(part, 0) AS part", "coalesce(target_scores, array()) AS target_scores")
     )
 
 
-def _target_count(users: VectorTable, items: VectorTable) -> Column:
-    return F.when(F.col("subject_type") == USER, items.rows).otherwise(users.rows).cast("bigint")
+def _scored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("score", sigmoid("logit"))
+
+
+def _target_count(users: VectorTable, items: VectorTable) -> str:
+    return f"IF(subject_type = '{USER}', {items.rows}L, {users.rows}L)"
 
 
 def _from_both_ends(pairs: DataFrame) -> DataFrame:
@@ -184,32 +184,42 @@ def _from_both_ends(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", ends)
 
 
-def _best_unlinked(routed: Routed, purchases: DataFrame, model: Model) -> DataFrame:
+def _links_of(subjects: DataFrame, count: int, pairs: DataFrame) -> DataFrame:
+    """The pairs seen from those of their ends that are among at most ``count`` subjects, in one pass."""
+    return join_lookup(_from_both_ends(pairs), subjects, SUBJECT, "left_semi", lookup_rows=count, costly_facts=True)
+
+
+def _asked_links(routed: Routed, pairs: DataFrame, model: Model) -> DataFrame:
+    return known_pairs(_links_of(routed.subjects, sum(routed.answerable.values()), pairs), model.users, model.items)
+
+
+def _best_unlinked(routed: Routed, links: DataFrame, model: Model) -> DataFrame:
     """Per subject, as many of its best targets as its greediest request wants."""
 
     def ranked(side: str) -> DataFrame:
-        asked = routed.table.where((F.col("subject_type") == side) & (F.col("wanted") > 0))
-        nums = asked.groupBy("subject").agg(F.max("wanted").alias("num"))
-        whole_side = Matchup.of(model, side, purchases)
+        of_side = f"subject_type = '{side}'"
+        whole_side = Matchup.of(model, side, links.where(of_side).select("subject", "target"))
         count = min(routed.answerable[side], whole_side.subject_count)
+        nums = routed.subjects.where(of_side).select("subject", "num")
         subjects = join_lookup(whole_side.subjects, nums, "subject", lookup_rows=count)
         best = best_targets(replace(whole_side, subjects=subjects, subject_count=count), routed.largest_num)
         return best.withColumn("subject_type", F.lit(side))
 
-    nothing = small_table(model.spark, [], f"{BEST_TARGETS}, subject_type string")
-    return reduce(DataFrame.unionByName, [ranked(side) for side in SIDES if routed.answerable[side]], nothing)
+    asked_sides = [side for side in SIDES if routed.answerable[side]]
+    return reduce(DataFrame.unionByName, map(ranked, asked_sides or [USER]))
 
 
 def _contenders(routed: Routed, purchases: DataFrame, model: Model) -> DataFrame:
-    never_linked = stage(_best_unlinked(routed, purchases, model), "best-unlinked")
-    bars = never_linked.table.where("position = num").select(*SUBJECT, F.col("logit").alias("bar"))
-    first_asked = routed.table.where("wanted > 0").groupBy(*SUBJECT).agg(F.min("requested_at").alias("first_asked"))
-    links = _from_both_ends(purchases.groupBy(*PAIR).agg(F.min("creation_time").alias("stored_at")))
-    subjects = first_asked.join(bars, SUBJECT, "left")
-    asked_links = join_lookup(links, subjects, SUBJECT, lookup_rows=sum(routed.answerable.values()))
-    linked_later = score(asked_links.where("stored_at > first_asked"), model).where("logit >= coalesce(bar, logit)")
-    columns = [*SUBJECT, "target", "target_ix", "logit"]
-    indexed = model.index_pairs(linked_later).withColumn(
-        "target_ix", F.when(F.col("subject_type") == USER, F.col("item_ix")).otherwise(F.col("user_ix"))
+    asked = _asked_links(routed, purchases.select(*PAIR, "creation_time"), model)
+    links = stage(asked.groupBy(*PAIR, *SUBJECT, "target").agg(F.expr("min(creation_time) AS stored_at")), "links")
+    never_linked = stage(_best_unlinked(routed, links.table, model), "best-unlinked").table
+    bars = never_linked.where("position = num").selectExpr(*SUBJECT, "logit AS bar")
+    subjects = routed.subjects.join(bars, SUBJECT, "left")
+    dated = join_lookup(links.table, subjects, SUBJECT, lookup_rows=sum(routed.answerable.values()))
+    linked_later = (
+        with_logits(dated.where("stored_at > first_asked"), model)
+        .where("logit >= coalesce(bar, double('-inf'))")
+        .selectExpr("*", f"IF(subject_type = '{USER}', item_index, user_index) AS target_ix")
     )
-    return indexed.select(*columns, "stored_at").unionByName(never_linked.table.select(columns), allowMissingColumns=True)
+    columns = [*SUBJECT, "target", "target_ix", "logit"]
+    return linked_later.select(*columns, "stored_at").union(never_linked.selectExpr(*columns, "NULL"))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions.draws import shuffled_position
-from tacitrec.functions.lists import duplicate_mask, number_list
+from tacitrec.functions.draws import random_key, shuffled_position
+from tacitrec.functions.lists import duplicate_mask
 from tacitrec.operators.joins import spread
-from tacitrec.operators.negatives import NegativeSampler, PositivePages
+from tacitrec.operators.negatives import NegativeSampler
+from tacitrec.operators.positives import PositivePages
 
 TRAIN_NEGATIVES = 4
 EVAL_NEGATIVES = 999
@@ -26,61 +27,69 @@ def sample_epochs(
     sampler: NegativeSampler, epochs: Sequence[int], negatives: int = TRAIN_NEGATIVES, seed: int = 0
 ) -> DataFrame:
     """For each epoch, every positive in ``slot`` 0 and freshly drawn negatives in the slots after it."""
-    return _sample(sampler, sampler.pages.pairs(), epochs, negatives, seed)
+    slots = _per_slot(sampler.pages.table, sampler.pages.positive_count, epochs, negatives)
+    return _examples(sampler, slots, seed).selectExpr(
+        "epoch", "user_ix", "items[place] AS positive_ix", "slot", "item_ix", "slot = 0 AS label"
+    )
 
 
 def shuffled_epochs(
     sampler: NegativeSampler, epochs: Sequence[int], negatives: int = TRAIN_NEGATIVES, seed: int = 0
 ) -> DataFrame:
-    """Sampled epochs in which each example has its ``position`` in a fresh random order."""
-    examples = _sample(sampler, sampler.pages.numbered(), epochs, negatives, seed)
-    placed = _with_positions(examples, sampler.pages.positive_count, negatives, seed)
-    return placed.select("epoch", "position", "user_ix", "item_ix", "label")
+    """The examples of :func:`sample_epochs`, each with its ``position`` in a fresh random order.
+
+    A ``bundle`` is a bounded number of one user's examples, which training likes to keep in one task.
+    """
+    pages = sampler.pages
+    examples = _examples(sampler, _per_slot(pages.numbered, pages.positive_count, epochs, negatives), seed)
+    return _with_positions(examples, pages.positive_count, negatives, seed).selectExpr(
+        "epoch", "position", f"user_ix + page * {pages.user_count} AS bundle", "user_ix", "item_ix", "slot = 0 AS label"
+    )
 
 
 def shuffled_elements(
     pages: PositivePages, epochs: Sequence[int], negatives: int = TRAIN_NEGATIVES, seed: int = 0
 ) -> DataFrame:
     """The order of :func:`shuffled_epochs` alone, without drawing any item."""
-    positives = _per_epoch(pages.numbered(), epochs, epoch_size(pages.positive_count, negatives))
-    slots = positives.withColumn("slot", F.explode(number_list(range(1 + negatives))))
-    placed = _with_positions(slots, pages.positive_count, negatives, seed)
-    return placed.select("epoch", "element", "user_ix", (F.col("slot") == 0).alias("label"), "position")
+    slots = _per_slot(pages.numbered, pages.positive_count, epochs, negatives)
+    elements = slots.selectExpr("*", "posexplode(items) AS (place, item_ix)")
+    placed = _with_positions(elements, pages.positive_count, negatives, seed)
+    return placed.selectExpr("epoch", "element", "user_ix", "slot = 0 AS label", "position")
 
 
 def draw_eval_lists(sampler: NegativeSampler, holdouts: DataFrame, seed: int = 0) -> DataFrame:
     """One list per held-out ``(user_ix, item_ix)``: 999 drawn negatives, then the held-out item.
 
-    The held-out item is a negative to the sampler, so it can be drawn too. ``is_duplicate`` marks such
-    draws and repeated ones; it is only computed if it is selected.
+    The held-out item is a negative to the sampler, so it can be drawn too; it also fills the list of a user
+    without negatives. ``is_duplicate`` marks its copies and repeated draws, and is only computed if selected.
     """
-    users = holdouts.select("user_ix", F.col("item_ix").alias("positive_ix"))
+    users = sampler.pages.with_page(holdouts.selectExpr("user_ix", "item_ix AS positive_ix"))
     users = spread(users, ["user_ix"], sampler.pages.user_count * LIST_LENGTH)
+    item_ixs = f"concat(drawn, array_repeat(positive_ix, {LIST_LENGTH} - size(drawn)))"
     return (
-        sampler.draw(users, EVAL_NEGATIVES, seed, "evaluation")
-        .select("user_ix", "positive_ix", F.concat("drawn", F.array("positive_ix")).alias("item_ixs"))
+        sampler.draw(users, EVAL_NEGATIVES, random_key(seed, "evaluation", "user_ix"))
+        .selectExpr("user_ix", "positive_ix", f"{item_ixs} AS item_ixs")
         .withColumn("is_duplicate", duplicate_mask("item_ixs"))
     )
 
 
-def _per_epoch(positives: DataFrame, epochs: Sequence[int], examples_per_epoch: int) -> DataFrame:
-    balanced = spread(positives, ["user_ix", "positive_ix"], examples_per_epoch * len(epochs))
-    return balanced.withColumn("epoch", F.explode(number_list(epochs).cast("array<int>")))
-
-
-def _sample(
-    sampler: NegativeSampler, positives: DataFrame, epochs: Sequence[int], negatives: int, seed: int
-) -> DataFrame:
-    rows = _per_epoch(positives, epochs, epoch_size(sampler.pages.positive_count, negatives))
+def _per_slot(pages: DataFrame, positive_count: int, epochs: Sequence[int], negatives: int) -> DataFrame:
+    """Each page once per ``epoch`` and ``slot``."""
     return (
-        sampler.draw(rows, negatives, seed, "training")
-        .select(*rows.columns, F.posexplode(F.concat(F.array("positive_ix"), "drawn")).alias("slot", "item_ix"))
-        .withColumn("label", F.col("slot") == 0)
+        spread(pages, ["user_ix", "page"], epoch_size(positive_count, negatives) * len(epochs))
+        .selectExpr("*", f"explode(array({', '.join(map(str, epochs))})) AS epoch")
+        .selectExpr("*", f"explode(sequence(0, {negatives})) AS slot")
     )
 
 
-def _with_positions(slots: DataFrame, positive_count: int, negatives: int, seed: int) -> DataFrame:
+def _examples(sampler: NegativeSampler, slots: DataFrame, seed: int) -> DataFrame:
+    stream = random_key(seed, "training", "epoch", "slot", "user_ix")
+    drawn = sampler.draw(slots, "IF(slot = 0, 0, size(items))", stream)
+    return drawn.selectExpr("*", "posexplode(IF(slot = 0, items, drawn)) AS (place, item_ix)")
+
+
+def _with_positions(examples: DataFrame, positive_count: int, negatives: int, seed: int) -> DataFrame:
     """Number an epoch's elements, all positives first and then slot by slot, and shuffle the numbers."""
-    element = F.col("slot").cast("bigint") * positive_count + F.col("positive_no")
+    element = F.expr(f"bigint(slot) * {positive_count} + first_no + place")
     position = shuffled_position("element", epoch_size(positive_count, negatives), seed, "epoch")
-    return slots.withColumn("element", element).withColumn("position", position)
+    return examples.withColumn("element", element).withColumn("position", position)

@@ -28,41 +28,63 @@ def branch_inputs(pairs: DataFrame, model: Model) -> DataFrame:
     hidden = f"concat(slice(user_vec, {factors + 1}, {half}), slice(item_vec, {factors + 1}, {half}))"
     return _with_vectors(pairs, model).select(
         *pairs.columns,
-        F.col("user_index").alias("user_ix"),
-        F.col("item_index").alias("item_ix"),
+        F.expr("user_index AS user_ix"),
+        F.expr("item_index AS item_ix"),
         F.expr(f"IF(user_vec IS NULL OR item_vec IS NULL, NULL, array({products})) AS mf_vector"),
         F.expr(f"CAST({hidden} AS array<double>) AS mlp_vector"),
     )
 
 
+def with_logits(pairs: DataFrame, model: Model) -> DataFrame:
+    """Add the model's ``user_index`` and ``item_index``, and the ``logit``, which is null if it lacks either id."""
+    with_logit = _with_vectors(pairs, model).withColumn("logit", _logit(model.network, "user_vec", "item_vec"))
+    return with_logit.select(*pairs.columns, "user_index", "item_index", "logit")
+
+
 def score(pairs: DataFrame, model: Model) -> DataFrame:
     """Add ``logit``, ``score`` and ``class_id`` to every row; they are null if the model lacks either id."""
-    logit = _logit(model.network, "user_vec", "item_vec")
-    scored = _with_vectors(pairs, model).select(*pairs.columns, logit.alias("logit"))
-    return scored.withColumns({"score": sigmoid("logit"), "class_id": (F.col("logit") > 0).cast("int")})
+    logits = with_logits(pairs, model).drop("user_index", "item_index")
+    return logits.withColumns({"score": sigmoid("logit"), "class_id": F.expr("int(logit > 0)")})
 
 
-def masked_lookup(rows: DataFrame, side: VectorTable, width: int, weight: Column) -> DataFrame:
-    """Add ``vec``: the vector at each row's index times ``weight``, which may be any number.
+def masked_lookup(rows: DataFrame, side: VectorTable, width: int, weight: str) -> DataFrame:
+    """Add ``vec``: the vector at each row's index times the SQL ``weight``, which may be any number.
 
     A weight of 0 or null, and an index without a vector, give ``width`` zeros.
     """
-    kind = side.table.schema["vec"].dataType.elementType
     vectors = side.table.select(side.ix, "vec")
     joined = join_lookup(rows, vectors, side.ix, "left", lookup_rows=side.rows, row_values=width + 8)
-    vec = (
-        F.when(F.isnull("vec") | weight.isNull() | (weight == 0), F.array_repeat(F.lit(0).cast(kind), width))
-        .when(weight == 1, F.col("vec"))
-        .otherwise(F.transform("vec", lambda number: (number * weight).cast(kind)))
+    kind = dict(vectors.dtypes)["vec"]
+    weighted = ", ".join(f"vec[{place}] * _weight" for place in range(width))
+    vec = f"""CASE WHEN vec IS NULL OR _weight = 0 THEN CAST(array_repeat(0, {width}) AS {kind})
+                   WHEN _weight = 1 THEN vec
+                   ELSE CAST(array({weighted}) AS {kind}) END"""
+    return joined.selectExpr("*", f"coalesce({weight}, 0) AS _weight").select(*rows.columns, F.expr(f"{vec} AS vec"))
+
+
+def coverage_by_day(purchases: DataFrame, users: VectorTable, items: VectorTable) -> DataFrame:
+    """Per day: the purchases, those whose user or item a model lacks, and the share that it can score.
+
+    A falling share says that the model is due for training.
+    """
+    days = purchases.selectExpr("event_id", "user_id", "item_id", "date(ts) AS day").distinct()
+    return (
+        items.with_indexes(users.with_indexes(days))
+        .groupBy("day")
+        .agg(
+            F.expr("count(*) AS purchases"),
+            F.expr("count_if(user_ix IS NULL) AS by_unknown_users"),
+            F.expr("count_if(item_ix IS NULL) AS of_unknown_items"),
+            F.expr("count(user_ix, item_ix) / count(*) AS covered_share"),
+        )
     )
-    return joined.select(*rows.columns, vec.alias("vec"))
 
 
 def _with_vectors(pairs: DataFrame, model: Model) -> DataFrame:
-    row_values = model.network.shape.width + 8
-    for side in (model.users, model.items):
+    size = model.network.shape.width + 8
+    for side in sorted((model.users, model.items), key=lambda side: -side.rows):
         vectors = side.table.selectExpr(side.id, f"{side.ix} AS {side.name}_index", f"vec AS {side.name}_vec")
-        pairs = join_lookup(pairs, vectors, side.id, "left", lookup_rows=side.rows, row_values=row_values)
+        pairs = join_lookup(pairs, vectors, side.id, "left", lookup_rows=side.rows, row_values=size, costly_facts=True)
     return pairs
 
 

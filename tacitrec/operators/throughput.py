@@ -30,7 +30,8 @@ def rates_by_minute(steps: DataFrame, warm_up: int = WARM_UP_STEPS) -> DataFrame
         reports.dropDuplicates(["run_id", "global_step", "finished_at"])
         .groupBy("run_id", F.window("finished_at", "1 minute"))
         .agg(F.count("*").alias("steps"), F.sum("batch_size").alias("examples"))
-        .selectExpr("run_id", "window.start AS minute_start", "steps", "examples", "examples / 60 AS examples_per_second")
+        .selectExpr("run_id", "window.start AS minute_start", "steps", "examples")
+        .withColumn("examples_per_second", F.expr("examples / 60"))
     )
 
 
@@ -47,7 +48,7 @@ def rates_by_step(steps: DataFrame, every: int = LOG_EVERY_STEPS, warm_up: int =
         .groupBy("run_id", quotient(F.col("global_step") - warm_up, span_steps).alias("span"))
         .agg(F.sort_array(F.collect_list(F.struct("global_step", "finished_at", "batch_size"))).alias("reports")),
         "step-spans",
-        last_span=F.max("span"),
+        last_span="max(span)",
     )
     if spans.measures["last_span"]:
         entered = spans.table.join(_handovers(spans.table, every), ["run_id", "span"])
@@ -56,7 +57,8 @@ def rates_by_step(steps: DataFrame, every: int = LOG_EVERY_STEPS, warm_up: int =
 
     @F.arrow_udf("array<int>")
     def mark_places(reported: pa.Array, carried: pa.Array) -> pa.Array:
-        walks = [_walk(span.values.to_numpy(), last.as_py(), every) for span, last in zip(reported, carried, strict=True)]
+        entered = zip(reported, carried.to_pylist(), strict=True)
+        walks = [_walk(span.values.to_numpy(), last_mark, every) for span, last_mark in entered]
         return pa.array(walks, pa.list_(pa.int32()))
 
     places = mark_places("reports.global_step", "carried_mark.global_step")
@@ -67,9 +69,8 @@ def rates_by_step(steps: DataFrame, every: int = LOG_EVERY_STEPS, warm_up: int =
             'previous', coalesce(get(marks, place - 1), carried_mark),
             'first', coalesce(first_mark, marks[0]))))""",
     )
-    return intervals.where("previous IS NOT NULL").select(
-        "run_id", "mark.global_step", _rate_since("previous").alias("current_rate"), _rate_since("first").alias("average_rate")
-    )
+    rates = _rate_since("previous").alias("current_rate"), _rate_since("first").alias("average_rate")
+    return intervals.where("previous IS NOT NULL").select("run_id", "mark.global_step", *rates)
 
 
 def _rate_since(earlier: str) -> Column:
@@ -113,7 +114,8 @@ def _hand_over(batches: Iterator[pa.RecordBatch], every: int) -> Iterator[pa.Rec
             if entry < len(entries):
                 carried = batch["exits"][row][entry].as_py()
         marks = [pa.array(column, batch["opening"].type) for column in (firsts, carrieds)]
-        yield pa.record_batch([batch["run_id"], batch["span"], *marks], ["run_id", "span", "first_mark", "carried_mark"])
+        names = ["run_id", "span", "first_mark", "carried_mark"]
+        yield pa.record_batch([batch["run_id"], batch["span"], *marks], names)
 
 
 def _first_place(steps: np.ndarray, carried: int | None, every: int) -> int:

@@ -9,19 +9,19 @@ is broadcast or collected, and both sides may be of any size.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arithmetic import ceil_div
+from tacitrec.functions.arithmetic import ceil_div, next_multiple
 from tacitrec.functions.arrow import slices, to_array, to_matrix
 from tacitrec.model.network import ITEM, USER, Network
-from tacitrec.model.tables import Model
-from tacitrec.operators.joins import explode_range, join_lookup, spread
+from tacitrec.model.tables import Model, known_pairs
+from tacitrec.operators.joins import MOST_TASKS, explode_range, join_lookup, spread
 from tacitrec.session import Limits
 
 _SUBJECT, _TARGET, _LINK = range(3)
@@ -32,7 +32,6 @@ _SLAB_PAIRS = 1 << 18
 # Below the first number of pairs a task is not worth starting; the second keeps one busy for about a minute.
 _FEWEST_TASK_PAIRS = 1 << 18
 _MOST_TASK_PAIRS = 1 << 31
-_MOST_TASKS = 1 << 17
 
 
 class Tile:
@@ -81,7 +80,7 @@ class Matchup:
     Attributes:
         subjects: at most ``subject_count`` rows of distinct ``subject``, its ``vec``, and what the kernel needs.
         targets: at most ``target_count`` rows of distinct ``target``, its ``target_ix`` and its ``vec``.
-        links: ``subject`` and ``target`` of the pairs to leave out. Repeats and strangers do no harm.
+        links: the distinct ``subject`` and ``target`` of the pairs among these to leave out.
     """
 
     network: Network
@@ -93,8 +92,8 @@ class Matchup:
     links: DataFrame
 
     @classmethod
-    def of(cls, model: Model, subject_side: str, pairs: DataFrame) -> Matchup:
-        """All of one side against all of the other, except the ``(user_id, item_id)`` rows of ``pairs``."""
+    def of(cls, model: Model, subject_side: str, links: DataFrame) -> Matchup:
+        """All of one side against all of the other."""
         own, other = model.facing(subject_side)
         return cls(
             network=model.network,
@@ -103,38 +102,45 @@ class Matchup:
             subject_count=own.rows,
             targets=other.table.selectExpr(f"{other.id} AS target", f"{other.ix} AS target_ix", "vec"),
             target_count=other.rows,
-            links=pairs.selectExpr(f"{own.id} AS subject", f"{other.id} AS target"),
+            links=links,
         )
 
+    @classmethod
+    def of_unbought(cls, model: Model, subject_side: str, purchases: DataFrame) -> Matchup:
+        """All pairs but those among the ``purchases``, which may repeat and have ids outside the model."""
+        own, other = model.facing(subject_side)
+        bought = known_pairs(purchases.select(own.id, other.id), model.users, model.items)
+        links = bought.selectExpr(f"{own.id} AS subject", f"{other.id} AS target").distinct()
+        return cls.of(model, subject_side, links)
+
     @property
     def target_blocks(self) -> int:
         """In how many tiles each subject takes part."""
         return max(ceil_div(self.target_count, Limits.of(self.targets.sparkSession).block_rows), 1)
 
-    def known_links(self) -> DataFrame:
-        """Each link between a subject and a target of this matchup, once."""
-        subjects, targets = self.subjects.select("subject"), self.targets.select("target")
-        links = join_lookup(self.links, subjects, "subject", "left_semi", lookup_rows=self.subject_count)
-        return join_lookup(links, targets, "target", "left_semi", lookup_rows=self.target_count).distinct()
+    def only(self, subjects: DataFrame, count: int) -> Matchup:
+        """The same for at most ``count`` of the subjects."""
+        links = join_lookup(self.links, subjects.select("subject"), "subject", "left_semi", lookup_rows=count)
+        return replace(self, subjects=subjects, subject_count=count, links=links)
 
     def map_grid(self, kernel: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
         """Run a kernel on tiles that together hold every pair exactly once."""
+        limits = Limits.of(self.subjects.sparkSession)
         pairs, columns = self.subject_count * self.target_count, self.target_blocks
-        block_rows = Limits.of(self.subjects.sparkSession).block_rows
-        rows = max(ceil_div(self.subject_count, block_rows), ceil_div(self._tasks(pairs), columns))
-        row, column = _block("subject", rows), _block("target", columns)
+        rows = max(ceil_div(self.subject_count, limits.block_rows), 1)
+        rows = next_multiple(rows, ceil_div(self._tasks(pairs), columns))
+        row, column = f"pmod(xxhash64(subject), {rows})", f"pmod(xxhash64(target), {columns})"
 
         def copies(side: DataFrame, key: str, count: int, times: int) -> DataFrame:
-            if count * times > Limits.of(side.sparkSession).group_rows:
-                side = spread(side, [key], count * times)
-            return explode_range(side, "tile", F.lit(0), F.lit(times))
+            balanced = spread(side, [key], count * times) if count * times > limits.group_rows else side
+            return explode_range(balanced, "tile", 0, times)
 
         subjects = copies(self.subjects, "subject", self.subject_count, columns)
         targets = copies(self.targets, "target", self.target_count, rows)
         return self.map_tiles(
-            subjects.withColumn("tile", row * columns + F.col("tile")),
-            targets.withColumn("tile", F.col("tile") * columns + column),
-            self.known_links().withColumn("tile", row * columns + column),
+            subjects.withColumn("tile", F.expr(f"{row} * {columns} + tile")),
+            targets.withColumn("tile", F.expr(f"tile * {columns} + {column}")),
+            self.links.withColumn("tile", F.expr(f"{row} * {columns} + {column}")),
             kernel,
             schema,
             pairs,
@@ -155,7 +161,7 @@ class Matchup:
             subjects.withColumn("role", F.lit(_SUBJECT))
             .unionByName(targets.withColumn("role", F.lit(_TARGET)), allowMissingColumns=True)
             .unionByName(links.withColumn("role", F.lit(_LINK)), allowMissingColumns=True)
-            .withColumn("task", (F.col("tile") % tasks).cast("int"))
+            .withColumn("task", F.expr(f"int(tile % {tasks})"))
         )
 
         def run(tile_rows: pa.Table) -> pa.Table:
@@ -165,8 +171,4 @@ class Matchup:
 
     def _tasks(self, pairs: int) -> int:
         cores = self.subjects.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores, pairs // _FEWEST_TASK_PAIRS), min(pairs // _MOST_TASK_PAIRS, _MOST_TASKS))
-
-
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
+        return max(1, min(cores, pairs // _FEWEST_TASK_PAIRS), min(pairs // _MOST_TASK_PAIRS, MOST_TASKS))

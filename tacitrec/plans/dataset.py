@@ -14,7 +14,8 @@ from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.model.network import ITEM, USER
 from tacitrec.model.tables import VectorTable
 from tacitrec.operators import batching
-from tacitrec.operators.negatives import NegativeSampler, PositivePages, negative_sampler
+from tacitrec.operators.negatives import NegativeSampler, negative_sampler
+from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import Ratings
 from tacitrec.operators.records import RECORD_LISTS
 from tacitrec.operators.sampling import LIST_LENGTH, TRAIN_NEGATIVES, draw_eval_lists, epoch_size, shuffled_epochs
@@ -135,7 +136,8 @@ def write_dataset(
     writes just the missing folders. A data folder that was begun with other data or settings is refused.
     """
     spark = ratings.table.sparkSession
-    metadata = _metadata(ratings, settings)
+    sampler = negative_sampler(PositivePages.of(ratings), settings.strategy)
+    metadata = _metadata(ratings, sampler.pages.positive_count, settings)
     _write_once(spark, posixpath.join(data_folder, _RECIPE_FILE), metadata)
     present = set(files.list_names(spark, data_folder))
     cycles = [cycle for cycle in range(settings.cycles) if f"{CYCLE_FOLDER_PREFIX}{cycle}" not in present]
@@ -144,21 +146,19 @@ def write_dataset(
         for name, index_map in {"user_map": ratings.user_map, "item_map": ratings.items}.items()
         if name not in present
     ]
-    if cycles or EVAL_FOLDER not in present:
-        sampler = negative_sampler(PositivePages.of(ratings), settings.strategy)
-        if cycles:
-            batches = _training_batches(sampler, cycles, settings, metadata["num_train_steps"])
-            jobs.append(partial(_publish_batches, batches, data_folder, settings.train_batch_size))
-        if EVAL_FOLDER not in present:
-            batches = _eval_batches(sampler, ratings.holdouts, settings)
-            jobs.append(partial(_publish_batches, batches, data_folder, settings.eval_batch_size))
+    if cycles:
+        batches = _training_batches(sampler, cycles, settings, metadata["num_train_steps"])
+        jobs.append(partial(_publish_batches, batches, data_folder, settings.train_batch_size))
+    if EVAL_FOLDER not in present:
+        batches = _eval_batches(sampler, ratings.holdouts, settings)
+        jobs.append(partial(_publish_batches, batches, data_folder, settings.eval_batch_size))
     side_by_side(spark, *jobs)
     _write_once(spark, metadata_path, metadata)
     return Dataset(spark, data_folder, metadata)
 
 
-def _metadata(ratings: Ratings, settings: DatasetSettings) -> dict:
-    train_elements = epoch_size(ratings.positive_count, settings.negatives)
+def _metadata(ratings: Ratings, positive_count: int, settings: DatasetSettings) -> dict:
+    train_elements = epoch_size(positive_count, settings.negatives)
     eval_elements = ratings.user_count * LIST_LENGTH
     return {
         "num_users": ratings.user_count,
@@ -184,7 +184,9 @@ def _shard(settings: DatasetSettings) -> Column:
     return (F.col("batch_id") % settings.shards).cast("int").alias("shard")
 
 
-def _training_batches(sampler: NegativeSampler, cycles: Sequence[int], settings: DatasetSettings, steps: int) -> DataFrame:
+def _training_batches(
+    sampler: NegativeSampler, cycles: Sequence[int], settings: DatasetSettings, steps: int
+) -> DataFrame:
     slots = batching.batch_examples(
         shuffled_epochs(sampler, cycles, settings.negatives, settings.seed),
         cycles,
@@ -203,8 +205,8 @@ def _training_batches(sampler: NegativeSampler, cycles: Sequence[int], settings:
 
 
 def _eval_batches(sampler: NegativeSampler, holdouts: DataFrame, settings: DatasetSettings) -> DataFrame:
-    users = sampler.pages.user_count
-    seated = batching.batch_eval_lists(draw_eval_lists(sampler, holdouts, settings.seed), users, settings.eval_batch_size)
+    users, lists = sampler.pages.user_count, draw_eval_lists(sampler, holdouts, settings.seed)
+    seated = batching.batch_eval_lists(lists, users, settings.eval_batch_size)
     packed = batching.pack_eval_lists(seated, users * LIST_LENGTH)
     return packed.select(F.lit(EVAL_FOLDER).alias("folder"), _shard(settings), "*")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tacitrec.model.placement import Placement
 from tacitrec.model.tables import Model
@@ -15,13 +14,14 @@ from tacitrec.operators.records import whole_lists
 from tacitrec.operators.runs import HR, LOSS, NDCG
 from tacitrec.operators.sampling import draw_eval_lists
 from tacitrec.plans.training import known_positives
+from tacitrec.session import side_by_side
 from tacitrec.sources.metric_log import MetricLog
 from tacitrec.sources.tables import small_table
 
 
 def rank_stored_lists(model: Model, lists: DataFrame, list_count: int | None = None) -> DataFrame:
     """The rank of the held-out item in each usable stored list."""
-    return rank_lists(whole_lists(lists), Placement.of(model), lists.count() if list_count is None else list_count)
+    return rank_lists(whole_lists(lists), Placement.of(model), list_count)
 
 
 def evaluate_stored_lists(model: Model, lists: DataFrame, log: MetricLog) -> DataFrame:
@@ -47,6 +47,7 @@ def evaluate_holdouts(model: Model, ratings: Ratings, seed: int = 0) -> DataFram
     """
     dense = model.densely_indexed()
     holdouts = dense.index_pairs(ratings.users.select(PAIR))
-    lists = draw_eval_lists(RankSampler(known_positives(dense, ratings)), holdouts, seed)
-    ranks = rank_lists(lists.withColumn("list_id", F.col("user_ix")), Placement.of(dense), dense.users.rows)
+    pages, placement = side_by_side(model.spark, lambda: known_positives(dense, ratings), lambda: Placement.of(dense))
+    lists = draw_eval_lists(RankSampler(pages), holdouts, seed).selectExpr("*", "user_ix AS list_id")
+    ranks = rank_lists(lists, placement, dense.users.rows)
     return ranking_measures(ranks).where("NOT drop_duplicates").selectExpr("lists AS users", "hr", "ndcg")

@@ -2,73 +2,46 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from dataclasses import asdict
+from itertools import product
 
 from tacitrec.model.checkpoints import Checkpoints
-from tacitrec.model.optimizer import Adam, Penalties
+from tacitrec.model.optimizer import UpdateRule
 from tacitrec.model.tables import Model
 from tacitrec.model.trainer import Trainer, start_trainer
-from tacitrec.operators.records import CycleCensus, cycle_census, record_examples
-
-
-@dataclass(frozen=True)
-class StoredCycles:
-    """Training records, with the number of examples in each of their cycles."""
+from tacitrec.operators.records import StoredCycles
 
-    records: DataFrame
-    record_size: int
-    census: CycleCensus
+STEP_REPORT = (
+    "global_step int, cycle int, resumed boolean, examples bigint, loss_before double, loss_after double, "
+    "penalty_after double"
+)
 
-    @classmethod
-    def of(cls, records: DataFrame, record_size: int) -> StoredCycles:
-        """Count the records' cycles."""
-        return cls(records, record_size, cycle_census(records, record_size))
 
-    def batch(self, cycle: int) -> tuple[DataFrame, int]:
-        """The examples of a cycle, and their number."""
-        examples = record_examples(self.records.where(F.col("cycle") == cycle), self.record_size)
-        return examples, self.census.examples[cycle]
-
-
-def step_through(model: Model, cycles: StoredCycles, adam: Adam, penalties: Penalties = Penalties()) -> Trainer:
+def step_through(model: Model, cycles: StoredCycles, rule: UpdateRule) -> Trainer:
     """Make one step per cycle, in ascending order, and return the trainer with the new weights."""
-    trainer = start_trainer(model.weights(), model.size, adam, penalties)
-    for cycle in cycles.census.examples:
+    trainer = start_trainer(model.weights(), model.size, rule)
+    for cycle in cycles.sizes:
         trainer.step(*cycles.batch(cycle))
     return trainer
 
 
-def run_passes(
-    model: Model,
-    cycles: StoredCycles,
-    model_folder: str,
-    adam: Adam,
-    penalties: Penalties = Penalties(),
-    passes: int = 1,
-) -> list[dict]:
+def run_passes(model: Model, cycles: StoredCycles, rule: UpdateRule, model_folder: str, passes: int = 1) -> list[dict]:
     """Bring the run in a model folder to ``passes`` passes over the cycles, and return a report per step.
 
     Every step ends with a checkpoint. A later call goes on from the newest one with the same result as a run
     that never stopped, and marks its own steps as ``resumed``. A cycle without usable examples makes no step.
     """
-    recipe = {
-        "records": cycles.census.fingerprint,
-        "model": model.fingerprint(),
-        "adam": asdict(adam),
-        "penalties": asdict(penalties),
-    }
+    recipe = {"records": cycles.fingerprint, "model": model.fingerprint(), "rule": asdict(rule)}
     checkpoints = Checkpoints(model.spark, model_folder, recipe)
-    trainer, history = checkpoints.resume(model.weights(), model.size, adam, penalties)
+    trainer, history = checkpoints.resume(model.weights(), model.size, rule)
     last_done = (history[-1]["pass_no"], history[-1]["cycle"]) if history else None
-    turns = [(pass_no, cycle) for pass_no in range(passes) for cycle in cycles.census.examples]
-    for pass_no, cycle in turns:
+    for pass_no, cycle in product(range(passes), cycles.sizes):
         if last_done is not None and (pass_no, cycle) <= last_done:
             continue
         before = trainer.step(*cycles.batch(cycle))
-        if before.examples:
+        if not before.examples:
+            continue
+        with checkpoints.saving(trainer, history):
             history.append(
                 {
                     "global_step": trainer.step_count,
@@ -81,5 +54,4 @@ def run_passes(
                     "penalty_after": trainer.penalty(),
                 }
             )
-            checkpoints.save(trainer, history)
     return history

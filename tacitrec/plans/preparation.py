@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tacitrec.operators.events import PAIR, PurchaseRule, find_purchases, find_unreadable_purchases, newer_purchases
 from tacitrec.operators.ratings import Ratings, build_ratings, check_indexes, index_and_split
@@ -14,12 +13,12 @@ from tacitrec.sources import schemas
 from tacitrec.sources.keyed_table import KeyedTable
 from tacitrec.sources.scratch import stage
 from tacitrec.sources.text_files import invalid_rating_lines, parse_rating_lines
-from tacitrec.sources.versions import Versions
+from tacitrec.sources.versions import Version, Versions
 
 MIN_FILE_RATINGS = 20
 LATEST_PURCHASES = "user_id bigint, item_id bigint, event_id bigint, ts timestamp_ntz"
 
-_CACHE_PARTS = ("training", "holdouts", "user_map", "item_map")
+_MAPS = ("user_map", "item_map")
 
 
 def prepare_event_ratings(events: DataFrame, app_name: str, event_name: str, output_folder: str) -> Ratings:
@@ -31,62 +30,57 @@ def prepare_event_ratings(events: DataFrame, app_name: str, event_name: str, out
     schemas.check_schema(events, schemas.EVENTS, "the event table")
     rule = PurchaseRule(app_name, event_name)
     ratings = build_ratings(find_purchases(events, rule))
-    version = Versions(events.sparkSession, output_folder).begin()
-    written = version.write(
-        ratings=ratings.table,
-        user_map=ratings.user_map,
-        item_map=ratings.items,
-        quarantine=find_unreadable_purchases(events, rule),
-    )
-    check_indexes(written["ratings"], written["user_map"], written["item_map"])
-    version.commit({"users": ratings.user_count, "items": ratings.item_count, "positives": ratings.positive_count})
-    return replace(ratings, table=written["ratings"])
-
-
-@dataclass(frozen=True)
-class RatingCache:
-    """Prepared ratings files: the kept lines with their indexes, split in two, and both index maps."""
-
-    training: DataFrame
-    holdouts: DataFrame
-    user_map: DataFrame
-    item_map: DataFrame
-
-    def lines(self) -> DataFrame:
-        """All kept lines, with ``is_holdout``."""
-        training = self.training.withColumn("is_holdout", F.lit(False))
-        return training.unionByName(self.holdouts.withColumn("is_holdout", F.lit(True)))
+    source = {"app_name": app_name, "event_name": event_name}
+    return _write(ratings, {"ratings": ratings.table}, find_unreadable_purchases(events, rule), source, output_folder)
 
 
 def prepare_file_ratings(
     spark: SparkSession, read_lines: Callable[[], DataFrame], cache_folder: str, min_ratings: int = MIN_FILE_RATINGS
-) -> RatingCache:
+) -> Ratings:
     """Index and split the lines of ratings files, keeping users with ``min_ratings`` valid lines.
 
-    A complete cache is reused without calling ``read_lines``; one that lost any file is built anew. Invalid
-    lines other than headers go to the cache's part ``quarantine``. Repeated pairs stay, ids are indexed in
-    reading order, and each user's greatest ``(epoch_seconds, item_id, line_id)`` is held out.
+    The cache has the parts ``training``, ``holdouts``, ``user_map`` and ``item_map``. A complete one is reused
+    without calling ``read_lines``; one that lost any file is built anew. Invalid lines other than headers go to
+    its part ``quarantine``. Repeated pairs stay, ids are indexed in reading order, and each user's greatest
+    ``(epoch_seconds, item_id, line_id)`` is held out.
     """
-    versions = Versions(spark, cache_folder)
-    version = versions.latest()
-    if version and version.manifest() == {"min_ratings": min_ratings, "sizes": version.part_sizes(*_CACHE_PARTS)}:
-        return RatingCache(*map(version.read, _CACHE_PARTS))
-
+    source = {"min_ratings": min_ratings}
+    cache = Versions(spark, cache_folder).latest()
+    if cache is not None and cache.manifest()["source"] == source and _is_complete(cache):
+        return read_ratings(spark, cache_folder)
     lines = read_lines()
-    ratings = index_and_split(parse_rating_lines(lines), min_ratings, "line_id", ["epoch_seconds", "item_id", "line_id"])
-    columns = ["line_id", *PAIR, "user_ix", "item_ix", "epoch_seconds"]
-    version = versions.begin()
-    written = version.write(
-        training=ratings.positives.select(columns),
-        holdouts=ratings.table.where("is_holdout").select(columns),
-        user_map=ratings.user_map,
-        item_map=ratings.items,
-        quarantine=invalid_rating_lines(lines),
-    )
-    cache = RatingCache(*(written[part] for part in _CACHE_PARTS))
-    check_indexes(cache.lines(), cache.user_map, cache.item_map)
-    version.commit({"min_ratings": min_ratings, "sizes": version.part_sizes(*_CACHE_PARTS)})
-    return cache
+    recency = ["epoch_seconds", "item_id", "line_id"]
+    ratings = index_and_split(parse_rating_lines(lines), min_ratings, "line_id", recency)
+    kept = ratings.table.select("line_id", *PAIR, "user_ix", "item_ix", "epoch_seconds", "is_holdout")
+    split = {"training": kept.where("NOT is_holdout"), "holdouts": kept.where("is_holdout")}
+    return _write(ratings, split, invalid_rating_lines(lines), source, cache_folder)
+
+
+def read_ratings(spark: SparkSession, folder: str) -> Ratings:
+    """The ratings that were last prepared in a folder, from events or from files."""
+    version = Versions(spark, folder).current()
+    manifest = version.manifest()
+    return _assemble({part: version.read(part) for part in manifest["sizes"]}, manifest["figures"])
+
+
+def _write(ratings: Ratings, rows: Mapping[str, DataFrame], unfit: DataFrame, source: Mapping, folder: str) -> Ratings:
+    version = Versions(ratings.table.sparkSession, folder).begin()
+    parts = version.write(**rows, user_map=ratings.users, item_map=ratings.items, quarantine=unfit)
+    del parts["quarantine"]
+    written = _assemble(parts, ratings.figures)
+    check_indexes(written)
+    version.commit({"source": source, "figures": ratings.figures, "sizes": version.part_sizes(*parts)})
+    return written
+
+
+def _assemble(parts: Mapping[str, DataFrame], figures: Mapping[str, int]) -> Ratings:
+    table = reduce(DataFrame.unionByName, [rows for part, rows in parts.items() if part not in _MAPS])
+    return Ratings(table, *(parts[part] for part in _MAPS), **figures)
+
+
+def _is_complete(cache: Version) -> bool:
+    sizes = cache.manifest()["sizes"]
+    return cache.part_sizes(*sizes) == sizes
 
 
 def latest_purchases(spark: SparkSession, folder: str) -> KeyedTable:

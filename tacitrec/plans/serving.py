@@ -73,14 +73,16 @@ def recommend_listed(
     listed = stage(
         items.join(properties.groupBy("entity_id").agg(F.struct(*values).alias("properties")), "entity_id"),
         "listed-items",
-        longest=F.coalesce(F.max(F.octet_length(F.to_json("properties"))), F.lit(0)),
+        longest="coalesce(max(octet_length(to_json(properties))), 0)",
     )
-    best = recommend(replace(model, items=VectorTable(ITEM, listed.table, listed.rows)), find_purchases(events, rule), num=num)
+    on_sale = replace(model, items=VectorTable(ITEM, listed.table, listed.rows))
+    best = recommend(on_sale, find_purchases(events, rule), num=num)
     described = join_lookup(
         best,
         listed.table.select("item_id", "properties"),
         "item_id",
         lookup_rows=listed.rows,
         row_values=8 + listed.measures["longest"] // 8,
+        costly_facts=True,
     )
     return described.select(*best.columns, "properties.*")

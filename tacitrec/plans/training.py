@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tacitrec.functions.draws import random_below
 from tacitrec.model.checkpoints import recipe_digest
 from tacitrec.model.initial import draw_weights
 from tacitrec.model.network import ITEM, USER
+from tacitrec.model.optimizer import UpdateRule
 from tacitrec.model.tables import Model, ModelSize, VectorTable
 from tacitrec.operators.events import PAIR, find_events
 from tacitrec.operators.joins import spread
-from tacitrec.operators.negatives import NegativeSampler, PositivePages, negative_sampler
+from tacitrec.operators.negatives import NegativeSampler, negative_sampler
+from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import Ratings
-from tacitrec.operators.records import cycle_census, record_examples, whole_lists
+from tacitrec.operators.records import StoredCycles, whole_lists
 from tacitrec.operators.sampling import LIST_LENGTH, draw_eval_lists, epoch_size, shuffled_epochs
-from tacitrec.plans.dataset import InputMetadata
+from tacitrec.plans.dataset import Dataset, InputMetadata
 from tacitrec.plans.epochs import (
     EPOCH_REPORT,
     LARGE_BATCH_ADAM,
@@ -30,14 +31,14 @@ from tacitrec.plans.epochs import (
     final_statistics,
     run_epochs,
 )
+from tacitrec.session import side_by_side
 from tacitrec.sources import files
 from tacitrec.sources.model_store import Entry, ModelStore
 from tacitrec.sources.run_log import RunLog
-from tacitrec.sources.scratch import Staged, stage
 from tacitrec.sources.tables import small_table
 
-RECORD_SETTINGS = TrainingSettings(hr_threshold=None, adam=replace(LARGE_BATCH_ADAM, learning_rate=0.05))
-FINE_TUNING = TrainingSettings(epochs=2, hr_threshold=None, adam=replace(LARGE_BATCH_ADAM, learning_rate=0.01))
+RECORD_SETTINGS = TrainingSettings(hr_threshold=None, rule=UpdateRule(replace(LARGE_BATCH_ADAM, learning_rate=0.05)))
+FINE_TUNING = replace(RECORD_SETTINGS, epochs=2, rule=UpdateRule(replace(LARGE_BATCH_ADAM, learning_rate=0.01)))
 
 
 @dataclass(frozen=True)
@@ -73,18 +74,13 @@ def train_on_ratings(
     test_id: str | None = None,
 ) -> Trained:
     """Train a new model on fresh negatives each epoch, evaluating on holdout lists that are drawn once."""
-    spark = ratings.table.sparkSession
-    users, items = index_maps(ratings)
-    with settings.open_log(spark, model_folder, dataset_name, test_id) as log:
+    with settings.open_log(ratings.table.sparkSession, model_folder, dataset_name, test_id) as log:
         sampler = negative_sampler(PositivePages.of(ratings), settings.strategy)
         lists = draw_eval_lists(sampler, ratings.holdouts, settings.seed)
-        eval_lists = stage(lists.selectExpr("user_ix AS list_id", "user_ix", "item_ixs"), "eval-lists")
+        eval_lists = lists.selectExpr("user_ix AS list_id", "user_ix", "item_ixs")
         data = _sampled_data(sampler, settings, eval_lists, {"ratings": ratings.fingerprint})
-        weights = draw_weights(users, items, settings.shape, settings.seed)
-        size = ModelSize(settings.shape, users.rows, items.rows)
-        trainer, history = run_epochs(weights, size, data, settings, model_folder, log)
-        eval_lists.folder.remove()
-        return _publish(trainer.model(users, items), history, model_folder, log, _run_digest(ratings, settings))
+        model, history = _train_new(*index_maps(ratings), data, settings, model_folder, log)
+        return _publish(model, history, model_folder, log, recipe=_run_digest(ratings, settings))
 
 
 def published_or_trained(ratings: Ratings, model_folder: str, settings: TrainingSettings = TrainingSettings()) -> Model:
@@ -98,34 +94,35 @@ def published_or_trained(ratings: Ratings, model_folder: str, settings: Training
 
 def train_on_records(
     records: DataFrame,
-    lists: DataFrame,
+    lists: DataFrame | None,
     metadata: InputMetadata,
     model_folder: str,
     settings: TrainingSettings = RECORD_SETTINGS,
 ) -> Trained:
-    """Train a new model on pre-batched records, one epoch per stored cycle, and evaluate on stored lists.
+    """Train a new model on pre-batched records, one epoch per stored cycle, and evaluate on stored lists, if any.
 
     Nothing is sampled anew, and the cycles rather than ``settings.epochs`` set the length of the run. Records
     that are not whole are skipped and counted in the metric ``skipped_records``.
     """
     users, items = metadata.users, metadata.items
-    with settings.open_log(records.sparkSession, model_folder, None, None) as log:
-        census = cycle_census(records, metadata.record_size)
-        log.record_metrics({"skipped_records": census.skipped_records})
+    with settings.open_log(records.sparkSession, model_folder) as log:
+        cycles = StoredCycles.of(records, metadata.record_size)
+        log.record_metrics({"skipped_records": cycles.skipped_records})
 
-        def examples(cycle: int) -> DataFrame:
-            position = random_below(census.examples[cycle], settings.seed, "order", "record_id", "pos")
-            of_cycle = record_examples(records.where(F.col("cycle") == cycle), metadata.record_size)
-            return of_cycle.withColumn("position", position)
+        def shuffled(cycle: int) -> DataFrame:
+            examples, count = cycles.batch(cycle)
+            return examples.withColumn("position", random_below(count, settings.seed, "order", "record_id", "pos"))
 
-        eval_lists = stage(spread(whole_lists(lists), ["list_id"], users.rows * LIST_LENGTH), "eval-lists")
-        identity = {"records": census.fingerprint, "users": users.rows, "items": items.rows}
-        data = TrainingData(census.examples, examples, eval_lists, identity)
-        weights = draw_weights(users, items, settings.shape, settings.seed)
-        size = ModelSize(settings.shape, users.rows, items.rows)
-        trainer, history = run_epochs(weights, size, data, settings, model_folder, log)
-        eval_lists.folder.remove()
-        return _publish(trainer.model(users, items), history, model_folder, log)
+        if lists is not None:
+            lists = spread(whole_lists(lists), ["list_id"], users.rows * LIST_LENGTH)
+        identity = {"records": cycles.fingerprint, "users": users.rows, "items": items.rows}
+        data = TrainingData(cycles.sizes, shuffled, lists, identity)
+        return _publish(*_train_new(users, items, data, settings, model_folder, log), model_folder, log)
+
+
+def train_on_dataset(dataset: Dataset, model_folder: str, settings: TrainingSettings = RECORD_SETTINGS) -> Trained:
+    """Train a new model on the cycles of an offline data set, and evaluate on its lists."""
+    return train_on_records(dataset.records(), dataset.eval_lists(), dataset.input_metadata(), model_folder, settings)
 
 
 def fine_tune(model: Model, ratings: Ratings, model_folder: str, settings: TrainingSettings = FINE_TUNING) -> Trained:
@@ -134,11 +131,11 @@ def fine_tune(model: Model, ratings: Ratings, model_folder: str, settings: Train
     The other positives are counted in the metric ``skipped_positives``. Negatives come from the model's items.
     """
     settings = replace(settings, shape=model.network.shape)
-    with settings.open_log(model.spark, model_folder, None, None) as log:
-        dense = model.densely_indexed()
+    with settings.open_log(model.spark, model_folder) as log:
+        dense, fingerprint = side_by_side(model.spark, model.densely_indexed, model.fingerprint)
         pages = known_positives(dense, ratings)
         log.record_metrics({"skipped_positives": ratings.positive_count - pages.positive_count})
-        identity = {"ratings": ratings.fingerprint, "model": model.fingerprint()}
+        identity = {"ratings": ratings.fingerprint, "model": fingerprint}
         data = _sampled_data(negative_sampler(pages, settings.strategy), settings, None, identity)
         trainer, history = run_epochs(dense.weights(), dense.size, data, settings, model_folder, log)
         tuned = trainer.model(dense.users, dense.items)
@@ -157,11 +154,12 @@ def fit_on_app_events(
 
 def known_positives(dense: Model, ratings: Ratings) -> PositivePages:
     """The training positives within a densely indexed model, under that model's indexes."""
-    return PositivePages.build(dense.index_pairs(ratings.positives.select(PAIR)), dense.users.rows, dense.items.rows)
+    positives = dense.index_pairs(ratings.positives.select(PAIR))
+    return PositivePages.build(positives, dense.users.rows, dense.items.rows, ratings.most_positives)
 
 
 def _sampled_data(
-    sampler: NegativeSampler, settings: TrainingSettings, eval_lists: Staged | None, identity: dict
+    sampler: NegativeSampler, settings: TrainingSettings, eval_lists: DataFrame | None, identity: dict
 ) -> TrainingData:
     size = epoch_size(sampler.pages.positive_count, settings.negatives)
     return TrainingData(
@@ -172,17 +170,21 @@ def _sampled_data(
     )
 
 
+def _train_new(
+    users: VectorTable, items: VectorTable, data: TrainingData, settings: TrainingSettings, folder: str, log: RunLog
+) -> tuple[Model, list[dict]]:
+    weights = draw_weights(users, items, settings.shape, settings.seed)
+    size = ModelSize(settings.shape, users.rows, items.rows)
+    trainer, history = run_epochs(weights, size, data, settings, folder, log)
+    return trainer.model(users, items), history
+
+
 def _run_digest(ratings: Ratings, settings: TrainingSettings) -> str:
     return recipe_digest({"ratings": ratings.fingerprint, **asdict(settings)})
 
 
-def _publish(model: Model, history: list[dict], model_folder: str, log: RunLog, recipe: str | None = None) -> Trained:
+def _publish(model: Model, history: list[dict], model_folder: str, log: RunLog, **tags: str) -> Trained:
+    path = posixpath.join(model_folder, "statistics", f"{log.run_id}.json")
+    files.write_json_lines(model.spark, path, [{"run_id": log.run_id, **final_statistics(history)}])
     store = ModelStore(model.spark, model_folder)
-    _write_statistics(model.spark, model_folder, log.run_id, history)
-    tags = {"run_id": str(log.run_id)} | ({"recipe": recipe} if recipe else {})
-    return Trained(store, store.save(model, tags=tags), history)
-
-
-def _write_statistics(spark: SparkSession, model_folder: str, run_id: int, history: list[dict]) -> None:
-    path = posixpath.join(model_folder, "statistics", f"{run_id}.json")
-    files.write_json_lines(spark, path, [{"run_id": run_id, **final_statistics(history)}])
+    return Trained(store, store.save(model, tags={"run_id": str(log.run_id), **tags}), history)

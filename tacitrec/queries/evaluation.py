@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacitrec.model.gradients import record_losses
+from tacitrec.model.popularity import popularity_model
 from tacitrec.operators import scoring
-from tacitrec.operators.evaluation import ranking_measures, with_hit_and_ndcg
+from tacitrec.operators.evaluation import ranking_measures, record_losses, with_hit_and_ndcg
 from tacitrec.operators.events import PAIR
 from tacitrec.operators.ranking import rank_in_catalog
 from tacitrec.operators.ratings import latest_per_pair, user_holdouts
@@ -21,6 +21,10 @@ def _purchased_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.purchases(spark, data_dir).select(PAIR).distinct()
 
 
+def _stored_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.rank_stored_lists(shop.stored_model(spark, data_dir), read_table(spark, data_dir, "eval_records"))
+
+
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the model's two branches for every purchased pair."""
     return scoring.branch_inputs(_purchased_pairs(spark, data_dir), shop.stored_model(spark, data_dir))
@@ -39,14 +43,12 @@ def record_training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the held-out item ranks in each usable stored list."""
-    ranks = evaluation.rank_stored_lists(shop.stored_model(spark, data_dir), read_table(spark, data_dir, "eval_records"))
-    return with_hit_and_ndcg(ranks.drop("positive_loss", "negative_loss"))
+    return with_hit_and_ndcg(_stored_ranks(spark, data_dir).drop("positive_loss", "negative_loss"))
 
 
 def hit_rate_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate and NDCG on the stored lists if 1 to 20 items were shown."""
-    ranks = evaluation.rank_stored_lists(shop.stored_model(spark, data_dir), read_table(spark, data_dir, "eval_records"))
-    return ranking_measures(ranks, range(1, 21)).drop("lists", "loss")
+    return ranking_measures(_stored_ranks(spark, data_dir), range(1, 21)).drop("lists", "loss")
 
 
 def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,15 @@ def full_catalog_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate and NDCG of the users' latest purchases against freshly drawn negatives."""
     return evaluation.evaluate_holdouts(shop.stored_model(spark, data_dir), shop.ratings(spark, data_dir))
+
+
+def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rate and NDCG of offering everyone the best sellers: the figures that a trained model has to beat."""
+    ratings = shop.ratings(spark, data_dir)
+    return evaluation.evaluate_holdouts(popularity_model(ratings), ratings)
+
+
+def model_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's purchases involve a user or an item that the deployed model has never seen."""
+    users, items = shop.stored_sides(spark, data_dir)
+    return scoring.coverage_by_day(shop.purchases(spark, data_dir), users, items)

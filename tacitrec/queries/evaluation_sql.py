@@ -89,3 +89,12 @@ ranks AS (
     FROM logits WHERE holdout_id IS NOT NULL GROUP BY ALL)
 SELECT *, position < 10 AS hit, {GAIN} AS ndcg FROM ranks
 """
+
+MODEL_COVERAGE_BY_DAY = f"""
+SELECT ts::DATE AS day, count(*) AS purchases, count(*) FILTER (NOT knows_user) AS by_unknown_users,
+       count(*) FILTER (NOT knows_item) AS of_unknown_items, avg((knows_user AND knows_item)::INT) AS covered_share
+FROM (SELECT DISTINCT event_id, ts, user_id IN (SELECT user_id FROM model_users) AS knows_user,
+             item_id IN (SELECT item_id FROM model_items) AS knows_item
+      FROM {PURCHASES})
+GROUP BY ALL
+"""

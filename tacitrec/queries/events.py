@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,11 @@ def merge_new_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().join(changes.select(*PAIR, "change"), PAIR, "left").fillna({"change": "kept"})
 
 
+def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact buyers, items and pairs of every app, and how large its largest user and item are."""
+    return event_store.count_entities(shop.purchases(spark, data_dir, PurchaseRule(app_name=None)))
+
+
 def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers, items and pairs of every app, to size a model before preparing any data."""
     return event_store.estimate_entity_counts(shop.purchases(spark, data_dir, PurchaseRule(app_name=None)))
@@ -84,10 +91,8 @@ def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the ratings files of users with 20 or more, indexed, split and cached."""
-    cache = preparation.prepare_file_ratings(
-        spark, lambda: read_table(spark, data_dir, "rating_lines"), shop.output_folder(spark)
-    )
-    return cache.lines()
+    read_lines = partial(read_table, spark, data_dir, "rating_lines")
+    return preparation.prepare_file_ratings(spark, read_lines, shop.output_folder(spark)).table
 
 
 def order_history_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

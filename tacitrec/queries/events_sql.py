@@ -1,6 +1,6 @@
 """The results of :mod:`tacitrec.queries.events` in DuckDB SQL."""
 
-from tacitrec.queries.shop_sql import PURCHASES, RATINGS, live_properties
+from tacitrec.queries.shop_sql import PURCHASES, RATINGS, live_properties, purchases
 
 _IN_FEBRUARY = "event_time >= TIMESTAMP '2025-02-01' AND event_time < TIMESTAMP '2025-03-01'"
 
@@ -46,6 +46,15 @@ FROM {PURCHASES}
 QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, event_id DESC) = 1
 """
 
+ENTITY_COUNTS = f"""
+SELECT app_name, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items, count(*) AS pairs,
+       max(user_items) AS most_items_per_user, max(item_users) AS most_users_per_item
+FROM (SELECT *, count(*) OVER (PARTITION BY app_name, user_id) AS user_items,
+             count(*) OVER (PARTITION BY app_name, item_id) AS item_users
+      FROM (SELECT DISTINCT app_name, user_id, item_id FROM {purchases("true")}))
+GROUP BY app_name
+"""
+
 PREPARE_RATINGS = f"SELECT * FROM {RATINGS}"
 
 PREPARE_RATING_FILES = r"""
@@ -60,7 +69,8 @@ firsts AS (
     FROM kept)
 SELECT line_id, user_id, item_id, dense_rank() OVER (ORDER BY user_first) - 1 AS user_ix,
        dense_rank() OVER (ORDER BY item_first) - 1 AS item_ix, epoch_seconds,
-       row_number() OVER (PARTITION BY user_id ORDER BY epoch_seconds DESC, item_id DESC, line_id DESC) = 1 AS is_holdout
+       row_number() OVER (PARTITION BY user_id ORDER BY epoch_seconds DESC, item_id DESC, line_id DESC) = 1
+           AS is_holdout
 FROM firsts
 """
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tacitrec.model.network import ITEM, SIDES, Shape
+from tacitrec.model.network import ITEM, Shape
 from tacitrec.operators import records, sampling_reports
 from tacitrec.operators.scoring import masked_lookup
 from tacitrec.queries import shop
@@ -47,14 +46,14 @@ def unify_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stored records and lists that would stop a run, each with its first problem."""
     training, evaluation = (read_table(spark, data_dir, name) for name in ("train_records", "eval_records"))
-    users, items = (shop.stored_side(spark, data_dir, side) for side in SIDES)
+    users, items = shop.stored_sides(spark, data_dir)
     faulty = records.find_faulty_records(training, evaluation, users, items, shop.RECORD_SIZE)
     return replace_table(faulty, shop.output_folder(spark))
 
 
 def decode_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored examples with raw ids in place of the model's indexes; null where the model has none."""
-    users, items = (shop.stored_side(spark, data_dir, side) for side in SIDES)
+    users, items = shop.stored_sides(spark, data_dir)
     decoded = items.with_ids(users.with_ids(_examples(spark, data_dir)))
     return decoded.select("record_id", "pos", "user_id", "item_id", "label")
 
@@ -62,7 +61,7 @@ def decode_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item vector at every position of the stored records, with zeros for padding."""
     slots = records.record_slots(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE)
-    looked_up = masked_lookup(slots, shop.stored_side(spark, data_dir, ITEM), Shape().width, F.col("is_valid").cast("int"))
+    looked_up = masked_lookup(slots, shop.stored_side(spark, data_dir, ITEM), Shape().width, "int(is_valid)")
     return looked_up.select("record_id", "pos", "item_ix", "vec")
 
 

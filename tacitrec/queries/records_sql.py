@@ -72,7 +72,8 @@ SELECT source, source_id,
             WHEN filled <> expected THEN 'null_entry'
             WHEN NOT list_has_all(known_users, user_ixs) THEN 'unknown_user'
             WHEN NOT list_has_all(known_items, item_ixs) THEN 'unknown_item' END AS problem
-FROM shapes, (SELECT list(user_ix) AS known_users FROM model_users), (SELECT list(item_ix) AS known_items FROM model_items)
+FROM shapes, (SELECT list(user_ix) AS known_users FROM model_users),
+     (SELECT list(item_ix) AS known_items FROM model_items)
 WHERE problem IS NOT NULL
 """
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.operators import runs
 from tacitrec.operators.marks import parse_marks, time_to_target
-from tacitrec.operators.throughput import rates_by_step
+from tacitrec.operators.throughput import rates_by_minute, rates_by_step
 from tacitrec.plans import run_records
 from tacitrec.queries import shop
 from tacitrec.sources.metric_log import MetricLog
@@ -49,6 +49,11 @@ def step_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_step(read_table(spark, data_dir, "run_steps"))
 
 
+def minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's examples per second by minute from the stored steps, to backfill what the stream reports."""
+    return rates_by_minute(read_table(spark, data_dir, "run_steps"))
+
+
 def epoch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each epoch's mean training loss next to the evaluation that ended it."""
     return runs.summarize_epochs(read_table(spark, data_dir, "run_steps"), read_table(spark, data_dir, "run_metrics"))

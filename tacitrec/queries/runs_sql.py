@@ -105,6 +105,12 @@ SELECT run_id, global_step,
 FROM intervals WHERE previous_step IS NOT NULL
 """
 
+MINUTE_THROUGHPUT = """
+SELECT run_id, date_trunc('minute', finished_at) AS minute_start, count(*) AS steps,
+       sum(batch_size)::BIGINT AS examples, sum(batch_size) / 60 AS examples_per_second
+FROM (SELECT DISTINCT run_id, global_step, finished_at, batch_size FROM run_steps WHERE global_step > 5) GROUP BY ALL
+"""
+
 EPOCH_REPORT = f"""
 WITH epochs AS (
     SELECT run_id, epoch, count(*) AS steps, max(global_step) AS last_step,
@@ -151,8 +157,8 @@ GROUP BY run_id, threshold
 BENCHMARK_BAND_REPORT = f"""
 WITH runs AS (
     SELECT test_id, hr,
-           if(run_id IN (SELECT run_id FROM {_PARAMETERS} WHERE name = 'early_stopping' AND source = 'true'), 0.63, 0.61)
-               AS low
+           if(run_id IN (SELECT run_id FROM {_PARAMETERS} WHERE name = 'early_stopping' AND source = 'true'),
+              0.63, 0.61) AS low
     FROM {_CURRENT_ROWS}
     JOIN (SELECT run_id, arg_max(value, global_step) AS hr FROM {_STANDING} WHERE name = 'HR' GROUP BY run_id)
     USING (run_id)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tacitrec.functions.arithmetic import quotient
 from tacitrec.operators import batching, sampling
-from tacitrec.operators.negatives import NegativeSampler, PositivePages, negative_sampler, segment_bounds
+from tacitrec.operators.negatives import NegativeSampler, negative_sampler
+from tacitrec.operators.positives import PositivePages, segment_bounds
 from tacitrec.operators.ratings import Ratings
 from tacitrec.operators.sampling_reports import user_exposure
 from tacitrec.plans.dataset import DatasetSettings, write_dataset
 from tacitrec.queries import shop
 from tacitrec.sources.scratch import stage
-from tacitrec.sources.tables import small_table
+from tacitrec.sources.tables import read_table, small_table
 
 
 def _sampler(ratings: Ratings) -> NegativeSampler:
@@ -38,7 +39,7 @@ def negative_rank_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each training positive, the user's negative at a rank that the pair's ids determine."""
     ratings = shop.ratings(spark, data_dir)
     sampler = _sampler(ratings)
-    asked = sampler.with_negative_counts(ratings.positives).selectExpr(
+    asked = sampler.pages.with_negative_counts(ratings.positives).selectExpr(
         "user_ix", "item_ix AS positive_ix", "(user_id + item_id) % negatives AS rank"
     )
     return sampler.lookup(asked).withColumnRenamed("item_ix", "negative_ix")
@@ -129,5 +130,5 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """An epoch of random batches over the stored model's users and items, for load tests."""
-    users, items = (read_table(spark, data_dir, name).count() for name in ("model_users", "model_items"))
-    return batching.random_batches(spark, users, items, batches=2000, batch_size=shop.BATCH_SIZE)
+    users, items = shop.stored_sides(spark, data_dir)
+    return batching.random_batches(spark, users.rows, items.rows, batch_size=shop.BATCH_SIZE)

@@ -52,3 +52,16 @@ SELECT *, (ceil(ceil(train_elements / train_batch_size) / devices) * devices)::B
        train_batches // devices AS train_steps, eval_batches // devices AS eval_steps
 FROM sizes
 """
+
+BALANCED_SHARDS = """
+WITH lines AS (
+    SELECT line_id, row_number() OVER (ORDER BY line_id) - 1 AS number, least(8, count(*) OVER ()) AS shards
+    FROM rating_lines),
+blocks AS (
+    SELECT line_id, shards, number // (1000 * shards) AS block, number % (1000 * shards) AS place,
+           count(*) OVER (PARTITION BY number // (1000 * shards)) AS size
+    FROM lines)
+SELECT block, shard::INT AS shard, count(*) AS row_count, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM blocks JOIN range(8) AS every(shard) ON place >= shard * size // shards AND place < (shard + 1) * size // shards
+GROUP BY ALL
+"""

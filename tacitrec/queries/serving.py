@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tacitrec.model.network import ITEM, SIDES, USER
+from tacitrec.model.network import ITEM, USER
 from tacitrec.operators import requests
 from tacitrec.operators.approximate import recommend_approximately
 from tacitrec.operators.ranking import recommend
@@ -27,11 +26,11 @@ def seen_targets_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's direction and status, and how many candidates and answers it has."""
-    users, items = (shop.stored_side(spark, data_dir, side) for side in SIDES)
+    users, items = shop.stored_sides(spark, data_dir)
     routed = requests.route(_requests(spark, data_dir), users, items)
-    direction = F.when(F.col("subject_type") == USER, "user_to_items").when(F.col("subject_type") == ITEM, "item_to_users")
+    direction = f"CASE subject_type WHEN '{USER}' THEN 'user_to_items' WHEN '{ITEM}' THEN 'item_to_users' END"
     counted = requests.count_candidates(routed, shop.purchases(spark, data_dir), users, items)
-    return counted.select("request_id", direction.alias("direction"), "status", "candidates", "answers")
+    return counted.selectExpr("request_id", f"{direction} AS direction", "status", "candidates", "answers")
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ GROUP BY ALL
 """
 
 ROUTE_REQUESTS = f"""{_WITH_CANDIDATES},
-subjects AS (SELECT subject_type, subject_id, count(*) FILTER (stored_at IS NULL) AS unlinked FROM candidates GROUP BY ALL)
+subjects AS (
+    SELECT subject_type, subject_id, count(*) FILTER (stored_at IS NULL) AS unlinked FROM candidates GROUP BY ALL)
 SELECT request_id,
        CASE subject_type WHEN 'user' THEN 'user_to_items' WHEN 'item' THEN 'item_to_users' END AS direction,
        CASE WHEN subject_id IS NULL THEN 'no_subject' WHEN num IS NULL THEN 'no_num'
@@ -53,7 +54,8 @@ WHERE stored_at IS NULL QUALIFY position <= num
 """
 
 REPLAY_REQUESTS_AS_OF = f"""{_WITH_CANDIDATES}
-SELECT request_id, {_position("request_id", "target_ix")}, target, {SCORE} AS score, stored_at IS NOT NULL AS bought_later
+SELECT request_id, {_position("request_id", "target_ix")}, target, {SCORE} AS score,
+       stored_at IS NOT NULL AS bought_later
 FROM {_REQUESTS} JOIN candidates USING (subject_type, subject_id)
 WHERE stored_at IS NULL OR stored_at > requested_at QUALIFY position <= num
 """

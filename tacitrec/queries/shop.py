@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tacitrec.model.network import SIDES
 from tacitrec.model.tables import Model, VectorTable
 from tacitrec.operators.events import PurchaseRule, find_purchases
 from tacitrec.operators.ratings import Ratings, build_ratings
+from tacitrec.session import side_by_side
 from tacitrec.sources.scratch import scratch_folder
 from tacitrec.sources.tables import read_table
 
@@ -43,6 +47,11 @@ def stored_side(spark: SparkSession, data_dir: str, side: str) -> VectorTable:
     return VectorTable(side, table, table.count())
 
 
+def stored_sides(spark: SparkSession, data_dir: str) -> list[VectorTable]:
+    """The deployed model's users and items, without its layers."""
+    return side_by_side(spark, *[partial(stored_side, spark, data_dir, side) for side in SIDES])
+
+
 def output_folder(spark: SparkSession) -> str:
     """A new folder for what a query writes."""
     return scratch_folder(spark, "output").path

@@ -70,7 +70,8 @@ def live_properties(condition: str) -> str:
                unnest(map_keys(properties)) AS name, unnest(map_values(properties)) AS value
         FROM edits),
     latest AS (
-        SELECT * FROM keys QUALIFY row_number() OVER (PARTITION BY entity_type, entity_id, name ORDER BY stamp DESC) = 1)
+        SELECT * FROM keys
+        QUALIFY row_number() OVER (PARTITION BY entity_type, entity_id, name ORDER BY stamp DESC) = 1)
     SELECT entity_type, entity_id, name, value, set_at FROM latest
     WHERE event = '$set' AND NOT EXISTS (
         SELECT 1 FROM edits

@@ -1,6 +1,6 @@
 """The final results of :mod:`tacitrec.queries.streams` as batch queries in DuckDB SQL."""
 
-from tacitrec.queries.runs_sql import NUMERIC_METRICS
+from tacitrec.queries.runs_sql import MINUTE_THROUGHPUT, NUMERIC_METRICS
 from tacitrec.queries.serving_sql import ANSWER_REQUESTS, RECOMMEND_ITEMS_FOR_ALL_USERS
 from tacitrec.queries.shop_sql import PURCHASES, RATINGS, live_properties
 
@@ -23,11 +23,7 @@ SERVE_REQUEST_STREAM = ANSWER_REQUESTS
 
 SERVE_WITH_LIVE_PURCHASES = ANSWER_REQUESTS
 
-STREAM_THROUGHPUT_WINDOWS = """
-SELECT run_id, date_trunc('minute', finished_at) AS minute_start, count(*) AS steps,
-       sum(batch_size)::BIGINT AS examples, sum(batch_size) / 60 AS examples_per_second
-FROM (SELECT DISTINCT run_id, global_step, finished_at, batch_size FROM run_steps WHERE global_step > 5) GROUP BY ALL
-"""
+STREAM_THROUGHPUT_WINDOWS = MINUTE_THROUGHPUT
 
 STREAM_THRESHOLD_ALERTS = f"""
 SELECT run_id, global_step, value AS hr, logged_at FROM {NUMERIC_METRICS}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+from functools import partial
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
@@ -11,23 +14,29 @@ from pyspark.sql import functions as F
 
 from tacitrec.model.gradients import dense_gradients
 from tacitrec.model.initial import draw_weights
-from tacitrec.model.network import SIDES, Shape
-from tacitrec.model.optimizer import Penalties
-from tacitrec.model.tables import single_weights
+from tacitrec.model.network import Shape
+from tacitrec.model.optimizer import Penalties, UpdateRule
+from tacitrec.model.tables import Model, single_weights
 from tacitrec.operators.events import PAIR
-from tacitrec.operators.joins import join_lookup
 from tacitrec.operators.ranking import recommend
-from tacitrec.operators.records import record_examples
-from tacitrec.plans import full_batch, training
+from tacitrec.operators.records import StoredCycles, record_examples
+from tacitrec.plans import full_batch, preparation, training
 from tacitrec.plans.benchmark import BENCHMARK_ADAM, run_benchmark
-from tacitrec.plans.dataset import InputMetadata
+from tacitrec.plans.dataset import DatasetSettings, InputMetadata, write_dataset
 from tacitrec.queries import shop
+from tacitrec.session import background
 from tacitrec.sources.model_store import ModelStore
 from tacitrec.sources.tables import read_table, small_table
 
+EXACT_STEPS = UpdateRule(BENCHMARK_ADAM)
+PENALIZED_STEPS = UpdateRule(BENCHMARK_ADAM, Penalties(vectors=0.000001, hidden_layers=(0.001, 0.001, 0.001)))
+
 
-def _stored_cycles(spark: SparkSession, data_dir: str) -> full_batch.StoredCycles:
-    return full_batch.StoredCycles.of(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE)
+def _stored_model_and_cycles(spark: SparkSession, data_dir: str) -> tuple[Model, StoredCycles]:
+    with background(spark) as start:
+        model = start(shop.stored_model, spark, data_dir)
+        cycles = StoredCycles.of(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE)
+    return model.result(), cycles
 
 
 def initial_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,33 +47,29 @@ def initial_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of the mean loss over all stored examples, for every weight of the deployed model."""
-    records = read_table(spark, data_dir, "train_records")
-    examples = record_examples(records, shop.RECORD_SIZE)
-    gradients = dense_gradients(shop.stored_model(spark, data_dir), examples, records.count() * shop.RECORD_SIZE)
-    return single_weights(gradients, gradient="gradient")
+    examples = record_examples(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE)
+    return single_weights(dense_gradients(shop.stored_model(spark, data_dir), examples), gradient="gradient")
 
 
 def adam_training_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's weights after one exact Adam step per stored cycle."""
-    trainer = full_batch.step_through(shop.stored_model(spark, data_dir), _stored_cycles(spark, data_dir), BENCHMARK_ADAM)
-    return single_weights(trainer.state(), weight="vec")
+    trainer = full_batch.step_through(*_stored_model_and_cycles(spark, data_dir), EXACT_STEPS)
+    return single_weights(trainer.state(["vec"]), weight="vec")
 
 
 def l2_penalized_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss and the penalty at each exact Adam step when vectors and hidden layers are penalized."""
-    model, cycles = shop.stored_model(spark, data_dir), _stored_cycles(spark, data_dir)
-    penalties = Penalties(vectors=0.000001, hidden_layers=(0.001, 0.001, 0.001))
-    history = full_batch.run_passes(model, cycles, shop.output_folder(spark), BENCHMARK_ADAM, penalties)
-    columns = "global_step int, cycle int, examples bigint, loss_before double, loss_after double, penalty_after double"
-    return small_table(spark, history, columns).withColumnRenamed("global_step", "step")
+    model, cycles = _stored_model_and_cycles(spark, data_dir)
+    history = full_batch.run_passes(model, cycles, PENALIZED_STEPS, shop.output_folder(spark))
+    return small_table(spark, history, full_batch.STEP_REPORT).drop("resumed").withColumnRenamed("global_step", "step")
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of a run that stops after one pass over the cycles, and of a new run that adds a second."""
-    model, cycles, folder = shop.stored_model(spark, data_dir), _stored_cycles(spark, data_dir), shop.output_folder(spark)
-    full_batch.run_passes(model, cycles, folder, BENCHMARK_ADAM, passes=1)
-    history = full_batch.run_passes(model, cycles, folder, BENCHMARK_ADAM, passes=2)
-    return small_table(spark, history, "global_step int, cycle int, resumed boolean, loss_before double, loss_after double")
+    (model, cycles), folder = _stored_model_and_cycles(spark, data_dir), shop.output_folder(spark)
+    full_batch.run_passes(model, cycles, EXACT_STEPS, folder, passes=1)
+    history = full_batch.run_passes(model, cycles, EXACT_STEPS, folder, passes=2)
+    return small_table(spark, history, full_batch.STEP_REPORT).drop("examples", "penalty_after")
 
 
 def train_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +83,33 @@ def train_and_rank_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = shop.ratings(spark, data_dir)
     model = training.train_on_ratings(ratings, shop.output_folder(spark)).model()
     best = recommend(model, ratings.positives)
-    holdouts = ratings.users.select(*PAIR, F.lit(True).alias("is_holdout"))
-    marked = join_lookup(best, holdouts, PAIR, "left", lookup_rows=ratings.user_count)
-    return marked.select(*best.columns, F.isnotnull("is_holdout").alias("is_holdout"))
+    marked = best.join(ratings.users.selectExpr(*PAIR, "true AS is_holdout"), PAIR, "left")
+    return marked.selectExpr(*best.columns, "is_holdout <=> true AS is_holdout")
 
 
 def train_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a new model trained on the stored records alone."""
     records, lists = (read_table(spark, data_dir, name) for name in ("train_records", "eval_records"))
-    metadata = InputMetadata(*[shop.stored_side(spark, data_dir, side) for side in SIDES], shop.RECORD_SIZE)
+    metadata = InputMetadata(*shop.stored_sides(spark, data_dir), shop.RECORD_SIZE)
     trained = training.train_on_records(records, lists, metadata, shop.output_folder(spark))
     return single_weights(trained.model().weights(), weight="vec")
 
 
+def train_from_written_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write an offline data set of three cycles and train on its files alone; one row per epoch."""
+    folder = shop.output_folder(spark)
+    data_folder, metadata_path, model_folder = (posixpath.join(folder, name) for name in ("data", "meta.json", "model"))
+    dataset = write_dataset(shop.ratings(spark, data_dir), data_folder, metadata_path, DatasetSettings(cycles=3))
+    return training.train_on_dataset(dataset, model_folder).report()
+
+
+def train_from_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the ratings files, then train and publish a model on them; one row per epoch."""
+    read_lines = partial(read_table, spark, data_dir, "rating_lines")
+    ratings = preparation.prepare_file_ratings(spark, read_lines, shop.output_folder(spark))
+    return training.train_on_ratings(ratings, shop.output_folder(spark), dataset_name="rating files").report()
+
+
 def fine_tune_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight of the deployed model before and after two more epochs on the newer purchases."""
     stored = shop.stored_model(spark, data_dir)
@@ -109,8 +128,8 @@ def publish_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, shop.output_folder(spark))
     store.save(shop.stored_model(spark, data_dir), ["logit", "score"])
     entry = store.latest()
-    registered = {"status": entry.status, "predict_columns": ",".join(entry.predict_columns), "model_id": entry.model_id}
-    return store.load(entry).describe().withColumns({name: F.lit(value) for name, value in registered.items()})
+    listed = {"status": entry.status, "predict_columns": ",".join(entry.predict_columns), "model_id": entry.model_id}
+    return store.load(entry).describe().withColumns({name: F.lit(value) for name, value in listed.items()})
 
 
 def fit_and_save_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +141,8 @@ def fit_and_save_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT DISTINCT event_id, target_entity_id, channel, string(hour(event_time)) AS hour,
                double(event = '{shop.TICKETS.event_name}') AS label
         FROM __THIS__ WHERE target_entity_type = 'item'"""
-    features = FeatureHasher(inputCols=["target_entity_id", "channel", "hour"], outputCol="features", numFeatures=1 << 14)
-    pipeline = Pipeline(stages=[SQLTransformer(statement=actions), features, NaiveBayes()])
+    hasher = FeatureHasher(inputCols=["target_entity_id", "channel", "hour"], outputCol="features", numFeatures=1 << 14)
+    pipeline = Pipeline(stages=[SQLTransformer(statement=actions), hasher, NaiveBayes()])
     store = ModelStore(spark, shop.output_folder(spark))
     predicted = training.fit_on_app_events(
         shop.events(spark, data_dir), shop.TICKETS.app_name, pipeline, ["prediction", "probability"], store

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, fields
 from typing import Any
 
@@ -56,8 +58,17 @@ class Limits:
         return cls(*(int(spark.conf.get(f"spark.tacitrec.{f.name}", str(f.default))) for f in fields(cls)))
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Offer a function ``start(job, *arguments)`` that runs Spark actions in threads, and wait for them on exit."""
+    with ThreadPoolExecutor() as pool:
+        yield lambda job, *arguments: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    with background(spark) as start:
+        running = [start(job) for job in jobs]
+    return [job.result() for job in running]

@@ -43,7 +43,7 @@ def ensure_buffer(
     if table is not None:
         table = table.select(*columns)
         _check_types(table, layout["lengths"])
-        checks = (is_whole(name, lengths[name]) if name in layout["lengths"] else F.isnotnull(name) for name in columns)
+        checks = (is_whole(lengths[name], name) if name in layout["lengths"] else F.isnotnull(name) for name in columns)
         is_fit = reduce(and_, checks)
         if version is not None and expected_rows is None:
             expected_rows = table.where(is_fit).count()

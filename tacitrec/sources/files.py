@@ -53,7 +53,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def write_json_lines(spark: SparkSession, path: str, records: Iterable[Mapping]) -> None:
-    """Write a new file with one JSON record per line. Readers see all of it or nothing."""
+    """Write a new, small file with one JSON record per line. Readers see all of it or nothing."""
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
@@ -85,3 +85,9 @@ class OwnFolder:
         """Remove the folder with all that was written to it."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        system, location = _locate(self._spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)

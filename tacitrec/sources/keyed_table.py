@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,63 +18,64 @@ from tacitrec.sources.versions import Version, Versions
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since.
+    """A table with one row per key, stored as a snapshot and the changes made since. Keys must not be null.
 
-    An upsert writes only the changed rows. After ``changes_per_snapshot`` of them the next one writes a
-    whole snapshot, which keeps reading cheap. Key columns must not be null.
+    An upsert writes only the changed rows. After ``most_change_sets`` of them the next one merges them, which
+    keeps reading cheap. It rewrites the snapshot only once they amount to a quarter of it.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
-    changes_per_snapshot: int = 16
+    most_change_sets: int = 16
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge([self._rows(version) for version in self._live_versions()]).drop("_deleted")
+        layers = [self._rows(layer) for layer in self._layers()]
+        if not layers:
+            return small_table(self.spark, [], self.schema)
+        return self._merge(layers).where("NOT _deleted").drop("_deleted")
 
-    def upsert(self, changes: DataFrame, delete_if: Column | None = None) -> None:
-        """Replace or add the rows of ``changes``, one per key, and delete those that meet ``delete_if``.
+    def upsert(self, changes: DataFrame, delete_if: str = "false") -> None:
+        """Replace or add the rows of ``changes``, one per key, and delete those that meet the SQL ``delete_if``.
 
         Readers see all of an upsert or none of it, and repeating it changes nothing.
         """
-        deleted = F.lit(False) if delete_if is None else delete_if
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        rows = changes.select(*columns, deleted.alias("_deleted"))
-        earlier = self._live_versions()
-        is_snapshot = not earlier or len(earlier) > self.changes_per_snapshot
-        if is_snapshot:
-            rows = self._merge([*map(self._rows, earlier), rows])
+        fields = StructType.fromDDL(self.schema)
+        columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
+        layers = self._layers()
+        kept = self._kept(layers)
+        merged = [*map(self._rows, layers[len(kept) :]), changes.selectExpr(*columns, f"{delete_if} AS _deleted")]
+        rows = self._merge(merged)
         version = Versions(self.spark, self.folder).begin()
-        rows.write.parquet(version.path("rows"))
-        version.commit({"is_snapshot": is_snapshot})
+        (rows if kept else rows.where("NOT _deleted")).write.parquet(version.path("rows"))
+        version.commit({"layers": [*kept, {"version": version.number, "bytes": version.part_sizes("rows")["rows"]}]})
 
-    def _live_versions(self) -> list[Version]:
-        """The newest snapshot and the changes after it, oldest first."""
-        live = []
-        for version in Versions(self.spark, self.folder).committed():
-            live.insert(0, version)
-            if version.manifest()["is_snapshot"]:
-                break
-        return live
+    def _layers(self) -> list[dict]:
+        """The versions that hold the snapshot and the changes after it, oldest first."""
+        latest = Versions(self.spark, self.folder).latest()
+        return latest.manifest()["layers"] if latest else []
 
-    def _rows(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet(version.path("rows"))
+    def _kept(self, layers: list[dict]) -> list[dict]:
+        """The layers that the next upsert leaves as they are."""
+        if len(layers) <= self.most_change_sets:
+            return layers
+        snapshot, *changes = layers
+        return [snapshot] if 4 * sum(layer["bytes"] for layer in changes) < snapshot["bytes"] else []
+
+    def _rows(self, layer: dict) -> DataFrame:
+        path = Version(self.spark, self.folder, layer["version"]).path("rows")
+        return self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet(path)
 
     def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if not layers:
-            return small_table(self.spark, [], f"{self.schema}, _deleted boolean")
-        rows, *changes = layers
-        if changes:
-            stamped = [layer.withColumn("_order", F.lit(order)) for order, layer in enumerate(changes)]
-            newest = (
-                reduce(DataFrame.unionByName, stamped)
-                .groupBy(*self.keys)
-                .agg(F.max_by(F.struct(*rows.columns), "_order").alias("row"))
-            )
-            rows = rows.join(newest, list(self.keys), "left_anti").unionByName(newest.select("row.*"))
-        return rows.where(~F.col("_deleted")).select(layers[0].columns)
+        """The newest row of each key. The oldest layer, by far the largest, is only filtered."""
+        oldest, *later = layers
+        if not later:
+            return oldest
+        changes = reduce(DataFrame.union, [rows.selectExpr("*", f"{n} AS _order") for n, rows in enumerate(later)])
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*oldest.columns), "_order").alias("row"))
+        return newest.select("row.*").unionByName(oldest.join(changes, list(self.keys), "left_anti"))
 
 
 @dataclass(frozen=True)

@@ -1,55 +1,62 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 Writing a result there cuts its lineage and lets it outlive any executor. The write also counts the
-rows, which later steps need to decide what may be broadcast.
+rows, which later steps need to decide what may be broadcast. All of it is removed when the application ends.
 """
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.session import runs_locally
 from tacitrec.sources.files import OwnFolder
 
-_workspaces: dict[str, OwnFolder] = {}
+_workspaces: dict[tuple[str, str], OwnFolder] = {}
 _workspace_lock = threading.Lock()
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not runs_locally(spark):
+    if not folder and not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="tacitrec-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return folder or tempfile.gettempdir()
+
+
+def _workspace(spark: SparkSession) -> OwnFolder:
+    shared = _shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    with _workspace_lock:
+        if key not in _workspaces:
+            _workspaces[key] = OwnFolder(spark, shared, "tacitrec")
+            _workspaces[key].remove_at_exit()
+        return _workspaces[key]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    with _workspace_lock:
-        if application not in _workspaces:
-            _workspaces[application] = OwnFolder(spark, _shared_folder(spark), "tacitrec")
-        return OwnFolder(spark, _workspaces[application].path, purpose)
+    return OwnFolder(spark, (_scope.get() or _workspace(spark)).path, purpose)
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove this application's scratch folders. DataFrames that read them are unusable afterwards."""
-    with _workspace_lock:
-        workspace = _workspaces.pop(spark.sparkContext.applicationId, None)
-    if workspace is not None:
-        workspace.remove()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit all scratch folders made inside, so that a long-lived application piles none up."""
+    folder = scratch_folder(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 @dataclass(frozen=True)
@@ -62,12 +69,12 @@ class Staged:
     folder: OwnFolder
 
 
-def stage(table: DataFrame, purpose: str, partition_by: Sequence[str] = (), **measures: Column) -> Staged:
-    """Compute a table once, write it to scratch and evaluate the aggregates ``measures`` on the way."""
+def stage(table: DataFrame, purpose: str, partition_by: Sequence[str] = (), **measures: str) -> Staged:
+    """Compute a table once, write it to scratch and evaluate the SQL aggregates ``measures`` on the way."""
     spark = table.sparkSession
     folder = scratch_folder(spark, purpose)
     observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    table.observe(observation, *aggregates).write.partitionBy(*partition_by).parquet(folder.path)
+    aggregates = [F.expr(f"{measure} AS `{name}`") for name, measure in {"rows": "count(*)", **measures}.items()]
+    table.observe(observation, *aggregates).write.parquet(folder.path, partitionBy=list(partition_by) or None)
     measured = dict(observation.get)
     return Staged(spark.read.schema(table.schema).parquet(folder.path), measured.pop("rows"), measured, folder)

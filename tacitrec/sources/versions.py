@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,9 +38,7 @@ class Version:
         """Write tables as Parquet parts, all at once, and return the written copies."""
         writes = [partial(table.write.parquet, self.path(part)) for part, table in tables.items()]
         side_by_side(self.spark, *writes)
-        return {
-            part: self.spark.read.schema(table.schema).parquet(self.path(part)) for part, table in tables.items()
-        }
+        return {part: self.spark.read.schema(table.schema).parquet(self.path(part)) for part, table in tables.items()}
 
     def read(self, part: str) -> DataFrame:
         """A Parquet part."""
@@ -70,16 +68,17 @@ class Versions:
         """A version after all others, finished or not."""
         return Version(self.spark, self.folder, max(self._numbers(), default=0) + 1)
 
-    def committed(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
-        for number in reversed(self._numbers()):
-            version = Version(self.spark, self.folder, number)
-            if files.exists(self.spark, version.path(MANIFEST)):
-                yield version
-
     def latest(self) -> Version | None:
         """The newest finished version, if any."""
-        return next(self.committed(), None)
+        versions = (Version(self.spark, self.folder, number) for number in reversed(self._numbers()))
+        return next((version for version in versions if files.exists(self.spark, version.path(MANIFEST))), None)
+
+    def current(self) -> Version:
+        """The newest finished version, which must exist."""
+        version = self.latest()
+        if version is None:
+            raise FileNotFoundError(f"{self.folder} holds no finished output")
+        return version
 
     def _numbers(self) -> list[int]:
         names = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.folder))
@@ -96,7 +95,4 @@ def replace_table(table: DataFrame, folder: str) -> DataFrame:
 
 def read_current(spark: SparkSession, folder: str, part: str = "table") -> DataFrame:
     """A part of the newest finished version in a folder."""
-    version = Versions(spark, folder).latest()
-    if version is None:
-        raise FileNotFoundError(f"{folder} holds no finished output")
-    return version.read(part)
+    return Versions(spark, folder).current().read(part)

@@ -39,8 +39,9 @@ def land_events(events: DataFrame, folder: str, interval: str | None = None) ->
         touched = batch.select(EVENT_FOLDERS).distinct().collect()
         apps, days = (list({row[column] for row in touched}) for column in EVENT_FOLDERS)
         stored = read_event_table(spark, folder).where(F.col("app").isin(apps) & F.col("event_date").isin(days))
-        new = batch.dropDuplicates(["event_id"]).join(stored.select("event_id"), "event_id", "left_anti")
-        writers = max(task_count(batch, rows), min(len(touched), spark.sparkContext.defaultParallelism))
+        repeated = join_lookup(stored.select("event_id"), batch, "event_id", "left_semi", lookup_rows=rows)
+        new = join_lookup(batch.dropDuplicates(["event_id"]), repeated, "event_id", "left_anti", lookup_rows=rows)
+        writers = max(task_count(spark, rows), min(len(touched), spark.sparkContext.defaultParallelism))
         laid_out = new.repartitionByRange(writers, *EVENT_FOLDERS, "event_id")
         laid_out.write.partitionBy(EVENT_FOLDERS).parquet(posixpath.join(folder, "events"), mode="append")
 
@@ -82,7 +83,7 @@ def keep_properties(events: DataFrame, app_name: str, folder: str, interval: str
         edits.upsert(changed)
         entities = changed.select(ENTITY).distinct()
         touched = join_lookup(edits.read(), entities, ENTITY, "left_semi", lookup_rows=rows, row_values=ENTITY_VALUES)
-        properties.upsert(judge_keys(touched, rows), delete_if=~F.col("is_live"))
+        properties.upsert(judge_keys(touched, rows), delete_if="NOT is_live")
 
     changes = latest_edits(find_events(events, app_name))
     return StreamJob(start(changes, folder, with_written_batch(spark, apply_edits), interval), properties.read)

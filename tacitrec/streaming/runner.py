@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tacitrec.session import runs_locally
 from tacitrec.sources.keyed_table import KeyedTable
-from tacitrec.sources.scratch import stage
+from tacitrec.sources.schemas import declared
+from tacitrec.sources.scratch import scratch_scope, stage
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,8 +48,7 @@ def start(
 
 def keep_table(changes: DataFrame, folder: str, name: str, keys: Sequence[str], interval: str | None) -> StreamJob:
     """Upsert the changed rows of a streaming aggregate into the keyed table ``name`` in the folder."""
-    schema = ", ".join(f"{column} {kind}" for column, kind in changes.dtypes)
-    table = KeyedTable(changes.sparkSession, posixpath.join(folder, name), schema, keys)
+    table = KeyedTable(changes.sparkSession, posixpath.join(folder, name), declared(changes), keys)
     return StreamJob(start(changes, folder, lambda batch, _: table.upsert(batch), interval), table.read)
 
 
@@ -58,14 +58,14 @@ def with_written_batch(
     """Wrap ``handle(rows, row_count, batch_id)`` so that it gets a written copy of each batch that has rows.
 
     The copy can be read many times without running the stream's stateful operators again. It belongs to the
-    application's session, where adaptive execution is on.
+    application's session, where adaptive execution is on. All that a batch writes to scratch goes when it ends.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = stage(batch, "micro-batch")
-        if staged.rows:
-            handle(spark.read.schema(batch.schema).parquet(staged.folder.path), staged.rows, batch_id)
-        staged.folder.remove()
+        with scratch_scope(spark):
+            staged = stage(batch, "micro-batch")
+            if staged.rows:
+                handle(spark.read.schema(batch.schema).parquet(staged.folder.path), staged.rows, batch_id)
 
     return on_batch
 

@@ -15,7 +15,9 @@ def keep_throughput(steps: DataFrame, folder: str, interval: str | None = None)
     return keep_table(rates_by_minute(steps), folder, "throughput", ["run_id", "minute_start"], interval)
 
 
-def keep_alerts(metrics: DataFrame, folder: str, target: float = TARGET_HIT_RATE, interval: str | None = None) -> StreamJob:
+def keep_alerts(
+    metrics: DataFrame, folder: str, target: float = TARGET_HIT_RATE, interval: str | None = None
+) -> StreamJob:
     """Keep the table ``alerts``: for each run, the evaluation at the earliest step that reached the target."""
     hit_rates = numeric_metrics(metrics.where((F.col("name") == HR) & F.isnotnull("global_step")))
     alerts = (

@@ -63,11 +63,11 @@ def answer_stream_with_purchases(
     Both are read by one query, and each micro-batch stores its purchases before it answers its requests. An
     item is thus gone from the answers of the very batch that brings its purchase.
     """
-    bought = _purchase_log(model.spark, folder)
+    bought = _bought_pairs(model.spark, folder)
 
     def store_then_answer(batch: DataFrame, _: int, batch_id: int) -> None:
         is_request = F.isnotnull("request_id")
-        bought.append(batch.where(~is_request), batch_id)
+        bought.upsert(batch.where(~is_request))
         _append_answers(batch.where(is_request), bought.read(), model, folder, batch_id)
 
     arrivals = requests.unionByName(find_purchases(events, rule).select(PAIR), allowMissingColumns=True)
@@ -80,24 +80,24 @@ def keep_recommendations(
     events: DataFrame, rule: PurchaseRule, model: Model, folder: str, num: int = TOP_K, interval: str | None = None
 ) -> StreamJob:
     """Keep the table ``recommendations``: when a user of the model buys a new item, replace their rows."""
-    bought = _purchase_log(model.spark, folder)
+    bought = _bought_pairs(model.spark, folder)
     keys = ["user_id", "position"]
     table = KeyedTable(model.spark, posixpath.join(folder, "recommendations"), RECOMMENDATIONS, keys)
 
-    def refresh_buyers(new_pairs: DataFrame, rows: int, batch_id: int) -> None:
-        bought.append(new_pairs, batch_id)
+    def refresh_buyers(new_pairs: DataFrame, rows: int, _: int) -> None:
+        bought.upsert(new_pairs)
         buyer_ids = new_pairs.select("user_id").distinct()
         buyers = stage(join_lookup(model.users.table, buyer_ids, "user_id", "left_semi", lookup_rows=rows), "buyers")
         best = recommend(replace(model, users=VectorTable(USER, buyers.table, buyers.rows)), bought.read(), num=num)
         places = buyers.table.select("user_id", F.explode(number_list(range(1, num + 1))).alias("position"))
-        table.upsert(places.join(best, keys, "left"), delete_if=F.isnull("item_id"))
+        table.upsert(places.join(best, keys, "left"), delete_if="item_id IS NULL")
 
     new_pairs = find_purchases(events, rule).select(PAIR).dropDuplicates()
     return StreamJob(start(new_pairs, folder, with_written_batch(model.spark, refresh_buyers), interval), table.read)
 
 
-def _purchase_log(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, posixpath.join(folder, "purchases"), "user_id bigint, item_id bigint")
+def _bought_pairs(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, posixpath.join(folder, "purchases"), "user_id bigint, item_id bigint", PAIR)
 
 
 def _append_answers(requests: DataFrame, purchases: DataFrame, model: Model, folder: str, batch_id: int) -> None:

@@ -20,7 +20,7 @@ def run_sql(sql: str, data_dir: str, **frames: pa.Table) -> pa.Table:
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
         for name, frame in frames.items():
             connection.register(name, frame)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -36,7 +36,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()) for field in table.schema]
+    kinds = (from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString() for kind in table.schema.types)
+    return list(zip(table.column_names, kinds, strict=True))
 
 
 def _is_float(kind: pa.DataType) -> bool:
