@@ -48,11 +48,12 @@ class NegativeSampler(ABC):
 
     def _draw(self, asks: DataFrame) -> DataFrame:
         """Draw ranks, look each one up wherever its answer lies, and bring the items back."""
-        keys = ["user_ix", "stream", "before"]
-        without_positives = asks.selectExpr(*keys, "positives", "draws", "CAST(array() AS array<bigint>) AS items")
-        ranks = self._draw_in_page(without_positives).selectExpr(*keys, "posexplode(drawn) AS (draw_no, rank)")
+        keys = ["user_ix", "stream", "first_draw"]
+        keyed = asks.selectExpr("*", "before AS first_draw")
+        no_items = keyed.selectExpr(*keys, "before", "positives", "draws", "CAST(array() AS array<bigint>) AS items")
+        ranks = self._draw_in_page(no_items).selectExpr(*keys, "posexplode(drawn) AS (draw_no, rank)")
         drawn = self.lookup(ranks).groupBy(*keys).agg(collect_in_order("draw_no", "item_ix").alias("drawn"))
-        return asks.join(drawn, keys, "left").withColumn("drawn", F.expr("coalesce(drawn, array())"))
+        return keyed.join(drawn, keys, "left").selectExpr(*asks.columns, "coalesce(drawn, array()) AS drawn")
 
     def _draw_in_page(self, asks: DataFrame) -> DataFrame:
         """Draw ranks and step over the row's own ``items``."""

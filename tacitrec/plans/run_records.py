@@ -1,21 +1,40 @@
-"""Jobs that clean up and archive what training runs have reported."""
+"""Jobs that report on, clean up and archive what training runs have reported."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tacitrec.operators.marks import canonical_lines, parse_marks
-from tacitrec.operators.runs import run_records
+from tacitrec.operators import runs
+from tacitrec.operators.marks import canonical_lines, parse_marks, time_to_target
+from tacitrec.operators.throughput import rates_by_step
+from tacitrec.sources.run_log import log_folder, read_metrics, read_output, read_steps, read_updates
 from tacitrec.sources.scratch import stage
 from tacitrec.sources.versions import Versions
 
+# Each report on runs, with the readers of the logs that it takes.
+RUN_REPORTS = {
+    "runs": (runs.run_records, [read_updates]),
+    "epochs": (runs.summarize_epochs, [read_steps, read_metrics]),
+    "final-stats": (runs.final_stats, [read_steps, read_metrics]),
+    "throughput": (rates_by_step, [read_steps]),
+    "early-stops": (runs.early_stops, [read_updates, read_metrics]),
+    "bands": (runs.judge_benchmarks, [read_updates, read_metrics]),
+    "time-to-target": (lambda lines: time_to_target(parse_marks(lines)), [read_output]),
+}
+
 _log = logging.getLogger(__name__)
 
 
+def report_on_runs(spark: SparkSession, model_folder: str, name: str) -> DataFrame:
+    """One of :data:`RUN_REPORTS` on the runs that this library made in a model folder."""
+    report, readers = RUN_REPORTS[name]
+    return report(*[read(spark, log_folder(model_folder)) for read in readers])
+
+
 @dataclass(frozen=True)
 class ParsedOutput:
     """The marks in console output, their number, and the number of other lines."""
@@ -55,7 +74,7 @@ def write_run_records(updates: DataFrame, output_folder: str) -> DataFrame:
     The manifest counts the runs, and those whose parameters cannot be read.
     """
     spark = updates.sparkSession
-    records, observation = run_records(updates), Observation()
+    records, observation = runs.run_records(updates), Observation()
     counts = F.count("*").alias("runs"), F.count_if(F.isnull("run_parameters")).alias("unreadable_params")
     version = Versions(spark, output_folder).begin()
     records.observe(observation, *counts).write.json(version.path("runs"))

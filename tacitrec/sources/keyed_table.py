@@ -50,7 +50,8 @@ class KeyedTable:
         rows = self._merge(merged)
         version = Versions(self.spark, self.folder).begin()
         (rows if kept else rows.where("NOT _deleted")).write.parquet(version.path("rows"))
-        version.commit({"layers": [*kept, {"version": version.number, "bytes": version.part_sizes("rows")["rows"]}]})
+        written = {"version": version.number, "bytes": files.total_bytes(self.spark, version.path("rows"))}
+        version.commit({"schema": self.schema, "keys": list(self.keys), "layers": [*kept, written]})
 
     def _layers(self) -> list[dict]:
         """The versions that hold the snapshot and the changes after it, oldest first."""
@@ -78,6 +79,12 @@ class KeyedTable:
         return newest.select("row.*").unionByName(oldest.join(changes, list(self.keys), "left_anti"))
 
 
+def read_keyed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of a :class:`KeyedTable` that another job keeps."""
+    manifest = Versions(spark, folder).current().manifest()
+    return KeyedTable(spark, folder, manifest["schema"], manifest["keys"]).read()
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """A table that only grows, with one subfolder per numbered batch. A batch is never appended twice."""
