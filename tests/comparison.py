@@ -23,6 +23,13 @@ def run_sql(sql: str, data_dir: str, **frames: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_row(sql: str, data_dir: str, **frames: pa.Table) -> tuple:
+    """The one row that :func:`run_sql` gives."""
+    result = run_sql(sql, data_dir, **frames)
+    assert result.num_rows == 1
+    return tuple(column[0].as_py() for column in result.columns)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names and types, and the same rows in any order; floats may differ by rounding."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
