@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arrow import slices, to_lists, to_matrix
+from tacitrec.functions.arrow import slices, to_array, to_lists, to_matrix
 
 
 def number_list(numbers: Sequence[int]) -> Column:
@@ -38,20 +38,6 @@ def collect_in_order(place: str, value: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct({place}, {value} AS entry))).entry")
 
 
-def count_leading(values: Column, holds: Callable[[Column, Column], Column]) -> Column:
-    """How many leading entries satisfy ``holds(entry, place)``, found by bisection.
-
-    The condition must be true up to some place and false from there on.
-    """
-    halvings = F.log2(F.greatest(F.array_size(values), F.lit(1)) + 0.5).cast("int")
-
-    def advance(count: Column, power: Column) -> Column:
-        place = count + F.call_function("shiftleft", F.lit(1), power) - 1
-        return F.when(holds(F.get(values, place), place), place + 1).otherwise(count)
-
-    return F.aggregate(F.sequence(halvings, F.lit(0), F.lit(-1)), F.lit(0), advance)
-
-
 def kept_slots(items: Column | str) -> Column:
     """For each slot of equally long evaluation lists, the slot where its item counts.
 
@@ -77,14 +63,16 @@ def duplicate_mask(items: Column | str) -> Column:
 
 
 def _kept_slots(lists: np.ndarray) -> np.ndarray:
+    """Note for each list and item the first slot in which it stands, counting the last slot before all others."""
     kept = np.empty(lists.shape, np.int32)
     length = lists.shape[1]
-    for part in slices(len(lists), 64):
-        slots = np.argsort(lists[part], axis=1)
-        items = np.take_along_axis(lists[part], slots, axis=1)
-        opens_run = np.ones(items.shape, bool)
-        opens_run[:, 1:] = items[:, 1:] != items[:, :-1]
-        earliest = np.minimum.reduceat(slots.ravel(), np.flatnonzero(opens_run))
-        np.put_along_axis(kept[part], slots, earliest[opens_run.cumsum() - 1].reshape(slots.shape), axis=1)
-    kept[lists == lists[:, -1:]] = length - 1
+    turns = np.roll(np.arange(length, dtype=np.int32), -1)
+    for part in slices(len(lists), 16):
+        coded = pa.array(lists[part].ravel()).dictionary_encode()
+        rows, items = part.stop - part.start, len(coded.dictionary)
+        cells = to_array(coded.indices).reshape(rows, length) + items * np.arange(rows)[:, None]
+        first_turns = np.full(rows * items, length, np.int32)
+        np.minimum.at(first_turns, cells.ravel(), np.tile(turns, rows))
+        kept[part] = first_turns[cells] - 1
+    kept[kept < 0] = length - 1
     return kept

@@ -1,0 +1,22 @@
+"""Dropping the copies of rows that are delivered more than once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of flat columns once; on a stream, when it first arrives.
+
+    Spark combines copies before the shuffle in a batch, but not on a stream, where a row that is delivered
+    very often would flood one task. So a stream is thinned out in the tasks that read it.
+    """
+    return (rows.mapInArrow(_without_copies, rows.schema) if rows.isStreaming else rows).dropDuplicates()
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

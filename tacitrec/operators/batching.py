@@ -94,20 +94,25 @@ def batch_examples(
     )
 
 
-def pack_examples(slots: DataFrame, slot_count: int) -> DataFrame:
-    """Turn the ``slot_count`` rows of :func:`batch_examples` into one row of parallel lists per batch."""
+def pack_examples(slots: DataFrame, batches_per_epoch: int, slot_count: int) -> DataFrame:
+    """Turn the ``slot_count`` rows of :func:`batch_examples` into one record of parallel lists per batch.
+
+    ``record_id`` numbers the batches of all epochs in turn.
+    """
     lists = {"user_ixs": "user_ix", "item_ixs": "item_ix", "is_positive": "label", "is_valid": "is_valid"}
 
     def pack(batch: pa.Table) -> pa.Table:
-        in_order = np.argsort(to_array(batch["pos"]))
+        in_order = np.empty(batch.num_rows, np.int64)
+        in_order[to_array(batch["pos"])] = np.arange(batch.num_rows)
         packed = {name: to_lists(to_array(batch[source])[None, in_order]) for name, source in lists.items()}
-        return pa.table({"epoch": batch["epoch"][:1], "batch_id": batch["batch_id"][:1], **packed})
+        return pa.table({"record_id": batch["record_id"][:1], **packed})
 
-    batches = spread(slots, ["epoch", "batch_id"], slot_count).groupBy("epoch", "batch_id")
-    return batches.applyInArrow(
+    keyed = slots.selectExpr(f"epoch * {batches_per_epoch}L + batch_id AS record_id", "pos", *lists.values())
+    records = spread(keyed, ["record_id"], slot_count).groupBy("record_id")
+    return records.applyInArrow(
         pack,
-        "epoch int, batch_id bigint, user_ixs array<bigint>, item_ixs array<bigint>, "
-        "is_positive array<boolean>, is_valid array<boolean>",
+        "record_id bigint, user_ixs array<bigint>, item_ixs array<bigint>, is_positive array<boolean>, "
+        "is_valid array<boolean>",
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tacitrec.functions.arrow import slices, to_array
 from tacitrec.functions.draws import stream_bits
-from tacitrec.functions.lists import collect_in_order, count_leading
-from tacitrec.operators.joins import join_lookup
+from tacitrec.functions.lists import collect_in_order
+from tacitrec.operators.joins import explode_range, join_lookup
 from tacitrec.operators.positives import PositivePages
 from tacitrec.sources.schemas import declared
 from tacitrec.sources.scratch import stage
@@ -32,7 +33,7 @@ class NegativeSampler(ABC):
 
     @abstractmethod
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """Add ``item_ix``: the negative of each row's ``user_ix`` at its ``rank``, counted from 0."""
+        """Add ``item_ix``: the item at each row's ``rank``, from 0, among the ``negatives`` of its ``user_ix``."""
 
     def draw(self, pages: DataFrame, count: int | str, stream: Column) -> DataFrame:
         """Add ``drawn``: negatives of each row's user, with replacement; none if they bought the whole catalog.
@@ -47,13 +48,18 @@ class NegativeSampler(ABC):
         return self._draw(pages.withColumns({"stream": stream, "draws": draws})).drop("stream", "draws")
 
     def _draw(self, asks: DataFrame) -> DataFrame:
+        return self._draw_by_lookup(asks)
+
+    def _draw_by_lookup(self, asks: DataFrame) -> DataFrame:
         """Draw ranks, look each one up wherever its answer lies, and bring the items back."""
-        keys = ["user_ix", "stream", "first_draw"]
-        keyed = asks.selectExpr("*", "before AS first_draw")
-        no_items = keyed.selectExpr(*keys, "before", "positives", "draws", "CAST(array() AS array<bigint>) AS items")
-        ranks = self._draw_in_page(no_items).selectExpr(*keys, "posexplode(drawn) AS (draw_no, rank)")
-        drawn = self.lookup(ranks).groupBy(*keys).agg(collect_in_order("draw_no", "item_ix").alias("drawn"))
-        return keyed.join(drawn, keys, "left").selectExpr(*asks.columns, "coalesce(drawn, array()) AS drawn")
+        keys = ["user_ix", "stream", "before"]
+        no_items = asks.selectExpr(*keys, "positives", "draws", "CAST(array() AS array<bigint>) AS items")
+        ranks = self._draw_in_page(no_items).selectExpr(
+            *keys, f"{self.pages.item_count} - positives AS negatives", "posexplode(drawn) AS (draw_no, rank)"
+        )
+        found = self.lookup(ranks).select(*keys, "draw_no", "item_ix").repartition(*keys)
+        drawn = found.groupBy(*keys).agg(collect_in_order("draw_no", "item_ix").alias("drawn"))
+        return asks.join(drawn, keys, "left").selectExpr(*asks.columns, "coalesce(drawn, array()) AS drawn")
 
     def _draw_in_page(self, asks: DataFrame) -> DataFrame:
         """Draw ranks and step over the row's own ``items``."""
@@ -62,30 +68,29 @@ class NegativeSampler(ABC):
 
 
 class RankSampler(NegativeSampler):
-    """Bisects the sorted positives. Its work grows with the positives and draws, not with the catalog."""
+    """Works from the sorted positives, so its cost grows with the positives and draws, not with the catalog."""
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        paged = rows
-        if self.pages.split_pages:
-            passed = count_leading(F.col("fences"), lambda fence, _: fence["tally"] <= F.col("rank"))
-            fenced = join_lookup(rows, self._fences(), "user_ix", "left", lookup_rows=self.pages.split_pages)
-            paged = fenced.withColumn("passed", passed).selectExpr(
-                *rows.columns, "coalesce(get(fences, greatest(passed - 1, 0)).page, 0) AS page"
-            )
-        rank_in_page = F.expr("rank + before")
-        skipped = count_leading(F.col("items"), lambda item, place: item - place <= rank_in_page)
-        return self.pages.with_page(paged).select(*rows.columns, (rank_in_page + skipped).alias("item_ix"))
+        """A range join of the ranks with the gaps around their user's positives.
+
+        A user's ranks are cut into about as many buckets as there are gaps. A rank thus meets about two gaps,
+        and a user with very many positives has as many join keys.
+        """
+        width = f"(negatives DIV ({self.pages.item_count} - negatives + 1) + 1)"
+        runs = self.pages.negative_runs()
+        runs = explode_range(runs, "run_bucket", f"first_rank DIV {width}", f"(stop_rank - 1) DIV {width} + 1")
+        runs = runs.drop("negatives").withColumnRenamed("user_ix", "run_user")
+        in_run = f"user_ix = run_user AND rank DIV {width} = run_bucket AND rank >= first_rank AND rank < stop_rank"
+        found = rows.join(runs, F.expr(in_run), "left")
+        return found.selectExpr(*rows.columns, "rank + coalesce(skipped, 0) AS item_ix")
 
     def _draw(self, asks: DataFrame) -> DataFrame:
         """A user's only page holds all that their draws need, so only those of split users are shuffled."""
         if not self.pages.split_pages:
             return self._draw_in_page(asks)
-        return self._draw_in_page(asks.where("NOT is_split")).unionByName(super()._draw(asks.where("is_split")))
-
-    def _fences(self) -> DataFrame:
-        """For each split user, the tally at which each of their pages begins."""
-        fences = collect_in_order("page", "struct(items[0] - before AS tally, page)")
-        return self.pages.table.where("is_split").groupBy("user_ix").agg(fences.alias("fences"))
+        of_split_users = RankSampler(replace(self.pages, table=self.pages.table.where("is_split")))
+        looked_up = of_split_users._draw_by_lookup(asks.where("is_split"))
+        return self._draw_in_page(asks.where("NOT is_split")).unionByName(looked_up)
 
 
 class TableSampler(NegativeSampler):

@@ -13,8 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arithmetic import ceil_div
-from tacitrec.operators.joins import explode_range, join_lookup, spread
+from tacitrec.operators.joins import explode_range, join_lookup
 from tacitrec.operators.numbering import running_total
 from tacitrec.operators.ratings import Ratings
 from tacitrec.session import Limits
@@ -89,16 +88,13 @@ class PositivePages:
         joined = join_lookup(rows, counts, "user_ix", "left", lookup_rows=self.page_count)
         return joined.withColumn("negatives", F.expr(f"{self.item_count} - coalesce(negatives, 0)"))
 
-    def with_page(self, rows: DataFrame) -> DataFrame:
-        """Add the ``page`` of each row's user that the row names, or else their first. It may be empty."""
-        pages = self.table if "page" in rows.columns else self.table.where("before = 0").drop("page")
-        keys = [key for key in ("user_ix", "page") if key in rows.columns]
-        page_values = 8 + ceil_div(self.positive_count, max(self.page_count, 1))
-        return join_lookup(rows, pages, keys, "left", lookup_rows=self.page_count, row_values=page_values).selectExpr(
-            *rows.columns,
+    def with_first_page(self, users: DataFrame) -> DataFrame:
+        """Add the first page of each ``user_ix``, which occurs once; for a user without positives it is empty."""
+        return users.join(self.table.where("before = 0"), "user_ix", "left").selectExpr(
+            *users.columns,
             "coalesce(items, array()) AS items",
             "coalesce(positives, 0) AS positives",
-            "coalesce(before, 0) AS before",
+            "0L AS before",
             "is_split <=> true AS is_split",
         )
 
@@ -106,15 +102,27 @@ class PositivePages:
         """Per positive, the user's negatives below it (``tally``) and those just below it (``gap``)."""
         return _gaps(self.table).select("user_ix", "item_ix", "gap", "tally")
 
-    def list_negatives(self) -> DataFrame:
-        """Every negative of every user by ``rank``: the gaps between their positives, written out."""
-        closed_items = f"IF(before + size(items) = positives, concat(items, array({self.item_count}L)), items)"
-        closed = self.table.withColumn("items", F.expr(closed_items))
-        gaps = _gaps(spread(closed, ["user_ix", "page"], self.page_count * self.item_count))
-        return explode_range(gaps, "rank", "tally - gap", "tally").selectExpr(
-            "user_ix", "rank", "item_ix - tally + rank AS item_ix", f"{self.item_count} - positives AS negatives"
+    def negative_runs(self) -> DataFrame:
+        """The gaps around each user's positives, and the user's number of ``negatives``.
+
+        In a gap, the ranks from ``first_rank`` up to ``stop_rank`` have the items that lie ``skipped`` above them.
+        """
+        with_catalog_end = f"IF(before + size(items) = positives, concat(items, array({self.item_count}L)), items)"
+        gaps = _gaps(self.table.withColumn("items", F.expr(with_catalog_end)))
+        return gaps.where("gap > 0").selectExpr(
+            "user_ix",
+            f"{self.item_count} - positives AS negatives",
+            "tally - gap AS first_rank",
+            "tally AS stop_rank",
+            "item_ix - tally AS skipped",
         )
 
+    def list_negatives(self) -> DataFrame:
+        """Every negative of every user by ``rank``: the gaps around their positives, written out."""
+        most_rows = self.user_count * self.item_count
+        ranks = explode_range(self.negative_runs(), "rank", "first_rank", "stop_rank", work_rows=most_rows)
+        return ranks.selectExpr("user_ix", "rank", "rank + skipped AS item_ix", "negatives")
+
 
 def segment_bounds(users: DataFrame, user_count: int, item_count: int) -> DataFrame:
     """Each user's range ``lo`` up to ``hi`` in the positives sorted by user, from their ``positives`` counts."""

@@ -7,9 +7,10 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.arrow import to_array, to_matrix
 from tacitrec.functions.measures import TOP_K, sigmoid
 from tacitrec.model.network import USER, close_margin
@@ -51,16 +52,25 @@ def best_targets(matchup: Matchup, largest_num: int) -> DataFrame:
 
 
 def keep_best(candidates: DataFrame, keys: Sequence[str], largest_num: int, largest_group: int) -> DataFrame:
-    """Give each group's first ``num`` candidates their ``position``, by logit and then by index, descending."""
+    """Give each group's first ``num`` candidates their ``position``, by logit and then by index, descending.
+
+    Groups that may be too large for one task are trimmed in parts first. If even their best may be too many,
+    those are numbered by a distributed sort.
+    """
     order = [F.desc("logit"), F.desc("target_ix")]
-    candidates = candidates.drop("position")
-    if largest_group <= Limits.of(candidates.sparkSession).group_rows:
-        # With a literal limit on the row number, Spark trims every group before the shuffle.
-        ranked = candidates.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    else:
-        ranked = number_within(candidates, keys, order, "position").withColumn("position", F.col("position") + 1)
-    kept = ranked.where(f"position <= {largest_num} AND position <= num")
-    return kept.withColumn("position", F.expr("int(position)"))
+
+    def trimmed(rows: DataFrame, position: Column) -> DataFrame:
+        # With a literal limit on a row number, Spark trims every group before the shuffle too.
+        return rows.withColumn("position", position).where(f"position <= {largest_num} AND position <= num")
+
+    group_rows = Limits.of(candidates.sparkSession).group_rows
+    parts = ceil_div(largest_group, group_rows)
+    if parts > 1:
+        part = Window.partitionBy(*keys, F.expr(f"pmod(hash(target), {parts})"))
+        candidates = trimmed(candidates, F.row_number().over(part.orderBy(*order)))
+    if min(largest_group, parts * largest_num) <= group_rows:
+        return trimmed(candidates, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return trimmed(number_within(candidates, keys, order, "place"), F.expr("try_cast(place + 1 AS int)")).drop("place")
 
 
 def best_in_tile(tile: Tile) -> pa.Table:

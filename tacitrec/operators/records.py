@@ -158,20 +158,20 @@ def rebatch(records: DataFrame, record_size: int, batch_size: int, devices: int
 
     Batches are dealt out by ``(batch_no, shard)`` in steps of ``devices``. A shard's incomplete last batch
     and an incomplete last step are dropped, since every step must have the same shape. The layout is worked
-    out on the record ids alone; the lists move once, as slices.
+    out on the record ids alone; the lists follow as slices.
     """
     ids = stage(records.where(record_is_whole(record_size)).select("shard", "cycle", "record_id"), "record-ids")
     placed = number_within(ids.table, ["shard"], ["cycle", "record_id"], "place", largest_group=ids.rows)
-    starts = placed.selectExpr("record_id", f"place * {record_size} AS start")
-    shards = ids.table.groupBy("shard").agg(F.expr(f"count(*) * {record_size} DIV {batch_size} AS batches"))
-    dealt = number_rows(explode_range(shards, "batch_no", 0, "batches"), ["batch_no", "shard"], "turn")
+    starts = placed.selectExpr("shard", "record_id", f"place * {record_size} AS start")
+    filled = explode_range(starts, "batch_no", f"start DIV {batch_size}", f"(start + {record_size}) DIV {batch_size}")
+    dealt = number_rows(filled.select("batch_no", "shard"), ["batch_no", "shard"], "turn")
     steps = dealt.table.where(f"turn < {dealt.rows - dealt.rows % devices}").selectExpr(
         "shard", "batch_no", f"turn DIV {devices} AS step"
     )
 
     touched = f"sequence(start DIV {batch_size}, (start + {record_size} - 1) DIV {batch_size})"
     pieces = (
-        join_lookup(records, starts, "record_id", lookup_rows=ids.rows)
+        records.join(starts, ["shard", "record_id"])
         .selectExpr("*", f"explode({touched}) AS batch_no")
         .selectExpr(
             "*",

@@ -126,7 +126,8 @@ def answer(routed: Routed, purchases: DataFrame, model: Model) -> DataFrame:
     """Each request's best targets that no purchase links with its subject, from ``position`` 1."""
     links = stage(_asked_links(routed, purchases.select(PAIR), model).distinct(), "links").table
     best = _best_unlinked(routed, links, model).select(*SUBJECT, "position", "target", "logit")
-    places = explode_range(routed.table, "position", 1, "wanted + 1L").select("request_id", *SUBJECT, "position")
+    asked = routed.table.select("request_id", *SUBJECT, "wanted")
+    places = explode_range(asked, "position", 1, "wanted + 1L", work_rows=routed.answer_bound)
     answers = join_lookup(places, best, [*SUBJECT, "position"], lookup_rows=routed.answer_bound)
     return _scored(answers).selectExpr("request_id", "int(position) AS position", "target", "score")
 

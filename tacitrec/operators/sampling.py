@@ -63,7 +63,7 @@ def draw_eval_lists(sampler: NegativeSampler, holdouts: DataFrame, seed: int = 0
     The held-out item is a negative to the sampler, so it can be drawn too; it also fills the list of a user
     without negatives. ``is_duplicate`` marks its copies and repeated draws, and is only computed if selected.
     """
-    users = sampler.pages.with_page(holdouts.selectExpr("user_ix", "item_ix AS positive_ix"))
+    users = sampler.pages.with_first_page(holdouts.selectExpr("user_ix", "item_ix AS positive_ix"))
     users = spread(users, ["user_ix"], sampler.pages.user_count * LIST_LENGTH)
     item_ixs = f"concat(drawn, array_repeat(positive_ix, {LIST_LENGTH} - size(drawn)))"
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tacitrec.functions.arithmetic import quotient
 from tacitrec.functions.measures import per_second
 from tacitrec.functions.times import seconds_between
+from tacitrec.operators.arrivals import first_arrivals
 from tacitrec.operators.runs import LOG_EVERY_STEPS, first_reports
 from tacitrec.session import Limits
 from tacitrec.sources.scratch import stage
@@ -27,7 +28,7 @@ def rates_by_minute(steps: DataFrame, warm_up: int = WARM_UP_STEPS) -> DataFrame
     """Per run and minute, the distinct step reports after the warm-up and their examples. Works on streams too."""
     reports = steps.where(F.col("global_step") > warm_up).select("run_id", "global_step", "finished_at", "batch_size")
     return (
-        reports.dropDuplicates(["run_id", "global_step", "finished_at"])
+        first_arrivals(reports)
         .groupBy("run_id", F.window("finished_at", "1 minute"))
         .agg(F.count("*").alias("steps"), F.sum("batch_size").alias("examples"))
         .selectExpr("run_id", "window.start AS minute_start", "steps", "examples")

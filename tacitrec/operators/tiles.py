@@ -21,7 +21,7 @@ from tacitrec.functions.arithmetic import ceil_div, next_multiple
 from tacitrec.functions.arrow import slices, to_array, to_matrix
 from tacitrec.model.network import ITEM, USER, Network
 from tacitrec.model.tables import Model, known_pairs
-from tacitrec.operators.joins import MOST_TASKS, explode_range, join_lookup, spread
+from tacitrec.operators.joins import explode_range, join_lookup, task_count
 from tacitrec.session import Limits
 
 _SUBJECT, _TARGET, _LINK = range(3)
@@ -30,7 +30,7 @@ _SUBJECT, _TARGET, _LINK = range(3)
 _SLAB_PAIRS = 1 << 18
 
 # Below the first number of pairs a task is not worth starting; the second keeps one busy for about a minute.
-_FEWEST_TASK_PAIRS = 1 << 18
+_FEWEST_TASK_PAIRS = 1 << 20
 _MOST_TASK_PAIRS = 1 << 31
 
 
@@ -130,13 +130,8 @@ class Matchup:
         rows = max(ceil_div(self.subject_count, limits.block_rows), 1)
         rows = next_multiple(rows, ceil_div(self._tasks(pairs), columns))
         row, column = f"pmod(xxhash64(subject), {rows})", f"pmod(xxhash64(target), {columns})"
-
-        def copies(side: DataFrame, key: str, count: int, times: int) -> DataFrame:
-            balanced = spread(side, [key], count * times) if count * times > limits.group_rows else side
-            return explode_range(balanced, "tile", 0, times)
-
-        subjects = copies(self.subjects, "subject", self.subject_count, columns)
-        targets = copies(self.targets, "target", self.target_count, rows)
+        subjects = explode_range(self.subjects, "tile", 0, columns, work_rows=self.subject_count * columns)
+        targets = explode_range(self.targets, "tile", 0, rows, work_rows=self.target_count * rows)
         return self.map_tiles(
             subjects.withColumn("tile", F.expr(f"{row} * {columns} + tile")),
             targets.withColumn("tile", F.expr(f"tile * {columns} + {column}")),
@@ -170,5 +165,4 @@ class Matchup:
         return rows.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(run, schema)
 
     def _tasks(self, pairs: int) -> int:
-        cores = self.subjects.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores, pairs // _FEWEST_TASK_PAIRS), min(pairs // _MOST_TASK_PAIRS, MOST_TASKS))
+        return task_count(self.subjects.sparkSession, pairs, _FEWEST_TASK_PAIRS, _MOST_TASK_PAIRS)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.functions.arithmetic import ceil_div
@@ -180,10 +180,6 @@ def _write_once(spark: SparkSession, path: str, metadata: dict) -> None:
         raise FileExistsError(f"{path} describes a data set with other ratings or settings")
 
 
-def _shard(settings: DatasetSettings) -> Column:
-    return (F.col("batch_id") % settings.shards).cast("int").alias("shard")
-
-
 def _training_batches(
     sampler: NegativeSampler, cycles: Sequence[int], settings: DatasetSettings, steps: int
 ) -> DataFrame:
@@ -195,11 +191,11 @@ def _training_batches(
         user_count=sampler.pages.user_count,
         item_count=sampler.pages.item_count,
     )
-    return batching.pack_examples(slots, len(cycles) * steps * settings.train_batch_size).select(
-        F.concat(F.lit(CYCLE_FOLDER_PREFIX), "epoch").alias("folder"),
-        (F.col("epoch").cast("bigint") * steps + F.col("batch_id")).alias("record_id"),
-        F.col("epoch").alias("cycle"),
-        _shard(settings),
+    return batching.pack_examples(slots, steps, len(cycles) * steps * settings.train_batch_size).selectExpr(
+        f"concat('{CYCLE_FOLDER_PREFIX}', record_id DIV {steps}) AS folder",
+        "record_id",
+        f"int(record_id DIV {steps}) AS cycle",
+        f"int(record_id % {steps} % {settings.shards}) AS shard",
         *RECORD_LISTS,
     )
 
@@ -208,7 +204,7 @@ def _eval_batches(sampler: NegativeSampler, holdouts: DataFrame, settings: Datas
     users, lists = sampler.pages.user_count, draw_eval_lists(sampler, holdouts, settings.seed)
     seated = batching.batch_eval_lists(lists, users, settings.eval_batch_size)
     packed = batching.pack_eval_lists(seated, users * LIST_LENGTH)
-    return packed.select(F.lit(EVAL_FOLDER).alias("folder"), _shard(settings), "*")
+    return packed.selectExpr(f"'{EVAL_FOLDER}' AS folder", f"int(batch_id % {settings.shards}) AS shard", "*")
 
 
 def _publish_batches(batches: DataFrame, data_folder: str, batch_size: int) -> None:

@@ -40,9 +40,9 @@ def negative_rank_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = shop.ratings(spark, data_dir)
     sampler = _sampler(ratings)
     asked = sampler.pages.with_negative_counts(ratings.positives).selectExpr(
-        "user_ix", "item_ix AS positive_ix", "(user_id + item_id) % negatives AS rank"
+        "user_ix", "item_ix AS positive_ix", "negatives", "(user_id + item_id) % negatives AS rank"
     )
-    return sampler.lookup(asked).withColumnRenamed("item_ix", "negative_ix")
+    return sampler.lookup(asked).drop("negatives").withColumnRenamed("item_ix", "negative_ix")
 
 
 def negative_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.operators.arrivals import first_arrivals
 from tacitrec.operators.events import PAIR, PurchaseRule, find_events, find_purchases
-from tacitrec.operators.joins import join_lookup, task_count
+from tacitrec.operators.joins import join_lookup
 from tacitrec.operators.properties import EDIT_KEYS, EDIT_SCHEMA, ENTITY, ENTITY_VALUES, judge_keys, latest_edits
 from tacitrec.operators.ratings import MIN_ITEMS
 from tacitrec.sources import files, schemas
@@ -33,35 +34,43 @@ def land_events(events: DataFrame, folder: str, interval: str | None = None) ->
     ids in the folders it touches. That catches a redelivery however late it is, and a replayed batch too,
     without keeping any id in the stream's state.
     """
-    spark = events.sparkSession
+    spark, path = events.sparkSession, posixpath.join(folder, "events")
 
     def append_new(batch: DataFrame, rows: int, _: int) -> None:
-        touched = batch.select(EVENT_FOLDERS).distinct().collect()
-        apps, days = (list({row[column] for row in touched}) for column in EVENT_FOLDERS)
-        stored = read_event_table(spark, folder).where(F.col("app").isin(apps) & F.col("event_date").isin(days))
-        repeated = join_lookup(stored.select("event_id"), batch, "event_id", "left_semi", lookup_rows=rows)
-        new = join_lookup(batch.dropDuplicates(["event_id"]), repeated, "event_id", "left_anti", lookup_rows=rows)
-        writers = max(task_count(spark, rows), min(len(touched), spark.sparkContext.defaultParallelism))
-        laid_out = new.repartitionByRange(writers, *EVENT_FOLDERS, "event_id")
-        laid_out.write.partitionBy(EVENT_FOLDERS).parquet(posixpath.join(folder, "events"), mode="append")
+        new = batch.dropDuplicates(["event_id"])
+        if touched := _existing_folders(batch, path):
+            stored = spark.read.schema("event_id bigint").parquet(*touched)
+            repeated = join_lookup(stored, batch, "event_id", "left_semi", lookup_rows=rows)
+            new = join_lookup(new, repeated, "event_id", "left_anti", lookup_rows=rows)
+        new.hint("rebalance", *EVENT_FOLDERS).write.parquet(path, mode="append", partitionBy=EVENT_FOLDERS)
 
     # Any text can be an app name, so its folder takes a safe form of it and the name itself stays a column.
-    app = F.coalesce(F.nullif(F.left(F.url_encode("app_name"), F.lit(64)), F.lit("")), F.lit("-"))
-    located = events.withColumns({"app": app, "event_date": F.to_date("event_time")})
+    app = "regexp_replace(left(app_name, 64), '[^A-Za-z0-9]|^$', '-')"
+    located = events.selectExpr("*", f"{app} AS app", "date(event_time) AS event_date")
     query = start(located, folder, with_written_batch(spark, append_new), interval)
     return StreamJob(query, lambda: read_event_table(spark, folder))
 
 
+def _existing_folders(batch: DataFrame, path: str) -> list[str]:
+    """The folders of the event table that a batch has rows for. One row per app and day is collected."""
+    spark = batch.sparkSession
+    if not files.exists(spark, path):
+        return []
+    names = batch.select(EVENT_FOLDERS).distinct().selectExpr("concat('app=', app, '/event_date=', event_date)")
+    folders = (posixpath.join(path, name) for (name,) in names.collect())
+    return [folder for folder in folders if files.exists(spark, folder)]
+
+
 def keep_holdouts(events: DataFrame, rule: PurchaseRule, folder: str, interval: str | None = None) -> StreamJob:
     """Keep the table ``holdouts``: each active user's latest purchase and their number of other items.
 
     The state is one entry per pair and one per user, so no user's history is ever held as one value.
     """
     purchases = find_purchases(events, rule).select(*PAIR, "ts")
-    first_of_pair = purchases.dropDuplicates(PAIR).withColumn("is_new_item", F.lit(True))
+    first_of_pair = first_arrivals(purchases.select(PAIR)).withColumn("is_new_item", F.lit(True))
     users = (
         purchases.withColumn("is_new_item", F.lit(False))
-        .unionByName(first_of_pair)
+        .unionByName(first_of_pair, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(F.max(F.struct("ts", "item_id")).alias("last"), F.count_if("is_new_item").alias("items"))
         .where(F.col("items") >= MIN_ITEMS)

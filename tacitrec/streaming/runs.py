@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.operators.arrivals import first_arrivals
 from tacitrec.operators.runs import FAILURE, HR, TARGET_HIT_RATE, numeric_metrics
 from tacitrec.operators.throughput import rates_by_minute
 from tacitrec.streaming.runner import StreamJob, keep_table
@@ -32,8 +33,7 @@ def keep_alerts(
 def keep_status(updates: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep the table ``status``: each run's latest status, when it started and how often it failed."""
     runs = (
-        updates.drop("params", "dataset_name")
-        .dropDuplicates(["update_id"])
+        first_arrivals(updates.drop("params", "dataset_name"))
         .groupBy("run_id")
         .agg(
             F.max(F.struct("updated_at", "update_id", "status", "test_id")).alias("latest"),

@@ -13,6 +13,7 @@ from tacitrec.functions.lists import number_list
 from tacitrec.functions.measures import TOP_K
 from tacitrec.model.network import USER
 from tacitrec.model.tables import Model, VectorTable
+from tacitrec.operators.arrivals import first_arrivals
 from tacitrec.operators.events import PAIR, PurchaseRule, find_purchases
 from tacitrec.operators.joins import join_lookup
 from tacitrec.operators.ranking import recommend
@@ -42,7 +43,7 @@ def answer_stream(
     folder: str,
     interval: str | None = None,
 ) -> StreamJob:
-    """Answer each ``request_id`` once, however late it is delivered again.
+    """Answer each request once, however late it is delivered again.
 
     ``read_purchases`` is called anew for every micro-batch, so answers leave out all that is stored by then.
     """
@@ -50,8 +51,7 @@ def answer_stream(
     def answer_batch(batch: DataFrame, _: int, batch_id: int) -> None:
         _append_answers(batch, read_purchases(), model, folder, batch_id)
 
-    new_requests = requests.dropDuplicates(["request_id"])
-    query = start(new_requests, folder, with_written_batch(model.spark, answer_batch), interval)
+    query = start(first_arrivals(requests), folder, with_written_batch(model.spark, answer_batch), interval)
     return StreamJob(query, answer_log(model.spark, folder).read)
 
 
@@ -71,8 +71,7 @@ def answer_stream_with_purchases(
         _append_answers(batch.where(is_request), bought.read(), model, folder, batch_id)
 
     arrivals = requests.unionByName(find_purchases(events, rule).select(PAIR), allowMissingColumns=True)
-    new_arrivals = arrivals.dropDuplicates(["request_id", *PAIR])
-    query = start(new_arrivals, folder, with_written_batch(model.spark, store_then_answer), interval)
+    query = start(first_arrivals(arrivals), folder, with_written_batch(model.spark, store_then_answer), interval)
     return StreamJob(query, answer_log(model.spark, folder).read)
 
 
@@ -92,7 +91,7 @@ def keep_recommendations(
         places = buyers.table.select("user_id", F.explode(number_list(range(1, num + 1))).alias("position"))
         table.upsert(places.join(best, keys, "left"), delete_if="item_id IS NULL")
 
-    new_pairs = find_purchases(events, rule).select(PAIR).dropDuplicates()
+    new_pairs = first_arrivals(find_purchases(events, rule).select(PAIR))
     return StreamJob(start(new_pairs, folder, with_written_batch(model.spark, refresh_buyers), interval), table.read)
 
 

@@ -1,5 +1,7 @@
 """Every query whose result is fixed gives the rows of the SQL that stands beside it."""
 
+import inspect
+
 import pytest
 
 from tacitrec.queries import (
@@ -32,8 +34,8 @@ SQL_MODULES = {
 QUERIES_WITH_SQL = [
     pytest.param(query, getattr(statements, name.upper()), id=name)
     for module, statements in SQL_MODULES.items()
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_") and hasattr(statements, name.upper())
 ]
 
 

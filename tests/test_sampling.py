@@ -43,8 +43,8 @@ def drawn(spark, sampler):
 def test_pages_give_tallies_and_every_negative_by_rank(spark, any_limits):
     pages = build_pages(spark)
     ranked = [(user, rank, item) for user, items in NEGATIVES.items() for rank, item in enumerate(items)]
-    asked = table(spark, ranked, "user_ix bigint, rank bigint")
-    assert rows_of(negative_sampler(pages).lookup(asked)) == ranked
+    asked = pages.with_negative_counts(table(spark, ranked, "user_ix bigint, rank bigint"))
+    assert rows_of(negative_sampler(pages).lookup(asked).drop("negatives")) == ranked
     assert rows_of(pages.list_negatives()) == [(*row, len(NEGATIVES[row[0]])) for row in ranked if POSITIVES[row[0]]]
     tallies = [
         (user, item, item - previous - 1, sum(negative < item for negative in NEGATIVES[user]))
