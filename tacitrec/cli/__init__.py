@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from tacitrec.cli.commands import COMMANDS
 from tacitrec.cli.options import OPTIONS
-from tacitrec.session import build_session
+from tacitrec.core.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -10,8 +10,9 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from tacitrec.cli.options import DATASET, PURCHASES, SAMPLING, SHAPE, TRAINING, with_options
+from tacitrec.core.partitions import fill_cores
 from tacitrec.model.network import USER
-from tacitrec.model.tables import Model
+from tacitrec.model.weights import Model
 from tacitrec.operators import ranking
 from tacitrec.operators.approximate import recommend_approximately
 from tacitrec.operators.events import PurchaseRule, find_purchases
@@ -115,7 +116,7 @@ def models(spark: SparkSession, options: Namespace) -> DataFrame:
 @command("--model-folder", "--lists")
 def evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Evaluate the newest model on stored lists, and append the measures to the metric log."""
-    lists = read_checked(spark, options.lists, schemas.EVAL_RECORDS)
+    lists = fill_cores(read_checked(spark, options.lists, schemas.EVAL_RECORDS), "list_id")
     log = run_log.metric_log(spark, run_log.log_folder(options.model_folder))
     return evaluation.evaluate_stored_lists(_model(spark, options), lists, log)
 

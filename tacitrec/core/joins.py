@@ -1,16 +1,15 @@
-"""Joins and fan-outs that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from tacitrec.functions.arithmetic import ceil_div, next_multiple
-from tacitrec.session import Limits
-from tacitrec.sources.scratch import Staged, stage
+from tacitrec.core.frames import flat_columns
+from tacitrec.core.scratch import Staged, stage
+from tacitrec.core.session import Limits
 
 # Keys past this many of the most frequent ones each hold too small a share to slow a join down.
 _SALTED_KEYS = 100_000
@@ -18,11 +17,6 @@ _SALTED_KEYS = 100_000
 # Frequent keys are found in a sample that has this many rows of a key which just fills one task.
 _SAMPLED_ROWS_PER_TASK = 64
 
-# Below the first number of rows a task costs more than it saves; the second is what one should hold.
-_FEWEST_TASK_ROWS = 1 << 15
-_MOST_TASK_ROWS = 1 << 22
-_MOST_TASKS = 1 << 17
-
 
 def join_lookup(
     facts: DataFrame,
@@ -72,38 +66,6 @@ def _join_salted(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return ways.selectExpr("* EXCEPT (_key_hash, _ways)", f"{salt} AS _salt")
 
     # The salt is a function of the row, so a repeated task sends every row the same way again.
-    spread_facts = salted(facts, f"pmod(xxhash64({', '.join(_plain_columns(facts))}), coalesce(_ways, 1))")
+    spread_facts = salted(facts, f"pmod(xxhash64({', '.join(flat_columns(facts))}), coalesce(_ways, 1))")
     copies = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return spread_facts.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def task_count(spark: SparkSession, work: int, least: int = _FEWEST_TASK_ROWS, most: int = _MOST_TASK_ROWS) -> int:
-    """How many tasks should share some work, each taking from ``least`` to ``most`` of it, in whole waves."""
-    cores = spark.sparkContext.defaultParallelism
-    in_waves = next_multiple(min(ceil_div(work, most), _MOST_TASKS), cores)
-    return max(1, min(ceil_div(work, least), in_waves))
-
-
-def spread(table: DataFrame, keys: Sequence[str], work_rows: int) -> DataFrame:
-    """Repartition rows that are about to grow into ``work_rows``, which Spark cannot foresee."""
-    return table.repartition(task_count(table.sparkSession, work_rows), *keys)
-
-
-def explode_range(table: DataFrame, name: str, start: int | str, stop: int | str, work_rows: int = 0) -> DataFrame:
-    """One row per integer from ``start`` up to ``stop``, both SQL, without building the range as one array.
-
-    If that makes more ``work_rows`` than one task should, the ranges are first spread over tasks in pieces.
-    """
-    limits = Limits.of(table.sparkSession)
-    size = limits.block_rows
-    firsts = f"sequence(bigint({start}), ({stop}) - 1, {size})"
-    pieces = table.where(f"({start}) < ({stop})").selectExpr("*", f"explode({firsts}) AS _first")
-    if work_rows > limits.group_rows:
-        pieces = spread(pieces, _plain_columns(pieces), work_rows)
-    numbers = f"sequence(_first, least(_first + {size}, {stop}) - 1)"
-    return pieces.selectExpr("* EXCEPT (_first)", f"explode({numbers}) AS {name}")
-
-
-def _plain_columns(table: DataFrame) -> list[str]:
-    """The columns that are cheap to hash."""
-    return [f"`{field.name}`" for field in table.schema if isinstance(field.dataType, AtomicType)]

@@ -10,11 +10,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.scratch import Staged, stage
+from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import quotient
 from tacitrec.functions.lists import number_list
-from tacitrec.operators.joins import join_lookup
-from tacitrec.session import Limits
-from tacitrec.sources.scratch import Staged, stage
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33

@@ -17,8 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tacitrec.session import runs_locally
-from tacitrec.sources.files import OwnFolder
+from tacitrec.core.files import OwnFolder
+from tacitrec.core.session import runs_locally
 
 _workspaces: dict[tuple[str, str], OwnFolder] = {}
 _workspace_lock = threading.Lock()

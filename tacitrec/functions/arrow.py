@@ -27,6 +27,13 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel()))
 
 
+def list_entries(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For lists of these lengths laid end to end: each entry's list, its place in it, and the lists' offsets."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)], dtype=np.int32)
+    lists = np.repeat(np.arange(len(lengths)), lengths)
+    return lists, np.arange(len(lists)) - offsets[lists], offsets
+
+
 def slices(count: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` places, and at least one, that cover ``count`` places."""
     size = max(size, 1)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arrow import to_array
+from tacitrec.functions.arrow import list_entries, slices, to_array
 
 _FEISTEL_PASSES = 6
 
@@ -36,23 +36,30 @@ def stream_bits(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
 
     This is SplitMix64, from Steele et al., "Fast Splittable Pseudorandom Number Generators" (2014).
     """
-    bits = keys.view(np.uint64) + places.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (bits ^ (bits >> np.uint64(31))).view(np.int64)
+    bits = places.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits += keys.view(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
+    bits ^= bits >> np.uint64(31)
+    return bits.view(np.int64)
 
 
-def shuffled_position(element: Column | str, size: int, seed: int, epoch: Column | str) -> Column:
-    """Where an element of ``0 .. size - 1`` lands in its epoch's pseudo-random permutation.
+def shuffled_positions(first: Column, count: Column, size: int, key: Column) -> Column:
+    """Where ``count`` elements from ``first`` on land in the permutation of ``0 .. size - 1`` that a key selects.
 
-    Each row computes its own position, so shuffling an epoch needs no sort and moves no data.
+    Each row computes its own positions, so shuffling an epoch needs no sort and moves no data.
     """
 
-    @F.arrow_udf("bigint")
-    def position(elements: pa.Array, keys: pa.Array) -> pa.Array:
-        return pa.array(permute(to_array(elements), to_array(keys), size))
+    @F.arrow_udf("array<bigint>")
+    def positions(firsts: pa.Array, counts: pa.Array, keys: pa.Array) -> pa.Array:
+        row, place, starts = list_entries(to_array(counts))
+        elements, element_keys = to_array(firsts)[row] + place, to_array(keys)[row]
+        for part in slices(len(elements), 1 << 14):
+            elements[part] = permute(elements[part], element_keys[part], size)
+        return pa.ListArray.from_arrays(starts, elements)
 
-    return position(element, random_key(seed, "shuffle", epoch))
+    return positions(first, count, key)
 
 
 def permute(elements: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
@@ -62,13 +69,14 @@ def permute(elements: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
     """
     bits = max((size - 1).bit_length(), 6)
     low_bits = bits // 2
+    low_mask, high_mask = (1 << low_bits) - 1, (1 << (bits - low_bits)) - 1
     positions = elements.astype(np.int64)
     walking = np.arange(len(positions))
     while len(walking):
-        (high, low), key = np.divmod(positions[walking], 1 << low_bits), keys[walking]
+        high, low, key = positions[walking] >> low_bits, positions[walking] & low_mask, keys[walking]
         for turn in range(0, _FEISTEL_PASSES, 2):
-            high ^= stream_bits(key, low + (turn << 40)) & ((1 << (bits - low_bits)) - 1)
-            low ^= stream_bits(key, high + ((turn + 1) << 40)) & ((1 << low_bits) - 1)
+            high ^= stream_bits(key, low + (turn << 40)) & high_mask
+            low ^= stream_bits(key, high + ((turn + 1) << 40)) & low_mask
         positions[walking] = (high << low_bits) | low
         walking = walking[positions[walking] >= size]
     return positions

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.frames import declared
+from tacitrec.core.scratch import Staged, stage
 from tacitrec.functions.arrow import to_array
 from tacitrec.model.network import ITEM, SIDES, USER, Network, cross_entropy
 from tacitrec.model.placement import Placement, Vectors
-from tacitrec.model.tables import WEIGHT_ROWS, Model, weight_rows
-from tacitrec.sources.schemas import declared
-from tacitrec.sources.scratch import Staged, stage
+from tacitrec.model.weights import WEIGHT_ROWS, Model, weight_rows
 
 EXAMPLE_COLUMNS = ("bundle", "user_ix", "item_ix", "label")
 

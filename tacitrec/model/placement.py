@@ -18,12 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.partitions import task_count
+from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.arrow import to_array, to_matrix
 from tacitrec.model.network import ITEM, SIDES, Network
-from tacitrec.model.tables import Model, ModelSize, network_of, split_tensors
-from tacitrec.operators.joins import task_count
-from tacitrec.session import Limits
+from tacitrec.model.weights import Model, ModelSize, network_of, split_tensors
 
 # Arrow batches are merged up to this size, so that a kernel combines more rows before it emits anything.
 _MERGED_BYTES = 1 << 23

@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.frames import small_table
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.numbering import number_rows
+from tacitrec.core.session import side_by_side
 from tacitrec.functions.arrow import to_lists, to_matrix
 from tacitrec.functions.lists import sum_of_squares
 from tacitrec.model.network import ITEM, SIDES, USER, Network, Shape
-from tacitrec.operators.joins import join_lookup
-from tacitrec.operators.numbering import number_rows
-from tacitrec.session import side_by_side
-from tacitrec.sources.tables import small_table
 
 WEIGHT_ROWS = "tensor string, row_no bigint, vec array<double>"
 LAYERS = "layer_no bigint, kernel array<array<double>>, bias array<double>"

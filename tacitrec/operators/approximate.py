@@ -17,23 +17,27 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.partitions import explode_range
+from tacitrec.core.scratch import stage
+from tacitrec.core.session import Limits, background, side_by_side
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.arrow import slices, to_lists, to_matrix
 from tacitrec.functions.draws import random_key
 from tacitrec.functions.lists import number_list
 from tacitrec.functions.measures import TOP_K
 from tacitrec.model.network import ITEM, USER, Network
-from tacitrec.model.tables import Model
-from tacitrec.operators.joins import explode_range, join_lookup
+from tacitrec.model.weights import Model
 from tacitrec.operators.ranking import BEST_TARGETS, as_recommendations, best_in_tile, best_targets, keep_best
 from tacitrec.operators.tiles import Matchup
-from tacitrec.session import Limits, background, side_by_side
-from tacitrec.sources.scratch import stage
 
 _CALIBRATION_USERS = 256
 _CLUSTERING_PASSES = 4
 _MOST_CELLS = 1 << 14
 
+# Picking and returning a user's best of one cell costs about as much as scoring this many pairs.
+_PAIRS_PER_VISIT = 1000
+
 
 def recommend_approximately(
     model: Model, purchases: DataFrame, num: int = TOP_K, recall: float = 0.98, seed: int = 0
@@ -121,6 +125,6 @@ def _search_cells(matchup: Matchup, centres: np.ndarray, probes: int, num: int)
         in_tile(links.withColumns(grid), own_row, own_column),
         best_in_tile,
         BEST_TARGETS,
-        pairs=int(visitors @ sizes),
+        pairs=int(visitors @ (sizes + _PAIRS_PER_VISIT)),
     )
     return keep_best(best, ["subject"], num, num * int(np.sort(columns)[-probes:].sum()))

@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.numbering import number_rows
+from tacitrec.core.partitions import explode_range, spread, task_count
 from tacitrec.functions.arithmetic import ceil_div, next_multiple
 from tacitrec.functions.arrow import to_array, to_lists
 from tacitrec.functions.draws import random_below
 from tacitrec.functions.lists import collect_in_order, number_list
-from tacitrec.operators.joins import explode_range, spread, task_count
-from tacitrec.operators.numbering import number_rows
 from tacitrec.operators.sampling import EVAL_NEGATIVES, LIST_LENGTH, TRAIN_NEGATIVES, epoch_size
 
 SYNTHETIC_BATCHES = 2000

@@ -13,7 +13,7 @@ from tacitrec.functions.measures import TOP_K
 from tacitrec.model.gradients import example_losses
 from tacitrec.model.network import ITEM, USER, Network, close_margin, cross_entropy
 from tacitrec.model.placement import Placement, Vectors
-from tacitrec.model.tables import Model
+from tacitrec.model.weights import Model
 from tacitrec.operators.records import record_examples, record_is_whole
 from tacitrec.operators.sampling import LIST_LENGTH, TRAIN_NEGATIVES
 

@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions.arrow import slices, to_array
+from tacitrec.core.frames import declared
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.partitions import explode_range
+from tacitrec.core.scratch import stage
+from tacitrec.functions.arrow import list_entries, slices, to_array
 from tacitrec.functions.draws import stream_bits
 from tacitrec.functions.lists import collect_in_order
-from tacitrec.operators.joins import explode_range, join_lookup
 from tacitrec.operators.positives import PositivePages
-from tacitrec.sources.schemas import declared
-from tacitrec.sources.scratch import stage
 
 
 class NegativeSampler(ABC):
@@ -125,18 +126,11 @@ def _add_draws(batches: Iterator[pa.RecordBatch], item_count: int) -> Iterator[p
 
 def _drawn_lists(asks: pa.RecordBatch, item_count: int) -> pa.ListArray:
     streams, before, positives, draws = (to_array(asks[name]) for name in ("stream", "before", "positives", "draws"))
-    ask, draw_no, draw_starts = _entries(draws)
+    ask, draw_no, draw_starts = list_entries(draws)
     ranks = stream_bits(streams[ask], before[ask] + draw_no) % (item_count - positives[ask])
 
     # Shifting each row's tallies past those of the rows before it lets one bisection serve them all.
-    owner, place, item_starts = _entries(to_array(asks["items"].value_lengths()))
+    owner, place, item_starts = list_entries(to_array(asks["items"].value_lengths()))
     tallies = to_array(asks["items"].flatten()) - place
     skipped = np.searchsorted(owner * item_count + tallies, ask * item_count + ranks, "right") - item_starts[ask]
-    return pa.ListArray.from_arrays(draw_starts.astype(np.int32), ranks + skipped)
-
-
-def _entries(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For lists of these lengths laid end to end: each entry's list and place in it, and where the lists start."""
-    starts = np.concatenate([[0], np.cumsum(lengths)])
-    lists = np.repeat(np.arange(len(lengths)), lengths)
-    return lists, np.arange(len(lists)) - starts[lists], starts
+    return pa.ListArray.from_arrays(draw_starts, ranks + skipped)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from tacitrec.core.scratch import stage
 from tacitrec.model.network import ITEM, USER, Network
-from tacitrec.model.tables import Model, VectorTable
+from tacitrec.model.weights import Model, VectorTable
 from tacitrec.operators.ratings import Ratings
-from tacitrec.sources.scratch import stage
 
 
 def popularity_model(ratings: Ratings) -> Model:

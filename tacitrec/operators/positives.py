@@ -13,11 +13,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.operators.joins import explode_range, join_lookup
-from tacitrec.operators.numbering import running_total
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.numbering import running_total
+from tacitrec.core.partitions import explode_range
+from tacitrec.core.scratch import stage
+from tacitrec.core.session import Limits
 from tacitrec.operators.ratings import Ratings
-from tacitrec.session import Limits
-from tacitrec.sources.scratch import stage
 
 _SORTED_ITEMS = "sort_array(collect_set(item_ix)) AS items"
 

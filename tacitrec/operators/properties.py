@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.operators.joins import join_lookup
-from tacitrec.sources.scratch import stage
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.scratch import stage
 
 SET, UNSET, DELETE = "$set", "$unset", "$delete"
 KEY_SCOPE = "key"

@@ -10,15 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.numbering import number_within
+from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.arrow import to_array, to_matrix
 from tacitrec.functions.measures import TOP_K, sigmoid
 from tacitrec.model.network import USER, close_margin
-from tacitrec.model.tables import Model
-from tacitrec.operators.joins import join_lookup
-from tacitrec.operators.numbering import number_within
+from tacitrec.model.weights import Model
 from tacitrec.operators.tiles import Matchup, Tile
-from tacitrec.session import Limits
 
 BEST_TARGETS = "subject bigint, num int, position int, target bigint, target_ix bigint, logit double"
 

@@ -8,10 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.numbering import number_rows
+from tacitrec.core.scratch import stage
 from tacitrec.operators.events import PAIR
-from tacitrec.operators.joins import join_lookup
-from tacitrec.operators.numbering import number_rows
-from tacitrec.sources.scratch import stage
 
 # A user needs one item to train on and one to hold out.
 MIN_ITEMS = 2

@@ -10,12 +10,13 @@ from operator import xor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.numbering import number_rows, number_within
+from tacitrec.core.partitions import explode_range
+from tacitrec.core.scratch import stage
 from tacitrec.functions.lists import collect_in_order, duplicate_mask, has_null_entry, is_whole, kept_slots
-from tacitrec.model.tables import VectorTable
-from tacitrec.operators.joins import explode_range, join_lookup
-from tacitrec.operators.numbering import number_rows, number_within
+from tacitrec.model.weights import VectorTable
 from tacitrec.operators.sampling import LIST_LENGTH
-from tacitrec.sources.scratch import stage
 
 RECORD_LISTS = ("user_ixs", "item_ixs", "is_positive", "is_valid")
 

@@ -12,17 +12,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.partitions import explode_range
+from tacitrec.core.scratch import stage
+from tacitrec.core.session import Limits
 from tacitrec.functions.lists import collect_in_order
 from tacitrec.functions.measures import sigmoid
 from tacitrec.model.network import ITEM, SIDES, USER
-from tacitrec.model.tables import Model, VectorTable, known_pairs
+from tacitrec.model.weights import Model, VectorTable, known_pairs
 from tacitrec.operators.events import PAIR
-from tacitrec.operators.joins import explode_range, join_lookup
 from tacitrec.operators.ranking import best_targets, keep_best
 from tacitrec.operators.scoring import with_logits
 from tacitrec.operators.tiles import Matchup
-from tacitrec.session import Limits
-from tacitrec.sources.scratch import stage
 
 OK = "ok"
 SUBJECT = ["subject_type", "subject"]

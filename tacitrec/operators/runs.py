@@ -11,11 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.scratch import stage
 from tacitrec.functions.json_values import json_number, member, member_number, typed_members
 from tacitrec.functions.measures import finite, per_second
 from tacitrec.functions.times import iso_text, seconds_between
-from tacitrec.operators.joins import join_lookup
-from tacitrec.sources.scratch import stage
 
 RUNNING, SUCCESS, FAILURE = "running", "success", "failure"
 HR, NDCG, LOSS = "HR", "NDCG", "loss"

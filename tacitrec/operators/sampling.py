@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.functions.draws import random_key, shuffled_position
+from tacitrec.core.partitions import spread
+from tacitrec.functions.draws import random_key, shuffled_positions
 from tacitrec.functions.lists import duplicate_mask
-from tacitrec.operators.joins import spread
 from tacitrec.operators.negatives import NegativeSampler
 from tacitrec.operators.positives import PositivePages
 
@@ -17,6 +17,8 @@ TRAIN_NEGATIVES = 4
 EVAL_NEGATIVES = 999
 LIST_LENGTH = EVAL_NEGATIVES + 1
 
+_LABEL = "slot = 0 AS label"
+
 
 def epoch_size(positive_count: int, negatives: int = TRAIN_NEGATIVES) -> int:
     """The number of examples in an epoch."""
@@ -28,8 +30,10 @@ def sample_epochs(
 ) -> DataFrame:
     """For each epoch, every positive in ``slot`` 0 and freshly drawn negatives in the slots after it."""
     slots = _per_slot(sampler.pages.table, sampler.pages.positive_count, epochs, negatives)
-    return _examples(sampler, slots, seed).selectExpr(
-        "epoch", "user_ix", "items[place] AS positive_ix", "slot", "item_ix", "slot = 0 AS label"
+    return (
+        _with_items(sampler, slots, seed)
+        .selectExpr("*", "posexplode(item_ixs) AS (place, item_ix)")
+        .selectExpr("epoch", "user_ix", "items[place] AS positive_ix", "slot", "item_ix", _LABEL)
     )
 
 
@@ -41,9 +45,12 @@ def shuffled_epochs(
     A ``bundle`` is a bounded number of one user's examples, which training likes to keep in one task.
     """
     pages = sampler.pages
-    examples = _examples(sampler, _per_slot(pages.numbered, pages.positive_count, epochs, negatives), seed)
-    return _with_positions(examples, pages.positive_count, negatives, seed).selectExpr(
-        "epoch", "position", f"user_ix + page * {pages.user_count} AS bundle", "user_ix", "item_ix", "slot = 0 AS label"
+    slots = _with_items(sampler, _per_slot(pages.numbered, pages.positive_count, epochs, negatives), seed)
+    bundle = f"user_ix + page * {pages.user_count} AS bundle"
+    return (
+        _with_positions(slots, pages.positive_count, negatives, seed)
+        .selectExpr("*", bundle, _LABEL, "inline(arrays_zip(positions, item_ixs)) AS (position, item_ix)")
+        .select("epoch", "position", "bundle", "user_ix", "item_ix", "label")
     )
 
 
@@ -51,10 +58,12 @@ def shuffled_elements(
     pages: PositivePages, epochs: Sequence[int], negatives: int = TRAIN_NEGATIVES, seed: int = 0
 ) -> DataFrame:
     """The order of :func:`shuffled_epochs` alone, without drawing any item."""
-    slots = _per_slot(pages.numbered, pages.positive_count, epochs, negatives)
-    elements = slots.selectExpr("*", "posexplode(items) AS (place, item_ix)")
-    placed = _with_positions(elements, pages.positive_count, negatives, seed)
-    return placed.selectExpr("epoch", "element", "user_ix", "slot = 0 AS label", "position")
+    slots = _per_slot(pages.numbered, pages.positive_count, epochs, negatives).withColumnRenamed("items", "item_ixs")
+    return (
+        _with_positions(slots, pages.positive_count, negatives, seed)
+        .selectExpr("*", "posexplode(positions) AS (place, position)")
+        .selectExpr("epoch", "first_element + place AS element", "user_ix", _LABEL, "position")
+    )
 
 
 def draw_eval_lists(sampler: NegativeSampler, holdouts: DataFrame, seed: int = 0) -> DataFrame:
@@ -82,14 +91,15 @@ def _per_slot(pages: DataFrame, positive_count: int, epochs: Sequence[int], nega
     )
 
 
-def _examples(sampler: NegativeSampler, slots: DataFrame, seed: int) -> DataFrame:
+def _with_items(sampler: NegativeSampler, slots: DataFrame, seed: int) -> DataFrame:
+    """Add ``item_ixs``: in slot 0 the page's positives, and in the others one drawn negative for each."""
     stream = random_key(seed, "training", "epoch", "slot", "user_ix")
     drawn = sampler.draw(slots, "IF(slot = 0, 0, size(items))", stream)
-    return drawn.selectExpr("*", "posexplode(IF(slot = 0, items, drawn)) AS (place, item_ix)")
+    return drawn.selectExpr("*", "IF(slot = 0, items, drawn) AS item_ixs")
 
 
-def _with_positions(examples: DataFrame, positive_count: int, negatives: int, seed: int) -> DataFrame:
+def _with_positions(slots: DataFrame, positive_count: int, negatives: int, seed: int) -> DataFrame:
     """Number an epoch's elements, all positives first and then slot by slot, and shuffle the numbers."""
-    element = F.expr(f"bigint(slot) * {positive_count} + first_no + place")
-    position = shuffled_position("element", epoch_size(positive_count, negatives), seed, "epoch")
-    return examples.withColumn("element", element).withColumn("position", position)
+    numbered = slots.selectExpr("*", f"bigint(slot) * {positive_count} + first_no AS first_element")
+    size, key = epoch_size(positive_count, negatives), random_key(seed, "shuffle", "epoch")
+    return numbered.withColumn("positions", shuffled_positions(F.col("first_element"), F.size("item_ixs"), size, key))

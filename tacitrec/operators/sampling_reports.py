@@ -10,9 +10,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.frames import small_table
+from tacitrec.core.session import side_by_side
 from tacitrec.operators.sampling import TRAIN_NEGATIVES
-from tacitrec.session import side_by_side
-from tacitrec.sources.tables import small_table
 
 # A sound cycle has more than this share of different negatives, and fewer than this many examples per pair.
 MIN_UNIQUE_RATIO = 0.9

@@ -8,11 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
 from tacitrec.functions.arrow import to_array, to_matrix
 from tacitrec.functions.measures import sigmoid
 from tacitrec.model.network import Network
-from tacitrec.model.tables import Model, VectorTable
-from tacitrec.operators.joins import join_lookup
+from tacitrec.model.weights import Model, VectorTable
 
 PREDICT_COLUMNS = ("logit", "score", "class_id")
 

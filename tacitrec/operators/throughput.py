@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.arrivals import first_arrivals
+from tacitrec.core.scratch import stage
+from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import quotient
 from tacitrec.functions.measures import per_second
 from tacitrec.functions.times import seconds_between
-from tacitrec.operators.arrivals import first_arrivals
 from tacitrec.operators.runs import LOG_EVERY_STEPS, first_reports
-from tacitrec.session import Limits
-from tacitrec.sources.scratch import stage
 
 WARM_UP_STEPS = 5
 

@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.partitions import explode_range, task_count
+from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import ceil_div, next_multiple
 from tacitrec.functions.arrow import slices, to_array, to_matrix
 from tacitrec.model.network import ITEM, USER, Network
-from tacitrec.model.tables import Model, known_pairs
-from tacitrec.operators.joins import explode_range, join_lookup, task_count
-from tacitrec.session import Limits
+from tacitrec.model.weights import Model, known_pairs
 
 _SUBJECT, _TARGET, _LINK = range(3)
 

@@ -10,18 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core import files
+from tacitrec.core.frames import small_table
+from tacitrec.core.session import side_by_side
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.model.network import ITEM, USER
-from tacitrec.model.tables import VectorTable
+from tacitrec.model.weights import VectorTable
 from tacitrec.operators import batching
 from tacitrec.operators.negatives import NegativeSampler, negative_sampler
 from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import Ratings
 from tacitrec.operators.records import RECORD_LISTS
 from tacitrec.operators.sampling import LIST_LENGTH, TRAIN_NEGATIVES, draw_eval_lists, epoch_size, shuffled_epochs
-from tacitrec.session import side_by_side
-from tacitrec.sources import files, schemas
-from tacitrec.sources.tables import small_table
+from tacitrec.sources import schemas
 
 CYCLE_FOLDER_PREFIX = "training_cycle_"
 EVAL_FOLDER = "eval_data"

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tacitrec.core.frames import small_table
+from tacitrec.core.session import side_by_side
 from tacitrec.model.placement import Placement
-from tacitrec.model.tables import Model
+from tacitrec.model.weights import Model
 from tacitrec.operators.evaluation import rank_lists, ranking_measures
 from tacitrec.operators.events import PAIR
 from tacitrec.operators.negatives import RankSampler
@@ -14,9 +16,7 @@ from tacitrec.operators.records import whole_lists
 from tacitrec.operators.runs import HR, LOSS, NDCG
 from tacitrec.operators.sampling import draw_eval_lists
 from tacitrec.plans.training import known_positives
-from tacitrec.session import side_by_side
 from tacitrec.sources.metric_log import MetricLog
-from tacitrec.sources.tables import small_table
 
 
 def rank_stored_lists(model: Model, lists: DataFrame, list_count: int | None = None) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import asdict
 from itertools import product
 
-from tacitrec.model.checkpoints import Checkpoints
 from tacitrec.model.optimizer import UpdateRule
-from tacitrec.model.tables import Model
 from tacitrec.model.trainer import Trainer, start_trainer
+from tacitrec.model.weights import Model
 from tacitrec.operators.records import StoredCycles
+from tacitrec.sources.checkpoints import Checkpoints
 
 STEP_REPORT = (
     "global_step int, cycle int, resumed boolean, examples bigint, loss_before double, loss_after double, "

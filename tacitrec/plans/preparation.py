@@ -7,11 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tacitrec.core.scratch import stage
 from tacitrec.operators.events import PAIR, PurchaseRule, find_purchases, find_unreadable_purchases, newer_purchases
 from tacitrec.operators.ratings import Ratings, build_ratings, check_indexes, index_and_split
 from tacitrec.sources import schemas
 from tacitrec.sources.keyed_table import KeyedTable
-from tacitrec.sources.scratch import stage
 from tacitrec.sources.text_files import invalid_rating_lines, parse_rating_lines
 from tacitrec.sources.versions import Version, Versions
 

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.scratch import stage
 from tacitrec.operators import runs
 from tacitrec.operators.marks import canonical_lines, parse_marks, time_to_target
 from tacitrec.operators.throughput import rates_by_step
 from tacitrec.sources.run_log import log_folder, read_metrics, read_output, read_steps, read_updates
-from tacitrec.sources.scratch import stage
 from tacitrec.sources.versions import Versions
 
 # Each report on runs, with the readers of the logs that it takes.

@@ -9,11 +9,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.scratch import stage
 from tacitrec.functions.measures import TOP_K
 from tacitrec.model.network import ITEM
-from tacitrec.model.tables import Model, VectorTable
+from tacitrec.model.weights import Model, VectorTable
 from tacitrec.operators.events import PurchaseRule, find_events, find_purchases
-from tacitrec.operators.joins import join_lookup
 from tacitrec.operators.properties import fold_properties
 from tacitrec.operators.ranking import recommend
 from tacitrec.operators.requests import Routed, answer, nest_answers
@@ -21,7 +22,6 @@ from tacitrec.plans.epochs import TrainingSettings
 from tacitrec.plans.preparation import prepare_event_ratings
 from tacitrec.plans.training import published_or_trained
 from tacitrec.sources import schemas
-from tacitrec.sources.scratch import stage
 from tacitrec.sources.versions import Versions
 
 

@@ -9,14 +9,16 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import DataFrame
 
+from tacitrec.core import files
+from tacitrec.core.frames import small_table
+from tacitrec.core.partitions import spread
+from tacitrec.core.session import side_by_side
 from tacitrec.functions.draws import random_below
-from tacitrec.model.checkpoints import recipe_digest
 from tacitrec.model.initial import draw_weights
 from tacitrec.model.network import ITEM, USER
 from tacitrec.model.optimizer import UpdateRule
-from tacitrec.model.tables import Model, ModelSize, VectorTable
+from tacitrec.model.weights import Model, ModelSize, VectorTable
 from tacitrec.operators.events import PAIR, find_events
-from tacitrec.operators.joins import spread
 from tacitrec.operators.negatives import NegativeSampler, negative_sampler
 from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import Ratings
@@ -31,11 +33,9 @@ from tacitrec.plans.epochs import (
     final_statistics,
     run_epochs,
 )
-from tacitrec.session import side_by_side
-from tacitrec.sources import files
+from tacitrec.sources.checkpoints import recipe_digest
 from tacitrec.sources.model_store import Entry, ModelStore
 from tacitrec.sources.run_log import RunLog
-from tacitrec.sources.tables import small_table
 
 RECORD_SETTINGS = TrainingSettings(hr_threshold=None, rule=UpdateRule(replace(LARGE_BATCH_ADAM, learning_rate=0.05)))
 FINE_TUNING = replace(RECORD_SETTINGS, epochs=2, rule=UpdateRule(replace(LARGE_BATCH_ADAM, learning_rate=0.01)))

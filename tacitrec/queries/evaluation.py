@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacitrec.model.popularity import popularity_model
+from tacitrec.core.scratch import stage
 from tacitrec.operators import scoring
 from tacitrec.operators.evaluation import ranking_measures, record_losses, with_hit_and_ndcg
 from tacitrec.operators.events import PAIR
+from tacitrec.operators.popularity import popularity_model
 from tacitrec.operators.ranking import rank_in_catalog
 from tacitrec.operators.ratings import latest_per_pair, user_holdouts
 from tacitrec.plans import evaluation
 from tacitrec.queries import shop
 from tacitrec.sources.metric_log import MetricLog
-from tacitrec.sources.scratch import stage
-from tacitrec.sources.tables import read_table
 
 
 def _purchased_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def _purchased_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.rank_stored_lists(shop.stored_model(spark, data_dir), read_table(spark, data_dir, "eval_records"))
+    return evaluation.rank_stored_lists(shop.stored_model(spark, data_dir), shop.stored_lists(spark, data_dir))
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's loss on each stored record, averaged over its examples and over its slots."""
-    records = read_table(spark, data_dir, "train_records")
+    records = shop.stored_records(spark, data_dir)
     return record_losses(shop.stored_model(spark, data_dir), records, shop.RECORD_SIZE)
 
 
@@ -53,7 +52,7 @@ def hit_rate_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, NDCG and loss on the stored lists, also appended to a metric log."""
-    lists, log = read_table(spark, data_dir, "eval_records"), MetricLog(spark, shop.output_folder(spark))
+    lists, log = shop.stored_lists(spark, data_dir), MetricLog(spark, shop.output_folder(spark))
     return evaluation.evaluate_stored_lists(shop.stored_model(spark, data_dir), lists, log)
 
 

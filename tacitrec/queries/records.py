@@ -14,12 +14,12 @@ from tacitrec.sources.versions import replace_table
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.record_examples(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE)
+    return records.record_examples(shop.stored_records(spark, data_dir), shop.RECORD_SIZE)
 
 
 def mask_duplicate_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated negatives in the stored evaluation lists, each with the slot that counts instead."""
-    return records.duplicate_slots(read_table(spark, data_dir, "eval_records"))
+    return records.duplicate_slots(shop.stored_lists(spark, data_dir))
 
 
 def sampling_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +34,18 @@ def negative_repeat_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebatch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records recut to batches of 1,024, in steps for two devices."""
-    return records.rebatch(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE, shop.BATCH_SIZE, devices=2)
+    return records.rebatch(shop.stored_records(spark, data_dir), shop.RECORD_SIZE, shop.BATCH_SIZE, devices=2)
 
 
 def unify_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training records and evaluation lists in the one schema that a model takes."""
-    training, evaluation = (read_table(spark, data_dir, name) for name in ("train_records", "eval_records"))
+    training, evaluation = shop.stored_records(spark, data_dir), shop.stored_lists(spark, data_dir)
     return records.unify_records(training, evaluation, shop.RECORD_SIZE)
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stored records and lists that would stop a run, each with its first problem."""
-    training, evaluation = (read_table(spark, data_dir, name) for name in ("train_records", "eval_records"))
+    training, evaluation = shop.stored_records(spark, data_dir), shop.stored_lists(spark, data_dir)
     users, items = shop.stored_sides(spark, data_dir)
     faulty = records.find_faulty_records(training, evaluation, users, items, shop.RECORD_SIZE)
     return replace_table(faulty, shop.output_folder(spark))
@@ -60,7 +60,7 @@ def decode_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item vector at every position of the stored records, with zeros for padding."""
-    slots = records.record_slots(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE)
+    slots = records.record_slots(shop.stored_records(spark, data_dir), shop.RECORD_SIZE)
     looked_up = masked_lookup(slots, shop.stored_side(spark, data_dir, ITEM), Shape().width, "int(is_valid)")
     return looked_up.select("record_id", "pos", "item_ix", "vec")
 

@@ -8,6 +8,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.frames import small_table
+from tacitrec.core.scratch import stage
 from tacitrec.functions.arithmetic import quotient
 from tacitrec.operators import batching, sampling
 from tacitrec.operators.negatives import NegativeSampler, negative_sampler
@@ -16,8 +18,7 @@ from tacitrec.operators.ratings import Ratings
 from tacitrec.operators.sampling_reports import user_exposure
 from tacitrec.plans.dataset import DatasetSettings, write_dataset
 from tacitrec.queries import shop
-from tacitrec.sources.scratch import stage
-from tacitrec.sources.tables import read_table, small_table
+from tacitrec.sources.tables import read_table
 
 
 def _sampler(ratings: Ratings) -> NegativeSampler:

@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tacitrec.core.partitions import fill_cores
+from tacitrec.core.scratch import scratch_folder
+from tacitrec.core.session import side_by_side
 from tacitrec.model.network import SIDES
-from tacitrec.model.tables import Model, VectorTable
+from tacitrec.model.weights import Model, VectorTable
 from tacitrec.operators.events import PurchaseRule, find_purchases
 from tacitrec.operators.ratings import Ratings, build_ratings
-from tacitrec.session import side_by_side
-from tacitrec.sources.scratch import scratch_folder
 from tacitrec.sources.tables import read_table
 
 TICKETS = PurchaseRule("tickets")
@@ -36,6 +37,16 @@ def ratings(spark: SparkSession, data_dir: str, rule: PurchaseRule = TICKETS) ->
     return build_ratings(purchases(spark, data_dir, rule))
 
 
+def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pre-batched training records."""
+    return fill_cores(read_table(spark, data_dir, "train_records"), "record_id")
+
+
+def stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation lists that go with the training records."""
+    return fill_cores(read_table(spark, data_dir, "eval_records"), "list_id")
+
+
 def stored_model(spark: SparkSession, data_dir: str) -> Model:
     """The deployed model, with its shapes checked."""
     return Model.load(*[read_table(spark, data_dir, f"model_{part}") for part in ("users", "items", "layers")])

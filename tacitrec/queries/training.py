@@ -12,11 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.frames import small_table
+from tacitrec.core.session import background
 from tacitrec.model.gradients import dense_gradients
 from tacitrec.model.initial import draw_weights
 from tacitrec.model.network import Shape
 from tacitrec.model.optimizer import Penalties, UpdateRule
-from tacitrec.model.tables import Model, single_weights
+from tacitrec.model.weights import Model, single_weights
 from tacitrec.operators.events import PAIR
 from tacitrec.operators.ranking import recommend
 from tacitrec.operators.records import StoredCycles, record_examples
@@ -24,9 +26,8 @@ from tacitrec.plans import full_batch, preparation, training
 from tacitrec.plans.benchmark import BENCHMARK_ADAM, run_benchmark
 from tacitrec.plans.dataset import DatasetSettings, InputMetadata, write_dataset
 from tacitrec.queries import shop
-from tacitrec.session import background
 from tacitrec.sources.model_store import ModelStore
-from tacitrec.sources.tables import read_table, small_table
+from tacitrec.sources.tables import read_table
 
 EXACT_STEPS = UpdateRule(BENCHMARK_ADAM)
 PENALIZED_STEPS = UpdateRule(BENCHMARK_ADAM, Penalties(vectors=0.000001, hidden_layers=(0.001, 0.001, 0.001)))
@@ -35,7 +36,7 @@ PENALIZED_STEPS = UpdateRule(BENCHMARK_ADAM, Penalties(vectors=0.000001, hidden_
 def _stored_model_and_cycles(spark: SparkSession, data_dir: str) -> tuple[Model, StoredCycles]:
     with background(spark) as start:
         model = start(shop.stored_model, spark, data_dir)
-        cycles = StoredCycles.of(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE)
+        cycles = StoredCycles.of(shop.stored_records(spark, data_dir), shop.RECORD_SIZE)
     return model.result(), cycles
 
 
@@ -47,7 +48,7 @@ def initial_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of the mean loss over all stored examples, for every weight of the deployed model."""
-    examples = record_examples(read_table(spark, data_dir, "train_records"), shop.RECORD_SIZE)
+    examples = record_examples(shop.stored_records(spark, data_dir), shop.RECORD_SIZE)
     return single_weights(dense_gradients(shop.stored_model(spark, data_dir), examples), gradient="gradient")
 
 
@@ -89,7 +90,7 @@ def train_and_rank_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a new model trained on the stored records alone."""
-    records, lists = (read_table(spark, data_dir, name) for name in ("train_records", "eval_records"))
+    records, lists = shop.stored_records(spark, data_dir), shop.stored_lists(spark, data_dir)
     metadata = InputMetadata(*shop.stored_sides(spark, data_dir), shop.RECORD_SIZE)
     trained = training.train_on_records(records, lists, metadata, shop.output_folder(spark))
     return single_weights(trained.model().weights(), weight="vec")

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
+from tacitrec.core.numbering import number_rows
+from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.lists import is_whole
-from tacitrec.operators.numbering import number_rows
-from tacitrec.session import Limits
 from tacitrec.sources.versions import Version, Versions
 
 _FEWEST_SHARDS = 8

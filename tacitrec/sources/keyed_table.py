@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tacitrec.sources import files
-from tacitrec.sources.tables import small_table
+from tacitrec.core import files
+from tacitrec.core.frames import small_table
 from tacitrec.sources.versions import Version, Versions
 
 

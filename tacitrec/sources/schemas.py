@@ -57,11 +57,6 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it in another type."""
 
 
-def declared(table: DataFrame) -> str:
-    """A table's columns, written like the schemas above."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in table.dtypes)
-
-
 def check_schema(table: DataFrame, schema: str, name: str) -> None:
     """Raise :class:`SchemaError` unless the table has every declared column; it may have more."""
     found = dict(table.dtypes)

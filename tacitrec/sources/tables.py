@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tacitrec.sources import files, schemas
+from tacitrec.core import files
+from tacitrec.sources import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,9 +43,3 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder as a stream."""
     return read_stream(spark, table_path(data_dir, name), schemas.BY_TABLE[name])
-
-
-def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """A few report rows as a DataFrame. Keys outside the schema are ignored; missing ones are null."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.numbering import number_rows
 from tacitrec.functions.ids import ID_DIGITS
-from tacitrec.operators.numbering import number_rows
 
 # A ratings file has this header, and lines of these fields without quoting or padding. The rating is free text.
 RATING_HEADER = "user_id,item_id,rating,timestamp"

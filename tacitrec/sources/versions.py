@@ -14,8 +14,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacitrec.session import side_by_side
-from tacitrec.sources import files
+from tacitrec.core import files
+from tacitrec.core.session import side_by_side
 
 MANIFEST = "manifest.json"
 

@@ -7,14 +7,15 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacitrec.operators.arrivals import first_arrivals
+from tacitrec.core import files
+from tacitrec.core.arrivals import first_arrivals
+from tacitrec.core.frames import small_table
+from tacitrec.core.joins import join_lookup
 from tacitrec.operators.events import PAIR, PurchaseRule, find_events, find_purchases
-from tacitrec.operators.joins import join_lookup
 from tacitrec.operators.properties import EDIT_KEYS, EDIT_SCHEMA, ENTITY, ENTITY_VALUES, judge_keys, latest_edits
 from tacitrec.operators.ratings import MIN_ITEMS
-from tacitrec.sources import files, schemas
+from tacitrec.sources import schemas
 from tacitrec.sources.keyed_table import KeyedTable
-from tacitrec.sources.tables import small_table
 from tacitrec.streaming.runner import StreamJob, keep_table, start, with_written_batch
 
 EVENT_FOLDERS = ["app", "event_date"]

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tacitrec.session import runs_locally
+from tacitrec.core.frames import declared
+from tacitrec.core.scratch import scratch_scope, stage
+from tacitrec.core.session import runs_locally
 from tacitrec.sources.keyed_table import KeyedTable
-from tacitrec.sources.schemas import declared
-from tacitrec.sources.scratch import scratch_scope, stage
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

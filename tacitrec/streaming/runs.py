@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.operators.arrivals import first_arrivals
+from tacitrec.core.arrivals import first_arrivals
 from tacitrec.operators.runs import FAILURE, HR, TARGET_HIT_RATE, numeric_metrics
 from tacitrec.operators.throughput import rates_by_minute
 from tacitrec.streaming.runner import StreamJob, keep_table

@@ -9,18 +9,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.arrivals import first_arrivals
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.scratch import stage
+from tacitrec.core.session import side_by_side
 from tacitrec.functions.lists import number_list
 from tacitrec.functions.measures import TOP_K
 from tacitrec.model.network import USER
-from tacitrec.model.tables import Model, VectorTable
-from tacitrec.operators.arrivals import first_arrivals
+from tacitrec.model.weights import Model, VectorTable
 from tacitrec.operators.events import PAIR, PurchaseRule, find_purchases
-from tacitrec.operators.joins import join_lookup
 from tacitrec.operators.ranking import recommend
 from tacitrec.operators.requests import ANSWERS, REJECTED, Routed, answer
-from tacitrec.session import side_by_side
 from tacitrec.sources.keyed_table import BatchLog, KeyedTable
-from tacitrec.sources.scratch import stage
 from tacitrec.streaming.runner import StreamJob, start, with_written_batch
 
 RECOMMENDATIONS = "user_id bigint, position int, item_id bigint, score double"

@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tacitrec.core.frames import small_table
 from tacitrec.model.network import Shape
-from tacitrec.model.tables import LAYERS, Model
+from tacitrec.model.weights import LAYERS, Model
 from tacitrec.sources import schemas
-from tacitrec.sources.tables import small_table
 
 SMALL_SHAPE = Shape(factors=2, layers=(4, 3, 2))
 

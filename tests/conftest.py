@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tacitrec.session import build_session
+from tacitrec.core.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 

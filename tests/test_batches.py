@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tacitrec.model.tables import VectorTable
+from tacitrec.core import files
+from tacitrec.model.weights import VectorTable
 from tacitrec.operators import batching, records
 from tacitrec.operators.negatives import negative_sampler
 from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import build_ratings
 from tacitrec.operators.sampling import draw_eval_lists, shuffled_epochs
 from tacitrec.plans.dataset import DatasetSettings, write_dataset
-from tacitrec.sources import files, schemas
+from tacitrec.sources import schemas
 from tests.builders import at, rows_of, table
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tacitrec.model.network import Network, Shape, cross_entropy
 from tacitrec.model.placement import Placement
-from tacitrec.model.tables import Model
+from tacitrec.model.weights import Model
 from tacitrec.operators.evaluation import rank_lists, ranking_measures, record_losses
 from tacitrec.operators.scoring import masked_lookup, score
 from tacitrec.plans.evaluation import evaluate_stored_lists

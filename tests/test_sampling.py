@@ -6,12 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
+from tacitrec.core.scratch import stage
 from tacitrec.functions.draws import permute
 from tacitrec.operators.negatives import negative_sampler
 from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.sampling import draw_eval_lists, shuffled_epochs
 from tacitrec.operators.sampling_reports import cycle_quality, repeat_histogram
-from tacitrec.sources.scratch import stage
 from tests.builders import rows_of, table
 
 ITEMS = 20

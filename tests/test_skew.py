@@ -6,8 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tacitrec.operators.joins import explode_range, join_lookup
-from tacitrec.operators.numbering import number_rows, number_within, running_total
+from tacitrec.core.joins import join_lookup
+from tacitrec.core.numbering import number_rows, number_within, running_total
+from tacitrec.core.partitions import explode_range
 from tests.builders import rows_of, table
 
 

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.ml import PipelineModel
 
-from tacitrec.model.transformer import PairScorer
-from tacitrec.session import side_by_side
-from tacitrec.sources import model_store, scratch
+from tacitrec.core import scratch
+from tacitrec.core.session import side_by_side
+from tacitrec.plans.pair_scorer import PairScorer
+from tacitrec.sources import model_store
 from tacitrec.sources.buffers import ensure_buffer
 from tacitrec.sources.keyed_table import KeyedTable, read_keyed_table
 from tacitrec.sources.model_store import ModelStore

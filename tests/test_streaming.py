@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tacitrec.core.frames import small_table
 from tacitrec.operators.events import PurchaseRule
 from tacitrec.sources import schemas
-from tacitrec.sources.tables import read_stream, small_table
+from tacitrec.sources.tables import read_stream
 from tacitrec.streaming import events, runs, serving
 from tests import brute_force
 from tests.builders import ITEM_BASE, at, edit, event, event_table, model_of, purchase, random_weights, rows_of, table

@@ -8,8 +8,8 @@ import pytest
 
 from tacitrec.functions.measures import reaches
 from tacitrec.model.optimizer import Adam, Penalties, UpdateRule
-from tacitrec.model.tables import single_weights
 from tacitrec.model.trainer import ReplicatedTrainer, ShardedTrainer, start_trainer
+from tacitrec.model.weights import single_weights
 from tacitrec.operators.ratings import build_ratings
 from tacitrec.plans import training
 from tacitrec.plans.epochs import TrainingSettings
