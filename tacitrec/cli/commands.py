@@ -9,7 +9,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacitrec.cli.options import DATASET, PURCHASES, SAMPLING, SHAPE, TRAINING, with_options
+from tacitrec.cli.options import DATASET, PURCHASES, SAMPLING, SHAPE, STREAMING, TRAINING, with_options
 from tacitrec.core.partitions import fill_cores
 from tacitrec.model.network import USER
 from tacitrec.model.weights import Model
@@ -149,7 +149,7 @@ def end_to_end(spark: SparkSession, options: Namespace) -> None:
     serving.recommend_from_events(events, requests, options.app, options.event_name, options.output, settings)
 
 
-@command("event_table", *PURCHASES, "--output", "--interval")
+@command("event_table", *PURCHASES, "--output", *STREAMING)
 def stream_events(spark: SparkSession, options: Namespace) -> None:
     """Follow the event stream: land all apps' events, or keep one app's holdouts or properties."""
     keep = {
@@ -157,29 +157,29 @@ def stream_events(spark: SparkSession, options: Namespace) -> None:
         "holdouts": partial(event_streams.keep_holdouts, rule=_rule(options)),
         "properties": partial(event_streams.keep_properties, app_name=options.app),
     }[options.event_table]
-    keep(read_stream(spark, options.events, schemas.EVENTS), folder=options.output, interval=options.interval).finish()
+    keep(_event_stream(spark, options), folder=options.output, interval=options.interval).finish()
 
 
-@command("--requests", *PURCHASES, "--model-folder", "--output", "--interval")
+@command("--requests", *PURCHASES, "--model-folder", "--output", *STREAMING)
 def stream_answers(spark: SparkSession, options: Namespace) -> None:
     """Answer a request stream, leaving out all that the event stream has brought so far."""
-    requests = read_stream(spark, options.requests, schemas.REQUESTS)
-    events = read_stream(spark, options.events, schemas.EVENTS)
+    requests = read_stream(spark, options.requests, schemas.REQUESTS, options.files_per_batch)
+    events = _event_stream(spark, options)
     serving_streams.answer_stream_with_purchases(
         requests, events, _rule(options), _model(spark, options), options.output, options.interval
     ).finish()
 
 
-@command(*PURCHASES, "--model-folder", "--num", "--output", "--interval")
+@command(*PURCHASES, "--model-folder", "--num", "--output", *STREAMING)
 def stream_recommendations(spark: SparkSession, options: Namespace) -> None:
     """Replace each buyer's stored recommendations as their purchases stream in."""
-    events, model = read_stream(spark, options.events, schemas.EVENTS), _model(spark, options)
+    events, model = _event_stream(spark, options), _model(spark, options)
     serving_streams.keep_recommendations(
         events, _rule(options), model, options.output, options.num, options.interval
     ).finish()
 
 
-@command("run_table", "--reports", "--output", "--interval")
+@command("run_table", "--reports", "--output", *STREAMING)
 def stream_runs(spark: SparkSession, options: Namespace) -> None:
     """Follow what training runs report: their throughput, their alerts or their status."""
     keep, schema = {
@@ -187,7 +187,8 @@ def stream_runs(spark: SparkSession, options: Namespace) -> None:
         "alerts": (run_streams.keep_alerts, schemas.RUN_METRICS),
         "status": (run_streams.keep_status, schemas.RUN_UPDATES),
     }[options.run_table]
-    keep(read_stream(spark, options.reports, schema), options.output, interval=options.interval).finish()
+    reports = read_stream(spark, options.reports, schema, options.files_per_batch)
+    keep(reports, options.output, interval=options.interval).finish()
 
 
 @command("report", "--model-folder")
@@ -214,6 +215,10 @@ def _events(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_checked(spark, options.events, schemas.EVENTS)
 
 
+def _event_stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_stream(spark, options.events, schemas.EVENTS, options.files_per_batch)
+
+
 def _rule(options: Namespace) -> PurchaseRule:
     return PurchaseRule(options.app, options.event_name)
 

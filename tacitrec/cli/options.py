@@ -68,12 +68,17 @@ TRAINING = {
     "--layer-penalties": _optional(_floats, "one L2 factor per hidden layer", dest="hidden_layers"),
     "--precision": _optional(str, "the type in which tasks compute", choices=PRECISIONS),
 }
+STREAMING = {
+    "--interval": _optional(str, "such as '10 seconds'; without it the stream ends with its input"),
+    "--files-per-batch": _optional(int, "the most input files of one micro-batch"),
+}
 OPTIONS = {
     **PURCHASES,
     **SAMPLING,
     **DATASET,
     **SHAPE,
     **TRAINING,
+    **STREAMING,
     "--output": _required("the folder to write to"),
     "--files": _required("text files, or folders of them", nargs="+"),
     "--min-ratings": _optional(int, "keep users with this many valid lines", default=MIN_FILE_RATINGS),
@@ -88,7 +93,6 @@ OPTIONS = {
     "--subjects": _optional(str, "rank items for every user, or users for every item", choices=SIDES, default=USER),
     "--num": _optional(int, "how many targets to keep", default=TOP_K),
     "--recall": _optional(float, "search a user's items approximately, to find this share of the best"),
-    "--interval": _optional(str, "such as '10 seconds'; without it the stream ends with its input"),
     "--reports": _required("Parquet files of steps, metrics or status changes, as the table needs"),
     "--data-dir": _required("the folder that holds the shop's tables"),
     "event_table": {"choices": ["events", "holdouts", "properties"], "help": "the table to keep"},

@@ -1,6 +1,6 @@
 """The two-branch neural recommender: its tables, the arithmetic inside tasks, and training by Adam.
 
-The architecture is that of He et al., "Neural Collaborative Filtering" (WWW 2017). Every user and item
-has one vector. The first parts of the two are multiplied place by place; the rest pass through hidden
-layers; one output layer turns both results into a logit.
+The architecture is that of He et al. (WWW 2017). Every user and item has one vector. The first parts of
+the two are multiplied place by place; the rest pass through hidden layers; one output layer turns both
+results into a logit.
 """

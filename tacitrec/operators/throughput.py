@@ -1,4 +1,4 @@
-"""Examples per second of training runs, measured every so many steps or minute by minute."""
+"""Examples per second of training runs, measured every so many steps or seconds."""
 
 from __future__ import annotations
 
@@ -24,15 +24,15 @@ _MARK = "struct<global_step:bigint,finished_at:timestamp_ntz,batch_size:int>"
 _HANDOVER = f"run_id bigint, span bigint, first_mark {_MARK}, carried_mark {_MARK}"
 
 
-def rates_by_minute(steps: DataFrame, warm_up: int = WARM_UP_STEPS) -> DataFrame:
-    """Per run and minute, the distinct step reports after the warm-up and their examples. Works on streams too."""
+def rates_by_time(steps: DataFrame, seconds: int = 60, warm_up: int = WARM_UP_STEPS) -> DataFrame:
+    """Per run and window of time, the distinct reports after the warm-up and their examples. Works on streams too."""
     reports = steps.where(F.col("global_step") > warm_up).select("run_id", "global_step", "finished_at", "batch_size")
     return (
         first_arrivals(reports)
-        .groupBy("run_id", F.window("finished_at", "1 minute"))
+        .groupBy("run_id", F.window("finished_at", f"{seconds} seconds"))
         .agg(F.count("*").alias("steps"), F.sum("batch_size").alias("examples"))
-        .selectExpr("run_id", "window.start AS minute_start", "steps", "examples")
-        .withColumn("examples_per_second", F.expr("examples / 60"))
+        .selectExpr("run_id", "window.start AS window_start", "steps", "examples")
+        .withColumn("examples_per_second", F.col("examples") / seconds)
     )
 
 

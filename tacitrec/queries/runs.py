@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.operators import runs
 from tacitrec.operators.marks import parse_marks, time_to_target
-from tacitrec.operators.throughput import rates_by_minute, rates_by_step
+from tacitrec.operators.throughput import rates_by_step, rates_by_time
 from tacitrec.plans import run_records
 from tacitrec.queries import shop
 from tacitrec.sources.metric_log import MetricLog
@@ -51,7 +51,7 @@ def step_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's examples per second by minute from the stored steps, to backfill what the stream reports."""
-    return rates_by_minute(read_table(spark, data_dir, "run_steps"))
+    return rates_by_time(read_table(spark, data_dir, "run_steps")).withColumnRenamed("window_start", "minute_start")
 
 
 def epoch_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.core.frames import small_table
-from tacitrec.core.scratch import stage
 from tacitrec.functions.arithmetic import quotient
 from tacitrec.operators import batching, sampling
 from tacitrec.operators.negatives import NegativeSampler, negative_sampler
@@ -19,6 +18,7 @@ from tacitrec.operators.sampling_reports import user_exposure
 from tacitrec.plans.dataset import DatasetSettings, write_dataset
 from tacitrec.queries import shop
 from tacitrec.sources.tables import read_table
+from tacitrec.sources.versions import replace_table
 
 
 def _sampler(ratings: Ratings) -> NegativeSampler:
@@ -64,7 +64,7 @@ def fresh_epoch_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_eval_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 999 drawn negatives and held-out item with the duplicate mask, stored for reuse."""
     ratings = shop.ratings(spark, data_dir)
-    return stage(sampling.draw_eval_lists(_sampler(ratings), ratings.holdouts), "eval-lists").table
+    return replace_table(sampling.draw_eval_lists(_sampler(ratings), ratings.holdouts), shop.output_folder(spark))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

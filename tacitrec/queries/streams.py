@@ -60,7 +60,8 @@ def serve_with_live_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's examples per second, minute by minute, from the stream of finished steps."""
-    return runs.keep_throughput(stream_table(spark, data_dir, "run_steps"), shop.output_folder(spark)).finish()
+    job = runs.keep_throughput(stream_table(spark, data_dir, "run_steps"), shop.output_folder(spark))
+    return job.finish().withColumnRenamed("window_start", "minute_start")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

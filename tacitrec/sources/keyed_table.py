@@ -13,28 +13,28 @@ from pyspark.sql.types import StructType
 
 from tacitrec.core import files
 from tacitrec.core.frames import small_table
-from tacitrec.sources.versions import Version, Versions
+from tacitrec.sources.versions import Versions
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since. Keys must not be null.
+    """A table with one row per key, stored as layers of changes. Keys must not be null.
 
-    An upsert writes only the changed rows. After ``most_change_sets`` of them the next one merges them, which
-    keeps reading cheap. It rewrites the snapshot only once they amount to a quarter of it.
+    An upsert writes only the changed rows. Beyond ``most_layers`` the newest layers are merged, which keeps
+    reading cheap; an older one is rewritten only once those after it amount to a quarter of its size.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
-    keys: Sequence[str]
-    most_change_sets: int = 16
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], most_layers: int = 16):
+        self._spark = spark
+        self._versions = Versions(spark, folder)
+        self._schema = schema
+        self._keys = list(keys)
+        self._most_layers = most_layers
 
     def read(self) -> DataFrame:
         """The current rows."""
-        layers = [self._rows(layer) for layer in self._layers()]
+        layers = self._layers()
         if not layers:
-            return small_table(self.spark, [], self.schema)
+            return small_table(self._spark, [], self._schema)
         return self._merge(layers).where("NOT _deleted").drop("_deleted")
 
     def upsert(self, changes: DataFrame, delete_if: str = "false") -> None:
@@ -42,41 +42,36 @@ class KeyedTable:
 
         Readers see all of an upsert or none of it, and repeating it changes nothing.
         """
-        fields = StructType.fromDDL(self.schema)
+        fields = StructType.fromDDL(self._schema)
         columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
-        layers = self._layers()
-        kept = self._kept(layers)
-        merged = [*map(self._rows, layers[len(kept) :]), changes.selectExpr(*columns, f"{delete_if} AS _deleted")]
-        rows = self._merge(merged)
-        version = Versions(self.spark, self.folder).begin()
-        (rows if kept else rows.where("NOT _deleted")).write.parquet(version.path("rows"))
-        written = {"version": version.number, "bytes": files.total_bytes(self.spark, version.path("rows"))}
-        version.commit({"schema": self.schema, "keys": list(self.keys), "layers": [*kept, written]})
+        layers = self._add_layer(self._layers(), changes.selectExpr(*columns, f"{delete_if} AS _deleted"))
+        if len(layers) > self._most_layers:
+            sizes, first = [layer["bytes"] for layer in layers], len(layers) - 2
+            while first and sizes[first - 1] <= 4 * sum(sizes[first:]):
+                first -= 1
+            self._add_layer(layers[:first], self._merge(layers[first:]))
 
     def _layers(self) -> list[dict]:
-        """The versions that hold the snapshot and the changes after it, oldest first."""
-        latest = Versions(self.spark, self.folder).latest()
+        """The versions that the table consists of, oldest first, with their sizes."""
+        latest = self._versions.latest()
         return latest.manifest()["layers"] if latest else []
 
-    def _kept(self, layers: list[dict]) -> list[dict]:
-        """The layers that the next upsert leaves as they are."""
-        if len(layers) <= self.most_change_sets:
-            return layers
-        snapshot, *changes = layers
-        return [snapshot] if 4 * sum(layer["bytes"] for layer in changes) < snapshot["bytes"] else []
-
-    def _rows(self, layer: dict) -> DataFrame:
-        path = Version(self.spark, self.folder, layer["version"]).path("rows")
-        return self.spark.read.schema(f"{self.schema}, _deleted boolean").parquet(path)
+    def _add_layer(self, below: list[dict], rows: DataFrame) -> list[dict]:
+        version = self._versions.begin()
+        (rows if below else rows.where("NOT _deleted")).write.parquet(version.path("rows"))
+        layers = [*below, {"version": version.number, "bytes": files.total_bytes(self._spark, version.path("rows"))}]
+        version.commit({"schema": self._schema, "keys": self._keys, "layers": layers})
+        return layers
 
-    def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
+    def _merge(self, layers: Sequence[dict]) -> DataFrame:
         """The newest row of each key. The oldest layer, by far the largest, is only filtered."""
-        oldest, *later = layers
+        reader = self._spark.read.schema(f"{self._schema}, _deleted boolean")
+        oldest, *later = (reader.parquet(self._versions.numbered(layer["version"]).path("rows")) for layer in layers)
         if not later:
             return oldest
         changes = reduce(DataFrame.union, [rows.selectExpr("*", f"{n} AS _order") for n, rows in enumerate(later)])
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*oldest.columns), "_order").alias("row"))
-        return newest.select("row.*").unionByName(oldest.join(changes, list(self.keys), "left_anti"))
+        newest = changes.groupBy(self._keys).agg(F.max_by(F.struct(*oldest.columns), "_order").alias("row"))
+        return newest.select("row.*").unionByName(oldest.join(changes, self._keys, "left_anti"))
 
 
 def read_keyed_table(spark: SparkSession, folder: str) -> DataFrame:

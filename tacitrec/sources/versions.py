@@ -57,32 +57,44 @@ class Version:
         return {part: files.total_bytes(self.spark, self.path(part)) for part in parts}
 
 
-@dataclass(frozen=True)
 class Versions:
     """The versions in one output folder, which one job at a time may write to."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._last_seen = 0
+
+    def numbered(self, number: int) -> Version:
+        """The version of a number."""
+        return Version(self._spark, self._folder, number)
 
     def begin(self) -> Version:
         """A version after all others, finished or not."""
-        return Version(self.spark, self.folder, max(self._numbers(), default=0) + 1)
+        return self.numbered(self._last_number() + 1)
 
     def latest(self) -> Version | None:
         """The newest finished version, if any."""
-        versions = (Version(self.spark, self.folder, number) for number in reversed(self._numbers()))
-        return next((version for version in versions if files.exists(self.spark, version.path(MANIFEST))), None)
+        versions = map(self.numbered, range(self._last_number(), 0, -1))
+        return next((version for version in versions if files.exists(self._spark, version.path(MANIFEST))), None)
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""
         version = self.latest()
         if version is None:
-            raise FileNotFoundError(f"{self.folder} holds no finished output")
+            raise FileNotFoundError(f"{self._folder} holds no finished output")
         return version
 
-    def _numbers(self) -> list[int]:
-        names = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.folder))
-        return [int(name[1]) for name in names if name]
+    def _last_number(self) -> int:
+        """A stream adds versions without end, so the folder is listed once and from then on only probed."""
+        if not self._last_seen:
+            names = map(_VERSION_NAME.fullmatch, files.list_names(self._spark, self._folder))
+            self._last_seen = max((int(name[1]) for name in names if name), default=0)
+        number = self._last_seen
+        while files.exists(self._spark, self.numbered(number + 1).path("")):
+            number += 1
+        self._last_seen = number
+        return number
 
 
 def replace_table(table: DataFrame, folder: str) -> DataFrame:

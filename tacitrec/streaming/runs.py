@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tacitrec.core.arrivals import first_arrivals
 from tacitrec.operators.runs import FAILURE, HR, TARGET_HIT_RATE, numeric_metrics
-from tacitrec.operators.throughput import rates_by_minute
+from tacitrec.operators.throughput import rates_by_time
 from tacitrec.streaming.runner import StreamJob, keep_table
 
 
-def keep_throughput(steps: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
-    """Keep the table ``throughput``: each run's examples per second by minute, corrected by late reports."""
-    return keep_table(rates_by_minute(steps), folder, "throughput", ["run_id", "minute_start"], interval)
+def keep_throughput(steps: DataFrame, folder: str, seconds: int = 60, interval: str | None = None) -> StreamJob:
+    """Keep the table ``throughput``: each run's examples per second by window, corrected by late reports."""
+    return keep_table(rates_by_time(steps, seconds), folder, "throughput", ["run_id", "window_start"], interval)
 
 
 def keep_alerts(

@@ -46,10 +46,11 @@ def test_readers_see_only_finished_versions(spark, folder):
 
 @pytest.mark.parametrize(("snapshot_rows", "is_rewritten"), [(5, True), (50_000, False)])
 def test_a_keyed_table_merges_its_changes(spark, folder, snapshot_rows, is_rewritten):
-    keyed = KeyedTable(spark, folder, "key bigint, value bigint", ["key"], most_change_sets=1)
+    schema = "key bigint, value bigint"
+    keyed = KeyedTable(spark, folder, schema, ["key"], most_layers=2)
     keyed.upsert(spark.range(snapshot_rows).selectExpr("id AS key", "0 AS value"))
     for changes in ([(0, 1), (1, None), (-1, 1)], [(0, 2), (2, None)], [(2, 3)]):
-        keyed.upsert(table(spark, changes, keyed.schema), delete_if="value IS NULL")
+        keyed.upsert(table(spark, changes, schema), delete_if="value IS NULL")
     assert rows_of(read_keyed_table(spark, folder).where("key < 4")) == [(-1, 1), (0, 2), (2, 3), (3, 0)]
     layers = Versions(spark, folder).current().manifest()["layers"]
     assert len(layers) == 2 and (layers[0]["version"] > 1) == is_rewritten

@@ -19,10 +19,10 @@ DAY = 24 * 60
 class Feed:
     """A stream from a folder, and the folder of the job that follows it."""
 
-    def __init__(self, spark, tmp_path, schema, name="input"):
+    def __init__(self, spark, tmp_path, schema, name="input", files_per_batch=None):
         self._spark, self._schema, self._files, self._job = spark, schema, tmp_path / name, tmp_path / "job"
         self._files.mkdir()
-        self.stream = read_stream(spark, str(self._files), schema)
+        self.stream = read_stream(spark, str(self._files), schema, files_per_batch)
         self.folder = str(self._job)
 
     def deliver(self, *rows):
@@ -151,3 +151,12 @@ def test_an_old_update_changes_the_counts_but_not_the_status(spark, tmp_path):
     job.query.stop()
     feed.deliver((2, 1, "failure", at(2), "a"), (3, 1, "failure", at(3), "a"), (1, 1, "running", at(0), "a"))
     assert rows_of(runs.keep_status(feed.stream, feed.folder).finish()) == [(1, "success", at(3), None, at(0), 2)]
+
+
+def test_the_result_does_not_depend_on_how_the_stream_is_cut(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.RUN_METRICS, files_per_batch=1)
+    for step in range(18, 0, -1):
+        feed.deliver((step, step % 3, "HR", "0.7", None, step, at(0)))
+    job = runs.keep_alerts(feed.stream, feed.folder)
+    assert rows_of(job.finish(), "run_id", "global_step") == [(0, 3), (1, 1), (2, 2)]
+    assert job.query.lastProgress["batchId"] == 17
