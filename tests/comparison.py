@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 
+def result_of(query: Callable) -> pytest.MarkDecorator:
+    """Give a test this query's rows as its ``result``."""
+    return pytest.mark.parametrize("query", [query])
+
+
 def run_sql(sql: str, data_dir: str, **frames: pa.Table) -> pa.Table:
     """Run SQL with a view for every table of a data folder and for every given Arrow table."""
     with duckdb.connect() as connection:

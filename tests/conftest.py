@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tacitrec.core.session import build_session
@@ -31,7 +34,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "OFF",
     }
-    session = build_session("tests", "local[4,2]", settings)
+    session = build_session("tests", "local[*,2]", settings)
     yield session
     session.stop()
 
@@ -48,6 +51,22 @@ def small_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark, data_dir) -> Iterator[dict[Callable, Future]]:
+    """The queries of a module's selected tests, run a few at a time, since one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    run = inheritable_thread_target(spark)(lambda query: query(spark, data_dir).toArrow())
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(run, query) for query in (test.callspec.params["query"] for test in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(query, started_queries) -> pa.Table:
+    """The rows that the test's ``query`` gives for ``data_dir``."""
+    return started_queries[query].result()
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     """A path at which nothing is yet."""

@@ -40,7 +40,7 @@ QUERIES_WITH_SQL = [
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_query_agrees_with_its_sql(spark, data_dir, query, sql):
+def test_query_agrees_with_its_sql(result, sql, data_dir):
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -11,7 +11,7 @@ from tacitrec.queries.evaluation_sql import FULL_CATALOG_EVALUATION
 from tacitrec.queries.events_sql import ENTITY_COUNTS
 from tacitrec.queries.serving_sql import RECOMMEND_ITEMS_FOR_ALL_USERS
 from tacitrec.queries.shop_sql import ALL_LOGITS, PURCHASES, SCORE
-from tests.comparison import assert_same_rows, run_sql, sql_row
+from tests.comparison import assert_same_rows, result_of, run_sql, sql_row
 from tests.ticket_facts import TicketFacts, expected_sampled_measures
 
 
@@ -20,9 +20,10 @@ def facts(data_dir):
     return TicketFacts.of(data_dir)
 
 
-def test_preview_counts_each_app_and_shows_two_of_its_events(spark, data_dir):
+@result_of(events.app_event_preview)
+def test_preview_counts_each_app_and_shows_two_of_its_events(result, data_dir):
     stored = run_sql("SELECT app_name, list(event_id) AS ids FROM app_events GROUP BY ALL", data_dir).to_pylist()
-    preview = {row["app_name"]: row for row in events.app_event_preview(spark, data_dir).collect()}
+    preview = {row["app_name"]: row for row in result.to_pylist()}
     assert preview.keys() == {app["app_name"] for app in stored}
     for app in stored:
         row, ids = preview[app["app_name"]], app["ids"]
@@ -30,17 +31,19 @@ def test_preview_counts_each_app_and_shows_two_of_its_events(spark, data_dir):
         assert len({row["sample_a"], row["sample_b"]} & set(ids)) == 2
 
 
-def test_estimated_counts_are_within_five_percent(spark, data_dir):
+@result_of(events.approx_entity_counts)
+def test_estimated_counts_are_within_five_percent(result, data_dir):
     exact = run_sql(ENTITY_COUNTS, data_dir).to_pylist()
-    estimates = {row["app_name"]: row for row in events.approx_entity_counts(spark, data_dir).collect()}
+    estimates = {row["app_name"]: row for row in result.to_pylist()}
     assert len(estimates) == len(exact)
     for app in exact:
         for count in ("users", "items", "pairs"):
             assert estimates[app["app_name"]][count] == pytest.approx(app[count], rel=0.05, abs=2)
 
 
-def test_an_epoch_has_each_positive_with_four_uniform_negatives(spark, data_dir, facts):
-    epoch = sampling.sample_training_epoch(spark, data_dir).toArrow().to_pandas()
+@result_of(sampling.sample_training_epoch)
+def test_an_epoch_has_each_positive_with_four_uniform_negatives(result, facts):
+    epoch = result.to_pandas()
     for slot in range(5):
         rows = epoch[epoch.slot == slot]
         facts.assert_are_the_positives(rows.user_ix, rows.positive_ix)
@@ -49,8 +52,9 @@ def test_an_epoch_has_each_positive_with_four_uniform_negatives(spark, data_dir,
     facts.assert_are_uniform_negatives(epoch.user_ix[~epoch.label], epoch.item_ix[~epoch.label])
 
 
-def test_five_epochs_draw_independently(spark, data_dir, facts):
-    users = sampling.fresh_epoch_samples(spark, data_dir).toArrow().sort_by("user_ix").to_pandas()
+@result_of(sampling.fresh_epoch_samples)
+def test_five_epochs_draw_independently(result, facts):
+    users = result.sort_by("user_ix").to_pandas()
     positives, negatives = facts.is_positive.sum(axis=1), (~facts.is_positive).sum(axis=1)
     counted = users[["positive_rows", "distinct_positives", "negative_rows", "collisions"]]
     np.testing.assert_array_equal(counted, positives[:, None] * [5, 1, 20, 0])
@@ -58,8 +62,9 @@ def test_five_epochs_draw_independently(spark, data_dir, facts):
     assert users.distinct_negatives.sum() == pytest.approx(expected, abs=5 * math.sqrt(expected))
 
 
-def test_evaluation_lists_end_with_the_holdout_and_mask_repeats(spark, data_dir, facts):
-    lists = sampling.build_eval_lists(spark, data_dir).toArrow().sort_by("user_ix").to_pandas()
+@result_of(sampling.build_eval_lists)
+def test_evaluation_lists_end_with_the_holdout_and_mask_repeats(result, facts):
+    lists = result.sort_by("user_ix").to_pandas()
     item_ixs = np.stack(lists.item_ixs)
     assert item_ixs.shape == (facts.users, 1000)
     assert item_ixs[:, -1].tolist() == lists.positive_ix.tolist() == facts.holdouts.tolist()
@@ -69,8 +74,9 @@ def test_evaluation_lists_end_with_the_holdout_and_mask_repeats(spark, data_dir,
         assert np.flatnonzero(~mask).tolist() == sorted(kept_slots.values())
 
 
-def test_each_epoch_has_its_own_permutation(spark, data_dir, facts):
-    order = sampling.shuffle_epoch_order(spark, data_dir).toArrow().sort_by("element").to_pandas()
+@result_of(sampling.shuffle_epoch_order)
+def test_each_epoch_has_its_own_permutation(result, facts):
+    order = result.sort_by("element").to_pandas()
     size = 5 * facts.positives
     first, second = (order[order.epoch == epoch] for epoch in (0, 1))
     for epoch in (first, second):
@@ -82,8 +88,9 @@ def test_each_epoch_has_its_own_permutation(spark, data_dir, facts):
     assert np.abs(correlations).max() < 5 / math.sqrt(size)
 
 
-def test_training_batches_are_padded_to_whole_steps(spark, data_dir, facts):
-    slots = sampling.pad_training_batches(spark, data_dir).toArrow().to_pandas().sort_values(["batch_id", "pos"])
+@result_of(sampling.pad_training_batches)
+def test_training_batches_are_padded_to_whole_steps(result, facts):
+    slots = result.to_pandas().sort_values(["batch_id", "pos"])
     size = 5 * facts.positives
     assert (1024 * slots.batch_id + slots.pos).tolist() == list(range(math.ceil(size / 8192) * 8192))
     valid, padding = slots[:size], slots[size:]
@@ -96,8 +103,9 @@ def test_training_batches_are_padded_to_whole_steps(spark, data_dir, facts):
     assert (padding.user_ix == pad_no % facts.users).all() and (padding.item_ix == pad_no % facts.items).all()
 
 
-def test_evaluation_batches_are_filled_with_weightless_lists(spark, data_dir, facts):
-    seats = sampling.pad_eval_batches(spark, data_dir).toArrow().to_pandas().sort_values(["batch_id", "seat"])
+@result_of(sampling.pad_eval_batches)
+def test_evaluation_batches_are_filled_with_weightless_lists(result, facts):
+    seats = result.to_pandas().sort_values(["batch_id", "seat"])
     assert (99 * seats.batch_id + seats.seat).tolist() == list(range(math.ceil(facts.users / 99) * 99))
     real, padding = seats[: facts.users], seats[facts.users :]
     assert list(zip(real.user_ix, real.positive_ix, strict=True)) == list(enumerate(facts.holdouts))
@@ -106,8 +114,9 @@ def test_evaluation_batches_are_filled_with_weightless_lists(spark, data_dir, fa
     assert (seats.weight == (seats.duplicates < 999)).all()
 
 
-def test_the_written_data_set_holds_every_slot_once(spark, data_dir, facts):
-    shards = sampling.write_training_dataset(spark, data_dir).toArrow().to_pandas()
+@result_of(sampling.write_training_dataset)
+def test_the_written_data_set_holds_every_slot_once(result, facts):
+    shards = result.to_pandas()
     expected = {f"training_cycle_{cycle}": (5 * facts.positives, facts.positives) for cycle in range(14)}
     expected["eval_data"] = (1000 * facts.users, facts.users)
     assert set(shards.folder) == expected.keys()
@@ -118,8 +127,9 @@ def test_the_written_data_set_holds_every_slot_once(spark, data_dir, facts):
     assert (shards.real_slots + shards.padding_slots == 99_000 * shards.batches).all()
 
 
-def test_synthetic_batches_repeat_one_uniform_batch(spark, data_dir):
-    batches = sampling.synthetic_batches(spark, data_dir).toArrow().to_pandas()
+@result_of(sampling.synthetic_batches)
+def test_synthetic_batches_repeat_one_uniform_batch(result, data_dir):
+    batches = result.to_pandas()
     assert sorted(batches.batch_id) == list(range(2000))
     users, items = sql_row("SELECT (SELECT count(*) FROM model_users), (SELECT count(*) FROM model_items)", data_dir)
     for name, bound in {"user_ixs": users, "item_ixs": items, "is_positive": 2, "is_valid": 2}.items():
@@ -129,22 +139,25 @@ def test_synthetic_batches_repeat_one_uniform_batch(spark, data_dir):
         assert ((values[0] + 0.5) / bound).mean() == pytest.approx(0.5, abs=0.04)
 
 
-def test_sampled_evaluation_agrees_with_the_full_ranking(spark, data_dir):
+@result_of(evaluation.sampled_holdout_evaluation)
+def test_sampled_evaluation_agrees_with_the_full_ranking(result, data_dir):
     full = run_sql(FULL_CATALOG_EVALUATION, data_dir).to_pandas().query("rivals > 0")
-    users, *measures = evaluation.sampled_holdout_evaluation(spark, data_dir).first()
+    users, *measures = result.to_pandas().iloc[0]
     assert users == len(full)
     expected = expected_sampled_measures(((full.position + 1) / (full.rivals + 1)).to_numpy())
     assert measures == pytest.approx(expected, abs=1 / math.sqrt(users))
 
 
-def test_the_baseline_ranks_by_training_positives(spark, data_dir, facts):
-    users, *measures = evaluation.popularity_baseline(spark, data_dir).first()
+@result_of(evaluation.popularity_baseline)
+def test_the_baseline_ranks_by_training_positives(result, facts):
+    users, *measures = result.to_pandas().iloc[0]
     assert users == facts.users
     assert measures == pytest.approx(facts.popularity_measures(), abs=1 / math.sqrt(users))
 
 
-def test_approximate_recommendations_are_truly_scored_and_nearly_the_best(spark, data_dir):
-    found = serving.approx_recommend_all_users(spark, data_dir).toArrow()
+@result_of(serving.approx_recommend_all_users)
+def test_approximate_recommendations_are_truly_scored_and_nearly_the_best(result, data_dir):
+    found = result
     exact = run_sql(RECOMMEND_ITEMS_FOR_ALL_USERS, data_dir)
     assert_same_rows(found.select(["user_id", "position"]), exact.select(["user_id", "position"]))
     rescored = f"""

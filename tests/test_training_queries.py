@@ -11,8 +11,7 @@ from tacitrec.queries.events_sql import PREPARE_RATING_FILES
 from tacitrec.queries.shop_sql import EXAMPLES, RATINGS
 from tests import brute_force
 from tests.brute_force import Examples, assert_same_weights, weights_of
-from tests.builders import rows_of
-from tests.comparison import run_sql, sql_row
+from tests.comparison import result_of, run_sql, sql_row
 from tests.ticket_facts import TicketFacts
 
 STORED_WEIGHTS = """
@@ -52,8 +51,12 @@ def examples(cycles):
     return Examples(*map(np.concatenate, zip(*cycles, strict=True)))
 
 
-def assert_sound_epochs(report, epochs, examples):
-    report = report.toArrow().to_pandas()
+def sorted_rows(result):
+    return sorted(tuple(row.values()) for row in result.to_pylist())
+
+
+def assert_sound_epochs(result, epochs, examples):
+    report = result.to_pandas()
     assert report.epoch.tolist() == list(range(epochs))
     assert (report.examples == examples).all()
     assert 0 < report.train_loss.iloc[-1] < report.train_loss.iloc[0]
@@ -61,33 +64,38 @@ def assert_sound_epochs(report, epochs, examples):
     return report
 
 
-def test_gradients_of_the_stored_model(spark, data_dir, stored, examples):
-    found = weights_of(training.loss_gradients(spark, data_dir).toArrow(), "gradient")
+@result_of(training.loss_gradients)
+def test_gradients_of_the_stored_model(result, stored, examples):
+    found = weights_of(result, "gradient")
     assert_same_weights(found, brute_force.gradients(stored, examples))
 
 
-def test_one_adam_step_per_cycle(spark, data_dir, stored, cycles):
+@result_of(training.adam_training_steps)
+def test_one_adam_step_per_cycle(result, stored, cycles):
     expected, _ = brute_force.adam_steps(stored, cycles, BENCHMARK_ADAM)
-    assert_same_weights(weights_of(training.adam_training_steps(spark, data_dir).toArrow()), expected)
+    assert_same_weights(weights_of(result), expected)
 
 
-def test_penalized_steps(spark, data_dir, stored, cycles):
+@result_of(training.l2_penalized_training)
+def test_penalized_steps(result, stored, cycles):
     penalties = {"user": 1e-6, "item": 1e-6, "kernel_1": 1e-3, "kernel_2": 1e-3, "kernel_3": 1e-3}
     _, reports = brute_force.adam_steps(stored, cycles, BENCHMARK_ADAM, penalties)
     expected = [(cycle + 1, cycle, len(cycles[cycle].labels), *report) for cycle, report in enumerate(reports)]
-    np.testing.assert_allclose(rows_of(training.l2_penalized_training(spark, data_dir)), expected, rtol=1e-9)
+    np.testing.assert_allclose(sorted_rows(result), expected, rtol=1e-9)
 
 
-def test_a_resumed_run_equals_an_uninterrupted_one(spark, data_dir, stored, cycles):
+@result_of(training.resume_training)
+def test_a_resumed_run_equals_an_uninterrupted_one(result, stored, cycles):
     _, reports = brute_force.adam_steps(stored, cycles * 2, BENCHMARK_ADAM)
     expected = [(step + 1, step % len(cycles), step >= len(cycles), *report[:2]) for step, report in enumerate(reports)]
-    np.testing.assert_allclose(rows_of(training.resume_training(spark, data_dir)), expected, rtol=1e-9)
+    np.testing.assert_allclose(sorted_rows(result), expected, rtol=1e-9)
 
 
-def test_initial_weights_are_uniform_within_their_bounds(spark, data_dir, facts):
+@result_of(training.initial_weights)
+def test_initial_weights_are_uniform_within_their_bounds(result, facts):
     sizes = {"user": (facts.users, 16), "item": (facts.items, 16), "kernel_1": (16, 8), "kernel_2": (8, 4)}
     sizes |= {"kernel_3": (4, 2), "kernel_4": (10, 1)}
-    drawn = training.initial_weights(spark, data_dir).toArrow().to_pandas()
+    drawn = result.to_pandas()
     assert drawn[drawn.tensor.str.startswith("bias")][["bound", "weight"]].values.tolist() == [[0, 0]] * 15
     for name, size in sizes.items():
         rows = drawn[drawn.tensor == name]
@@ -99,8 +107,9 @@ def test_initial_weights_are_uniform_within_their_bounds(spark, data_dir, facts)
         assert abs((units**2).mean() - 1 / 3) < 1.5 / math.sqrt(len(rows))
 
 
-def test_the_published_copy_has_the_stored_numbers(spark, data_dir, stored):
-    tensors = training.publish_stored_model(spark, data_dir).collect()
+@result_of(training.publish_stored_model)
+def test_the_published_copy_has_the_stored_numbers(result, stored):
+    tensors = result.to_pylist()
     squares = {name: (tensor**2).sum() for name, tensor in stored.items()}
     assert {row["tensor"]: row["sum_squares"] for row in tensors} == pytest.approx(squares)
     assert {(row["status"], row["predict_columns"]) for row in tensors} == {("COMPLETED", "logit,score")}
@@ -108,21 +117,24 @@ def test_the_published_copy_has_the_stored_numbers(spark, data_dir, stored):
         assert row["mapped_ids"] == (row["weights"] // 16 if row["tensor"] in ("user", "item") else None)
 
 
-def test_training_on_purchases_learns(spark, data_dir, facts):
-    report = assert_sound_epochs(training.train_and_publish(spark, data_dir), 5, 5 * facts.positives)
+@result_of(training.train_and_publish)
+def test_training_on_purchases_learns(result, facts):
+    report = assert_sound_epochs(result, 5, 5 * facts.positives)
     assert report.hr.iloc[-1] >= 0.75 * facts.popularity_measures()[0]
 
 
-def test_the_wide_benchmark_model_learns(spark, data_dir, facts):
-    speed, hit_rate, loss = rows_of(training.accuracy_benchmark(spark, data_dir))
+@result_of(training.accuracy_benchmark)
+def test_the_wide_benchmark_model_learns(result, facts):
+    speed, hit_rate, loss = sorted_rows(result)
     assert (speed[0], hit_rate[0], loss[0]) == ("exp_per_second", "hr_at_10", "train_loss")
     assert (speed[2:], hit_rate[2:], loss[2:]) == ((None, None), (0.63, 0.64), (None, None))
     assert speed[1] > 0 and 0 < loss[1] < 0.5
     assert hit_rate[1] >= 0.75 * facts.popularity_measures()[0]
 
 
-def test_a_trained_model_lists_held_out_items(spark, data_dir, facts):
-    best = training.train_and_rank_holdouts(spark, data_dir).toArrow().sort_by("position").to_pandas()
+@result_of(training.train_and_rank_holdouts)
+def test_a_trained_model_lists_held_out_items(result, facts):
+    best = result.sort_by("position").to_pandas()
     listed = dict(list(best.groupby("user_id")))
     assert listed.keys() == set(facts.user_ids)
     for user_ix, user_id in enumerate(facts.user_ids):
@@ -133,8 +145,9 @@ def test_a_trained_model_lists_held_out_items(spark, data_dir, facts):
     assert best.is_holdout.sum() >= 0.5 * (facts.as_popular_as_holdout() <= 10).sum()
 
 
-def test_training_on_records_learns(spark, data_dir, stored, examples):
-    weights = weights_of(training.train_from_records(spark, data_dir).toArrow())
+@result_of(training.train_from_records)
+def test_training_on_records_learns(result, data_dir, stored, examples):
+    weights = weights_of(result)
     assert all(weights[name].shape == tensor.shape for name, tensor in stored.items())
     assert brute_force.mean_loss(weights, examples) < 0.5
     lists = run_sql(USABLE_LISTS, data_dir).to_pandas()
@@ -143,10 +156,10 @@ def test_training_on_records_learns(spark, data_dir, stored, examples):
     assert brute_force.hit_rate(brute_force.logits(weights, users, items)) >= 0.5 * brute_force.hit_rate(sold[items])
 
 
-def test_fine_tuning_lowers_the_expected_loss_and_leaves_other_users_alone(spark, data_dir, stored):
-    rows = training.fine_tune_stored_model(spark, data_dir).toArrow()
-    tuned = weights_of(rows)
-    assert_same_weights(weights_of(rows, "stored"), stored)
+@result_of(training.fine_tune_stored_model)
+def test_fine_tuning_lowers_the_expected_loss_and_leaves_other_users_alone(result, data_dir, stored):
+    tuned = weights_of(result)
+    assert_same_weights(weights_of(result, "stored"), stored)
     known = run_sql(KNOWN_POSITIVES, data_dir)
     is_positive = np.zeros((len(stored["user"]), len(stored["item"])), bool)
     is_positive[known["user_ix"], known["item_ix"]] = True
@@ -161,41 +174,46 @@ def test_fine_tuning_lowers_the_expected_loss_and_leaves_other_users_alone(spark
     assert expected_loss(tuned) < expected_loss(stored)
 
 
-def test_raw_events_become_answers(spark, small_data_dir):
-    facts = TicketFacts.of(small_data_dir)
+@result_of(serving.events_to_recommendations)
+def test_raw_events_become_answers(result, data_dir, facts):
     is_open = ~facts.is_positive
     is_open[np.arange(facts.users), facts.holdouts] = False
     for_users = {user_id: set(facts.item_ids[row]) for user_id, row in zip(facts.user_ids, is_open, strict=True)}
     for_items = {item_id: set(facts.user_ids[row]) for item_id, row in zip(facts.item_ids, is_open.T, strict=True)}
-    answers = serving.events_to_recommendations(spark, small_data_dir).toArrow().sort_by("position").to_pandas()
+    answers = result.sort_by("position").to_pandas()
     assert len(answers) and answers.score.between(0, 1).all()
-    for request in run_sql("FROM rec_requests", small_data_dir).to_pylist():
+    sold, offered = dict(zip(facts.item_ids, facts.is_positive.sum(axis=0), strict=True)), []
+    for request in run_sql("FROM rec_requests", data_dir).to_pylist():
         user_id, item_id = request["user_id"], request["item_id"]
         candidates = for_items.get(item_id, set()) if user_id is None else for_users.get(user_id, set())
         rows = answers[answers.request_id == request["request_id"]]
         assert rows.position.tolist() == list(range(1, 1 + min(request["num"] or 0, len(candidates))))
         assert len(set(rows.target) & candidates) == len(rows) and rows.score.is_monotonic_decreasing
+        if user_id is not None:
+            offered.extend(rows.target)
+    assert np.mean([sold[item_id] for item_id in offered]) > facts.positives / facts.items
 
 
-def test_a_written_data_set_can_be_trained_on(spark, small_data_dir):
-    report = training.train_from_written_dataset(spark, small_data_dir)
-    assert_sound_epochs(report, 3, 5 * TicketFacts.of(small_data_dir).positives)
+@result_of(training.train_from_written_dataset)
+def test_a_written_data_set_can_be_trained_on(result, facts):
+    report = assert_sound_epochs(result, 3, 5 * facts.positives)
+    assert report.hr.iloc[-1] >= 0.5 * facts.popularity_measures()[0]
 
 
-def test_ratings_files_can_be_trained_on(spark, small_data_dir):
+@result_of(training.train_from_rating_files)
+def test_ratings_files_can_be_trained_on(result, data_dir):
     pairs = f"SELECT count(DISTINCT (user_ix, item_ix)) FROM ({PREPARE_RATING_FILES}) WHERE NOT is_holdout"
-    report = training.train_from_rating_files(spark, small_data_dir)
-    assert_sound_epochs(report, 5, 5 * sql_row(pairs, small_data_dir)[0])
+    assert_sound_epochs(result, 5, 5 * sql_row(pairs, data_dir)[0])
 
 
-def test_a_supplied_pipeline_predicts_from_its_saved_copy(spark, small_data_dir):
-    predicted = training.fit_and_save_user_model(spark, small_data_dir).toArrow()
+@result_of(training.fit_and_save_user_model)
+def test_a_supplied_pipeline_predicts_from_its_saved_copy(result, data_dir):
     judged = """
         SELECT count(*), count(purchase_probability), avg(purchase_probability) FILTER (event = 'purchased-event'),
                avg(purchase_probability) FILTER (event <> 'purchased-event')
         FROM (SELECT DISTINCT event_id, event FROM app_events
               WHERE app_name = 'tickets' AND target_entity_type = 'item')
         LEFT JOIN predicted USING (event_id)"""
-    actions, predictions, of_purchases, of_others = sql_row(judged, small_data_dir, predicted=predicted)
-    assert actions == predictions == predicted.num_rows
+    actions, predictions, of_purchases, of_others = sql_row(judged, data_dir, predicted=result)
+    assert actions == predictions == result.num_rows
     assert of_purchases > of_others
