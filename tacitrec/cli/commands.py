@@ -10,7 +10,6 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from tacitrec.cli.options import DATASET, PURCHASES, SAMPLING, SHAPE, STREAMING, TRAINING, with_options
-from tacitrec.core.partitions import fill_cores
 from tacitrec.model.network import USER
 from tacitrec.model.weights import Model
 from tacitrec.operators import ranking
@@ -21,7 +20,7 @@ from tacitrec.plans.benchmark import BENCHMARK, run_benchmark, run_load_test
 from tacitrec.plans.epochs import TrainingSettings
 from tacitrec.sources import run_log, schemas
 from tacitrec.sources.model_store import ModelStore
-from tacitrec.sources.tables import read_checked, read_stream
+from tacitrec.sources.tables import read_checked, read_lists, read_stream
 from tacitrec.sources.text_files import read_lines
 from tacitrec.sources.versions import replace_table
 from tacitrec.streaming import events as event_streams
@@ -116,7 +115,7 @@ def models(spark: SparkSession, options: Namespace) -> DataFrame:
 @command("--model-folder", "--lists")
 def evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Evaluate the newest model on stored lists, and append the measures to the metric log."""
-    lists = fill_cores(read_checked(spark, options.lists, schemas.EVAL_RECORDS), "list_id")
+    lists = read_lists(spark, options.lists, schemas.EVAL_RECORDS)
     log = run_log.metric_log(spark, run_log.log_folder(options.model_folder))
     return evaluation.evaluate_stored_lists(_model(spark, options), lists, log)
 

@@ -11,6 +11,9 @@ from tacitrec.core.frames import flat_columns
 from tacitrec.core.scratch import Staged, stage
 from tacitrec.core.session import Limits
 
+# The room that a narrow row takes in a broadcast table, in numbers.
+ROW_VALUES = 8
+
 # Keys past this many of the most frequent ones each hold too small a share to slow a join down.
 _SALTED_KEYS = 100_000
 
@@ -25,7 +28,7 @@ def join_lookup(
     how: str = "inner",
     *,
     lookup_rows: int,
-    row_values: int = 8,
+    row_values: int = ROW_VALUES,
     costly_facts: bool = False,
 ) -> DataFrame:
     """Join many facts, whose keys may be skewed, with a table that has few rows per key.
@@ -49,6 +52,14 @@ def join_lookup(
     return _join_salted(facts, lookup, keys, how, frequent.table) if frequent.rows else facts.join(lookup, keys, how)
 
 
+def tighten_bound(lookup: DataFrame, at_most: int, row_values: int = ROW_VALUES) -> tuple[DataFrame, int]:
+    """A lookup and a bound on its rows. If the given one rules out a broadcast, the rows are written and counted."""
+    if at_most * row_values <= Limits.of(lookup.sparkSession).broadcast_values:
+        return lookup, at_most
+    staged = stage(lookup, "lookup")
+    return staged.table, staged.rows
+
+
 def _frequent_keys(keys: DataFrame, group_rows: int) -> Staged:
     """The hash of each key that has more rows than one task should take, and how many ways to split it."""
     per_task = min(group_rows, _SAMPLED_ROWS_PER_TASK)

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacitrec.core.joins import join_lookup
+from tacitrec.core.joins import join_lookup, tighten_bound
 from tacitrec.core.scratch import Staged, stage
 from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import quotient
@@ -50,8 +50,8 @@ def number_within(
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
         return table.withColumn(name, place.cast("bigint") - 1)
     numbered = number_rows(table, [*keys, *order_by], name)
-    firsts = numbered.table.groupBy(*keys).agg(F.min(name).alias("_first"))
-    joined = join_lookup(numbered.table, firsts, keys, lookup_rows=numbered.rows)
+    firsts, groups = tighten_bound(numbered.table.groupBy(*keys).agg(F.min(name).alias("_first")), numbered.rows)
+    joined = join_lookup(numbered.table, firsts, keys, lookup_rows=groups)
     return joined.selectExpr(*table.columns, f"{name} - _first AS {name}")
 
 

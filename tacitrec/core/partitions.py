@@ -28,15 +28,6 @@ def spread(table: DataFrame, keys: Sequence[str], work_rows: int) -> DataFrame:
     return table.repartition(task_count(table.sparkSession, work_rows), *keys)
 
 
-def fill_cores(scanned: DataFrame, key: str) -> DataFrame:
-    """Share out a freshly read table whose rows are each a lot of work, if it may lie in too few row groups.
-
-    A table with more splits than there are cores needs no shuffle, and one of a single split is not worth it.
-    """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, key) if 1 < scanned.rdd.getNumPartitions() <= cores else scanned
-
-
 def explode_range(table: DataFrame, name: str, start: int | str, stop: int | str, work_rows: int = 0) -> DataFrame:
     """One row per integer from ``start`` up to ``stop``, both SQL, without building the range as one array.
 

@@ -38,3 +38,17 @@ def slices(count: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` places, and at least one, that cover ``count`` places."""
     size = max(size, 1)
     return (slice(start, min(start + size, count)) for start in range(0, count, size))
+
+
+def rechunk(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of one to two times ``size`` bytes; the last may be smaller."""
+    pending, pending_bytes = [], 0
+    for batch in batches:
+        for part in slices(batch.num_rows, batch.num_rows * size // max(batch.nbytes, 1)):
+            pending.append(batch[part])
+            pending_bytes += pending[-1].nbytes
+            if pending_bytes >= size:
+                yield pa.Table.from_batches(pending)
+                pending, pending_bytes = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)

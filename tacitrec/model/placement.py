@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tacitrec.core.partitions import task_count
 from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import ceil_div
-from tacitrec.functions.arrow import to_array, to_matrix
+from tacitrec.functions.arrow import rechunk, to_array, to_matrix
 from tacitrec.model.network import ITEM, SIDES, Network
 from tacitrec.model.weights import Model, ModelSize, network_of, split_tensors
 
-# Arrow batches are merged up to this size, so that a kernel combines more rows before it emits anything.
-_MERGED_BYTES = 1 << 23
+# A kernel gets about this much at a time: enough rows to combine, yet little enough for its intermediate arrays.
+_KERNEL_BYTES = 1 << 22
 
 # Tiles are hashed to tasks, which evens out only if each task gets several.
 _FEWEST_TILES_PER_TASK = 8
@@ -104,7 +104,7 @@ class Placement:
             return kernel(table, network, sent | {side: Vectors(*held) for side, held in shared.value.items()})
 
         def run_on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _merged(batches):
+            for table in rechunk(batches, _KERNEL_BYTES):
                 yield from run(table, {}).to_batches()
 
         def run_on_tile(table: pa.Table, weights: pa.Table) -> pa.Table:
@@ -143,15 +143,3 @@ def broadcast_vectors(spark: SparkSession, vectors: Mapping[str, Vectors], preci
 
 def _index_column(rows: DataFrame, side: str) -> str:
     return f"{side}_ix" if f"{side}_ix" in rows.columns else f"explode({side}_ixs)"
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending, size = [], 0
-    for batch in batches:
-        pending.append(batch)
-        size += batch.nbytes
-        if size >= _MERGED_BYTES:
-            yield pa.Table.from_batches(pending)
-            pending, size = [], 0
-    if pending:
-        yield pa.Table.from_batches(pending)

@@ -12,8 +12,6 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +30,8 @@ from tacitrec.operators.ranking import BEST_TARGETS, as_recommendations, best_in
 from tacitrec.operators.tiles import Matchup
 
 _CALIBRATION_USERS = 256
-_CLUSTERING_PASSES = 4
+_CLUSTERING_PASSES = 2
+_CHUNK_PAIRS = 1 << 18
 _MOST_CELLS = 1 << 14
 
 # Picking and returning a user's best of one cell costs about as much as scoring this many pairs.
@@ -73,10 +72,30 @@ def recommend_approximately(
 
 
 def _cluster(items: DataFrame, cells: int, seed: int) -> tuple[np.ndarray, DataFrame]:
-    """The centres of the cells, and the items with their ``cell``."""
-    points = items.withColumn("features", array_to_vector("vec"))
-    means = KMeans(k=cells, initMode="random", maxIter=_CLUSTERING_PASSES, seed=seed, predictionCol="cell").fit(points)
-    return np.array(means.clusterCenters()), stage(means.transform(points).drop("features"), "cells").table
+    """The centres of the cells, and the items with their ``cell``, after a few passes of k-means.
+
+    Spark ML's k-means holds the distances between all pairs of centres, which is too much for this many.
+    """
+    centres = to_matrix(items.orderBy(random_key(seed, "centres", "target")).limit(cells).toArrow()["vec"])
+    mean = F.expr(f"array({', '.join(f'avg(vec[{place}])' for place in range(centres.shape[1]))}) AS vec")
+    for _ in range(_CLUSTERING_PASSES):
+        moved = items.withColumn("cell", _nearest_cell(centres)).groupBy("cell").agg(mean)
+        centres = to_matrix(moved.toArrow().sort_by("cell")["vec"])
+    return centres, stage(items.withColumn("cell", _nearest_cell(centres)), "cells").table
+
+
+def _nearest_cell(centres: np.ndarray) -> Column:
+    """The cell whose centre is nearest to the item's ``vec``."""
+
+    @F.arrow_udf("int")
+    def nearest_cell(vectors: pa.Array) -> pa.Array:
+        items, half_squares = to_matrix(vectors), np.square(centres).sum(axis=1) / 2
+        nearest = np.empty(len(items), np.int32)
+        for part in slices(len(items), _CHUNK_PAIRS // len(centres)):
+            nearest[part] = (half_squares - items[part] @ centres.T).argmin(axis=1)
+        return pa.array(nearest)
+
+    return nearest_cell("vec")
 
 
 def _best_cells(network: Network, centres: np.ndarray, count: int) -> Column:
@@ -86,7 +105,7 @@ def _best_cells(network: Network, centres: np.ndarray, count: int) -> Column:
     def best_cells(vectors: pa.Array) -> pa.Array:
         users, cells = network.project(USER, to_matrix(vectors)), network.project(ITEM, centres)
         best = np.empty((len(vectors), count), np.int32)
-        for part in slices(len(vectors), (1 << 20) // len(centres)):
+        for part in slices(len(vectors), _CHUNK_PAIRS // len(centres)):
             best[part] = np.argsort(-network.grid_logits(users.part(part), cells), axis=1)[:, :count]
         return to_lists(best)
 

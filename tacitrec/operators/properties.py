@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.core.joins import join_lookup
+from tacitrec.core.joins import join_lookup, tighten_bound
 from tacitrec.core.scratch import stage
 
 SET, UNSET, DELETE = "$set", "$unset", "$delete"
@@ -26,7 +26,7 @@ EDIT_SCHEMA = (
 )
 
 # The room that an entity's two texts take in a broadcast table, in numbers.
-ENTITY_VALUES = 16
+_ENTITY_VALUES = 16
 
 
 def latest_edits(events: DataFrame) -> DataFrame:
@@ -54,11 +54,17 @@ def latest_edits(events: DataFrame) -> DataFrame:
     )
 
 
+def join_entities(rows: DataFrame, entities: DataFrame, how: str, at_most: int) -> DataFrame:
+    """Join rows, of which one entity may have very many, with a table of ``at_most`` so many entities."""
+    entities, count = tighten_bound(entities, at_most, _ENTITY_VALUES)
+    return join_lookup(rows, entities, ENTITY, how, lookup_rows=count, row_values=_ENTITY_VALUES)
+
+
 def judge_keys(edits: DataFrame, entities: int) -> DataFrame:
     """Every key in the latest edits of at most ``entities`` entities, with ``is_live`` if it remains."""
     deletes = edits.where(F.col("scope") == DELETE).select(*ENTITY, F.col("stamp").alias("deleted"))
     keys = edits.where(F.col("scope") == KEY_SCOPE)
-    return join_lookup(keys, deletes, ENTITY, "left", lookup_rows=entities, row_values=ENTITY_VALUES).select(
+    return join_entities(keys, deletes, "left", entities).select(
         *ENTITY,
         "name",
         "value",
@@ -75,7 +81,7 @@ def fold_properties(events: DataFrame, required: Sequence[str] = ()) -> DataFram
         return live
     found = live.where(F.col("name").isin(*required)).groupBy(*ENTITY).count()
     complete = found.where(F.col("count") == len(set(required)))
-    return join_lookup(live, complete, ENTITY, "left_semi", lookup_rows=edits.rows, row_values=ENTITY_VALUES)
+    return join_entities(live, complete, "left_semi", edits.rows)
 
 
 def fold_entities(events: DataFrame, names: Sequence[str], required: Sequence[str] = ()) -> DataFrame:

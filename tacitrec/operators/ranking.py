@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tacitrec.core.joins import join_lookup
+from tacitrec.core.joins import ROW_VALUES, join_lookup
 from tacitrec.core.numbering import number_within
 from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import ceil_div
@@ -119,7 +119,7 @@ def rank_in_catalog(model: Model, holdouts: DataFrame, purchases: DataFrame) ->
         model.items.table.selectExpr("item_id", "vec AS item_vec"),
         "item_id",
         lookup_rows=model.items.rows,
-        row_values=model.network.shape.width + 8,
+        row_values=model.network.shape.width + ROW_VALUES,
     )
     counts = replace(matchup, subjects=matchup.subjects.join(held_out, "subject")).map_grid(
         _count_rivals, "user_id bigint, item_id bigint, rivals bigint, position bigint"

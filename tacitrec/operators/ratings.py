@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.core.joins import join_lookup
+from tacitrec.core.joins import join_lookup, tighten_bound
 from tacitrec.core.numbering import number_rows
 from tacitrec.core.scratch import stage
 from tacitrec.operators.events import PAIR
@@ -95,7 +95,8 @@ def index_and_split(rows: DataFrame, min_rows: int, first_seen: str, recency: Se
     """
     staged = stage(rows, "interactions", fingerprint=f"bit_xor(xxhash64({min_rows}, {', '.join(rows.columns)}))")
     active = _active_users(staged.table, min_rows, first_seen, recency)
-    kept = join_lookup(staged.table, active, "user_id", "left_semi", lookup_rows=staged.rows // max(min_rows, 1))
+    active, most_users = tighten_bound(active, staged.rows // max(min_rows, 1))
+    kept = join_lookup(staged.table, active, "user_id", "left_semi", lookup_rows=most_users)
     first_seen_items = kept.groupBy(F.expr("item_id AS id")).agg(F.expr(f"min({first_seen}) AS first_seen"))
 
     # One sort indexes both sides: users come first, and items, which have no count of rows, follow them.

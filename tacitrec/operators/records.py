@@ -98,10 +98,11 @@ class StoredCycles:
 
 def duplicate_slots(lists: DataFrame) -> DataFrame:
     """The negatives of whole lists that repeat the positive or an earlier slot, with the slot that counts."""
+    # A plain explode would make Spark compute the lists a second time, to filter out empty ones.
     return (
         whole_lists(lists)
         .withColumn("kept_slots", kept_slots("item_ixs"))
-        .selectExpr("*", "posexplode(kept_slots) AS (slot, kept_slot)")
+        .selectExpr("*", "posexplode_outer(kept_slots) AS (slot, kept_slot)")
         .where("slot != kept_slot")
         .selectExpr("list_id", "slot", "item_ixs[slot] AS item_ix", "kept_slot")
     )

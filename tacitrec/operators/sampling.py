@@ -61,7 +61,7 @@ def shuffled_elements(
     slots = _per_slot(pages.numbered, pages.positive_count, epochs, negatives).withColumnRenamed("items", "item_ixs")
     return (
         _with_positions(slots, pages.positive_count, negatives, seed)
-        .selectExpr("*", "posexplode(positions) AS (place, position)")
+        .selectExpr("*", "posexplode_outer(positions) AS (place, position)")
         .selectExpr("epoch", "first_element + place AS element", "user_ix", _LABEL, "position")
     )
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.core.joins import join_lookup
+from tacitrec.core.joins import ROW_VALUES, join_lookup
 from tacitrec.functions.arrow import to_array, to_matrix
 from tacitrec.functions.measures import sigmoid
 from tacitrec.model.network import Network
@@ -53,7 +53,7 @@ def masked_lookup(rows: DataFrame, side: VectorTable, width: int, weight: str) -
     A weight of 0 or null, and an index without a vector, give ``width`` zeros.
     """
     vectors = side.table.select(side.ix, "vec")
-    joined = join_lookup(rows, vectors, side.ix, "left", lookup_rows=side.rows, row_values=width + 8)
+    joined = join_lookup(rows, vectors, side.ix, "left", lookup_rows=side.rows, row_values=width + ROW_VALUES)
     kind = dict(vectors.dtypes)["vec"]
     weighted = ", ".join(f"vec[{place}] * _weight" for place in range(width))
     vec = f"""CASE WHEN vec IS NULL OR _weight = 0 THEN CAST(array_repeat(0, {width}) AS {kind})
@@ -81,7 +81,7 @@ def coverage_by_day(purchases: DataFrame, users: VectorTable, items: VectorTable
 
 
 def _with_vectors(pairs: DataFrame, model: Model) -> DataFrame:
-    size = model.network.shape.width + 8
+    size = model.network.shape.width + ROW_VALUES
     for side in sorted((model.users, model.items), key=lambda side: -side.rows):
         vectors = side.table.selectExpr(side.id, f"{side.ix} AS {side.name}_index", f"vec AS {side.name}_vec")
         pairs = join_lookup(pairs, vectors, side.id, "left", lookup_rows=side.rows, row_values=size, costly_facts=True)

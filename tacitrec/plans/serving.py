@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.core.joins import join_lookup
+from tacitrec.core.joins import ROW_VALUES, join_lookup
 from tacitrec.core.scratch import stage
 from tacitrec.functions.measures import TOP_K
 from tacitrec.model.network import ITEM
@@ -82,7 +82,7 @@ def recommend_listed(
         listed.table.select("item_id", "properties"),
         "item_id",
         lookup_rows=listed.rows,
-        row_values=8 + listed.measures["longest"] // 8,
+        row_values=ROW_VALUES + listed.measures["longest"] // 8,
         costly_facts=True,
     )
     return described.select(*best.columns, "properties.*")

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacitrec.core.partitions import fill_cores
 from tacitrec.core.scratch import scratch_folder
 from tacitrec.core.session import side_by_side
 from tacitrec.model.network import SIDES
 from tacitrec.model.weights import Model, VectorTable
 from tacitrec.operators.events import PurchaseRule, find_purchases
 from tacitrec.operators.ratings import Ratings, build_ratings
-from tacitrec.sources.tables import read_table
+from tacitrec.sources import schemas
+from tacitrec.sources.tables import read_lists, read_table, table_path
 
 TICKETS = PurchaseRule("tickets")
 SNACKS = PurchaseRule("snacks")
@@ -39,12 +39,12 @@ def ratings(spark: SparkSession, data_dir: str, rule: PurchaseRule = TICKETS) ->
 
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-batched training records."""
-    return fill_cores(read_table(spark, data_dir, "train_records"), "record_id")
+    return read_lists(spark, table_path(data_dir, "train_records"), schemas.TRAIN_RECORDS)
 
 
 def stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation lists that go with the training records."""
-    return fill_cores(read_table(spark, data_dir, "eval_records"), "list_id")
+    return read_lists(spark, table_path(data_dir, "eval_records"), schemas.EVAL_RECORDS)
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> Model:

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tacitrec.core import files
 from tacitrec.sources import schemas
 
+_TINY_BYTES = 4 << 20
+_SPLIT_BYTES = 128 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -28,6 +31,17 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return table.select(StructType.fromDDL(schema).fieldNames())
 
 
+def read_lists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files whose rows hold long lists, with an id in their first column.
+
+    So few rows may all lie in one row group, which one task reads. Unless the files are tiny or have enough
+    splits for every core anyway, their rows are therefore dealt out to all cores.
+    """
+    table, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
+    is_lopsided = _TINY_BYTES < (files.total_bytes(spark, path) or 0) < cores * _SPLIT_BYTES
+    return table.repartition(cores, table.columns[0]) if is_lopsided else table
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, or one file, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)

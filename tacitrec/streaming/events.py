@@ -12,7 +12,7 @@ from tacitrec.core.arrivals import first_arrivals
 from tacitrec.core.frames import small_table
 from tacitrec.core.joins import join_lookup
 from tacitrec.operators.events import PAIR, PurchaseRule, find_events, find_purchases
-from tacitrec.operators.properties import EDIT_KEYS, EDIT_SCHEMA, ENTITY, ENTITY_VALUES, judge_keys, latest_edits
+from tacitrec.operators.properties import EDIT_KEYS, EDIT_SCHEMA, ENTITY, join_entities, judge_keys, latest_edits
 from tacitrec.operators.ratings import MIN_ITEMS
 from tacitrec.sources import schemas
 from tacitrec.sources.keyed_table import KeyedTable
@@ -42,7 +42,7 @@ def land_events(events: DataFrame, folder: str, interval: str | None = None) ->
         if touched := _existing_folders(batch, path):
             stored = spark.read.schema("event_id bigint").parquet(*touched)
             repeated = join_lookup(stored, batch, "event_id", "left_semi", lookup_rows=rows)
-            new = join_lookup(new, repeated, "event_id", "left_anti", lookup_rows=rows)
+            new = new.join(repeated, "event_id", "left_anti")
         new.hint("rebalance", *EVENT_FOLDERS).write.parquet(path, mode="append", partitionBy=EVENT_FOLDERS)
 
     # Any text can be an app name, so its folder takes a safe form of it and the name itself stays a column.
@@ -91,8 +91,7 @@ def keep_properties(events: DataFrame, app_name: str, folder: str, interval: str
 
     def apply_edits(changed: DataFrame, rows: int, _: int) -> None:
         edits.upsert(changed)
-        entities = changed.select(ENTITY).distinct()
-        touched = join_lookup(edits.read(), entities, ENTITY, "left_semi", lookup_rows=rows, row_values=ENTITY_VALUES)
+        touched = join_entities(edits.read(), changed.select(ENTITY).distinct(), "left_semi", rows)
         properties.upsert(judge_keys(touched, rows), delete_if="NOT is_live")
 
     changes = latest_edits(find_events(events, app_name))
