@@ -29,7 +29,7 @@ def join_lookup(
     *,
     lookup_rows: int,
     row_values: int = ROW_VALUES,
-    costly_facts: bool = False,
+    raw_facts: bool = False,
 ) -> DataFrame:
     """Join many facts, whose keys may be skewed, with a table that has few rows per key.
 
@@ -40,16 +40,18 @@ def join_lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         lookup_rows: the lookup's row count, or an upper bound of it.
         row_values: the room that one of its rows takes, in numbers.
-        costly_facts: write the facts to scratch rather than computing them for both passes.
+        raw_facts: the facts are costly to compute, or may hold very many equal rows. They are then written to
+            scratch once for both passes, each with a number by which even equal rows can be spread.
     """
     keys = [on] if isinstance(on, str) else list(on)
     limits = Limits.of(facts.sparkSession)
     if lookup_rows * row_values <= limits.broadcast_values:
         return facts.join(F.broadcast(lookup), keys, how)
-    if costly_facts:
-        facts = stage(facts, "facts").table
+    if raw_facts:
+        facts = stage(facts.withColumn("_fact_no", F.monotonically_increasing_id()), "facts").table
     frequent = _frequent_keys(facts.select(keys), limits.group_rows)
-    return _join_salted(facts, lookup, keys, how, frequent.table) if frequent.rows else facts.join(lookup, keys, how)
+    joined = _join_salted(facts, lookup, keys, how, frequent.table) if frequent.rows else facts.join(lookup, keys, how)
+    return joined.drop("_fact_no")
 
 
 def tighten_bound(lookup: DataFrame, at_most: int, row_values: int = ROW_VALUES) -> tuple[DataFrame, int]:

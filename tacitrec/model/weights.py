@@ -183,7 +183,7 @@ def known_pairs(pairs: DataFrame, users: VectorTable, items: VectorTable) -> Dat
     """The rows whose ``user_id`` and ``item_id`` are both in a model."""
     for side in sorted((users, items), key=lambda side: side.rows):
         ids = side.table.select(side.id)
-        pairs = join_lookup(pairs, ids, side.id, "left_semi", lookup_rows=side.rows, costly_facts=True)
+        pairs = join_lookup(pairs, ids, side.id, "left_semi", lookup_rows=side.rows, raw_facts=True)
     return pairs
 
 

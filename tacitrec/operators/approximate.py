@@ -32,6 +32,8 @@ from tacitrec.operators.tiles import Matchup
 _CALIBRATION_USERS = 256
 _CLUSTERING_PASSES = 2
 _CHUNK_PAIRS = 1 << 18
+
+# Every task gets all centres. Beyond this many, cells grow instead.
 _MOST_CELLS = 1 << 14
 
 # Picking and returning a user's best of one cell costs about as much as scoring this many pairs.

@@ -188,7 +188,7 @@ def _from_both_ends(pairs: DataFrame) -> DataFrame:
 
 def _links_of(subjects: DataFrame, count: int, pairs: DataFrame) -> DataFrame:
     """The pairs seen from those of their ends that are among at most ``count`` subjects, in one pass."""
-    return join_lookup(_from_both_ends(pairs), subjects, SUBJECT, "left_semi", lookup_rows=count, costly_facts=True)
+    return join_lookup(_from_both_ends(pairs), subjects, SUBJECT, "left_semi", lookup_rows=count, raw_facts=True)
 
 
 def _asked_links(routed: Routed, pairs: DataFrame, model: Model) -> DataFrame:

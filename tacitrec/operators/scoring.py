@@ -84,7 +84,7 @@ def _with_vectors(pairs: DataFrame, model: Model) -> DataFrame:
     size = model.network.shape.width + ROW_VALUES
     for side in sorted((model.users, model.items), key=lambda side: -side.rows):
         vectors = side.table.selectExpr(side.id, f"{side.ix} AS {side.name}_index", f"vec AS {side.name}_vec")
-        pairs = join_lookup(pairs, vectors, side.id, "left", lookup_rows=side.rows, row_values=size, costly_facts=True)
+        pairs = join_lookup(pairs, vectors, side.id, "left", lookup_rows=side.rows, row_values=size, raw_facts=True)
     return pairs
 
 

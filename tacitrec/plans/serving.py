@@ -83,6 +83,6 @@ def recommend_listed(
         "item_id",
         lookup_rows=listed.rows,
         row_values=ROW_VALUES + listed.measures["longest"] // 8,
-        costly_facts=True,
+        raw_facts=True,
     )
     return described.select(*best.columns, "properties.*")

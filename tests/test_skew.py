@@ -26,13 +26,14 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(facts, lookup, how, tight_limits):
-    salted = join_lookup(facts, lookup, "key", how, lookup_rows=50, costly_facts=how == "left")
+    salted = join_lookup(facts, lookup, "key", how, lookup_rows=50, raw_facts=how == "left")
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(facts, lookup, tight_limits):
-    joined = join_lookup(facts, lookup, "key", lookup_rows=50).select("key", F.spark_partition_id())
-    rows_per_task = Counter(task for key, task in joined.collect() if key == 0)
+@pytest.mark.parametrize("are_copies", [False, True])
+def test_a_hot_key_is_spread_over_the_tasks(facts, lookup, are_copies, tight_limits):
+    joined = join_lookup(facts.drop("id") if are_copies else facts, lookup, "key", lookup_rows=50, raw_facts=are_copies)
+    rows_per_task = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0)
     assert rows_per_task.total() == 200 and max(rows_per_task.values()) < 160
 
 
