@@ -11,7 +11,7 @@ from tacitrec.core.session import Limits
 from tacitrec.functions.arithmetic import ceil_div, next_multiple
 
 # Below the first number of rows a task costs more than it saves; the second is what one should hold.
-_FEWEST_TASK_ROWS = 1 << 15
+_FEWEST_TASK_ROWS = 1 << 17
 _MOST_TASK_ROWS = 1 << 22
 _MOST_TASKS = 1 << 17
 

@@ -148,6 +148,8 @@ def fit_on_app_events(
 ) -> DataFrame:
     """Fit any Spark ML estimator on all events of an app, save it, and predict for them from the saved copy."""
     app_events = find_events(events, app_name)
+    if app_events.isEmpty():
+        raise ValueError(f"the app {app_name!r} has no events to fit on")
     pipeline = estimator if isinstance(estimator, Pipeline) else Pipeline(stages=[estimator])
     return store.predict(store.save(pipeline.fit(app_events), predict_columns), app_events, ["event_id"])
 

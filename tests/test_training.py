@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 
 from tacitrec.functions.measures import reaches
 from tacitrec.model.optimizer import Adam, Penalties, UpdateRule
@@ -19,7 +20,18 @@ from tacitrec.sources.model_store import ModelStore
 from tacitrec.sources.versions import Version
 from tests import brute_force
 from tests.brute_force import assert_same_weights
-from tests.builders import ITEM_BASE, SMALL_SHAPE, USER_BASE, at, model_of, random_weights, rows_of, table
+from tests.builders import (
+    ITEM_BASE,
+    SMALL_SHAPE,
+    USER_BASE,
+    at,
+    event,
+    event_table,
+    model_of,
+    random_weights,
+    rows_of,
+    table,
+)
 
 SETTINGS = TrainingSettings(SMALL_SHAPE, epochs=2, hr_threshold=None, batch_size=64, rule=UpdateRule(Adam(0.05)))
 INTERACTIONS = "user_id bigint, item_id bigint, ts timestamp_ntz"
@@ -142,6 +154,12 @@ def test_without_ratings_no_epoch_runs(spark, folder):
     assert trained.history == [] and statuses(spark, folder) == ["running", "success"]
 
 
+def test_an_app_without_events_cannot_be_fitted_on(spark, folder):
+    events, store = event_table(spark, [event(1)]), ModelStore(spark, folder)
+    with pytest.raises(ValueError, match="no events"):
+        training.fit_on_app_events(events, "snacks", Pipeline(stages=[]), ["prediction"], store)
+
+
 def test_batches_grow_only_where_an_epoch_would_take_too_many_steps():
     settings = TrainingSettings(batch_size=100, max_steps_per_epoch=10)
     assert [settings.step_size(size) for size in (5, 1000, 1001, 10**12)] == [100, 100, 101, 10**11]
