@@ -200,7 +200,7 @@ def _best_unlinked(routed: Routed, links: DataFrame, model: Model) -> DataFrame:
 
     def ranked(side: str) -> DataFrame:
         of_side = f"subject_type = '{side}'"
-        whole_side = Matchup.of(model, side, links.where(of_side).select("subject", "target"))
+        whole_side = Matchup.of(model, side, links.where(of_side))
         count = min(routed.answerable[side], whole_side.subject_count)
         nums = routed.subjects.where(of_side).select("subject", "num")
         subjects = join_lookup(whole_side.subjects, nums, "subject", lookup_rows=count)

@@ -94,16 +94,16 @@ class Matchup:
 
     @classmethod
     def of(cls, model: Model, subject_side: str, links: DataFrame) -> Matchup:
-        """All of one side against all of the other."""
+        """All of one side against all of the other. All ids get one type, since their hash depends on it."""
         own, other = model.facing(subject_side)
         return cls(
             network=model.network,
             subject_side=subject_side,
-            subjects=own.table.selectExpr(f"{own.id} AS subject", "vec"),
+            subjects=own.table.selectExpr(f"bigint({own.id}) AS subject", "vec"),
             subject_count=own.rows,
-            targets=other.table.selectExpr(f"{other.id} AS target", f"{other.ix} AS target_ix", "vec"),
+            targets=other.table.selectExpr(f"bigint({other.id}) AS target", f"{other.ix} AS target_ix", "vec"),
             target_count=other.rows,
-            links=links,
+            links=links.selectExpr("bigint(subject) AS subject", "bigint(target) AS target"),
         )
 
     @classmethod

@@ -73,6 +73,12 @@ def test_everyone_gets_their_best_unbought_targets(model, purchases, tight_limit
     assert rows_of(recommend(model, purchases, "item", num=2)) == for_items
 
 
+def test_purchases_with_narrower_ids_still_hide_their_items(model, purchases, tight_limits):
+    narrow = purchases.selectExpr("int(user_id) AS user_id", "int(item_id) AS item_id")
+    expected = [(user, *row[:3]) for user in USERS for row in best(user, None, 3)]
+    assert rows_of(recommend(model, narrow, num=3)) == expected
+
+
 def test_the_approximate_search_is_exact_at_full_recall(model, purchases, tight_limits):
     exact = [(user, *row[:3]) for user in USERS for row in best(user, None, 3)]
     assert rows_of(recommend_approximately(model, purchases, num=3, recall=1.0)) == exact
