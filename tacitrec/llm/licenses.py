@@ -126,7 +126,8 @@ def _best_matches(listed: DataFrame, notices: Mapping[str, Sequence[str]], least
     )
     matched = Lookup.of(cosines.where(F.col("similarity") >= least_similarity), "cosines")
     order = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")
-    best = matched.onto(parts.select("notice", "key").distinct(), "key").groupBy("notice").agg(F.min(order).alias("best"))
+    by_notice = matched.onto(parts.select("notice", "key").distinct(), "key").groupBy("notice")
+    best = by_notice.agg(F.min(order).alias("best"))
     return best.select("notice", "best.license", "best.similarity")
 
 
@@ -134,7 +135,8 @@ def _inherited(own: DataFrame) -> Lookup:
     """For each ``directory`` at or below one with a recognised licence file: the nearest such file and its licence."""
     choice = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity", "path")
     declaring = own.where("is_license_file AND license IS NOT NULL").groupBy(F.col("directory").alias("ancestor"))
-    declared = declaring.agg(F.min(choice).alias("file")).select("ancestor", "file.license", "file.similarity", "file.path")
+    declared = declaring.agg(F.min(choice).alias("file"))
+    declared = declared.select("ancestor", "file.license", "file.similarity", "file.path")
     directories = own.select("directory").where("directory IS NOT NULL").distinct()
     ancestry = directories.selectExpr("directory", "explode(sequence(0, regexp_count(directory, '/'))) AS depth")
     ancestry = ancestry.selectExpr("*", "if(depth = 0, '', substring_index(directory, '/', depth) || '/') AS ancestor")

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from tacitrec.functions.arrow import to_array
 
-# One row per page. A leaf's targets are ids; an inner page's are the pages below its routing vectors. Page 0 is the root.
+# One row per page, the root first. A leaf's targets are ids; an inner page's are the pages below its routing vectors.
 PAGES = pa.schema(
     {
         "page": pa.int32(),
@@ -33,7 +33,7 @@ _MARGIN = 1e-6
 
 
 def build_pages(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> pa.Table:
-    """Bulk-load a tree: sample routing vectors, give each vector to the nearest, and go on until a group fits a page."""
+    """Bulk-load a tree: sample routing vectors, give each vector to the nearest, and go on until a group fits."""
     points = vectors.astype(np.float64)
     squares = np.square(points).sum(axis=1)
     top = squares.max()

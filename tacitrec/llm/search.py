@@ -97,7 +97,7 @@ class VectorIndex:
         exclude_own_id: bool = False,
         block_rows: int = 1 << 12,
     ) -> DataFrame:
-        """Each query's ``k`` highest scores, ties to the smaller id: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
+        """Each query's ``k`` best, ties to the smaller id: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Different queries under one id share one ranking.
         """

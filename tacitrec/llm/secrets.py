@@ -45,7 +45,9 @@ DICTIONARY = (
 _SECRET_NAMES = r"pass(?:word|wd|phrase)?|pwd|secret|token|credentials?|bearer|authorization|auth|key"
 _HARMLESS_NAMES = r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|guid|id|integrity|version|public[_ ]key"
 # The prefixes with which well-known services start their credentials.
-_SERVICE_PREFIX = r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|sk-|AIza|eyJ|-----BEGIN)"
+_SERVICE_PREFIX = (
+    r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|sk-|AIza|eyJ|-----BEGIN)"
+)
 _CONTEXT_CHARACTERS = 40
 
 
@@ -115,7 +117,7 @@ class SecretScanner:
         """
         rows = documents.select(id_column, text_column, path_column).toDF("id", "text", "path")
         scored = self._scored(rows.withColumn("content", F.xxhash64("text", "path")))
-        measured = "transform(candidates, (c, i) -> struct(length(gaps[i]) AS gap, length(c) AS length, scores[i] score))"
+        measured = "transform(candidates, (c, i) -> struct(length(gaps[i]) gap, length(c) length, scores[i] score))"
         # An outer explode keeps Spark from adding a filter that would run the search a second time.
         found = scored.selectExpr("id", "content", f"posexplode_outer({measured}) AS (place, found)")
         found = found.where("place IS NOT NULL").select("id", "content", "place", "found.*").distinct()

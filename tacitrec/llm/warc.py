@@ -82,7 +82,7 @@ def write_archive(
     html_column: str = "html",
     captured_at: datetime | None = None,
 ) -> None:
-    """Write one record per row into a new archive. Of equal payloads, the largest id is the response; others revisit it.
+    """Write one record per row into a new archive. Of equal payloads, the largest id's is stored; others revisit it.
 
     A null html is an empty payload, a null url is ``about:blank``, and characters that a URL cannot hold are
     percent-encoded. A null id is the smallest; ties between ids go to the greater record id. Wholly repeated rows give
