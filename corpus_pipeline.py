@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, repeats included: ``doc_id``, ``lang``, ``source``, ``ids`` and ``n_tokens``, 0 for a null text."""
+    """For every row, even a repeated one: ``doc_id``, ``lang``, ``source``, ``ids`` and ``n_tokens``, 0 for null."""
     encoded = docs.select("doc_id", "lang", "source", multilingual_tokenizer(spark).encode("text").alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
