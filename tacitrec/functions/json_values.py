@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,6 +23,8 @@ _MEMBER_TYPE = pa.struct(
     ]
 )
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_VARIANT_TYPES = {"boolean": "^BOOLEAN", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 _INTEGER = re.compile(r"-?[0-9]{1,19}")
 _SEPARATORS = re.compile(r"[ \t\r\n,:]*")
 _STRING_OR_SPACE = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*")|[ \t\r\n]+')
@@ -35,7 +36,7 @@ def json_number(text: str) -> Column:
     return F.when(F.col(text).rlike(_NUMBER), finite(F.col(text).try_cast("double")))
 
 
-def typed_members(text: Column | str, only: Sequence[str] | None = None) -> Column:
+def typed_members(text: Column | str) -> Column:
     """The top-level members of a JSON object, ordered by name and tagged by type.
 
     The result is null unless the text is exactly one valid object. Of a repeated name the last counts.
@@ -45,33 +46,44 @@ def typed_members(text: Column | str, only: Sequence[str] | None = None) -> Colu
     * ``bool_value`` as ``True`` or ``False``;
     * ``string_value`` for a string, for null as ``None``, and for an array or object as its compact text.
 
-    Spark's own JSON functions cannot tell ``1`` from ``"1"`` or ``1e0`` and overlook text after the
-    object, so this runs in Python.
+    Spark's own JSON functions cannot give nested text as it was written, so this runs in Python. For members whose
+    names are known, :func:`named_members` does not.
     """
 
     @F.arrow_udf(f"array<{MEMBER_SCHEMA}>")
     def read_members(texts: pa.Array) -> pa.Array:
-        return pa.array([_members(text, only) for text in texts.to_pylist()], pa.list_(_MEMBER_TYPE))
+        return pa.array([_members(text) for text in texts.to_pylist()], pa.list_(_MEMBER_TYPE))
 
     return read_members(text)
 
 
-def member(members: str, name: str) -> Column:
-    """One member out of :func:`typed_members`, or null."""
-    return F.get(F.filter(members, lambda entry: entry["name"] == name), 0)
+def named_members(text: str, *names: str) -> Column:
+    """A struct of the named top-level members as variants; null unless the text is exactly one valid JSON object.
+
+    Of a repeated name the last counts. The parser would overlook text after the object, so a second object with the
+    text's own hash is put behind it, and has to be found right there.
+    """
+    seal = F.xxhash64(text)
+    members = ", ".join(f"`{name}`: variant" for name in names)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    objects = F.from_json(sealed, f"array<struct<{members}, _seal: bigint>>", _STRICT_JSON)
+    checked = F.transform(
+        F.array(objects), lambda both: F.when((F.size(both) == 2) & (F.get(both, 1)["_seal"] == seal), F.get(both, 0))
+    )
+    return checked[0]
 
 
-def member_number(members: str, name: str) -> Column:
-    """A member's value as a double if it is a JSON number, else null."""
-    found = member(members, name)
-    return F.coalesce(found["float_value"], found["long_value"].cast("double"))
+def variant_value(variant: str, kind: str) -> Column:
+    """A variant as a ``boolean``, a ``bigint`` or a ``double``; null if JSON gave it another type, such as a string."""
+    has_kind = F.schema_of_variant(variant).rlike(_VARIANT_TYPES[kind])
+    return F.when(has_kind, F.try_variant_get(variant, "$", kind))
 
 
 def _refuse_constant(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
 
 
-def _members(text: str | None, only: Sequence[str] | None) -> list[dict] | None:
+def _members(text: str | None) -> list[dict] | None:
     decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant)
     try:
         if text is None or not isinstance(decoder.decode(text), dict):
@@ -86,7 +98,7 @@ def _members(text: str | None, only: Sequence[str] | None) -> list[dict] | None:
         _, end = decoder.raw_decode(text, start)
         sources[_encodable(name)] = text[start:end]
         cursor = _SEPARATORS.match(text, end).end()
-    return [{"name": name, **_tagged(sources[name])} for name in sorted(sources) if only is None or name in only]
+    return [{"name": name, **_tagged(sources[name])} for name in sorted(sources)]
 
 
 def _tagged(source: str) -> dict:

@@ -5,7 +5,6 @@ Everything here is an aggregate, so a run with a third of all rows is combined b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.core.joins import join_lookup
 from tacitrec.core.scratch import stage
-from tacitrec.functions.json_values import json_number, member, member_number, typed_members
+from tacitrec.functions.json_values import json_number, named_members, typed_members, variant_value
 from tacitrec.functions.measures import finite, per_second
 from tacitrec.functions.times import iso_text, seconds_between
 
@@ -35,14 +34,15 @@ EARLY_STOP_BAND = Band(0.63, 0.64)
 FIXED_EPOCHS_BAND = Band(0.61, 0.64)
 
 
-def current_rows(updates: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:
-    """Each run's latest update, its ``started_at``, and its typed ``parameters``: all, or those named.
+def current_rows(updates: DataFrame, *parameters: str) -> DataFrame:
+    """Each run's latest update, its ``started_at``, and its ``parameters``: those named, or else a list of all.
 
     ``parameters`` is null if the update's ``params`` is not a JSON object.
     """
     latest = F.max(F.struct("updated_at", "update_id", "status", "test_id", "dataset_name", "params"))
     runs = updates.groupBy("run_id").agg(latest.alias("latest"), F.min("updated_at").alias("started_at"))
-    return runs.select("run_id", "started_at", "latest.*").withColumn("parameters", typed_members("params", parameters))
+    members = named_members("params", *parameters) if parameters else typed_members("params")
+    return runs.select("run_id", "started_at", "latest.*").withColumn("parameters", members)
 
 
 def run_records(updates: DataFrame) -> DataFrame:
@@ -135,8 +135,8 @@ def final_stats(steps: DataFrame, metrics: DataFrame, every: int = LOG_EVERY_STE
 
 def early_stops(updates: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per run: its own ``hr_threshold``, and the first of its evaluations that reaches it."""
-    threshold = member_number("parameters", "hr_threshold").alias("threshold")
-    runs = stage(current_rows(updates, ["hr_threshold"]).select("run_id", threshold), "thresholds")
+    threshold = variant_value("parameters.hr_threshold", "double").alias("threshold")
+    runs = stage(current_rows(updates, "hr_threshold").select("run_id", threshold), "thresholds")
     evaluations = standing_evaluations(metrics.where(F.col("name") == HR)).select("run_id", "global_step", "hr")
     stops = (
         join_lookup(evaluations, runs.table, "run_id", lookup_rows=runs.rows)
@@ -156,9 +156,9 @@ def early_stops(updates: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def judge_benchmarks(updates: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per benchmark: how many successful runs ended below, in and above their band, and their mean hit rate."""
-    stops_early = member("parameters", "early_stopping")["bool_value"].eqNullSafe("True")
+    stops_early = variant_value("parameters.early_stopping", "boolean")
     low, high = (F.when(stops_early, a).otherwise(b) for a, b in zip(EARLY_STOP_BAND, FIXED_EPOCHS_BAND, strict=True))
-    finished = current_rows(updates, ["early_stopping"]).where((F.col("status") == SUCCESS) & F.isnotnull("test_id"))
+    finished = current_rows(updates, "early_stopping").where((F.col("status") == SUCCESS) & F.isnotnull("test_id"))
     hit_rates = standing_evaluations(metrics.where(F.col("name") == HR))
     final = hit_rates.groupBy("run_id").agg(_at_last_step("hr").alias("hr"))
     return (

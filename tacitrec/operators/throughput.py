@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tacitrec.core.arrivals import first_arrivals
@@ -20,7 +20,7 @@ from tacitrec.operators.runs import LOG_EVERY_STEPS, first_reports
 
 WARM_UP_STEPS = 5
 
-_MARK = "struct<global_step:bigint,finished_at:timestamp_ntz,batch_size:int>"
+_MARK = "struct<global_step:bigint,finished_at:timestamp_ntz,batch_size:int,progress:bigint>"
 _HANDOVER = f"run_id bigint, span bigint, first_mark {_MARK}, carried_mark {_MARK}"
 
 
@@ -36,18 +36,37 @@ def rates_by_time(steps: DataFrame, seconds: int = 60, warm_up: int = WARM_UP_ST
     )
 
 
-def rates_by_step(steps: DataFrame, every: int = LOG_EVERY_STEPS, warm_up: int = WARM_UP_STEPS) -> DataFrame:
+def rates_by_mark(
+    steps: DataFrame,
+    *,
+    every_steps: int | None = None,
+    every_seconds: float | None = None,
+    warm_up: int = WARM_UP_STEPS,
+) -> DataFrame:
     """The rate since the previous mark and since the first, at every mark of a run but its first.
 
-    The first mark is the first reported step after the warm-up, and each next one is the first at least
-    ``every`` steps later. So each mark depends on the one before, yet a long run is not given to one task:
-    it is cut into spans of steps, and only a summary of each span is passed along the run.
+    The first mark is the first reported step after the warm-up. Each next one is the first step after it that lies at
+    least ``every_steps`` or ``every_seconds`` later; exactly one of the two must be given. So each mark depends on the
+    one before, yet a long run is not given to one task: it is cut into spans of steps, and only a summary of each span
+    is passed along the run.
     """
-    span_steps = every * Limits.of(steps.sparkSession).block_rows
+    if (every_steps is None) == (every_seconds is None):
+        raise ValueError("give the interval either in steps or in seconds")
+    if every_seconds is None:
+        every, progress = every_steps, "global_step"
+    else:
+        every = round(every_seconds * 1e6)
+        progress = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', finished_at)"
+    if every < 1:
+        raise ValueError("the interval must be positive")
+    span_steps = min(every, LOG_EVERY_STEPS) * Limits.of(steps.sparkSession).block_rows
+    report = F.struct("global_step", "finished_at", "batch_size", "progress")
     spans = stage(
         first_reports(steps.where(F.col("global_step") > warm_up))
+        .withColumn("progress", F.expr(progress))
+        .where("progress IS NOT NULL")
         .groupBy("run_id", quotient(F.col("global_step") - warm_up, span_steps).alias("span"))
-        .agg(F.sort_array(F.collect_list(F.struct("global_step", "finished_at", "batch_size"))).alias("reports")),
+        .agg(F.sort_array(F.collect_list(report)).alias("reports"), F.max("progress").alias("furthest")),
         "step-spans",
         last_span="max(span)",
     )
@@ -59,10 +78,9 @@ def rates_by_step(steps: DataFrame, every: int = LOG_EVERY_STEPS, warm_up: int =
     @F.arrow_udf("array<int>")
     def mark_places(reported: pa.Array, carried: pa.Array) -> pa.Array:
         entered = zip(reported, carried.to_pylist(), strict=True)
-        walks = [_walk(span.values.to_numpy(), last_mark, every) for span, last_mark in entered]
-        return pa.array(walks, pa.list_(pa.int32()))
+        return pa.array([_walk(_reached(span), last_mark, every) for span, last_mark in entered], pa.list_(pa.int32()))
 
-    places = mark_places("reports.global_step", "carried_mark.global_step")
+    places = mark_places("reports.progress", "carried_mark.progress")
     intervals = entered.withColumn("marks", F.transform(places, lambda place: F.get("reports", place))).selectExpr(
         "run_id",
         """inline(transform(marks, (mark, place) -> named_struct(
@@ -71,7 +89,7 @@ def rates_by_step(steps: DataFrame, every: int = LOG_EVERY_STEPS, warm_up: int =
             'first', coalesce(first_mark, marks[0]))))""",
     )
     rates = _rate_since("previous").alias("current_rate"), _rate_since("first").alias("average_rate")
-    return intervals.where("previous IS NOT NULL").select("run_id", "mark.global_step", *rates)
+    return intervals.where("previous IS NOT NULL").select("run_id", "mark.global_step", "mark.finished_at", *rates)
 
 
 def _rate_since(earlier: str) -> Column:
@@ -82,19 +100,28 @@ def _rate_since(earlier: str) -> Column:
 def _handovers(spans: DataFrame, every: int) -> DataFrame:
     """For each span, its run's first mark and the last mark before the span; null in a run's first span.
 
-    A span's first mark is always among its first ``every`` reports. Its summary says, for each of them, at
-    which report the marks would then end.
+    A span's first mark lies beyond all that the run reached before, and by at most one interval. The span's summary
+    says, for each report that could so be its first mark, at which report the marks would then end.
     """
 
-    @F.arrow_udf("array<int>")
-    def last_places(reported: pa.Array) -> pa.Array:
-        return pa.array([_walk_ends(span.values.to_numpy(), every) for span in reported], pa.list_(pa.int32()))
-
-    summaries = spans.select(
+    @F.arrow_udf("struct<entries: array<bigint>, last_places: array<bigint>>")
+    def ways_through(reported: pa.Array, reached_before: pa.Array) -> pa.Array:
+        ways = []
+        for span, before in zip(reported, reached_before.to_pylist(), strict=True):
+            reached = _reached(span)
+            places = slice(_first_place(reached, before, 1), _first_place(reached, before, every) + 1)
+            ways.append({"entries": reached[places], "last_places": _walk_ends(reached, every)[places]})
+        return pa.array(ways, pa.struct(dict.fromkeys(["entries", "last_places"], pa.list_(pa.int64()))))
+
+    earlier = Window.partitionBy("run_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    reached = spans.select("run_id", "span", F.max("furthest").over(earlier).alias("reached_before"))
+    entered = spans.join(reached, ["run_id", "span"])
+    ways = entered.withColumn("ways", ways_through("reports.progress", "reached_before"))
+    summaries = ways.select(
         "run_id",
         "span",
-        F.slice("reports.global_step", 1, every).alias("entries"),
-        F.transform(last_places("reports.global_step"), lambda place: F.get("reports", place)).alias("exits"),
+        "ways.entries",
+        F.transform("ways.last_places", lambda place: F.get("reports", place.cast("int"))).alias("exits"),
         F.get("reports", 0).alias("opening"),
     )
     in_order = summaries.repartition("run_id").sortWithinPartitions("run_id", "span")
@@ -111,7 +138,7 @@ def _hand_over(batches: Iterator[pa.RecordBatch], every: int) -> Iterator[pa.Rec
             firsts.append(first)
             carrieds.append(carried)
             entries = batch["entries"][row].values.to_numpy()
-            entry = _first_place(entries, carried and carried["global_step"], every)
+            entry = _first_place(entries, carried and carried["progress"], every)
             if entry < len(entries):
                 carried = batch["exits"][row][entry].as_py()
         marks = [pa.array(column, batch["opening"].type) for column in (firsts, carrieds)]
@@ -119,24 +146,29 @@ def _hand_over(batches: Iterator[pa.RecordBatch], every: int) -> Iterator[pa.Rec
         yield pa.record_batch([batch["run_id"], batch["span"], *marks], names)
 
 
-def _first_place(steps: np.ndarray, carried: int | None, every: int) -> int:
-    return 0 if carried is None else int(np.searchsorted(steps, carried + every))
+def _reached(progress: pa.ListScalar) -> np.ndarray:
+    """The furthest progress up to each report. A report on which a clock went back is thus never a mark."""
+    return np.maximum.accumulate(progress.values.to_numpy())
+
+
+def _first_place(reached: np.ndarray, carried: int | None, every: int) -> int:
+    return 0 if carried is None else int(np.searchsorted(reached, carried + every))
 
 
-def _walk(steps: np.ndarray, carried: int | None, every: int) -> list[int]:
-    """The places of the marks in a span's sorted steps, given the step of the last mark before it."""
-    places = []
-    place = _first_place(steps, carried, every)
-    while place < len(steps):
+def _walk(reached: np.ndarray, carried: int | None, every: int) -> list[int]:
+    """The places of the marks in a span, given the progress at the last mark before it."""
+    following, places = np.searchsorted(reached, reached + every).tolist(), []
+    place = _first_place(reached, carried, every)
+    while place < len(reached):
         places.append(place)
-        place = _first_place(steps, steps[place], every)
+        place = following[place]
     return places
 
 
-def _walk_ends(steps: np.ndarray, every: int) -> np.ndarray:
-    """For each of the first ``every`` places, the last place of a walk from there, by pointer doubling."""
-    following = np.searchsorted(steps, steps + every)
-    ends = np.where(following < len(steps), following, np.arange(len(steps)))
-    for _ in range(len(steps).bit_length()):
+def _walk_ends(reached: np.ndarray, every: int) -> np.ndarray:
+    """For each place, the last place of a walk from there, by pointer doubling."""
+    following = np.searchsorted(reached, reached + every)
+    ends = np.where(following < len(reached), following, np.arange(len(reached)))
+    for _ in range(len(reached).bit_length()):
         ends = ends[ends]
-    return ends[:every]
+    return ends

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.operators import runs
 from tacitrec.operators.marks import parse_marks, time_to_target
-from tacitrec.operators.throughput import rates_by_step, rates_by_time
+from tacitrec.operators.throughput import rates_by_mark, rates_by_time
 from tacitrec.plans import run_records
 from tacitrec.queries import shop
 from tacitrec.sources.metric_log import MetricLog
@@ -46,7 +46,12 @@ def logged_time_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's current and average examples per second, every 100 steps after the warm-up."""
-    return rates_by_step(read_table(spark, data_dir, "run_steps"))
+    return rates_by_mark(read_table(spark, data_dir, "run_steps"), every_steps=runs.LOG_EVERY_STEPS).drop("finished_at")
+
+
+def timed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's current and average examples per second, whenever five more seconds have passed after the warm-up."""
+    return rates_by_mark(read_table(spark, data_dir, "run_steps"), every_seconds=5)
 
 
 def minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,23 +88,31 @@ SELECT run_id, target, epoch, figure AS accuracy, moment - started AS seconds
 FROM starts LEFT JOIN targets USING (run_id) LEFT JOIN reached USING (run_id)
 """
 
-STEP_THROUGHPUT = f"""
+
+def _rates_at_marks(is_due: str, columns: str) -> str:
+    return f"""
 WITH RECURSIVE reports AS MATERIALIZED (SELECT * FROM {_FIRST_REPORTS} WHERE global_step > 5),
 marks AS (
-    SELECT run_id, min(global_step) AS global_step FROM reports GROUP BY run_id
+    SELECT run_id, min(global_step) AS global_step, arg_min(finished_at, global_step) AS marked_at
+    FROM reports GROUP BY run_id
     UNION ALL
-    SELECT run_id, min(reports.global_step) FROM marks JOIN reports USING (run_id)
-    WHERE reports.global_step >= marks.global_step + 100 GROUP BY run_id),
+    SELECT run_id, min(reports.global_step), arg_min(finished_at, reports.global_step)
+    FROM marks JOIN reports USING (run_id) WHERE reports.global_step > marks.global_step AND {is_due} GROUP BY run_id),
 intervals AS (
     SELECT *, lag(global_step) OVER run AS previous_step, lag(finished_at) OVER run AS previous_time,
            first(global_step) OVER run AS first_step, first(finished_at) OVER run AS first_time
     FROM marks JOIN reports USING (run_id, global_step) WINDOW run AS (PARTITION BY run_id ORDER BY global_step))
-SELECT run_id, global_step,
+SELECT {columns},
        {_rate("batch_size * (global_step - previous_step)", "previous_time", "finished_at")} AS current_rate,
        {_rate("batch_size * (global_step - first_step)", "first_time", "finished_at")} AS average_rate
 FROM intervals WHERE previous_step IS NOT NULL
 """
 
+
+STEP_THROUGHPUT = _rates_at_marks("reports.global_step >= marks.global_step + 100", "run_id, global_step")
+
+TIMED_THROUGHPUT = _rates_at_marks("finished_at >= marked_at + INTERVAL 5 SECONDS", "run_id, global_step, finished_at")
+
 MINUTE_THROUGHPUT = """
 SELECT run_id, date_trunc('minute', finished_at) AS minute_start, count(*) AS steps,
        sum(batch_size)::BIGINT AS examples, sum(batch_size) / 60 AS examples_per_second

@@ -2,15 +2,15 @@
 
 import json
 import random
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pytest
 
-from tacitrec.functions.json_values import json_number, typed_members
+from tacitrec.functions.json_values import json_number, named_members, typed_members, variant_value
 from tacitrec.operators import runs
 from tacitrec.operators.marks import parse_marks, time_to_target
-from tacitrec.operators.throughput import rates_by_step
+from tacitrec.operators.throughput import rates_by_mark
 from tacitrec.plans.run_records import extract_marks, write_clean_logs, write_run_records
 from tacitrec.sources import schemas
 from tacitrec.sources.metric_log import MetricLog
@@ -53,6 +53,32 @@ def test_parameters_are_tagged_by_their_json_type(spark):
     assert empty == [] and others == [None] * len(broken)
 
 
+def test_named_members_keep_their_json_type_and_need_one_whole_object(spark):
+    nothing = None, None, None
+    cases = {
+        ' {"a": 1} ': (1, 1.0, None),
+        '{"a": 1.0}': (None, 1.0, None),
+        '{"a": 1e0, "b": {"c": 1, "c": 2}}': (None, 1.0, None),
+        '{"a": "x", "a": 0.635}': (None, 0.635, None),
+        '{"a": 9223372036854775808}': (None, 2.0**63, None),
+        '{"a": true}': (None, None, True),
+        **dict.fromkeys(['{"a": "1"}', '{"a": "true"}', '{"a": [1]}', '{"a": 1, "a": null}', '{"A": 1}'], nothing),
+        **dict.fromkeys(['{"a": 1} x', '{"a": 1}{}', '{"a": 1}]', '{"a": 1}, {"_seal": 1}', '[{"a": 1}]'], nothing),
+        **dict.fromkeys([None, "", "1", '{"a": 1', '{"a": 1, "b": [2', "{'a': 1}", '{"a": NaN}', '{"a": 1,}'], nothing),
+        **dict.fromkeys(['{"a": 1, "b": tru}', '{"b": 01, "a": 1}', '{"a": 1, "b": "\t"}'], nothing),
+    }
+    members = table(spark, enumerate(cases), "id int, text string").select("id", named_members("text", "a").alias("m"))
+    values = members.select("id", *[variant_value("m.a", kind) for kind in ("bigint", "double", "boolean")])
+    assert dict(zip(cases, [row[1:] for row in rows_of(values)], strict=True)) == cases
+
+
+def test_the_band_report_runs_no_python(spark, capsys):
+    updates = table(spark, [(1, 1, "success", at(0), "a", None, "{}")], schemas.RUN_UPDATES)
+    runs.judge_benchmarks(updates, table(spark, [(1, 1, "HR", "1", None, 1, at(0))], schemas.RUN_METRICS)).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Python" not in plan
+
+
 def test_a_run_record_replaces_the_earlier_one(spark, folder):
     updates = [(1, 7, "running", at(0), None, "shop", '{"epochs": 1}'), (2, 8, "running", at(0), None, None, '{"cut')]
     write_run_records(table(spark, updates, schemas.RUN_UPDATES), folder)
@@ -125,7 +151,30 @@ def test_throughput_marks_follow_each_other_across_gaps_and_spans(spark, any_lim
         for previous, mark in pairwise(marks):
             spans = [(mark - start, minutes[mark] - minutes[start]) for start in (previous, marks[0])]
             expected.append((run_id, mark, *[pytest.approx(done / time) if time > 0 else None for done, time in spans]))
-    assert rows_of(rates_by_step(table(spark, reports, schemas.RUN_STEPS), every=3)) == expected
+    rates = rates_by_mark(table(spark, reports, schemas.RUN_STEPS), every_steps=3)
+    assert rows_of(rates.drop("finished_at")) == expected
+
+
+def test_timed_marks_follow_each_other_across_pauses_and_clocks_that_jump_back(spark, any_limits):
+    generator, reports, expected = random.Random(0), [], []
+    for run_id in range(3):
+        ticks = generator.choices([1, 2, 0, 40, -25, -700], [60, 30, 5, 3, 2, 0.05], k=1500)
+        minutes = {step: minute for step, minute in enumerate(accumulate(ticks), 1) if generator.random() < 0.8}
+        reports += [(run_id, step, 0, 60, None, at(minute)) for step, minute in minutes.items()]
+        marks = []
+        for step, minute in minutes.items():
+            if step > 5 and (not marks or minute >= minutes[marks[-1]] + 7):
+                marks.append(step)
+        for previous, mark in pairwise(marks):
+            rates = [pytest.approx((mark - start) / (minutes[mark] - minutes[start])) for start in (previous, marks[0])]
+            expected.append((run_id, mark, at(minutes[mark]), *rates))
+    assert rows_of(rates_by_mark(table(spark, reports, schemas.RUN_STEPS), every_seconds=420)) == expected
+
+
+@pytest.mark.parametrize("interval", [{}, {"every_steps": 5, "every_seconds": 5}])
+def test_an_interval_is_given_in_steps_or_in_seconds(spark, interval):
+    with pytest.raises(ValueError, match="either in steps or in seconds"):
+        rates_by_mark(table(spark, [], schemas.RUN_STEPS), **interval)
 
 
 def test_a_run_stops_at_its_first_standing_value_over_the_threshold(spark, tight_limits):
