@@ -78,7 +78,8 @@ class OwnFolder:
     """A folder under a fresh name: the only kind of path that this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = posixpath.join(parent, self.name)
         self._spark = spark
 
     def remove(self) -> None:

@@ -58,16 +58,16 @@ class Limits:
 
 
 @contextmanager
-def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+def background(spark: SparkSession, at_once: int | None = None) -> Iterator[Callable[..., Future]]:
     """Offer a function ``start(job, *arguments)`` that runs Spark actions in threads, and wait for them on exit."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         yield lambda job, *arguments: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments)
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions, up to ``at_once`` at the same time, and return their results in order."""
     if len(jobs) == 1:
         return [jobs[0]()]
-    with background(spark) as start:
+    with background(spark, at_once) as start:
         running = [start(job) for job in jobs]
     return [job.result() for job in running]

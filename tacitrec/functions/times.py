@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time as clock
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -29,6 +30,11 @@ def iso_text(time: str) -> Column:
     return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("."), micros, F.lit("Z"))
 
 
+def time_text(seconds: float) -> str:
+    """Seconds since 1970 in the form of :func:`iso_text`."""
+    return datetime.fromtimestamp(seconds, timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+
+
 def now_text() -> str:
     """The present time in the form of :func:`iso_text`."""
-    return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    return time_text(clock.time())

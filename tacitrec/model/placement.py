@@ -81,10 +81,11 @@ class Placement:
 
     @classmethod
     def of_weights(cls, weights: DataFrame, size: ModelSize, precision: str = "float64") -> Placement:
-        """Place a table of weight rows. Only the layers and the sides within the limit are collected."""
+        """Place a table of weight rows. Only the layers and sides that are together within the limit are collected."""
         spark = weights.sparkSession
         limit = Limits.of(spark).broadcast_values
-        routed = [side for side in SIDES if size.values(side) > limit]
+        by_size = sorted(SIDES, key=size.rows)
+        routed = [side for side in SIDES if size.values(*by_size[: by_size.index(side) + 1]) > limit]
         weights = weights.select("tensor", "row_no", "vec")
         tensors = split_tensors(weights.where(~F.col("tensor").isin(routed)).toArrow().sort_by("row_no"))
         shared = {side: Vectors.of(tensors.get(side), size.shape.width) for side in SIDES if side not in routed}

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.core.frames import small_table
-from tacitrec.core.joins import join_lookup
+from tacitrec.core.joins import ROW_VALUES, join_lookup
 from tacitrec.core.numbering import number_rows
-from tacitrec.core.session import side_by_side
+from tacitrec.core.scratch import stage
+from tacitrec.core.session import Limits, side_by_side
 from tacitrec.functions.arrow import to_lists, to_matrix
 from tacitrec.functions.lists import sum_of_squares
 from tacitrec.model.network import ITEM, SIDES, USER, Network, Shape
@@ -94,6 +95,11 @@ class ModelSize:
         """How many numbers the vectors of these sides hold."""
         return sum(map(self.rows, sides)) * self.shape.width
 
+    @property
+    def weights(self) -> int:
+        """How many numbers the vectors, kernels and biases hold in all."""
+        return self.values(*SIDES) + sum((inputs + 1) * outputs for inputs, outputs in self.shape.kernel_shapes)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -180,10 +186,12 @@ class Model:
 
 
 def known_pairs(pairs: DataFrame, users: VectorTable, items: VectorTable) -> DataFrame:
-    """The rows whose ``user_id`` and ``item_id`` are both in a model."""
+    """The rows whose ``user_id`` and ``item_id`` are both in a model. Of equal rows, at least one remains."""
+    if max(users.rows, items.rows) * ROW_VALUES > Limits.of(pairs.sparkSession).broadcast_values:
+        # Shuffled joins read their facts twice, and cannot spread equal rows.
+        pairs = stage(pairs.distinct(), "pairs").table
     for side in sorted((users, items), key=lambda side: side.rows):
-        ids = side.table.select(side.id)
-        pairs = join_lookup(pairs, ids, side.id, "left_semi", lookup_rows=side.rows, raw_facts=True)
+        pairs = join_lookup(pairs, side.table.select(side.id), side.id, "left_semi", lookup_rows=side.rows)
     return pairs
 
 

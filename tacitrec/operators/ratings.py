@@ -28,6 +28,7 @@ class Ratings:
         positive_count: the number of rows that are not held out.
         most_positives: the most of them that one user has.
         fingerprint: a hash of the interactions, by which a job recognizes the data of an earlier attempt.
+        repeats_pairs: whether the table may have several rows of one pair.
     """
 
     table: DataFrame
@@ -38,6 +39,7 @@ class Ratings:
     positive_count: int
     most_positives: int
     fingerprint: int
+    repeats_pairs: bool = True
 
     @property
     def figures(self) -> dict[str, int]:
@@ -51,7 +53,9 @@ class Ratings:
 
     @property
     def positives(self) -> DataFrame:
-        """The rows to train on."""
+        """The rows to train on. Earlier rows of a held-out pair are not among them: they would give it away."""
+        if self.repeats_pairs:
+            return join_lookup(self.table, self.users.select(PAIR), PAIR, "left_anti", lookup_rows=self.user_count)
         return self.table.where("NOT is_holdout")
 
     @property
@@ -80,7 +84,7 @@ def build_ratings(interactions: DataFrame, min_items: int = MIN_ITEMS) -> Rating
     """
     ratings = index_and_split(latest_per_pair(interactions), min_items, "ts", ["ts", "item_id"])
     table = ratings.table.selectExpr(*PAIR, "user_ix", "item_ix", "1 AS rating", "ts", "is_holdout")
-    return replace(ratings, table=table)
+    return replace(ratings, table=table, repeats_pairs=False)
 
 
 def index_and_split(rows: DataFrame, min_rows: int, first_seen: str, recency: Sequence[str]) -> Ratings:

@@ -42,15 +42,18 @@ def shuffled_epochs(
 ) -> DataFrame:
     """The examples of :func:`sample_epochs`, each with its ``position`` in a fresh random order.
 
-    A ``bundle`` is a bounded number of one user's examples, which training likes to keep in one task.
+    A ``bundle`` is a bounded number of one user's examples, which training likes to keep in one task. ``seat``
+    numbers an epoch's examples in the order of their users.
     """
     pages = sampler.pages
     slots = _with_items(sampler, _per_slot(pages.numbered, pages.positive_count, epochs, negatives), seed)
     bundle = f"user_ix + page * {pages.user_count} AS bundle"
+    seat = f"(first_no + place) * {negatives + 1} + slot AS seat"
     return (
         _with_positions(slots, pages.positive_count, negatives, seed)
-        .selectExpr("*", bundle, _LABEL, "inline(arrays_zip(positions, item_ixs)) AS (position, item_ix)")
-        .select("epoch", "position", "bundle", "user_ix", "item_ix", "label")
+        .selectExpr("*", "posexplode_outer(positions) AS (place, position)")
+        .where("position IS NOT NULL")
+        .selectExpr("epoch", "position", seat, bundle, "user_ix", "item_ixs[place] AS item_ix", _LABEL)
     )
 
 

@@ -9,7 +9,7 @@ from tacitrec.model.optimizer import UpdateRule
 from tacitrec.model.trainer import Trainer, start_trainer
 from tacitrec.model.weights import Model
 from tacitrec.operators.records import StoredCycles
-from tacitrec.sources.checkpoints import Checkpoints
+from tacitrec.sources.checkpoints import Checkpoint, Checkpoints
 
 STEP_REPORT = (
     "global_step int, cycle int, resumed boolean, examples bigint, loss_before double, loss_after double, "
@@ -33,7 +33,9 @@ def run_passes(model: Model, cycles: StoredCycles, rule: UpdateRule, model_folde
     """
     recipe = {"records": cycles.fingerprint, "model": model.fingerprint(), "rule": asdict(rule)}
     checkpoints = Checkpoints(model.spark, model_folder, recipe)
-    trainer, history = checkpoints.resume(model.weights(), model.size, rule)
+    saved = checkpoints.furthest(lambda steps: steps[-1]["pass_no"] < passes)
+    state, step_count, history = saved or Checkpoint(model.weights(), 0, [])
+    trainer = start_trainer(state, model.size, rule, step_count)
     last_done = (history[-1]["pass_no"], history[-1]["cycle"]) if history else None
     for pass_no, cycle in product(range(passes), cycles.sizes):
         if last_done is not None and (pass_no, cycle) <= last_done:

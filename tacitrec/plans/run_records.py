@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tacitrec.core.numbering import number_within
+from tacitrec.core.partitions import task_count
 from tacitrec.core.scratch import stage
 from tacitrec.operators import runs
 from tacitrec.operators.marks import canonical_lines, parse_marks, time_to_target
-from tacitrec.operators.throughput import rates_by_step
-from tacitrec.sources.run_log import log_folder, read_metrics, read_output, read_steps, read_updates
+from tacitrec.operators.throughput import rates_by_mark
+from tacitrec.plans.progress import AVERAGE_RATE, CURRENT_RATE
+from tacitrec.sources.run_log import log_folder, metric_log, read_metrics, read_output, read_steps, read_updates
+from tacitrec.sources.text_files import read_lines
 from tacitrec.sources.versions import Versions
 
 # Each report on runs, with the readers of the logs that it takes.
@@ -20,12 +26,14 @@ RUN_REPORTS = {
     "runs": (runs.run_records, [read_updates]),
     "epochs": (runs.summarize_epochs, [read_steps, read_metrics]),
     "final-stats": (runs.final_stats, [read_steps, read_metrics]),
-    "throughput": (rates_by_step, [read_steps]),
+    "throughput": (partial(rates_by_mark, every_steps=runs.LOG_EVERY_STEPS), [read_steps]),
     "early-stops": (runs.early_stops, [read_updates, read_metrics]),
     "bands": (runs.judge_benchmarks, [read_updates, read_metrics]),
     "time-to-target": (lambda lines: time_to_target(parse_marks(lines)), [read_output]),
 }
 
+_FEWEST_WRITER_LINES = 1 << 10
+
 _log = logging.getLogger(__name__)
 
 
@@ -35,6 +43,27 @@ def report_on_runs(spark: SparkSession, model_folder: str, name: str) -> DataFra
     return report(*[read(spark, log_folder(model_folder)) for read in readers])
 
 
+def logged_steps(spark: SparkSession, model_folder: str, run_id: int) -> DataFrame:
+    """Each step of a run, with the evaluation and the examples per second that its metric log holds for that step."""
+    columns = {runs.HR: "hr", runs.NDCG: "ndcg", runs.LOSS: "eval_loss"}
+    columns |= {CURRENT_RATE: "current_rate", AVERAGE_RATE: "average_rate"}
+    folder, of_run = log_folder(model_folder), F.col("run_id") == run_id
+    logged = metric_log(spark, folder).read().where(of_run).groupBy("global_step").pivot("name", list(columns))
+    measures = logged.max("value").withColumnsRenamed(columns)
+    return read_steps(spark, folder).where(of_run).join(measures, "global_step", "left")
+
+
+def write_compliance_log(spark: SparkSession, model_folder: str, run_id: int) -> DataFrame:
+    """Write a run's marks as a canonical text log under the folder's ``compliance``, and parse that log again.
+
+    Each mark has its ``line_no`` from 1, and its ``occurrence`` from 0 among the marks of its tag.
+    """
+    folder = posixpath.join(model_folder, "compliance", str(run_id))
+    write_clean_logs(read_output(spark, log_folder(model_folder)).where(F.col("run_id") == run_id), folder)
+    marks = parse_marks(read_lines(spark, Versions(spark, folder).current().path("logs")))
+    return number_within(marks.withColumn("line_no", F.col("line_id") + 1), ["tag"], ["line_no"], "occurrence")
+
+
 @dataclass(frozen=True)
 class ParsedOutput:
     """The marks in console output, their number, and the number of other lines."""
@@ -61,7 +90,7 @@ def write_clean_logs(lines: DataFrame, output_folder: str) -> DataFrame:
     spark = lines.sparkSession
     canonical = canonical_lines(parse_marks(lines))
     version = Versions(spark, output_folder).begin()
-    writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    writers = task_count(spark, canonical.count(), least=_FEWEST_WRITER_LINES)
     in_order = canonical.repartitionByRange(writers, "run_id", "line_no").sortWithinPartitions("run_id", "line_no")
     in_order.select("run_id", "line").write.partitionBy("run_id").text(version.path("logs"))
     version.commit({})

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tacitrec.core import files
 from tacitrec.core.frames import small_table
+from tacitrec.core.numbering import number_rows
 from tacitrec.core.partitions import spread
+from tacitrec.core.scratch import Staged, stage
 from tacitrec.core.session import side_by_side
-from tacitrec.functions.draws import random_below
+from tacitrec.functions.draws import random_key
 from tacitrec.model.initial import draw_weights
 from tacitrec.model.network import ITEM, USER
-from tacitrec.model.optimizer import UpdateRule
+from tacitrec.model.optimizer import Adam, UpdateRule
 from tacitrec.model.weights import Model, ModelSize, VectorTable
 from tacitrec.operators.events import PAIR, find_events
 from tacitrec.operators.negatives import NegativeSampler, negative_sampler
@@ -25,20 +29,19 @@ from tacitrec.operators.ratings import Ratings
 from tacitrec.operators.records import StoredCycles, whole_lists
 from tacitrec.operators.sampling import LIST_LENGTH, draw_eval_lists, epoch_size, shuffled_epochs
 from tacitrec.plans.dataset import Dataset, InputMetadata
-from tacitrec.plans.epochs import (
-    EPOCH_REPORT,
-    LARGE_BATCH_ADAM,
-    TrainingData,
-    TrainingSettings,
-    final_statistics,
-    run_epochs,
-)
+from tacitrec.plans.epochs import EPOCH_REPORT, TrainingData, TrainingSettings, final_statistics, run_epochs
 from tacitrec.sources.checkpoints import recipe_digest
 from tacitrec.sources.model_store import Entry, ModelStore
 from tacitrec.sources.run_log import RunLog
 
-RECORD_SETTINGS = TrainingSettings(hr_threshold=None, rule=UpdateRule(replace(LARGE_BATCH_ADAM, learning_rate=0.05)))
-FINE_TUNING = replace(RECORD_SETTINGS, epochs=2, rule=UpdateRule(replace(LARGE_BATCH_ADAM, learning_rate=0.01)))
+# Stored cycles are few, so training on them takes smaller batches and larger steps.
+RECORD_SETTINGS = TrainingSettings(hr_threshold=None, batch_size=256, block_batches=512, rule=UpdateRule(Adam(0.015)))
+FINE_TUNING = TrainingSettings(epochs=2, hr_threshold=None, rule=UpdateRule(Adam(0.002)))
+REPLAY_SETTINGS = TrainingSettings(hr_threshold=None, in_order=True, rule=UpdateRule(Adam(0.00001)))
+
+COMPARISON = (
+    "factors int, negatives int, weights bigint, examples bigint, epochs int, hr double, ndcg double, published boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -53,9 +56,14 @@ class Trained:
         """The published copy of the model."""
         return self.store.load(self.entry)
 
-    def report(self) -> DataFrame:
-        """One row per epoch: examples, losses, hit rate and NDCG."""
-        return small_table(self.store.spark, self.history, EPOCH_REPORT)
+    def report(self, schema: str = EPOCH_REPORT) -> DataFrame:
+        """One row per epoch: by default its examples, losses, hit rate and NDCG."""
+        return small_table(self.store.spark, self.history, schema)
+
+    @property
+    def run_id(self) -> int:
+        """The run's id in the model folder's logs."""
+        return int(self.entry.tags["run_id"])
 
 
 def index_maps(ratings: Ratings) -> tuple[VectorTable, VectorTable]:
@@ -76,13 +84,47 @@ def train_on_ratings(
     """Train a new model on fresh negatives each epoch, evaluating on holdout lists that are drawn once."""
     with settings.open_log(ratings.table.sparkSession, model_folder, dataset_name, test_id) as log:
         sampler = negative_sampler(PositivePages.of(ratings), settings.strategy)
-        lists = draw_eval_lists(sampler, ratings.holdouts, settings.seed)
-        eval_lists = lists.selectExpr("user_ix AS list_id", "user_ix", "item_ixs")
-        data = _sampled_data(sampler, settings, eval_lists, {"ratings": ratings.fingerprint})
+        lists = _holdout_lists(sampler, ratings, settings.seed)
+        data = _sampled_data(sampler, settings, lists, {"ratings": ratings.fingerprint})
         model, history = _train_new(*index_maps(ratings), data, settings, model_folder, log)
         return _publish(model, history, model_folder, log, recipe=_run_digest(ratings, settings))
 
 
+def publish_best(
+    ratings: Ratings, candidates: Sequence[TrainingSettings], model_folder: str, seed: int = 0, at_once: int = 4
+) -> DataFrame:
+    """Train a model for each of the settings, compare them on one draw of lists, and publish only the best.
+
+    Each is a run of its own in the folder's logs, and ``at_once`` of them train at the same time. The best has the
+    greatest last hit rate, then NDCG; ties go to fewer factors, then fewer negatives. The result has a row per model,
+    and none if there is nothing to train on.
+    """
+    spark, (users, items) = ratings.table.sparkSession, index_maps(ratings)
+    candidates = list(dict.fromkeys(replace(settings, seed=seed) for settings in candidates))
+    pages = PositivePages.of(ratings)
+    if not pages.positive_count or not candidates:
+        return small_table(spark, [], COMPARISON)
+    lists = stage(_holdout_lists(negative_sampler(pages), ratings, seed), "eval-lists")
+
+    def train(settings: TrainingSettings) -> tuple[dict, Callable[[], Trained]]:
+        with settings.open_log(spark, model_folder) as log:
+            identity = {"ratings": ratings.fingerprint, "candidate": _run_digest(ratings, settings)}
+            data = _sampled_data(negative_sampler(pages, settings.strategy), settings, lists, identity)
+            model, history = _train_new(users, items, data, settings, model_folder, log)
+        sizes = {"factors": settings.shape.factors, "negatives": settings.negatives, "weights": model.size.weights}
+        publish = partial(_publish, model, history, model_folder, log, recipe=_run_digest(ratings, settings))
+        return {**history[-1], **sizes, "epochs": len(history)}, publish
+
+    def merit(row: dict) -> tuple:
+        return row["hr"] or 0.0, row["ndcg"] or 0.0, -row["factors"], -row["negatives"]
+
+    runs = side_by_side(spark, *[partial(train, settings) for settings in candidates], at_once=at_once)
+    lists.folder.remove()
+    best, publish = max(runs, key=lambda run: merit(run[0]))
+    publish()
+    return small_table(spark, [{**row, "published": row is best} for row, _ in runs], COMPARISON)
+
+
 def published_or_trained(ratings: Ratings, model_folder: str, settings: TrainingSettings = TrainingSettings()) -> Model:
     """The newest published model if it came from these very ratings and settings, else a newly trained one."""
     store = ModelStore(ratings.table.sparkSession, model_folder)
@@ -106,18 +148,29 @@ def train_on_records(
     """
     users, items = metadata.users, metadata.items
     with settings.open_log(records.sparkSession, model_folder) as log:
-        cycles = StoredCycles.of(records, metadata.record_size)
-        log.record_metrics({"skipped_records": cycles.skipped_records})
+        order = random_key(settings.seed, "order", "record_id", "pos")
+        data = _stored_data(records, lists, metadata, order, log)
+        return _publish(*_train_new(users, items, data, settings, model_folder, log), model_folder, log)
 
-        def shuffled(cycle: int) -> DataFrame:
-            examples, count = cycles.batch(cycle)
-            return examples.withColumn("position", random_below(count, settings.seed, "order", "record_id", "pos"))
 
-        if lists is not None:
-            lists = spread(whole_lists(lists), ["list_id"], users.rows * LIST_LENGTH)
-        identity = {"records": cycles.fingerprint, "users": users.rows, "items": items.rows}
-        data = TrainingData(cycles.sizes, shuffled, lists, identity)
-        return _publish(*_train_new(users, items, data, settings, model_folder, log), model_folder, log)
+def replay_records(
+    model: Model,
+    records: DataFrame,
+    lists: DataFrame | None,
+    record_size: int,
+    model_folder: str,
+    settings: TrainingSettings = REPLAY_SETTINGS,
+) -> Trained:
+    """Train a model further on pre-batched records, taking each cycle's usable examples in the order of writing.
+
+    Nothing is random, so the same model and records always give the same loss at every step.
+    """
+    settings = replace(settings, shape=model.network.shape)
+    with settings.open_log(model.spark, model_folder) as log:
+        data = _stored_data(records, lists, InputMetadata(model.users, model.items, record_size), "record_id", log)
+        data = replace(data, identity={**data.identity, "model": model.fingerprint()})
+        trainer, history = run_epochs(model.weights(), model.size, data, settings, model_folder, log)
+        return _publish(trainer.model(model.users, model.items), history, model_folder, log)
 
 
 def train_on_dataset(dataset: Dataset, model_folder: str, settings: TrainingSettings = RECORD_SETTINGS) -> Trained:
@@ -160,8 +213,33 @@ def known_positives(dense: Model, ratings: Ratings) -> PositivePages:
     return PositivePages.build(positives, dense.users.rows, dense.items.rows, ratings.most_positives)
 
 
+def _holdout_lists(sampler: NegativeSampler, ratings: Ratings, seed: int) -> DataFrame:
+    return draw_eval_lists(sampler, ratings.holdouts, seed).selectExpr("user_ix AS list_id", "user_ix", "item_ixs")
+
+
+def _stored_data(
+    records: DataFrame, lists: DataFrame | None, metadata: InputMetadata, order: Column | str, log: RunLog
+) -> TrainingData:
+    """An epoch per cycle, of the examples whose indexes the model has, sorted by ``order`` and then as written."""
+    users, items = metadata.users, metadata.items
+    cycles = StoredCycles.of(records, metadata.record_size)
+    log.record_metrics({"skipped_records": cycles.skipped_records})
+    usable = items.with_ids(users.with_ids(cycles.examples, "left_semi"), "left_semi")
+    numbered = number_rows(usable, ["cycle", order, "record_id", "pos", "user_ix", "item_ix", "label"], "number").table
+    sizes = dict(sorted(numbered.groupBy("cycle").count().collect()))
+    firsts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
+
+    def examples(cycle: int) -> DataFrame:
+        return numbered.where(f"cycle = {cycle}").selectExpr("*", f"number - {firsts[cycle]} AS position")
+
+    if lists is not None:
+        lists = spread(whole_lists(lists), ["list_id"], users.rows * LIST_LENGTH)
+    identity = {"records": cycles.fingerprint, "users": users.rows, "items": items.rows}
+    return TrainingData(sizes, examples, lists, identity)
+
+
 def _sampled_data(
-    sampler: NegativeSampler, settings: TrainingSettings, eval_lists: DataFrame | None, identity: dict
+    sampler: NegativeSampler, settings: TrainingSettings, eval_lists: DataFrame | Staged | None, identity: dict
 ) -> TrainingData:
     size = epoch_size(sampler.pages.positive_count, settings.negatives)
     return TrainingData(

@@ -22,9 +22,10 @@ from tacitrec.model.weights import Model, single_weights
 from tacitrec.operators.events import PAIR
 from tacitrec.operators.ranking import recommend
 from tacitrec.operators.records import StoredCycles, record_examples
-from tacitrec.plans import full_batch, preparation, training
-from tacitrec.plans.benchmark import BENCHMARK_ADAM, run_benchmark
+from tacitrec.plans import full_batch, preparation, run_records, training
+from tacitrec.plans.benchmark import BENCHMARK_ADAM, FIXED_EPOCHS, run_benchmark
 from tacitrec.plans.dataset import DatasetSettings, InputMetadata, write_dataset
+from tacitrec.plans.epochs import TrainingSettings
 from tacitrec.queries import shop
 from tacitrec.sources.model_store import ModelStore
 from tacitrec.sources.tables import read_table
@@ -79,6 +80,29 @@ def train_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_on_ratings(ratings, shop.output_folder(spark), dataset_name=shop.TICKETS.app_name).report()
 
 
+def train_with_compliance_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks of a training run, read back from its text log: hyperparameters, evaluations and their times."""
+    folder = shop.output_folder(spark)
+    trained = training.train_on_ratings(shop.ratings(spark, data_dir), folder, dataset_name=shop.TICKETS.app_name)
+    marks = run_records.write_compliance_log(spark, folder, trained.run_id)
+    return marks.selectExpr("tag", "int(occurrence) AS occurrence", "line_no", "double(time_text) AS seconds", "value")
+
+
+def train_with_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the deployed model on the stored records, one update per minibatch; one row per step, from its logs."""
+    records, lists = shop.stored_records(spark, data_dir), shop.stored_lists(spark, data_dir)
+    folder = shop.output_folder(spark)
+    trained = training.replay_records(shop.stored_model(spark, data_dir), records, lists, shop.RECORD_SIZE, folder)
+    steps = run_records.logged_steps(spark, folder, trained.run_id).drop("run_id", "finished_at")
+    return steps.withColumnsRenamed({"epoch": "cycle", "batch_size": "examples"})
+
+
+def tune_and_publish_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare two model sizes and two sampling ratios on the same lists, and publish the best of the four."""
+    grid = [TrainingSettings(Shape(factors), negatives=negatives) for factors in (8, 64) for negatives in (4, 8)]
+    return training.publish_best(shop.ratings(spark, data_dir), grid, shop.output_folder(spark))
+
+
 def train_and_rank_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best items under a newly trained model, marking the held-out one that it never saw."""
     ratings = shop.ratings(spark, data_dir)
@@ -121,7 +145,13 @@ def fine_tune_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the wide benchmark model, and report its hit rate with the accepted band, its loss and its speed."""
-    return run_benchmark(shop.ratings(spark, data_dir), shop.output_folder(spark))
+    return run_benchmark(shop.ratings(spark, data_dir), shop.output_folder(spark)).summary
+
+
+def fixed_epoch_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the wide benchmark model for seven epochs whatever it reaches, so that runs can be compared."""
+    ratings = shop.ratings(spark, data_dir)
+    return run_benchmark(ratings, shop.output_folder(spark), FIXED_EPOCHS, test_id="fixed-epochs").epochs()
 
 
 def publish_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:

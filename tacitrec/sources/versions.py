@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -73,10 +73,14 @@ class Versions:
         """A version after all others, finished or not."""
         return self.numbered(self._last_number() + 1)
 
+    def finished(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
+        versions = map(self.numbered, range(self._last_number(), 0, -1))
+        return (version for version in versions if files.exists(self._spark, version.path(MANIFEST)))
+
     def latest(self) -> Version | None:
         """The newest finished version, if any."""
-        versions = map(self.numbered, range(self._last_number(), 0, -1))
-        return next((version for version in versions if files.exists(self._spark, version.path(MANIFEST))), None)
+        return next(self.finished(), None)
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""

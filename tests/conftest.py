@@ -45,6 +45,12 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    """The shop's tables at a size where a model can learn more than what is popular."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     """The shop's smallest tables."""

@@ -1,19 +1,27 @@
 """The trainers, and the jobs around them: logs, early stops, checkpoints and publishing."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
+from shutil import copytree
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 
+from tacitrec.core.scratch import stage
 from tacitrec.functions.measures import reaches
+from tacitrec.model import schedules
 from tacitrec.model.optimizer import Adam, Penalties, UpdateRule
+from tacitrec.model.schedules import InBlocks, InOrder
+from tacitrec.model.tensors import Tensor
 from tacitrec.model.trainer import ReplicatedTrainer, ShardedTrainer, start_trainer
 from tacitrec.model.weights import single_weights
-from tacitrec.operators.ratings import build_ratings
+from tacitrec.operators.ratings import build_ratings, index_and_split
 from tacitrec.plans import training
+from tacitrec.plans.benchmark import FIXED_EPOCHS, run_benchmark
 from tacitrec.plans.epochs import TrainingSettings
+from tacitrec.plans.progress import Logging
 from tacitrec.plans.run_records import report_on_runs
 from tacitrec.sources import run_log
 from tacitrec.sources.model_store import ModelStore
@@ -109,7 +117,7 @@ def test_a_stopped_run_goes_on_from_its_last_whole_checkpoint(spark, ratings, un
         patch.setattr(Version, "commit", stop_at_second_checkpoint)
         training.train_on_ratings(ratings, folder, SETTINGS)
     assert ModelStore(spark, folder).latest() is None
-    assert len(list(Path(folder).glob("checkpoints/*/v*/state"))) == 2
+    assert len(list(Path(folder).glob("checkpoints/*/v*/state-*"))) == 2
 
     model = training.published_or_trained(ratings, folder, SETTINGS)
     assert_same_weights(matrices(model.weights()), uninterrupted[1])
@@ -129,7 +137,7 @@ def test_a_run_can_be_reported_on_from_its_own_log(spark, uninterrupted):
 
 
 def test_a_run_of_many_small_steps_stops_at_its_threshold(spark, ratings, folder):
-    settings = replace(SETTINGS, hr_threshold=0.0, batch_size=11, max_steps_per_epoch=None)
+    settings = replace(SETTINGS, hr_threshold=0.0, batch_size=11)
     trained = training.train_on_ratings(ratings, folder, settings)
     assert rows_of(trained.report(), "epoch", "examples") == [(0, 95)]
     steps = rows_of(run_log.read_steps(spark, f"{folder}/logs"), "global_step", "batch_size")
@@ -160,10 +168,125 @@ def test_an_app_without_events_cannot_be_fitted_on(spark, folder):
         training.fit_on_app_events(events, "snacks", Pipeline(stages=[]), ["prediction"], store)
 
 
-def test_batches_grow_only_where_an_epoch_would_take_too_many_steps():
-    settings = TrainingSettings(batch_size=100, max_steps_per_epoch=10)
-    assert [settings.step_size(size) for size in (5, 1000, 1001, 10**12)] == [100, 100, 101, 10**11]
-    assert replace(settings, max_steps_per_epoch=None).step_size(10**12) == 100
+def random_examples(count, users, items):
+    generator = np.random.default_rng(count)
+    drawn = generator.integers(0, users, count), generator.integers(0, items, count), generator.random(count) < 0.3
+    return brute_force.Examples(*drawn)
+
+
+def run_epoch(schedule, model, examples):
+    """The trainer and the step reports after one pass over examples in their given order."""
+    rows = [(n, n, *example) for n, example in enumerate(zip(*(column.tolist() for column in examples), strict=True))]
+    schema = "position bigint, bundle bigint, user_ix bigint, item_ix bigint, label boolean"
+    batches = schedule.stage_batches(table(schedule.spark, rows, schema), len(rows))
+    reports = []
+    trainer = schedule.train(schedule.start(model.weights()), batches, [], reports.extend)
+    return trainer, reports
+
+
+def in_batches(examples, size):
+    return [examples._make(column[n : n + size] for column in examples) for n in range(0, len(examples.labels), size)]
+
+
+@pytest.mark.parametrize("count", [45, 1203])
+def test_blocks_make_one_update_per_batch_at_any_size(spark, count):
+    model = model_of(spark, random_weights(users=30, items=20))
+    schedule = InBlocks(spark, model.size, UpdateRule(), batch_size=10, block_batches=8, syncs=2)
+    trainer, reports = run_epoch(schedule, model, random_examples(count, 30, 20))
+    assert trainer.step_count == sum(report.updates for report in reports) == -(-count // 10)
+    assert sum(report.loss.examples for report in reports) == count
+    assert sum(report.loss.examples < 10 * report.updates for report in reports) == 1
+
+
+def test_each_weight_becomes_the_mean_of_the_blocks_that_moved_it(spark):
+    weights, rule = random_weights(users=3, items=4), UpdateRule(Adam(0.1))
+    examples = brute_force.Examples(np.array([0, 0, 1, 1]), np.array([0, 1, 1, 2]), np.array([True, False, True, True]))
+    model = model_of(spark, weights)
+    trainer, _ = run_epoch(InBlocks(spark, model.size, rule, batch_size=2, block_batches=1, syncs=1), model, examples)
+    one, other = (brute_force.adam_steps(weights, [batch], rule.adam)[0] for batch in in_batches(examples, 2))
+    expected = {name: (one[name] + other[name]) / 2 for name in weights}
+    expected["user"][:2] = one["user"][0], other["user"][1]
+    expected["item"][[0, 2]] = one["item"][0], other["item"][2]
+    assert_same_weights(matrices(trainer.state()), expected)
+
+
+def test_a_large_model_follows_dense_adam_without_being_rewritten_at_each_step(spark, tight_limits, monkeypatch):
+    spark.conf.set("spark.tacitrec.group_rows", 270)
+    monkeypatch.setattr(schedules, "_PARTS", 3)
+    weights, examples = random_weights(users=2000, items=300), random_examples(220 * 3, 2000, 300)
+    model, rule, written = model_of(spark, weights), UpdateRule(Adam(0.01, beta1=0.6, beta2=0.9)), []
+
+    def counting_stage(*arguments, **measures):
+        written.append(stage(*arguments, **measures))
+        return written[-1]
+
+    monkeypatch.setattr(schedules, "stage", counting_stage)
+    trainer, reports = run_epoch(InOrder(spark, model.size, rule, batch_size=3), model, examples)
+    expected, losses = brute_force.adam_steps(weights, in_batches(examples, 3), rule.adam)
+    assert_same_weights(matrices(trainer.state()), expected)
+    assert [report.loss.mean for report in reports] == pytest.approx([before for before, *_ in losses])
+    assert sum(staged.rows >= 2300 for staged in written) == 2
+    assert sum(staged.rows for staged in written) < 6 * 2300
+
+
+@pytest.mark.parametrize("broadcast_values", [0, 200])
+def test_large_batches_step_on_just_the_vectors_that_they_name(spark, tight_limits, broadcast_values):
+    spark.conf.set("spark.tacitrec.broadcast_values", broadcast_values)
+    weights, examples = random_weights(users=200, items=9), random_examples(50, 200, 9)
+    model, rule = model_of(spark, weights), UpdateRule(Adam(0.1), Penalties(0.01, (0.02, 0.03)))
+    trainer, _ = run_epoch(InOrder(spark, model.size, rule, batch_size=20), model, examples)
+    penalties = rule.penalties.by_tensor(SMALL_SHAPE)
+    expected, _ = brute_force.adam_steps(weights, in_batches(examples, 20), rule.adam, penalties)
+    assert_same_weights(matrices(trainer.state()), expected)
+
+
+@pytest.mark.parametrize("adam", [Adam(), Adam(beta1=0.0), Adam(beta1=0.9, beta2=0.5)])
+def test_catching_up_equals_the_missed_updates(adam):
+    start, last_steps = np.random.default_rng(0).random((3, 4, 2)), np.array([1, 450, 899, 900])
+    lazy, eager = (Tensor(np.arange(4), *start.copy()) for _ in range(2))
+    lazy.catch_up(adam, 0.0, last_steps, 900)
+    for step in range(2, 901):
+        eager.update_rows(np.flatnonzero(last_steps < step), adam, 0.0, 0.0, step)
+    for name in ("vec", "first_moment", "second_moment"):
+        np.testing.assert_allclose(getattr(lazy, name), getattr(eager, name), rtol=1e-12)
+
+
+def test_a_shorter_run_does_not_take_over_a_longer_one(ratings, uninterrupted):
+    longer, longer_weights = uninterrupted
+    folder = str(copytree(longer.store.folder, f"{longer.store.folder}-again"))
+    shorter = training.train_on_ratings(ratings, folder, replace(SETTINGS, epochs=1))
+    assert shorter.history == longer.history[:1]
+    assert not np.allclose(matrices(shorter.model().weights())["user"], longer_weights["user"])
+
+
+def test_an_item_that_was_rated_twice_and_is_held_out_is_never_trained_on(spark):
+    rated = [(1, 10, at(0)), (1, 20, at(1)), (1, 30, at(2)), (1, 10, at(3)), (2, 10, at(0)), (2, 20, at(1))]
+    split = index_and_split(table(spark, rated, INTERACTIONS), 2, "ts", ["ts", "item_id"])
+    assert rows_of(split.holdouts, "user_id", "item_id") == [(1, 10), (2, 20)]
+    assert rows_of(split.positives, "user_id", "item_id") == [(1, 20), (1, 30), (2, 10)]
+
+
+def test_a_fixed_epoch_benchmark_starts_anew_logs_its_steps_and_writes_its_report(spark, ratings, folder):
+    logging = Logging(log_every=2, warm_up_steps=0, compliance_marks=False)
+    settings = replace(FIXED_EPOCHS, shape=SMALL_SHAPE, epochs=1, batch_size=19, hr_threshold=0.0, logging=logging)
+    run_benchmark(ratings, folder, settings)
+    run = run_benchmark(ratings, folder, settings)
+    assert rows_of(run.epochs(), "epoch", "examples", "global_step", "in_band") == [(0, 95, 5, False)]
+
+    metrics = run_log.read_metrics(spark, f"{folder}/logs").where(f"run_id = {run.trained.run_id}")
+    logged = rows_of(metrics.where("double(value) > 0"), "name", "global_step")
+    for name in ("step_seconds", "cross_entropy"):
+        assert [step for found, step in logged if found == name] == [1, 2, 4]
+    for name in ("current_examples_per_sec", "average_examples_per_sec"):
+        assert [step for found, step in logged if found == name] == [3, 5]
+    params = json.loads(run_log.read_updates(spark, f"{folder}/logs").first()["params"])
+    assert (params["batch_size"], params["early_stopping"]) == (19, False)
+    assert run_log.read_output(spark, f"{folder}/logs").count() == 0
+
+    report = json.loads(Path(folder, "reports", f"{run.trained.entry.model_id}.json").read_text())
+    hit_rate, loss, speed = report["metrics"]
+    assert (hit_rate["min_value"], hit_rate["max_value"]) == (0.61, 0.64)
+    assert loss["value"] == run.trained.history[-1]["train_loss"] and speed["value"] * report["wall_time"] > 95
 
 
 def test_there_must_be_a_penalty_factor_per_hidden_layer():

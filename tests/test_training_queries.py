@@ -1,10 +1,12 @@
 """Exact training agrees with the textbook, and trained models are good on what was held out."""
 
+import json
 import math
 
 import numpy as np
 import pytest
 
+from tacitrec.model.optimizer import Adam
 from tacitrec.plans.benchmark import BENCHMARK_ADAM
 from tacitrec.queries import serving, training
 from tacitrec.queries.events_sql import PREPARE_RATING_FILES
@@ -42,7 +44,7 @@ def stored(data_dir):
 
 @pytest.fixture(scope="module")
 def cycles(data_dir):
-    by_cycle = run_sql(USABLE_EXAMPLES, data_dir).to_pandas().groupby("cycle")
+    by_cycle = run_sql(USABLE_EXAMPLES, data_dir).to_pandas().sort_values(["record_id", "pos"]).groupby("cycle")
     return [Examples(*(rows[name].to_numpy() for name in ("user_ix", "item_ix", "label"))) for _, rows in by_cycle]
 
 
@@ -123,6 +125,59 @@ def test_training_on_purchases_learns(result, facts):
     assert report.hr.iloc[-1] >= 0.75 * facts.popularity_measures()[0]
 
 
+def test_with_enough_users_the_model_beats_popularity(spark, large_data_dir):
+    last = training.train_and_publish(spark, large_data_dir).tail(1)[0]
+    popular_hr, popular_ndcg = TicketFacts.of(large_data_dir).popularity_measures()
+    assert last["hr"] > 1.15 * popular_hr and last["ndcg"] > 1.15 * popular_ndcg
+
+
+@result_of(training.train_with_metric_log)
+def test_minibatch_steps_are_exact_and_logged(result, stored, cycles):
+    batches = [
+        (number, Examples(*(column[first : first + 1024] for column in cycle)))
+        for number, cycle in enumerate(cycles)
+        for first in range(0, len(cycle.labels), 1024)
+    ]
+    _, reports = brute_force.adam_steps(stored, [batch for _, batch in batches], Adam(0.00001))
+    steps = result.sort_by("global_step").to_pandas()
+    expected = [(n + 1, cycle, len(batch.labels), reports[n][0]) for n, (cycle, batch) in enumerate(batches)]
+    np.testing.assert_allclose(steps.iloc[:, :4], expected, rtol=1e-9)
+    assert list(steps.columns[4:]) == ["hr", "ndcg", "eval_loss", "current_rate", "average_rate"]
+    assert steps.hr.notna().tolist() == (steps.cycle != steps.cycle.shift(-1)).tolist()
+
+
+@result_of(training.train_with_compliance_log)
+def test_the_compliance_log_tells_the_run_in_order(result):
+    marks = result.sort_by("line_no").to_pandas()
+    assert marks.line_no.tolist() == list(range(1, len(marks) + 1)) and marks.seconds.is_monotonic_increasing
+    assert (marks.occurrence == marks.groupby("tag").cumcount()).all()
+    epoch = ["train_epoch", "eval_start", "eval_target", "eval_accuracy", "eval_hp_num_neg", "eval_stop"]
+    assert [*marks.tag[:2], *marks.tag[11:]] == ["run_start", "train_loop", *epoch * 5, "run_stop", "run_final"]
+    last = {tag: json.loads(value) for tag, value in zip(marks.tag, marks.value, strict=True) if value}
+    assert (last["model_hp_mlp_layer_sizes"], last["input_batch_size"]) == ([16, 8, 4, 2], 1024)
+    assert [last[f"opt_hp_Adam_{name}"] for name in ("beta1", "beta2", "epsilon")] == [0.9, 0.999, 1e-8]
+    assert (last["eval_hp_num_neg"], last["run_stop"]) == ({"epoch": 4, "value": 999}, {"success": False})
+
+
+@result_of(training.tune_and_publish_best)
+def test_only_the_best_of_four_models_is_published(result, facts):
+    rows = sorted_rows(result)
+    assert [row[:5] for row in rows] == [
+        (factors, drawn, (facts.users + facts.items) * (factors + 8) + factors + 185, (drawn + 1) * facts.positives, 5)
+        for factors in (8, 64)
+        for drawn in (4, 8)
+    ]
+    assert [row for row in rows if row[-1]] == [max(rows, key=lambda row: row[5:7])]
+
+
+@result_of(training.fixed_epoch_benchmark)
+def test_the_fixed_epoch_benchmark_makes_one_update_per_batch(result, facts):
+    report, steps = result.to_pandas(), math.ceil(5 * facts.positives / 99_000)
+    assert report.global_step.tolist() == [steps * (epoch + 1) for epoch in range(7)]
+    assert report.train_loss.iloc[-1] < report.train_loss.iloc[0] and (report.exp_per_second > 0).all()
+    assert (report.in_band == report.hr.between(0.61, 0.64)).all()
+
+
 @result_of(training.accuracy_benchmark)
 def test_the_wide_benchmark_model_learns(result, facts):
     speed, hit_rate, loss = sorted_rows(result)
@@ -202,8 +257,9 @@ def test_a_written_data_set_can_be_trained_on(result, facts):
 
 @result_of(training.train_from_rating_files)
 def test_ratings_files_can_be_trained_on(result, data_dir):
-    pairs = f"SELECT count(DISTINCT (user_ix, item_ix)) FROM ({PREPARE_RATING_FILES}) WHERE NOT is_holdout"
-    assert_sound_epochs(result, 5, 5 * sql_row(pairs, data_dir)[0])
+    never_held_out = f"SELECT 1 FROM ({PREPARE_RATING_FILES}) GROUP BY user_ix, item_ix HAVING NOT bool_or(is_holdout)"
+    report = assert_sound_epochs(result, 5, 5 * run_sql(never_held_out, data_dir).num_rows)
+    assert report.hr.iloc[-1] > 0.05, "a random ranking has a hit rate of 0.01"
 
 
 @result_of(training.fit_and_save_user_model)
