@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,21 @@ from tacitrec.operators.ratings import user_holdouts
 from tacitrec.plans import preparation
 from tacitrec.queries import shop
 from tacitrec.sources import schemas
+from tacitrec.sources.event_table import append_new_events, lookup_events
 from tacitrec.sources.tables import read_checked, read_table, table_path
 from tacitrec.sources.versions import replace_table
 
 FEBRUARY = {"start": "2025-02-01", "until": "2025-03-01"}
 SECOND_LOAD_START = "2025-03-01"
 
+_BOUGHT = {"event_names": ["purchased-event"], "entity_type": "user", "target_entity_type": "item"}
+LOOKUPS = {
+    "day": {"app_name": "tickets", "start": "2025-02-14", "until": "2025-02-15"},
+    "period": {"app_name": "snacks", "channel": "mobile", "start": "2025-01-30 18:00", "until": "2025-03-02 06:00"},
+    "entity": {"app_name": "tickets", "entity_id": "User-7", **_BOUGHT},
+    "target": {"app_name": "snacks", "target_entity_id": "Event-1", **_BOUGHT},
+}
+
 
 def find_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """February's ticket purchases and views on the mobile channel, each event once, with its price."""
@@ -37,6 +46,18 @@ def find_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*columns, F.col("properties")["price"].alias("price")).distinct()
 
 
+def lookup_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all events by app and day, then look some up by day, period, entity and target in that table alone."""
+    folder = shop.output_folder(spark)
+    append_new_events(shop.events(spark, data_dir), folder)
+    columns = "event_id", "app_name", "channel", "event", "entity_id", "target_entity_id", "event_time", "creation_time"
+    found = (
+        lookup_events(spark, folder, **filters).select(F.lit(name).alias("lookup"), *columns)
+        for name, filters in LOOKUPS.items()
+    )
+    return reduce(DataFrame.union, found)
+
+
 def app_event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at each app's events: how many there are, and two of them."""
     return event_store.preview_apps(shop.events(spark, data_dir))

@@ -82,3 +82,16 @@ WITH pairs AS (
 SELECT *, count(*) OVER (PARTITION BY user_id) - 1 AS train_items FROM pairs
 QUALIFY train_items > 0 AND row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, item_id DESC) = 1
 """
+
+LOOKUP_LANDED_EVENTS = """
+SELECT DISTINCT lookup, event_id, app_name, channel, event, entity_id, target_entity_id, event_time, creation_time
+FROM (SELECT *, event = 'purchased-event' AND entity_type = 'user' AND target_entity_type = 'item' AS is_bought,
+             unnest([
+    CASE WHEN app_name = 'tickets' AND event_time::DATE = DATE '2025-02-14' THEN 'day' END,
+    CASE WHEN app_name = 'snacks' AND channel = 'mobile' AND event_time >= TIMESTAMP '2025-01-30 18:00:00'
+              AND event_time < TIMESTAMP '2025-03-02 06:00:00' THEN 'period' END,
+    CASE WHEN app_name = 'tickets' AND is_bought AND entity_id = 'User-7' THEN 'entity' END,
+    CASE WHEN app_name = 'snacks' AND is_bought AND target_entity_id = 'Event-1' THEN 'target' END]) AS lookup
+      FROM app_events)
+WHERE lookup IS NOT NULL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.queries import shop
+from tacitrec.sources.purchase_links import PurchaseLinks
 from tacitrec.sources.tables import stream_table
 from tacitrec.streaming import events, runs, serving
 
@@ -45,8 +46,9 @@ def stream_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFra
 def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to the request stream, each request once, from the deployed model and the stored purchases."""
     requests, model = stream_table(spark, data_dir, "rec_requests"), shop.stored_model(spark, data_dir)
-    job = serving.answer_stream(requests, lambda: shop.purchases(spark, data_dir), model, shop.output_folder(spark))
-    return job.finish()
+    bought = PurchaseLinks(spark, shop.output_folder(spark))
+    bought.add(shop.purchases(spark, data_dir))
+    return serving.answer_stream(requests, bought, model, shop.output_folder(spark)).finish()
 
 
 def serve_with_live_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tacitrec.core import files
 from tacitrec.core.frames import small_table
+from tacitrec.sources.clustered import clustered_writer, has_value_of, key_bucket
 from tacitrec.sources.versions import Versions
 
 
@@ -20,22 +21,44 @@ class KeyedTable:
     """A table with one row per key, stored as layers of changes. Keys must not be null.
 
     An upsert writes only the changed rows. Beyond ``most_layers`` the newest layers are merged, which keeps
-    reading cheap; an older one is rewritten only once those after it amount to a quarter of its size.
+    reading cheap; an older one is rewritten only once those after it amount to a quarter of its size. Of the
+    layers that this object wrote, those that a merge replaced are removed at the next merge, so that readers of the
+    table as it just was can finish.
+
+    With ``lookup_keys``, some of the keys, the layers are laid out for :meth:`read_around`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], most_layers: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        most_layers: int = 16,
+        lookup_keys: Sequence[str] = (),
+    ):
         self._spark = spark
         self._versions = Versions(spark, folder)
         self._schema = schema
         self._keys = list(keys)
         self._most_layers = most_layers
+        self._lookup_keys = list(lookup_keys)
+        self._own_layers: dict[int, files.OwnFolder] = {}
+        self._replaced: list[files.OwnFolder] = []
 
     def read(self) -> DataFrame:
         """The current rows."""
+        return self._read(F.lit(True))
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the lookup keys of ``wanted``, and those of the few other keys in their buckets."""
+        return self._read(has_value_of("_bucket", wanted.select(key_bucket(self._lookup_keys).alias("_bucket"))))
+
+    def _read(self, condition: Column) -> DataFrame:
         layers = self._layers()
         if not layers:
             return small_table(self._spark, [], self._schema)
-        return self._merge(layers).where("NOT _deleted").drop("_deleted")
+        return self._merge(layers, condition).where("NOT _deleted").drop("_deleted")
 
     def upsert(self, changes: DataFrame, delete_if: str = "false") -> None:
         """Replace or add the rows of ``changes``, one per key, and delete those that meet the SQL ``delete_if``.
@@ -49,7 +72,11 @@ class KeyedTable:
             sizes, first = [layer["bytes"] for layer in layers], len(layers) - 2
             while first and sizes[first - 1] <= 4 * sum(sizes[first:]):
                 first -= 1
-            self._add_layer(layers[:first], self._merge(layers[first:]))
+            self._add_layer(layers[:first], self._merge(layers[first:], F.lit(True)))
+            for folder in self._replaced:
+                folder.remove()
+            replaced = (self._own_layers.pop(layer["version"], None) for layer in layers[first:])
+            self._replaced = list(filter(None, replaced))
 
     def _layers(self) -> list[dict]:
         """The versions that the table consists of, oldest first, with their sizes."""
@@ -58,15 +85,22 @@ class KeyedTable:
 
     def _add_layer(self, below: list[dict], rows: DataFrame) -> list[dict]:
         version = self._versions.begin()
-        (rows if below else rows.where("NOT _deleted")).write.parquet(version.path("rows"))
-        layers = [*below, {"version": version.number, "bytes": files.total_bytes(self._spark, version.path("rows"))}]
+        folder = self._own_layers[version.number] = files.OwnFolder(self._spark, version.path(""), "rows")
+        rows = rows if below else rows.where("NOT _deleted")
+        if self._lookup_keys:
+            clustered_writer(rows.withColumn("_bucket", key_bucket(self._lookup_keys)), "_bucket").parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
+        size = files.total_bytes(self._spark, folder.path)
+        layers = [*below, {"version": version.number, "part": folder.name, "bytes": size}]
         version.commit({"schema": self._schema, "keys": self._keys, "layers": layers})
         return layers
 
-    def _merge(self, layers: Sequence[dict]) -> DataFrame:
-        """The newest row of each key. The oldest layer, by far the largest, is only filtered."""
-        reader = self._spark.read.schema(f"{self._schema}, _deleted boolean")
-        oldest, *later = (reader.parquet(self._versions.numbered(layer["version"]).path("rows")) for layer in layers)
+    def _merge(self, layers: Sequence[dict], condition: Column) -> DataFrame:
+        """The newest row of each key that meets the condition. The oldest and largest layer is only filtered."""
+        reader = self._spark.read.schema(f"{self._schema}, _deleted boolean, _bucket int")
+        paths = (self._versions.numbered(layer["version"]).path(layer["part"]) for layer in layers)
+        oldest, *later = (reader.parquet(path).where(condition).drop("_bucket") for path in paths)
         if not later:
             return oldest
         changes = reduce(DataFrame.union, [rows.selectExpr("*", f"{n} AS _order") for n, rows in enumerate(later)])

@@ -4,62 +4,29 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.core import files
 from tacitrec.core.arrivals import first_arrivals
-from tacitrec.core.frames import small_table
-from tacitrec.core.joins import join_lookup
 from tacitrec.operators.events import PAIR, PurchaseRule, find_events, find_purchases
 from tacitrec.operators.properties import EDIT_KEYS, EDIT_SCHEMA, ENTITY, join_entities, judge_keys, latest_edits
 from tacitrec.operators.ratings import MIN_ITEMS
-from tacitrec.sources import schemas
+from tacitrec.sources.event_table import append_new_events, read_event_table
 from tacitrec.sources.keyed_table import KeyedTable
 from tacitrec.streaming.runner import StreamJob, keep_table, start, with_written_batch
 
-EVENT_FOLDERS = ["app", "event_date"]
 PROPERTIES = "entity_type string, entity_id string, name string, value string"
 
 
-def read_event_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The events that :func:`land_events` has stored, with the columns ``app`` and ``event_date`` of their folders."""
-    schema, path = f"{schemas.EVENTS}, app string, event_date date", posixpath.join(folder, "events")
-    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_table(spark, [], schema)
-
-
 def land_events(events: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Store every event once, unchanged, in folders by app and by the day on which it happened.
 
-    A copy of an event belongs in the same folder as the event, so each batch is checked only against the
-    ids in the folders it touches. That catches a redelivery however late it is, and a replayed batch too,
-    without keeping any id in the stream's state.
+    Each batch is checked against the few stored events that it could repeat. That catches a redelivery however late it
+    is, and a replayed batch too, without keeping any id in the stream's state.
     """
-    spark, path = events.sparkSession, posixpath.join(folder, "events")
-
-    def append_new(batch: DataFrame, rows: int, _: int) -> None:
-        new = batch.dropDuplicates(["event_id"])
-        if touched := _existing_folders(batch, path):
-            stored = spark.read.schema("event_id bigint").parquet(*touched)
-            repeated = join_lookup(stored, batch, "event_id", "left_semi", lookup_rows=rows)
-            new = new.join(repeated, "event_id", "left_anti")
-        new.hint("rebalance", *EVENT_FOLDERS).write.parquet(path, mode="append", partitionBy=EVENT_FOLDERS)
-
-    # Any text can be an app name, so its folder takes a safe form of it and the name itself stays a column.
-    app = "regexp_replace(left(app_name, 64), '[^A-Za-z0-9]|^$', '-')"
-    located = events.selectExpr("*", f"{app} AS app", "date(event_time) AS event_date")
-    query = start(located, folder, with_written_batch(spark, append_new), interval)
-    return StreamJob(query, lambda: read_event_table(spark, folder))
-
-
-def _existing_folders(batch: DataFrame, path: str) -> list[str]:
-    """The folders of the event table that a batch has rows for. One row per app and day is collected."""
-    spark = batch.sparkSession
-    if not files.exists(spark, path):
-        return []
-    names = batch.select(EVENT_FOLDERS).distinct().selectExpr("concat('app=', app, '/event_date=', event_date)")
-    folders = (posixpath.join(path, name) for (name,) in names.collect())
-    return [folder for folder in folders if files.exists(spark, folder)]
+    spark = events.sparkSession
+    append = with_written_batch(spark, lambda batch, rows, _: append_new_events(batch, folder, rows))
+    return StreamJob(start(events, folder, append, interval), lambda: read_event_table(spark, folder))
 
 
 def keep_holdouts(events: DataFrame, rule: PurchaseRule, folder: str, interval: str | None = None) -> StreamJob:
@@ -86,12 +53,12 @@ def keep_properties(events: DataFrame, app_name: str, folder: str, interval: str
     The table ``edits`` remembers unsets and deletes, so that a late, older ``$set`` revives nothing.
     """
     spark = events.sparkSession
-    edits = KeyedTable(spark, posixpath.join(folder, "edits"), EDIT_SCHEMA, EDIT_KEYS)
+    edits = KeyedTable(spark, posixpath.join(folder, "edits"), EDIT_SCHEMA, EDIT_KEYS, lookup_keys=ENTITY)
     properties = KeyedTable(spark, posixpath.join(folder, "properties"), PROPERTIES, [*ENTITY, "name"])
 
     def apply_edits(changed: DataFrame, rows: int, _: int) -> None:
         edits.upsert(changed)
-        touched = join_entities(edits.read(), changed.select(ENTITY).distinct(), "left_semi", rows)
+        touched = join_entities(edits.read_around(changed), changed.select(ENTITY).distinct(), "left_semi", rows)
         properties.upsert(judge_keys(touched, rows), delete_if="NOT is_live")
 
     changes = latest_edits(find_events(events, app_name))

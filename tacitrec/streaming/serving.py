@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from tacitrec.operators.events import PAIR, PurchaseRule, find_purchases
 from tacitrec.operators.ranking import recommend
 from tacitrec.operators.requests import ANSWERS, REJECTED, Routed, answer
 from tacitrec.sources.keyed_table import BatchLog, KeyedTable
+from tacitrec.sources.purchase_links import PurchaseLinks
 from tacitrec.streaming.runner import StreamJob, start, with_written_batch
 
 RECOMMENDATIONS = "user_id bigint, position int, item_id bigint, score double"
@@ -37,19 +37,16 @@ def quarantine_log(spark: SparkSession, folder: str) -> BatchLog:
 
 
 def answer_stream(
-    requests: DataFrame,
-    read_purchases: Callable[[], DataFrame],
-    model: Model,
-    folder: str,
-    interval: str | None = None,
+    requests: DataFrame, bought: PurchaseLinks, model: Model, folder: str, interval: str | None = None
 ) -> StreamJob:
     """Answer each request once, however late it is delivered again.
 
-    ``read_purchases`` is called anew for every micro-batch, so answers leave out all that is stored by then.
+    Another job may add to ``bought`` meanwhile. Each micro-batch reads the pairs of its own subjects anew, so answers
+    leave out all that is stored by then.
     """
 
     def answer_batch(batch: DataFrame, _: int, batch_id: int) -> None:
-        _append_answers(batch, read_purchases(), model, folder, batch_id)
+        _append_answers(batch, bought, model, folder, batch_id)
 
     query = start(first_arrivals(requests), folder, with_written_batch(model.spark, answer_batch), interval)
     return StreamJob(query, answer_log(model.spark, folder).read)
@@ -67,8 +64,8 @@ def answer_stream_with_purchases(
 
     def store_then_answer(batch: DataFrame, _: int, batch_id: int) -> None:
         is_request = F.isnotnull("request_id")
-        bought.upsert(batch.where(~is_request))
-        _append_answers(batch.where(is_request), bought.read(), model, folder, batch_id)
+        bought.add(batch.where(~is_request))
+        _append_answers(batch.where(is_request), bought, model, folder, batch_id)
 
     arrivals = requests.unionByName(find_purchases(events, rule).select(PAIR), allowMissingColumns=True)
     query = start(first_arrivals(arrivals), folder, with_written_batch(model.spark, store_then_answer), interval)
@@ -84,10 +81,11 @@ def keep_recommendations(
     table = KeyedTable(model.spark, posixpath.join(folder, "recommendations"), RECOMMENDATIONS, keys)
 
     def refresh_buyers(new_pairs: DataFrame, rows: int, _: int) -> None:
-        bought.upsert(new_pairs)
+        bought.add(new_pairs)
         buyer_ids = new_pairs.select("user_id").distinct()
         buyers = stage(join_lookup(model.users.table, buyer_ids, "user_id", "left_semi", lookup_rows=rows), "buyers")
-        best = recommend(replace(model, users=VectorTable(USER, buyers.table, buyers.rows)), bought.read(), num=num)
+        purchases = bought.around(buyers.table.selectExpr(f"'{USER}' AS subject_type", "user_id AS subject"))
+        best = recommend(replace(model, users=VectorTable(USER, buyers.table, buyers.rows)), purchases, num=num)
         places = buyers.table.select("user_id", F.explode(number_list(range(1, num + 1))).alias("position"))
         table.upsert(places.join(best, keys, "left"), delete_if="item_id IS NULL")
 
@@ -95,12 +93,13 @@ def keep_recommendations(
     return StreamJob(start(new_pairs, folder, with_written_batch(model.spark, refresh_buyers), interval), table.read)
 
 
-def _bought_pairs(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, posixpath.join(folder, "purchases"), "user_id bigint, item_id bigint", PAIR)
+def _bought_pairs(spark: SparkSession, folder: str) -> PurchaseLinks:
+    return PurchaseLinks(spark, posixpath.join(folder, "purchases"))
 
 
-def _append_answers(requests: DataFrame, purchases: DataFrame, model: Model, folder: str, batch_id: int) -> None:
+def _append_answers(requests: DataFrame, bought: PurchaseLinks, model: Model, folder: str, batch_id: int) -> None:
     routed = Routed.of(requests, model)
+    purchases = bought.around(routed.subjects)
     side_by_side(
         model.spark,
         lambda: quarantine_log(model.spark, folder).append(routed.rejected, batch_id),

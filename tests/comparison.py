@@ -49,6 +49,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_values(actual[name], expected[name], name)
 
 
+def scanned_rows(table: DataFrame) -> int:
+    """How many rows the readers of files hand over while a table is computed."""
+    table.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table.collect()
+        leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    finally:
+        table.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     kinds = (from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString() for kind in table.schema.types)
     return list(zip(table.column_names, kinds, strict=True))

@@ -22,6 +22,7 @@ from tests.comparison import assert_same_rows, run_sql
 
 SQL = {
     events.find_events: events_sql.FIND_EVENTS,
+    events.lookup_landed_events: events_sql.LOOKUP_LANDED_EVENTS,
     events.fold_item_properties: events_sql.FOLD_ITEM_PROPERTIES,
     events.fold_user_properties_in_period: events_sql.FOLD_USER_PROPERTIES_IN_PERIOD,
     events.rejected_purchases: events_sql.REJECTED_PURCHASES,
@@ -75,6 +76,7 @@ SQL = {
     runs.rewrite_run_log: runs_sql.REWRITE_RUN_LOG,
     runs.logged_time_to_target: runs_sql.LOGGED_TIME_TO_TARGET,
     runs.step_throughput: runs_sql.STEP_THROUGHPUT,
+    runs.timed_throughput: runs_sql.TIMED_THROUGHPUT,
     runs.minute_throughput: runs_sql.MINUTE_THROUGHPUT,
     runs.epoch_report: runs_sql.EPOCH_REPORT,
     runs.run_final_stats: runs_sql.RUN_FINAL_STATS,

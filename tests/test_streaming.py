@@ -1,15 +1,22 @@
 """Streams end like batches, whatever arrives late or twice, and wherever they are stopped."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tacitrec.core.frames import small_table
 from tacitrec.operators.events import PurchaseRule
 from tacitrec.sources import schemas
+from tacitrec.sources.event_table import append_new_events, lookup_events, possible_copies
+from tacitrec.sources.keyed_table import KeyedTable
+from tacitrec.sources.purchase_links import PurchaseLinks
 from tacitrec.sources.tables import read_stream
 from tacitrec.streaming import events, runs, serving
 from tests import brute_force
 from tests.builders import ITEM_BASE, at, edit, event, event_table, model_of, purchase, random_weights, rows_of, table
+from tests.comparison import scanned_rows
 
 TICKETS = PurchaseRule("tickets")
 WEIGHTS = random_weights(users=2, items=3)
@@ -61,6 +68,54 @@ def test_each_event_lands_once_in_its_own_day(spark, tmp_path):
     assert rows_of(day, "event_id") == [(1,), (5,)]
 
 
+def test_apps_with_similar_names_have_folders_of_their_own(spark, folder):
+    names = ["a.b", "a_b", "A_b", "a-b", "", "x" * 300, "x" * 301]
+    append_new_events(event_table(spark, [event(n, app_name=name) for n, name in enumerate([*names, None])]), folder)
+    append_new_events(event_table(spark, [event(len(names), app_name=None)]), folder)
+    assert len(list(Path(folder, "events").glob("app=*"))) == spark.read.parquet(f"{folder}/events").count() == 8
+    for event_id, name in enumerate(names):
+        assert rows_of(lookup_events(spark, folder, name), "event_id", "app_name") == [(event_id, name)]
+    assert lookup_events(spark, folder, "unknown").count() == 0
+
+
+def test_a_lookup_reads_only_the_folders_of_its_app_and_days(spark, folder, capsys):
+    stored = [event(n, n * DAY / 4, app_name=("tickets", "snacks")[n % 2]) for n in range(40)]
+    append_new_events(event_table(spark, stored), folder)
+    day = {"start": "2025-01-03", "until": "2025-01-04"}
+    assert scanned_rows(lookup_events(spark, folder, "tickets", **day)) == 2
+    found = lookup_events(spark, folder, "tickets", **day)
+    assert rows_of(found) == rows_of(event_table(spark, [stored[8], stored[10]]))
+    found.explain("formatted")
+    one_day = r"PartitionFilters: .*event_date\S* >= 2025-01-03.*event_date\S* <= 2025-01-03"
+    assert re.search(one_day, capsys.readouterr().out)
+
+
+def test_a_late_event_is_checked_against_little_of_its_day(spark, folder):
+    for first in range(0, 900, 300):
+        append_new_events(event_table(spark, [event(n, n) for n in range(first, first + 300)]), folder)
+    late = event(900, 5, creation_time=at(9 * DAY))
+    assert scanned_rows(possible_copies(event_table(spark, [late]), folder)) == 0
+    copies = possible_copies(event_table(spark, [late, event(7, 7)]), folder)
+    assert scanned_rows(copies) <= 300 and rows_of(copies) == [(7,)]
+
+
+def test_a_few_subjects_read_a_small_part_of_a_long_history(spark, folder, tight_limits):
+    bought = PurchaseLinks(spark, folder)
+    for first in range(0, 60_000, 20_000):
+        bought.add(spark.range(first, first + 20_000).selectExpr("id % 1000 AS user_id", "id DIV 1000 AS item_id"))
+    asked = spark.range(0, 1000, 50).selectExpr("'user' AS subject_type", "int(id) AS subject")
+    assert set(rows_of(bought.around(asked))) >= {(user, item) for user in range(0, 1000, 50) for item in range(60)}
+    assert scanned_rows(bought.around(asked)) < 12_000
+
+
+def test_merged_layers_are_cleaned_up(spark, folder):
+    counts = KeyedTable(spark, folder, "key bigint, value bigint", ["key"], most_layers=1)
+    for value in range(5):
+        counts.upsert(table(spark, [(value % 2, value)], "key bigint, value bigint"))
+    assert rows_of(counts.read()) == [(0, 4), (1, 3)]
+    assert len(list(Path(folder).glob("v*/rows-*"))) == 3
+
+
 def test_holdouts_follow_late_and_repeated_purchases(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.EVENTS)
     feed.deliver(purchase(1, 1, 10, 5), purchase(2, 2, 10, 1), purchase(3, 2, 20, 2), purchase(4, 3, 10, 0))
@@ -94,18 +149,14 @@ def test_recommendations_shrink_as_their_items_are_bought(spark, tmp_path, model
 
 
 def test_each_request_is_answered_once_from_the_purchases_of_its_time(spark, tmp_path, model):
-    feed, bought = Feed(spark, tmp_path, schemas.REQUESTS), []
+    feed, bought = Feed(spark, tmp_path, schemas.REQUESTS), PurchaseLinks(spark, str(tmp_path / "bought"))
     first, second, _ = favourites(0)
-
-    def read_purchases():
-        return table(spark, bought, "user_id bigint, item_id bigint")
-
     feed.deliver((1, 100, None, 1, at(0)), (2, None, None, 1, at(0)))
-    serving.answer_stream(feed.stream, read_purchases, model, feed.folder).finish()
+    serving.answer_stream(feed.stream, bought, model, feed.folder).finish()
     feed.forget_last_commit()
-    bought.append((100, first))
+    bought.add(table(spark, [(100, first)], "user_id bigint, item_id bigint"))
     feed.deliver((1, 100, None, 1, at(0)), (3, 100, None, 1, at(-90 * DAY)))
-    answers = serving.answer_stream(feed.stream, read_purchases, model, feed.folder).finish()
+    answers = serving.answer_stream(feed.stream, bought, model, feed.folder).finish()
     assert rows_of(answers, "request_id", "target") == [(1, first), (3, second)]
     assert rows_of(serving.quarantine_log(spark, feed.folder).read(), "request_id", "status") == [(2, "no_subject")]
 
