@@ -1,6 +1,6 @@
 """Recommendations that score only a small part of the catalog per user.
 
-Items are clustered into about ``sqrt(items)`` cells. A user scores the cells' centres, and then in full only
+Items are clustered into cells. A user scores the cells' centres, and then in full only
 the items of their best cells. How many cells that takes is measured on a sample of users, against their
 exact recommendations, so the recall holds for whatever model is given.
 """
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.frames import small_table
 from tacitrec.core.joins import join_lookup
 from tacitrec.core.partitions import explode_range
 from tacitrec.core.scratch import stage
@@ -29,36 +30,43 @@ from tacitrec.model.weights import Model
 from tacitrec.operators.ranking import BEST_TARGETS, as_recommendations, best_in_tile, best_targets, keep_best
 from tacitrec.operators.tiles import Matchup
 
-_CALIBRATION_USERS = 256
 _CLUSTERING_PASSES = 2
 _CHUNK_PAIRS = 1 << 18
 
-# Every task gets all centres. Beyond this many, cells grow instead.
-_MOST_CELLS = 1 << 14
-
 # Picking and returning a user's best of one cell costs about as much as scoring this many pairs.
 _PAIRS_PER_VISIT = 1000
 
 
 def recommend_approximately(
-    model: Model, purchases: DataFrame, num: int = TOP_K, recall: float = 0.98, seed: int = 0
+    model: Model,
+    purchases: DataFrame,
+    num: int = TOP_K,
+    recall: float = 0.98,
+    cells: int | None = None,
+    calibration_users: int = 256,
+    seed: int = 0,
 ) -> DataFrame:
     """For every user, ``num`` unbought items of which about ``recall`` are among their true best.
 
     Scores and their order are exact. A user whose cells hold too few unbought items is ranked exactly, so
     everyone gets as many rows as the exact result has.
+
+    Args:
+        cells: how many cells to make; every task gets all their centres. The default, a quarter of the root of the
+            number of items, weighs scoring the centres against the fixed cost of visiting a cell.
+        calibration_users: the size of the sample on which the cells to visit per user are measured.
     """
     everyone = Matchup.of_unbought(model, USER, purchases)
     everyone = replace(everyone, subjects=everyone.subjects.withColumn("num", F.lit(num)))
-    cells = min(math.isqrt(model.items.rows), _MOST_CELLS)
-    if cells < 2 or model.users.rows == 0:
-        return as_recommendations(best_targets(everyone, num), model, USER)
+    if not model.users.rows or not model.items.rows:
+        return small_table(model.spark, [], "user_id bigint, position int, item_id bigint, score double")
+    cells = cells or ceil_div(math.isqrt(model.items.rows), 4)
 
     with background(model.spark) as start:
         clustering = start(_cluster, everyone.targets, cells, seed)
         everyone = replace(everyone, links=stage(everyone.links, "links").table)
-        sample = everyone.subjects.orderBy(random_key(seed, "calibration", "subject")).limit(_CALIBRATION_USERS)
-        exact = best_targets(everyone.only(sample, _CALIBRATION_USERS), num)
+        sample = everyone.subjects.orderBy(random_key(seed, "calibration", "subject")).limit(calibration_users)
+        exact = best_targets(everyone.only(sample, calibration_users), num)
         sample_answers = stage(exact.join(sample.drop("num"), "subject"), "sample-answers").table
     centres, items = clustering.result()
     probes = _probes_for_recall(sample_answers, items, model.network, centres, recall)
@@ -126,9 +134,9 @@ def _probes_for_recall(
 def _search_cells(matchup: Matchup, centres: np.ndarray, probes: int, num: int) -> DataFrame:
     """Each user's best items within their best cells. A crowded or a popular cell is cut into a grid of tiles."""
     spark = matchup.subjects.sparkSession
-    visited = F.explode(_best_cells(matchup.network, centres, probes))
-    visits = stage(matchup.subjects.withColumn("cell", visited), "visits")
-    counts = side_by_side(spark, *[side.groupBy("cell").count().collect for side in (visits.table, matchup.targets)])
+    routes = stage(matchup.subjects.withColumn("cells", _best_cells(matchup.network, centres, probes)), "routes")
+    visits = routes.table.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+    counts = side_by_side(spark, *[side.groupBy("cell").count().collect for side in (visits, matchup.targets)])
     visitors, sizes = (np.array([found.get(cell, 0) for cell in range(len(centres))]) for found in map(dict, counts))
     rows, columns = (np.maximum(ceil_div(side, Limits.of(spark).block_rows), 1) for side in (visitors, sizes))
     grids = {"rows": rows, "columns": columns, "first": np.cumsum(rows * columns) - rows * columns}
@@ -138,10 +146,10 @@ def _search_cells(matchup: Matchup, centres: np.ndarray, probes: int, num: int)
         return side.withColumn("tile", F.expr(f"first + {row} * columns + {column}")).drop("copy", *grid)
 
     links = join_lookup(matchup.links, matchup.targets.select("target", "cell"), "target", lookup_rows=int(sizes.sum()))
-    links = join_lookup(links, visits.table, ["subject", "cell"], "left_semi", lookup_rows=visits.rows)
+    links = join_lookup(links, visits, ["subject", "cell"], "left_semi", lookup_rows=routes.rows * probes)
     own_row, own_column = "pmod(xxhash64(subject), rows)", "pmod(xxhash64(target), columns)"
     best = matchup.map_tiles(
-        in_tile(explode_range(visits.table.withColumns(grid), "copy", 0, "columns"), own_row, "copy"),
+        in_tile(explode_range(visits.withColumns(grid), "copy", 0, "columns"), own_row, "copy"),
         in_tile(explode_range(matchup.targets.withColumns(grid), "copy", 0, "rows"), "copy", own_column),
         in_tile(links.withColumns(grid), own_row, own_column),
         best_in_tile,

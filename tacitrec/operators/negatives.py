@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacitrec.core.frames import declared
+from tacitrec.core.frames import declared, flat_columns
 from tacitrec.core.joins import join_lookup
 from tacitrec.core.partitions import explode_range
 from tacitrec.core.scratch import stage
@@ -74,15 +74,18 @@ class RankSampler(NegativeSampler):
     def lookup(self, rows: DataFrame) -> DataFrame:
         """A range join of the ranks with the gaps around their user's positives.
 
-        A user's ranks are cut into about as many buckets as there are gaps. A rank thus meets about two gaps,
-        and a user with very many positives has as many join keys.
+        A user's ranks are cut into about as many buckets as there are gaps, so a rank meets about two gaps. If a user
+        has more positives than negatives, each gap is also copied that many times over, and each row picks a copy by
+        its hash. Either way a user has about as many join keys as positives.
         """
-        width = f"(negatives DIV ({self.pages.item_count} - negatives + 1) + 1)"
+        positives = f"({self.pages.item_count} - negatives)"
+        width, copies = f"(negatives DIV ({positives} + 1) + 1)", f"{positives} DIV greatest(negatives, 1) + 1"
         runs = self.pages.negative_runs()
         runs = explode_range(runs, "run_bucket", f"first_rank DIV {width}", f"(stop_rank - 1) DIV {width} + 1")
-        runs = runs.drop("negatives").withColumnRenamed("user_ix", "run_user")
-        in_run = f"user_ix = run_user AND rank DIV {width} = run_bucket AND rank >= first_rank AND rank < stop_rank"
-        found = rows.join(runs, F.expr(in_run), "left")
+        runs = explode_range(runs, "run_copy", 0, copies).drop("negatives").withColumnRenamed("user_ix", "run_user")
+        same_key = f"user_ix = run_user AND rank DIV {width} = run_bucket AND copy = run_copy"
+        salted = rows.withColumn("copy", F.expr(f"pmod(xxhash64({', '.join(flat_columns(rows))}), {copies})"))
+        found = salted.join(runs, F.expr(f"{same_key} AND rank >= first_rank AND rank < stop_rank"), "left")
         return found.selectExpr(*rows.columns, "rank + coalesce(skipped, 0) AS item_ix")
 
     def _draw(self, asks: DataFrame) -> DataFrame:

@@ -61,6 +61,7 @@ class PositivePages:
         positives = positives.select("user_ix", "item_ix")
         pages = _whole_users(positives)
         if min(most_positives or item_count, item_count) > page_size:
+            positives = stage(positives, "positives").table
             large = stage(positives.groupBy("user_ix").count().where(f"count > {page_size}"), "large-users")
             whole, split = (
                 join_lookup(positives, large.table, "user_ix", how, lookup_rows=large.rows)

@@ -114,7 +114,7 @@ def seen_targets(requests: DataFrame, purchases: DataFrame) -> DataFrame:
 def count_candidates(routed: DataFrame, purchases: DataFrame, users: VectorTable, items: VectorTable) -> DataFrame:
     """Add to the ``ok`` rows of :func:`route` their number of unlinked targets and of answers."""
     bought = known_pairs(purchases.select(PAIR), users, items).distinct()
-    linked = _from_both_ends(bought).groupBy(*SUBJECT).agg(F.expr("count(*) AS linked"))
+    linked = from_both_ends(bought).groupBy(*SUBJECT).agg(F.expr("count(*) AS linked"))
     candidates = f"{_target_count(users, items)} - coalesce(linked, 0)"
     return join_lookup(routed, linked, SUBJECT, "left", lookup_rows=users.rows + items.rows).selectExpr(
         *routed.columns,
@@ -158,17 +158,23 @@ def answer_as_of(routed: Routed, purchases: DataFrame, model: Model) -> DataFram
     return best.selectExpr("request_id", "position", "target", "score", "stored_at IS NOT NULL AS bought_later")
 
 
-def nest_answers(accepted: DataFrame, answers: DataFrame) -> DataFrame:
-    """One result per accepted request with its ordered ``target_scores``, even if there are none.
+def result_fragments(accepted: DataFrame, answers: DataFrame) -> DataFrame:
+    """One JSON result per accepted request, with its ordered ``target_scores`` even if there are none.
 
-    An answer too long for one task continues in further rows, numbered by ``part``.
+    A result comes as ``fragment`` rows of bounded length. In the order of ``part`` up to ``is_last`` they are its text,
+    and white space may stand between them.
     """
     part = F.expr(f"(position - 1) DIV {Limits.of(answers.sparkSession).group_rows} AS part")
-    target_scores = collect_in_order("position", "struct(target, score)").alias("target_scores")
-    return (
-        accepted.select("request_id")
-        .join(answers.groupBy("request_id", part).agg(target_scores), "request_id", "left")
-        .selectExpr("request_id", "coalesce(part, 0) AS part", "coalesce(target_scores, array()) AS target_scores")
+    listed = F.btrim(F.to_json(collect_in_order("position", "struct(target, score)")), F.lit("[]")).alias("listed")
+    lists = answers.groupBy("request_id", part).agg(listed)
+    parts = accepted.select("request_id").distinct().join(lists, "request_id", "left")
+    lasts = answers.select("request_id", part).groupBy("request_id").agg(F.max("part").alias("last_part"))
+    opening = """IF(part > 0, ',', format_string('{"request_id":%s,"target_scores":[', request_id))"""
+    return parts.join(lasts, "request_id", "left").selectExpr(
+        "request_id",
+        "part",
+        "part <=> last_part AS is_last",
+        f"concat_ws('', {opening}, listed, IF(part <=> last_part, ']}}', '')) AS fragment",
     )
 
 
@@ -180,7 +186,7 @@ def _target_count(users: VectorTable, items: VectorTable) -> str:
     return f"IF(subject_type = '{USER}', {items.rows}L, {users.rows}L)"
 
 
-def _from_both_ends(pairs: DataFrame) -> DataFrame:
+def from_both_ends(pairs: DataFrame) -> DataFrame:
     """Each row twice: with its user as the subject, and with its item."""
     ends = f"stack(2, '{USER}', user_id, item_id, '{ITEM}', item_id, user_id) AS (subject_type, subject, target)"
     return pairs.selectExpr("*", ends)
@@ -188,7 +194,7 @@ def _from_both_ends(pairs: DataFrame) -> DataFrame:
 
 def _links_of(subjects: DataFrame, count: int, pairs: DataFrame) -> DataFrame:
     """The pairs seen from those of their ends that are among at most ``count`` subjects, in one pass."""
-    return join_lookup(_from_both_ends(pairs), subjects, SUBJECT, "left_semi", lookup_rows=count, raw_facts=True)
+    return join_lookup(from_both_ends(pairs), subjects, SUBJECT, "left_semi", lookup_rows=count, raw_facts=True)
 
 
 def _asked_links(routed: Routed, pairs: DataFrame, model: Model) -> DataFrame:

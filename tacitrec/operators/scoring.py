@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacitrec.core.joins import ROW_VALUES, join_lookup
+from tacitrec.core.scratch import stage
+from tacitrec.core.session import Limits
 from tacitrec.functions.arrow import to_array, to_matrix
 from tacitrec.functions.measures import sigmoid
 from tacitrec.model.network import Network
@@ -82,10 +84,13 @@ def coverage_by_day(purchases: DataFrame, users: VectorTable, items: VectorTable
 
 def _with_vectors(pairs: DataFrame, model: Model) -> DataFrame:
     size = model.network.shape.width + ROW_VALUES
+    if max(model.users.rows, model.items.rows) * size > Limits.of(model.spark).broadcast_values:
+        # Shuffled joins read their facts twice, and spread equal rows only if a number tells them apart.
+        pairs = stage(pairs.withColumn("_pair_no", F.monotonically_increasing_id()), "pairs").table
     for side in sorted((model.users, model.items), key=lambda side: -side.rows):
         vectors = side.table.selectExpr(side.id, f"{side.ix} AS {side.name}_index", f"vec AS {side.name}_vec")
-        pairs = join_lookup(pairs, vectors, side.id, "left", lookup_rows=side.rows, row_values=size, raw_facts=True)
-    return pairs
+        pairs = join_lookup(pairs, vectors, side.id, "left", lookup_rows=side.rows, row_values=size)
+    return pairs.drop("_pair_no")
 
 
 def _logit(network: Network, user_vec: str, item_vec: str) -> Column:

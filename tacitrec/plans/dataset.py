@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.core import files
 from tacitrec.core.frames import small_table
-from tacitrec.core.session import side_by_side
+from tacitrec.core.session import Limits, side_by_side
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.model.network import ITEM, USER
 from tacitrec.model.weights import VectorTable
@@ -33,6 +33,7 @@ EVAL_BATCHES = (
 
 # A reader loads a whole file of batches at once, so a file gets at most about this many slots.
 _SLOTS_PER_FILE = 1 << 22
+_TASKS_PER_JOB = 8
 _RECIPE_FILE = "_recipe.json"
 
 
@@ -133,8 +134,9 @@ def write_dataset(
 ) -> Dataset:
     """Write a folder of sharded batches per training cycle, one of evaluation batches, and both index maps.
 
-    A folder gets its name only when it is complete, and the metadata file comes last. A rerun after a stop
-    writes just the missing folders. A data folder that was begun with other data or settings is refused.
+    A folder gets its name only when it is complete, and the metadata file comes last. Cycles are published
+    one after the other, so a rerun after a stop writes just the missing ones; only cycles too small to be worth a job
+    each are written together. A data folder that was begun with other data or settings is refused.
     """
     spark = ratings.table.sparkSession
     sampler = negative_sampler(PositivePages.of(ratings), settings.strategy)
@@ -147,13 +149,18 @@ def write_dataset(
         for name, index_map in {"user_map": ratings.user_map, "item_map": ratings.items}.items()
         if name not in present
     ]
-    if cycles:
-        batches = _training_batches(sampler, cycles, settings, metadata["num_train_steps"])
-        jobs.append(partial(_publish_batches, batches, data_folder, settings.train_batch_size))
     if EVAL_FOLDER not in present:
         batches = _eval_batches(sampler, ratings.holdouts, settings)
         jobs.append(partial(_publish_batches, batches, data_folder, settings.eval_batch_size))
-    side_by_side(spark, *jobs)
+
+    def write_cycles() -> None:
+        together = max(_TASKS_PER_JOB * Limits.of(spark).group_rows // max(metadata["num_train_elements"], 1), 1)
+        for first in range(0, len(cycles), together):
+            some = cycles[first : first + together]
+            batches = _training_batches(sampler, some, settings, metadata["num_train_steps"])
+            _publish_batches(batches, data_folder, settings.train_batch_size)
+
+    side_by_side(spark, write_cycles, *jobs)
     _write_once(spark, metadata_path, metadata)
     return Dataset(spark, data_folder, metadata)
 

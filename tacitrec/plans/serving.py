@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tacitrec.core.joins import ROW_VALUES, join_lookup
 from tacitrec.core.scratch import stage
+from tacitrec.core.session import Limits
 from tacitrec.functions.measures import TOP_K
 from tacitrec.model.network import ITEM
 from tacitrec.model.weights import Model, VectorTable
 from tacitrec.operators.events import PurchaseRule, find_events, find_purchases
 from tacitrec.operators.properties import fold_properties
 from tacitrec.operators.ranking import recommend
-from tacitrec.operators.requests import Routed, answer, nest_answers
+from tacitrec.operators.requests import Routed, answer, result_fragments
 from tacitrec.plans.epochs import TrainingSettings
 from tacitrec.plans.preparation import prepare_event_ratings
 from tacitrec.plans.training import published_or_trained
@@ -35,11 +36,21 @@ def serve_requests(requests: DataFrame, purchases: DataFrame, model: Model, outp
     routed = Routed.of(requests, model)
     version = Versions(model.spark, output_folder).begin()
     answers = version.write(answers=answer(routed, purchases, model), quarantine=routed.rejected)["answers"]
-    nest_answers(routed.accepted, answers).write.json(version.path("results"))
+    _write_results(routed, answers, version.path("results"))
     version.commit({"quarantined": routed.rejected_count})
     return answers
 
 
+def _write_results(routed: Routed, answers: DataFrame, path: str) -> None:
+    """Write one line per result. One that is too long to be a single value streams to its line in fragments."""
+    fragments = result_fragments(routed.accepted, answers).repartition("request_id")
+    fragments = fragments.sortWithinPartitions("request_id", "part")
+    if routed.largest_num <= Limits.of(answers.sparkSession).group_rows:
+        fragments.select("fragment").write.text(path)
+    else:
+        fragments.selectExpr(r"IF(is_last, fragment || '\n', fragment)").write.text(path, lineSep=" ")
+
+
 def recommend_from_events(
     events: DataFrame,
     requests: DataFrame,

@@ -94,6 +94,21 @@ def test_the_positive_is_never_the_duplicate(spark):
     assert rows_of(records.duplicate_slots(lists)) == [(1, 0, 7, 999), (1, 2, 2**62, 1)]
 
 
+def test_a_cycle_is_published_before_the_next_is_computed(spark, folder, monkeypatch, tight_limits):
+    bought = [(user, (user * step) % 9, at(step)) for user in range(1, 6) for step in range(4)]
+    ratings = build_ratings(table(spark, bought, "user_id bigint, item_id bigint, ts timestamp_ntz"))
+
+    def stop_in_second_cycle(sampler, cycles, *settings):
+        if 1 in cycles:
+            raise KeyboardInterrupt
+        return shuffled_epochs(sampler, cycles, *settings)
+
+    monkeypatch.setattr("tacitrec.plans.dataset.shuffled_epochs", stop_in_second_cycle)
+    with pytest.raises(KeyboardInterrupt):
+        write_dataset(ratings, folder, f"{folder}.json", DatasetSettings(2, train_batch_size=40, eval_batch_size=5000))
+    assert [path.name for path in Path(folder).glob("training_cycle_*")] == ["training_cycle_0"]
+
+
 def test_a_data_set_that_was_stopped_is_finished_and_reads_back_exactly(spark, tmp_path, folder, monkeypatch):
     bought = [(user, (user * step) % 9, at(step)) for user in range(1, 6) for step in range(4)]
     ratings = build_ratings(table(spark, bought, "user_id bigint, item_id bigint, ts timestamp_ntz"))
@@ -119,7 +134,7 @@ def test_a_data_set_that_was_stopped_is_finished_and_reads_back_exactly(spark, t
     sampler = negative_sampler(PositivePages.of(ratings))
     stored = records.record_examples(dataset.records(), 8)
     stored = stored.selectExpr("cycle", "record_id % 6 * 8 + pos", "user_ix", "item_ix", "label")
-    assert rows_of(stored) == rows_of(shuffled_epochs(sampler, [0, 1], negatives=2).drop("bundle"))
+    assert rows_of(stored) == rows_of(shuffled_epochs(sampler, [0, 1], negatives=2).drop("bundle", "seat"))
     lists = draw_eval_lists(sampler, ratings.holdouts)
     assert rows_of(dataset.eval_lists()) == rows_of(lists, "user_ix", "user_ix", "item_ixs")
     with pytest.raises(FileExistsError, match="other ratings or settings"):

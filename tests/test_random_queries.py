@@ -10,7 +10,7 @@ from tacitrec.queries import evaluation, events, sampling, serving
 from tacitrec.queries.evaluation_sql import FULL_CATALOG_EVALUATION
 from tacitrec.queries.events_sql import ENTITY_COUNTS
 from tacitrec.queries.serving_sql import RECOMMEND_ITEMS_FOR_ALL_USERS
-from tacitrec.queries.shop_sql import ALL_LOGITS, PURCHASES, SCORE
+from tacitrec.queries.shop_sql import ALL_LOGITS, PURCHASES, SCORE, purchases
 from tests.comparison import assert_same_rows, result_of, run_sql, sql_row
 from tests.ticket_facts import TicketFacts, expected_sampled_measures
 
@@ -36,7 +36,9 @@ def test_estimated_counts_are_within_five_percent(result, data_dir):
     exact = run_sql(ENTITY_COUNTS, data_dir).to_pylist()
     estimates = {row["app_name"]: row for row in result.to_pylist()}
     assert len(estimates) == len(exact)
+    stored_rows = Counter(run_sql(f"SELECT app_name FROM {purchases('true')}", data_dir)["app_name"].to_pylist())
     for app in exact:
+        assert estimates[app["app_name"]]["purchase_rows"] == stored_rows[app["app_name"]]
         for count in ("users", "items", "pairs"):
             assert estimates[app["app_name"]][count] == pytest.approx(app[count], rel=0.05, abs=2)
 

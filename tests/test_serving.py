@@ -1,5 +1,8 @@
 """Recommendations against scoring and sorting every pair, with ties, a hot user and a hot item."""
 
+import json
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -79,9 +82,10 @@ def test_purchases_with_narrower_ids_still_hide_their_items(model, purchases, ti
     assert rows_of(recommend(model, narrow, num=3)) == expected
 
 
-def test_the_approximate_search_is_exact_at_full_recall(model, purchases, tight_limits):
+@pytest.mark.parametrize("cells", [None, 3])
+def test_the_approximate_search_is_exact_at_full_recall(model, purchases, tight_limits, cells):
     exact = [(user, *row[:3]) for user in USERS for row in best(user, None, 3)]
-    assert rows_of(recommend_approximately(model, purchases, num=3, recall=1.0)) == exact
+    assert rows_of(recommend_approximately(model, purchases, num=3, recall=1.0, cells=cells)) == exact
 
 
 def test_requests_are_answered_written_or_quarantined(spark, model, purchases, folder, any_limits):
@@ -91,10 +95,10 @@ def test_requests_are_answered_written_or_quarantined(spark, model, purchases, f
     quarantined = dict(rows_of(read_current(spark, folder, "quarantine"), "request_id", "status"))
     assert quarantined == {8: "no_subject", 9: "no_num", 10: "unknown_subject"}
 
-    written, results = {}, spark.read.json(Versions(spark, folder).current().path("results"))
-    for request_id, _, targets in rows_of(results, "request_id", "part", "target_scores.target"):
-        written.setdefault(request_id, []).extend(targets)
-    assert written == {key: [row[1] for row in rows] for key, rows in expected.items() if key not in quarantined}
+    paths = Path(Versions(spark, folder).current().path("results")).glob("part-*")
+    results = [json.loads(line) for path in paths for line in path.read_text().strip().splitlines()]
+    written = sorted((one["request_id"], [entry["target"] for entry in one["target_scores"]]) for one in results)
+    assert written == [(key, [row[1] for row in rows]) for key, rows in expected.items() if key not in quarantined]
 
 
 def test_a_batch_without_an_answerable_request_has_no_answers(spark, model, purchases):

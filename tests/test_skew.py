@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tacitrec.core.joins import join_lookup
 from tacitrec.core.numbering import number_rows, number_within, running_total
 from tacitrec.core.partitions import explode_range
+from tacitrec.operators.negatives import negative_sampler
+from tacitrec.operators.positives import PositivePages
 from tests.builders import rows_of, table
 
 
@@ -43,6 +45,17 @@ def test_only_a_lookup_within_the_limit_gets_a_broadcast_hint(facts, lookup, cap
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_the_draws_of_a_buyer_of_all_items_but_one_are_spread_over_the_tasks(spark, tight_limits):
+    pages = PositivePages.build(spark.range(200).where("id != 77").selectExpr("0L AS user_ix", "id AS item_ix"), 1, 200)
+    ranks = spark.range(800).selectExpr("id", "id * 0 AS user_ix", "id * 0 + 1 AS negatives", "id * 0 AS rank")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = Counter(negative_sampler(pages).lookup(ranks).select("item_ix", F.spark_partition_id()).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert found.keys() == {(77, 0), (77, 1)} and found.total() == 800 and max(found.values()) < 500
+
+
 def test_rows_are_numbered_across_partitions(facts, any_limits):
     numbered = number_rows(facts, [F.desc("id")], "number")
     assert numbered.rows == 600
