@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
+from itertools import product
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tacitrec.cli.options import DATASET, PURCHASES, SAMPLING, SHAPE, STREAMING, TRAINING, with_options
+from tacitrec.cli.options import DATASET, FILTERS, PURCHASES, SAMPLING, SHAPE, STREAMING, TRAINING, with_options
 from tacitrec.model.network import USER
 from tacitrec.model.weights import Model
 from tacitrec.operators import ranking
 from tacitrec.operators.approximate import recommend_approximately
 from tacitrec.operators.events import PurchaseRule, find_purchases
+from tacitrec.operators.throughput import WARM_UP_STEPS, rates_by_mark
 from tacitrec.plans import dataset, evaluation, preparation, run_records, serving, training
 from tacitrec.plans.benchmark import BENCHMARK, run_benchmark, run_load_test
 from tacitrec.plans.epochs import TrainingSettings
 from tacitrec.sources import run_log, schemas
+from tacitrec.sources.event_table import lookup_events
 from tacitrec.sources.model_store import ModelStore
 from tacitrec.sources.tables import read_checked, read_lists, read_stream
 from tacitrec.sources.text_files import read_lines
@@ -69,6 +73,27 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
     return training.train_on_ratings(ratings, options.model_folder, settings, dataset_name=options.ratings).report()
 
 
+@command("--ratings", "--model-folder", "--try-factors", "--try-negatives", "--layers", *TRAINING, "--seed")
+def tune(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train a model per combination of factors and negatives, and publish only the best."""
+    base = with_options(TrainingSettings(), options)
+    grid = [
+        replace(base, shape=replace(base.shape, factors=factors), negatives=negatives)
+        for factors, negatives in product(options.try_factors, options.try_negatives)
+    ]
+    ratings = preparation.read_ratings(spark, options.ratings)
+    return training.publish_best(ratings, grid, options.model_folder, base.seed)
+
+
+@command("--records", "--record-size", "--lists", "--model-folder", *TRAINING)
+def replay(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train the newest model further on stored records, in the order of writing."""
+    records = read_lists(spark, options.records, schemas.TRAIN_RECORDS)
+    lists = read_lists(spark, options.lists, schemas.EVAL_RECORDS)
+    model, settings = _model(spark, options), with_options(training.REPLAY_SETTINGS, options)
+    return training.replay_records(model, records, lists, options.record_size, options.model_folder, settings).report()
+
+
 @command("--dataset", "--metadata", "--model-folder", *SHAPE, *TRAINING, "--seed")
 def train_offline(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train a model on an offline data set and publish it."""
@@ -88,7 +113,7 @@ def fine_tune(spark: SparkSession, options: Namespace) -> DataFrame:
 def benchmark(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train the wide benchmark model, and report its hit rate against the accepted band."""
     ratings = preparation.read_ratings(spark, options.ratings)
-    return run_benchmark(ratings, options.model_folder, with_options(BENCHMARK, options))
+    return run_benchmark(ratings, options.model_folder, with_options(BENCHMARK, options)).summary
 
 
 @command("--size", "--model-folder", *SHAPE, *TRAINING, "--seed")
@@ -159,6 +184,14 @@ def stream_events(spark: SparkSession, options: Namespace) -> None:
     keep(_event_stream(spark, options), folder=options.output, interval=options.interval).finish()
 
 
+@command("--landed", "--app", *FILTERS, "--output")
+def lookup(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find events in the landed table, reading only their app's folders of the days asked for."""
+    names = (option.removeprefix("--").replace("-", "_") for option in FILTERS)
+    found = lookup_events(spark, options.landed, options.app, **{name: getattr(options, name) for name in names})
+    return replace_table(found, options.output)
+
+
 @command("--requests", *PURCHASES, "--model-folder", "--output", *STREAMING)
 def stream_answers(spark: SparkSession, options: Namespace) -> None:
     """Answer a request stream, leaving out all that the event stream has brought so far."""
@@ -197,6 +230,15 @@ def report(spark: SparkSession, options: Namespace) -> DataFrame:
     return rows.orderBy(rows.columns[:2], ascending=[False, True])
 
 
+@command("--reports", "--every-steps", "--every-seconds", "--warm-up-steps", "--output")
+def throughput(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Measure each run's examples per second from its reported steps, every so many steps or seconds."""
+    steps = read_checked(spark, options.reports, schemas.RUN_STEPS)
+    warm_up = WARM_UP_STEPS if options.warm_up_steps is None else options.warm_up_steps
+    rates = rates_by_mark(steps, every_steps=options.every_steps, every_seconds=options.every_seconds, warm_up=warm_up)
+    return replace_table(rates, options.output)
+
+
 @command("--files", "--output")
 def clean_logs(spark: SparkSession, options: Namespace) -> None:
     """Reduce console output, in folders named like run_id=7, to one log of canonical marks per run."""

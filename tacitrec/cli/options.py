@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import BooleanOptionalAction, Namespace
 from dataclasses import fields, is_dataclass, replace
 from typing import TypeVar
 
@@ -33,6 +33,10 @@ def _optional(kind: object, meaning: str, **details: object) -> dict:
     return {"type": kind, "help": meaning, **details}
 
 
+def _switch(meaning: str) -> dict:
+    return {"action": BooleanOptionalAction, "help": meaning}
+
+
 PURCHASES = {
     "--events": _required("Parquet files of events"),
     "--app": _required("the app whose events count"),
@@ -56,10 +60,14 @@ SHAPE = {
 TRAINING = {
     "--epochs": _optional(int, "the most epochs to sample; stored cycles are all used"),
     "--hr-threshold": _optional(float, "stop at this hit rate"),
+    "--early-stopping": _switch("whether that hit rate ends the run"),
+    "--resume": _switch("whether to go on from an earlier run's checkpoint"),
     "--epochs-between-evals": _optional(int, "evaluate after every so many epochs"),
-    "--drop-duplicates": {"action": "store_true", "default": None, "help": "count each drawn negative once"},
+    "--drop-duplicates": _switch("count each drawn negative once"),
     "--batch-size": _optional(int, "examples per step"),
-    "--max-steps-per-epoch": _optional(int, "batches grow where an epoch would take more steps"),
+    "--in-order": _switch("make one update after the other, instead of training blocks of users side by side"),
+    "--block-batches": _optional(int, "batches per block of users"),
+    "--syncs-per-epoch": _optional(int, "how often the blocks are averaged"),
     "--learning-rate": _optional(float, "Adam's step size"),
     "--beta1": _optional(float, "Adam's decay of the first moment"),
     "--beta2": _optional(float, "Adam's decay of the second moment"),
@@ -67,6 +75,19 @@ TRAINING = {
     "--vector-penalty": _optional(float, "the L2 factor of all vectors", dest="vectors"),
     "--layer-penalties": _optional(_floats, "one L2 factor per hidden layer", dest="hidden_layers"),
     "--precision": _optional(str, "the type in which tasks compute", choices=PRECISIONS),
+    "--log-every": _optional(int, "steps between entries of loss and throughput in the metric log"),
+    "--warm-up-steps": _optional(int, "steps before throughput is measured"),
+    "--compliance-marks": _switch("whether to log the marks from which a run can be audited"),
+}
+FILTERS = {
+    "--channel": _optional(str, "only this channel"),
+    "--start": _optional(str, "the first event time, such as 2025-02-14T18:00"),
+    "--until": _optional(str, "the event time at which to stop"),
+    "--entity-type": _optional(str, "only this type of entity"),
+    "--entity-id": _optional(str, "only this entity"),
+    "--event-names": _optional(str, "only these events", nargs="+"),
+    "--target-entity-type": _optional(str, "only this type of target"),
+    "--target-entity-id": _optional(str, "only this target"),
 }
 STREAMING = {
     "--interval": _optional(str, "such as '10 seconds'; without it the stream ends with its input"),
@@ -79,6 +100,14 @@ OPTIONS = {
     **SHAPE,
     **TRAINING,
     **STREAMING,
+    **FILTERS,
+    "--landed": _required("the output folder of stream-events events"),
+    "--try-factors": _optional(_integers, "the numbers of factors to compare", default=(8, 64)),
+    "--try-negatives": _optional(_integers, "the negatives per positive to compare", default=(4, 8)),
+    "--records": _required("Parquet files of pre-batched training records"),
+    "--record-size": _required("the slots per record", type=int),
+    "--every-steps": _optional(int, "measure after every so many steps"),
+    "--every-seconds": _optional(float, "measure after every so many seconds"),
     "--output": _required("the folder to write to"),
     "--files": _required("text files, or folders of them", nargs="+"),
     "--min-ratings": _optional(int, "keep users with this many valid lines", default=MIN_FILE_RATINGS),

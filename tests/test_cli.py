@@ -18,7 +18,13 @@ def test_options_replace_only_the_settings_they_name():
     settings = with_options(BENCHMARK, build_parser().parse_args(line.split()))
     assert (settings.shape, settings.rule.penalties) == (Shape(64, (8, 4)), Penalties(0.0, (0.5,)))
     assert (settings.epochs, settings.rule.adam.beta1, settings.rule.adam.beta2) == (7, 0.25, BENCHMARK.rule.adam.beta2)
-    assert settings.drop_duplicates
+    assert settings.drop_duplicates and settings.stops_early
+
+
+def test_early_stopping_and_marks_can_be_switched_off():
+    line = "benchmark --ratings r --model-folder m --no-early-stopping --no-compliance-marks --log-every 7"
+    settings = with_options(BENCHMARK, build_parser().parse_args(line.split()))
+    assert (settings.stops_early, settings.logging.compliance_marks, settings.logging.log_every) == (False, False, 7)
 
 
 def test_each_job_reads_what_the_one_before_it_wrote(spark, small_data_dir, folder, capsys):
