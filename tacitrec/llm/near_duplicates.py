@@ -3,37 +3,32 @@
 No step lists all pairs of a bucket, and no bucket is capped:
 
 1. Documents with equal sets become one node.
-2. Each node is compared with the closest of its buckets' first members. That joins most of a large group of near
+2. Each node is compared with the closest of its groups' first members. That joins most of a large group of near
    copies at one comparison per node.
-3. Where a bucket still holds several components, its outsiders meet all its members in bounded tiles. Parity bits
-   rule out, with certainty, nearly all pairs that are no links. Each node proposes its closest partners, and proposes
-   more in the next pass if they have not joined its component by then, until none is left.
+3. Where a group still holds several components, those outside the largest meet all its members. Each proposes its
+   closest partners, and more in the next pass if any are still in another component, until none is left.
 
 Only texts that take part in a comparison are ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacitrec.core.partitions import task_count
 from tacitrec.core.scratch import Staged, stage
-from tacitrec.core.session import Limits
-from tacitrec.functions.arrow import to_array, to_matrix
+from tacitrec.llm.banding import closest_partners, group_members, shared_halves
 from tacitrec.llm.components import connected_components
 from tacitrec.llm.lookups import Lookup, keyed_rows
 from tacitrec.llm.minhash import Similarity
-from tacitrec.llm.texts import runs_by_weight, spans
 
-# The partners that a node proposes in the first pass over the tiles, and the factor for each later pass.
+# The partners that a node proposes in the first pass of step 3, and the factor for each later pass.
 _FIRST_QUOTA = 4
 _QUOTA_GROWTH = 8
-_PAIRS_AT_ONCE = 1 << 14
+_FEWEST_TASK_PAIRS, _MOST_TASK_PAIRS = 1 << 8, 1 << 12
 
 
 def near_duplicate_groups(
@@ -83,117 +78,70 @@ def _equal_sets(sketches: DataFrame) -> Lookup:
     return Lookup.of(firsts.onto(sketches.select("id", "digest"), "digest").where("id > partner"), "copies")
 
 
-def _buckets(nodes: DataFrame, half_keys: int) -> Staged:
-    """The members (``bucket``, ``id``) of all tables' buckets with more than one node, and their smallest, ``first``.
-
-    A key can be shared only if both its halves are, so only shared halves are paired. Of buckets with the same
-    members, one is kept.
-    """
-    halves = nodes.select("id", F.posexplode("halves").alias("place", "half"))
-    shared = Lookup.of(halves.groupBy("half").count().where("count > 1").drop("count"), "shared-halves")
-    collections = shared.onto(halves, "half", "left_semi").groupBy("id").agg(
-        F.expr(f"collect_set(half) FILTER (WHERE place < {half_keys}) AS lefts"),
-        F.expr(f"collect_set(half) FILTER (WHERE place >= {half_keys}) AS rights"),
-    )
-    collections = stage(collections.where("size(lefts) > 0 AND size(rights) > 0"), "collections")
-    keys = (
-        collections.table.repartition(_shuffle_tasks(nodes), "id")
-        .selectExpr("id", "explode(lefts) AS left_half", "rights")
-        .selectExpr("id", "left_half", "explode(rights) AS right_half")
-        .selectExpr("id", "xxhash64(left_half, right_half) AS bucket")
-    )
-    summaries = keys.groupBy("bucket").agg(
-        F.min("id").alias("first"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members")
-    )
-    distinct = summaries.where("size > 1").groupBy("first", "size", "members").agg(F.min("bucket").alias("bucket"))
-    return stage(Lookup.of(distinct.select("bucket", "first"), "buckets").onto(keys, "bucket"), "members")
-
-
-def _shuffle_tasks(table: DataFrame) -> int:
-    """The session's number of shuffle partitions, for rows that are about to multiply and must not be merged."""
-    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class _Linker:
     """Finds enough confirmed links to connect all nodes that the tables bring together and that are similar."""
 
     def __init__(self, texts: DataFrame, nodes: DataFrame, copies: Lookup, similarity: Similarity):
         self._similarity = similarity
         self._copies = copies
-        self._members = _buckets(nodes, similarity.half_keys).table
-        candidates = Lookup.of(self._members.select("id").distinct(), "candidates")
-        outlines = candidates.onto(nodes.select("id", "size", "parity"), "id", "left_semi")
-        self._outlines = Lookup.of(outlines.distinct(), "outlines")
-        self._texts = stage(candidates.onto(texts, "id", "left_semi"), "candidate-texts")
+        candidates = stage(shared_halves(nodes, similarity.half_keys), "candidates").table
+        self._members = group_members(candidates)
+        self._texts = stage(Lookup.of(candidates.select("id"), "ids").onto(texts, "id", "left_semi"), "candidate-texts")
         self._verdicts: list[Staged] = []
 
     def components(self) -> Lookup:
         """The ``root`` of each ``node`` that has a smaller id in its component."""
-        self._confirm(stage(self._closest_first_members(), "proposals"))
+        self._confirm(closest_partners(self._facing_first_members(), self._similarity.slack, 1))
         components, askers, quota = self._connect(), None, _FIRST_QUOTA
-        while askers is None or askers.rows:
-            ranked = self._closest_outsiders(components, askers, quota)
-            if self._confirm(stage(self._undecided(ranked.where(f"rank <= {quota}")), "proposals")):
+        while True:
+            ranked = closest_partners(self._facing_outsiders(components, askers), self._similarity.slack, quota + 1)
+            ranked = stage(ranked, "ranked", have_more=f"count_if(rank > {quota})")
+            if ranked.rows and self._confirm(ranked.table.where(f"rank <= {quota}")):
                 components = self._connect()
-            askers = Lookup.of(ranked.where(f"rank > {quota}").select("id", F.lit(True).alias("asks")), "askers")
+            if not ranked.measures["have_more"]:
+                self._texts.folder.remove()
+                return components
+            askers = Lookup.of(ranked.table.where(f"rank > {quota}").selectExpr("id", "true AS has_more"), "askers")
             quota *= _QUOTA_GROWTH
-        self._texts.folder.remove()
-        return components
-
-    def _closest_first_members(self) -> DataFrame:
-        pairs = self._members.where("id > first").selectExpr("id", "first AS partner").distinct()
-        pairs = self._outlines.onto(pairs, "id")
-        pairs = self._outlines.onto(pairs, "partner", partner="id", partner_size="size", partner_parity="parity")
-        flipped = "aggregate(zip_with(parity, partner_parity, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
-        possible = pairs.selectExpr("id", "partner", f"{flipped} / (size + partner_size) AS distance")
-        closest = possible.groupBy("id").agg(F.min_by("partner", "distance").alias("partner"), F.min("distance"))
-        return closest.where(F.col("min(distance)") <= self._similarity.slack).select("id", "partner")
 
-    def _closest_outsiders(self, components: Lookup, askers: Lookup | None, quota: int) -> DataFrame:
-        """Each node's ``quota`` + 1 closest possible partners in other components, by ``rank``.
+    def _facing_first_members(self) -> DataFrame:
+        """All members ask, and only the first of each group answers."""
+        shapes = self._members.groupBy("group").agg(F.min("id").alias("first"), F.expr("count(*) - 1 AS asking"))
+        members = _in_open_groups(self._members, shapes)
+        return members.selectExpr("*", "id AS root", "id > first AS asks", "id = first AS answers", "1 AS answering")
 
-        At first, the members outside a bucket's largest component ask. Later only ``askers`` do, who had more.
-        """
+    def _facing_outsiders(self, components: Lookup, askers: Lookup | None) -> DataFrame:
+        """All members answer. At first those outside a group's largest component ask, and later only ``askers``."""
         members = components.onto(self._members, "id", "left", id="node", root="root")
-        members = members.selectExpr("bucket", "id", "coalesce(root, id) AS root")
-        if askers is None:
-            parts = members.groupBy("bucket", "root").count()
-            shapes = parts.groupBy("bucket").agg(
-                F.expr("max_by(root, count) AS largest"),
-                F.expr("sum(count) AS members"),
-                F.expr("sum(count) - max(count) AS asking"),
-            )
-            asks = "root != largest"
-        else:
+        members = members.withColumns({"root": F.coalesce("root", "id"), "answers": F.lit(True)})
+        if askers:
             members = askers.onto(members, "id", "left")
-            shapes = members.groupBy("bucket").agg(
-                F.expr("count(*) AS members"), F.expr("if(min(root) < max(root), count(asks), 0) AS asking")
-            )
-            asks = "asks IS NOT NULL"
-        members = Lookup.of(shapes.where("asking > 0"), "open-buckets").onto(members, "bucket")
-        seats = _seat_in_tiles(members.withColumn("asks", F.expr(asks)))
-        tiles = self._outlines.onto(seats, "id").repartition("tile").sortWithinPartitions("tile")
-        propose = partial(_propose, slack=self._similarity.slack, most=quota + 1)
-        proposals = tiles.mapInArrow(propose, "id bigint, partner bigint, distance double").repartition("id").distinct()
-        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "partner"))
-        return stage(proposals.withColumn("rank", rank).where(f"rank <= {quota + 1}"), "ranked").table
-
-    def _undecided(self, proposals: DataFrame) -> DataFrame:
+            asking = F.expr("if(min(root) < max(root), count(has_more), 0) AS asking")
+            shapes = members.groupBy("group").agg(asking, F.expr("count(*) AS answering"))
+            return _in_open_groups(members, shapes).withColumn("asks", F.isnotnull("has_more"))
+        parts = members.groupBy("group", "root").count()
+        shapes = parts.groupBy("group").agg(
+            F.expr("max_by(root, count) AS largest"),
+            F.expr("sum(count) - max(count) AS asking"),
+            F.expr("sum(count) AS answering"),
+        )
+        return _in_open_groups(members, shapes).withColumn("asks", F.expr("root != largest"))
+
+    def _confirm(self, proposals: DataFrame) -> int:
+        """Decide the pairs that were not rejected before on their full sets, and say how many are links."""
         pairs = proposals.selectExpr("greatest(id, partner) AS id", "least(id, partner) AS partner").distinct()
         for verdicts in self._verdicts:
             pairs = pairs.join(verdicts.table.where("NOT is_link"), ["id", "partner"], "left_anti")
-        return pairs
-
-    def _confirm(self, pairs: Staged) -> int:
-        """Decide the pairs on their full sets, and say how many are links."""
+        pairs = stage(pairs, "pairs")
         if not pairs.rows:
             return 0
-        involved = Lookup.of(pairs.table.selectExpr("explode(array(id, partner)) AS id"), "involved")
+        involved = Lookup.of(pairs.table.selectExpr("explode(array(id, partner)) AS id"), "ids")
         texts = Lookup.of(involved.onto(self._texts.table, "id", "left_semi").distinct(), "texts")
-        compared = texts.onto(pairs.table.repartition(_shuffle_tasks(pairs.table), "id", "partner"), "id")
+        tasks = task_count(proposals.sparkSession, pairs.rows, _FEWEST_TASK_PAIRS, _MOST_TASK_PAIRS)
+        compared = texts.onto(pairs.table.repartition(tasks), "id")
         compared = texts.onto(compared, "partner", partner="id", partner_text="text")
         verdicts = compared.select("id", "partner", self._similarity.holds("text", "partner_text").alias("is_link"))
-        self._verdicts.append(stage(verdicts.hint("rebalance"), "verdicts", links="count_if(is_link)"))
+        self._verdicts.append(stage(verdicts, "verdicts", links="count_if(is_link)"))
         texts.folder.remove()
         return self._verdicts[-1].measures["links"]
 
@@ -203,59 +151,5 @@ class _Linker:
         return connected_components(reduce(DataFrame.union, (part.select("id", "partner") for part in links)), rows)
 
 
-def _seat_in_tiles(members: DataFrame) -> DataFrame:
-    """Cut each bucket into a grid in which every asker meets every member once, with a bounded number of each per tile.
-
-    A member sits along one column of the grid, where it ``answers``; an asker also along one row, where it ``asks``.
-    """
-    side = Limits.of(members.sparkSession).block_rows
-    placed = members.selectExpr(
-        "bucket", "id", "root", "asks", f"ceil(asking / {side}) AS height", f"ceil(members / {side}) AS width"
-    ).selectExpr("*", "pmod(xxhash64(id), height) AS own_row", "pmod(xxhash64(id), width) AS own_column")
-    along_column = "sequence(own_column, (height - 1) * width + own_column, width)"
-    along_row = "sequence(own_row * width, own_row * width + width - 1)"
-    cells = f"explode(if(asks, array_union({along_column}, {along_row}), {along_column})) AS cell"
-    return placed.selectExpr("*", cells).selectExpr(
-        "xxhash64(bucket, cell) AS tile",
-        "id",
-        "root",
-        "asks AND cell div width = own_row AS asks",
-        "cell % width = own_column AS answers",
-    )
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by tile, in tables that cut no tile."""
-    pending = None
-    for batch in batches:
-        table = pa.Table.from_batches([*(pending.to_batches() if pending else []), batch])
-        tiles = to_array(table["tile"])
-        cut = int(np.searchsorted(tiles, tiles[-1]))
-        pending = table[cut:]
-        if cut:
-            yield table[:cut]
-    if pending:
-        yield pending
-
-
-def _propose(batches: Iterator[pa.RecordBatch], slack: float, most: int) -> Iterator[pa.RecordBatch]:
-    """For each asker of each tile, up to ``most`` of the closest members that the parity bits do not rule out."""
-    for table in _whole_tiles(batches):
-        tiles, ids, roots, sizes = (to_array(table[name]) for name in ("tile", "id", "root", "size"))
-        parity = to_matrix(table["parity"], np.int64).view(np.uint64)
-        askers, answerers = (np.flatnonzero(to_array(table[role])) for role in ("asks", "answers"))
-        starts = np.searchsorted(tiles[answerers], tiles[askers])
-        counts = np.searchsorted(tiles[answerers], tiles[askers], "right") - starts
-        found = []
-        for part in runs_by_weight(counts, _PAIRS_AT_ONCE):
-            one, other = np.repeat(askers[part], counts[part]), answerers[spans(starts[part], counts[part])]
-            added = sizes[one] + sizes[other]
-            apart = (roots[one] != roots[other]) & (np.abs(sizes[one] - sizes[other]) <= slack * added)
-            one, other = one[apart], other[apart]
-            flipped = np.bitwise_count(parity.take(one, axis=0) ^ parity.take(other, axis=0))
-            distance = np.einsum("ij->i", flipped, dtype=np.uint16) / added[apart]
-            close = np.flatnonzero(distance <= slack)
-            close = close[np.lexsort((ids[other[close]], distance[close], one[close]))]
-            close = close[np.arange(len(close)) - np.searchsorted(one[close], one[close]) < most]
-            found.append((ids[one[close]], ids[other[close]], distance[close]))
-        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["id", "partner", "distance"])
+def _in_open_groups(members: DataFrame, shapes: DataFrame) -> DataFrame:
+    return Lookup.of(shapes.where("asking > 0"), "open-groups").onto(members, "group")
