@@ -23,7 +23,7 @@ from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.arrow import to_array
 from tacitrec.functions.draws import random_key, stream_bits
 from tacitrec.llm.lookups import Lookup, keyed_rows, row_key
-from tacitrec.llm.texts import word_count
+from tacitrec.llm.texts import WORD, word_count
 
 # Adds a column ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -91,7 +91,7 @@ def mix_documents(
     """The rows with all their columns, each as often as :func:`plan_mix` says."""
     rows = _sized_rows(documents, id_column, text_column, source_column)
     copies = _copies(rows, _source_targets(rows, mix), mix)
-    with_words = documents.where(F.col(text_column).rlike(r"[^\x20\x09-\x0D]"))
+    with_words = documents.where(F.col(text_column).rlike(WORD))
     taken = copies.onto(keyed_rows(with_words, row_key(id_column, source_column)), "key")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
@@ -141,6 +141,7 @@ def _copies(rows: DataFrame, sources: Lookup, mix: Mix) -> Lookup:
         "source_key",
         "size",
         F.expr("target / source_size AS due"),
+        F.col("leaves").alias("nodes"),
         F.pmod(random_key(mix.seed, "leaf", "key"), F.col("leaves")).alias("node"),
         random_key(mix.seed, "pivot", "key").alias("draws"),
     )
@@ -150,14 +151,15 @@ def _copies(rows: DataFrame, sources: Lookup, mix: Mix) -> Lookup:
         if nodes == 1:
             break
         settled.append(level.where("due = floor(due)"))
-        unsettled = level.where("due != floor(due)").withColumn("node", F.expr(f"node div {mix.fan_in}"))
+        above = {"node": F.expr(f"node div {mix.fan_in}"), "nodes": F.ceil(F.col("nodes") / mix.fan_in)}
+        unsettled = level.where("due != floor(due)").withColumns(above)
         nodes = ceil_div(nodes, mix.fan_in)
-    copies = reduce(DataFrame.unionByName, settled, level).select("key", F.round("due").cast("int").alias("copies"))
+    copies = reduce(DataFrame.unionByName, settled, level).select("key", F.expr("int(due) AS copies"))
     return Lookup.of(copies.where("copies > 0"), "copies")
 
 
 def _pivot_nodes(units: DataFrame, height: int) -> DataFrame:
-    """Make ``due`` whole for all rows of each node but one at most."""
+    """Make ``due`` whole for all rows of each node but one at most, and for all rows of a source's root."""
 
     def pivot_node(node: pa.Table) -> pa.Table:
         # Large documents go first, so that the fraction left over is likely to be a small document's.
@@ -165,7 +167,8 @@ def _pivot_nodes(units: DataFrame, height: int) -> DataFrame:
         bits = stream_bits(to_array(node["draws"]), np.full(len(node), height))
         fractions, whole = np.modf(to_array(node["due"]))
         chances = (bits % (1 << 53) / (1 << 53)).tolist()
-        due = whole + pivot(fractions.tolist(), node["size"].to_pylist(), chances)
+        settle = pivot_to_the_end if node["nodes"][0].as_py() == 1 else pivot
+        due = whole + settle(fractions.tolist(), node["size"].to_pylist(), chances)
         return node.set_column(node.column_names.index("due"), "due", pa.array(due))
 
     return units.groupBy("source_key", "node").applyInArrow(pivot_node, units.schema.toNullable())
@@ -188,3 +191,22 @@ def pivot(fractions: list[float], sizes: list[int], chances: list[float]) -> lis
         rounded[loser] = max(words - sizes[winner], 0.0) / sizes[loser]
         holder = next((unit for unit in (winner, loser) if 0 < rounded[unit] < 1), None)
     return rounded
+
+
+def pivot_to_the_end(fractions: list[float], sizes: list[int], chances: list[float]) -> np.ndarray:
+    """Round all fractions, the last one to the nearer of 0 and 1.
+
+    If that would miss the total by more than half of a median document, the last one is fixed, the other fractions are
+    shifted to make up for it, and they pivot again.
+    """
+    shares, weights = np.array(fractions), np.array(sizes)
+    total = shares @ weights
+    while True:
+        pivoted = np.array(pivot(shares.tolist(), sizes, chances))
+        rounded = pivoted.round()
+        if abs((rounded - pivoted) @ weights) <= np.median(weights) / 2:
+            return rounded
+        shares = np.where(pivoted == rounded, shares, rounded)
+        missing = total - shares @ weights
+        room = np.where(shares % 1 > 0, (missing > 0) - shares, 0)
+        shares += room * (min(missing / (room @ weights), 1) if room.any() else 0)

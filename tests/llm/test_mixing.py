@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tacitrec.llm.mixing import Mix, mix_documents, pivot, plan_mix, weights_by_name, weights_in_turn
+from tacitrec.llm.mixing import Mix, mix_documents, pivot, pivot_to_the_end, plan_mix, weights_by_name, weights_in_turn
 from tests.builders import rows_of
 from tests.llm.corpus import documents
 
@@ -21,6 +21,12 @@ def test_pivoting_keeps_the_total_and_each_expectation():
     assert ((outcomes % 1 > 0).sum(axis=1) <= 1).all()
 
 
+def test_small_documents_make_up_for_a_large_last_one():
+    sizes, generator = [300] + [10] * 60, np.random.default_rng(0)
+    outcomes = np.array([pivot_to_the_end([0.43] * 61, sizes, generator.random(61).tolist()) for _ in range(200)])
+    assert np.isin(outcomes, [0, 1]).all() and np.abs(outcomes @ sizes - 0.43 * 900).max() <= 5
+
+
 def test_the_excess_of_small_sources_is_shared_by_weight(spark, tight_limits):
     sizes = {"B": 10, "a": 60, "é": 400, None: 530}
     rows = [(n, "w " * size, None, name) for n, (name, size) in enumerate(sizes.items())]
