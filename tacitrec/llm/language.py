@@ -168,16 +168,15 @@ def identify_languages(evidence: DataFrame, model: TextModel, fusion: Fusion = F
         model.evidence("text")["log_likelihoods"].alias("by_text"),
     )
     read = stage(read, "text-likelihoods").table.withColumn("is_legible", F.array_max("by_text") > 0)
-    read = read.withColumn("likelihood", F.expr("transform(by_text, x -> exp(x - array_max(by_text)))"))
-    read = _normalised(read, "likelihood").withColumn("vote", F.expr("transform(likelihood, x -> x * int(is_legible))"))
-    placed = _votes_around_hosts(read, len(model.languages)).onto(read, "host")
+    read = _with_shares(read, "likelihood", F.expr("transform(by_text, x -> exp(x - array_max(by_text)))"))
+    read = read.withColumn("vote", F.expr("transform(likelihood, x -> x * int(is_legible))"))
+    placed = _with_prior(_votes_around_hosts(read, len(model.languages)).onto(read, "host"), model.languages, fusion)
 
     wrong = (1 - fusion.declared_reliability) / max(len(model.languages) - 1, 1)
     by_markup = F.transform(
         languages, lambda language: F.when(F.col("declared") == language, fusion.declared_reliability).otherwise(wrong)
     )
-    posterior = _times(_times(F.col("likelihood"), by_markup), _host_prior(model.languages, fusion))
-    fused = _normalised(placed.withColumn("posterior", posterior), "posterior")
+    fused = _with_shares(placed, "posterior", _times(_times(F.col("likelihood"), by_markup), F.col("prior")))
     confidence = F.array_max("posterior")
     accepted = F.col("is_legible") & (confidence >= fusion.least_confidence)
     best = F.element_at(languages, F.array_position("posterior", confidence).cast("int"))
@@ -189,13 +188,10 @@ def _times(one: Column, other: Column) -> Column:
     return F.zip_with(one, other, lambda a, b: a * b)
 
 
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _normalised(table: DataFrame, name: str) -> DataFrame:
-    scaled = F.transform(name, lambda value: value / F.col("total"))
-    return table.withColumn("total", _total(name)).withColumn(name, scaled).drop("total")
+def _with_shares(table: DataFrame, name: str, weights: Column) -> DataFrame:
+    """Add a list of weights, scaled to a sum of 1."""
+    summed = table.withColumn(name, weights).withColumn("total", F.expr(f"aggregate({name}, 0D, (a, b) -> a + b)"))
+    return summed.withColumn(name, F.expr(f"zip_with({name}, array_repeat(total, size({name})), (a, b) -> a / b)"))
 
 
 def _votes_around_hosts(read: DataFrame, width: int) -> Lookup:
@@ -218,13 +214,8 @@ def _votes_around_hosts(read: DataFrame, width: int) -> Lookup:
     return Lookup.of(around.drop("domain", "corpus"), "hosts")
 
 
-def _host_prior(languages: Sequence[str], fusion: Fusion) -> Column:
-    """Dirichlet smoothing from the corpus down to the host. A row's own vote is left out, so it is not used twice."""
-
-    def smoothed(counts: Column, above: Column) -> Column:
-        weight = _total(counts) + fusion.smoothing
-        shares = lambda total: F.zip_with(counts, above, lambda n, p: (n + fusion.smoothing * p) / total)
-        return F.transform(F.array(weight), shares)[0]
+def _with_prior(placed: DataFrame, languages: Sequence[str], fusion: Fusion) -> DataFrame:
+    """Add the ``prior``, smoothed from the corpus down to the host. A row's own vote is left out: it counts as text."""
 
     def others(level: str) -> Column:
         counts = F.zip_with(f"{level}_votes", "vote", lambda total, own: F.greatest(total - own, F.lit(0.0)))
@@ -233,10 +224,10 @@ def _host_prior(languages: Sequence[str], fusion: Fusion) -> Column:
 
     native = [F.col("suffix").isin(*SUFFIXES_BY_LANGUAGE.get(language, ())).cast("int") for language in languages]
     by_suffix = F.zip_with(others("suffix"), F.array(native), lambda n, is_native: n + fusion.suffix_weight * is_native)
-    prior = F.lit([1 / len(languages)] * len(languages))
+    placed = placed.withColumn("prior", F.lit([1 / len(languages)] * len(languages)))
     for counts in (others("corpus"), by_suffix, others("domain"), others("host")):
-        prior = smoothed(counts, prior)
-    return prior
+        placed = _with_shares(placed, "prior", F.zip_with(counts, "prior", lambda n, p: n + fusion.smoothing * p))
+    return placed
 
 
 def keep_identified(
