@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacitrec.core.scratch import stage
+from tacitrec.core.scratch import scratch_folder, scratch_scope
 from tacitrec.core.session import build_session
 from tacitrec.llm.language import TextModel, keep_identified
 from tacitrec.llm.minhash import Similarity
@@ -70,13 +70,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read again. All else that a stage wrote there goes when it ends.
+    """
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for name, function in STAGES:
-        written = stage(function(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            result = function(spark, docs, sf_dir)
+            result.write.parquet(folder.path)
         if previous:
-            previous.folder.remove()
-        docs, previous = written.table, written
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
 
 
