@@ -22,7 +22,8 @@ REDACTED = "[REDACTED]"
 _TOKEN = r"[A-Za-z0-9_+/-]"
 CANDIDATE = (
     rf"(?<!{_TOKEN})(?=\S{{6}})(?:"
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+){0,8}(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:\s|\\n)++(?:(?:Proc-Type|DEK-Info): \S++|[A-Za-z0-9+/=]{16,}+))++"
+    r"(?:[A-Za-z0-9+/=\s\\]{0,32}-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
     r"|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
     r"|(?<=:)(?<=://[\w.-]{1,32}:)[^\s/@]++(?=@)"
     rf"|(?={_TOKEN}{{16}})(?=A[KS]IA[A-Z0-9]{{16}}|{_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++"
