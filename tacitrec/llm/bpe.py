@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -259,9 +260,10 @@ def _encode_texts(vocabulary: Vocabulary, splitter: regex.Pattern, texts: pa.Arr
 
 
 class Tokenizer:
-    """Column functions that encode and decode with one vocabulary, without special tokens.
+    """Encodes and decodes with one vocabulary, without special tokens.
 
-    They work row by row, so repeated rows, other columns and empty tables need no care.
+    It works row by row, so repeated rows, other columns and empty tables need no care. The ``_batch`` methods do the
+    same inside an Arrow function of one's own.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
@@ -270,35 +272,44 @@ class Tokenizer:
         self._pattern = pattern
         # Plain fields, which executors can read without this package.
         self._shared = spark.sparkContext.broadcast(vars(vocabulary))
-        self._spellings = spark.sparkContext.broadcast(vocabulary.spellings)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, each match of the pattern encoded by itself. Null and empty texts have none."""
-        shared, pattern = self._shared, self._pattern
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            vocabulary, splitter = Vocabulary(**shared.value), regex.compile(pattern)
-            return map_chunks(lambda chunk: _encode_texts(vocabulary, splitter, chunk), texts, _CHUNK_BYTES)
+            return self.encode_batch(texts)
 
-        return encode(whole_text(text))
+        # Spark would run a bare Python function again for each other one that takes its result.
+        return F.coalesce(encode(whole_text(text)), F.array())
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that a list of ids stands for; null if the list is null or holds a null or an unknown id."""
-        shared = self._spellings
-
-        def spell(lists: pa.Array) -> pa.Array:
-            spellings, tokens = shared.value, to_array(lists.flatten().fill_null(_NO_TOKEN))
-            parts = spellings.take(pa.array(tokens, mask=(tokens < 0) | (tokens >= len(spellings))))
-            offsets = pa.array(offsets_of(_list_lengths(lists)), pa.int32())
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
 
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
-            return pa.concat_arrays([spell(lists[rows]) for rows in runs_by_weight(_list_lengths(lists), 1 << 18)])
+            return self.decode_batch(lists)
 
         return decode(ids)
 
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """The lists of ids of texts that are not null."""
+        encode = partial(_encode_texts, Vocabulary(**self._shared.value), regex.compile(self._pattern))
+        return map_chunks(encode, texts, _CHUNK_BYTES)
+
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """The bytes of lists of ids."""
+        spellings = self._shared.value["spellings"]
+        chunks = runs_by_weight(_list_lengths(lists), 1 << 18)
+        return pa.concat_arrays([_spell(spellings, lists[rows]) for rows in chunks])
+
+
+def _spell(spellings: pa.Array, lists: pa.Array) -> pa.Array:
+    tokens = to_array(lists.flatten().fill_null(_NO_TOKEN))
+    parts = spellings.take(pa.array(tokens, mask=(tokens < 0) | (tokens >= len(spellings))))
+    offsets = pa.array(offsets_of(_list_lengths(lists)), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+
 
 def _list_lengths(lists: pa.Array) -> np.ndarray:
     return to_array(pc.list_value_length(lists).fill_null(0))

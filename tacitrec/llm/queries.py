@@ -5,10 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 from functools import cache
-from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.core.scratch import scratch_folder
@@ -23,6 +22,7 @@ from tacitrec.llm.quality import score_quality
 from tacitrec.llm.search import VectorIndex, quantize
 from tacitrec.llm.secrets import SecretScanner
 from tacitrec.llm.starter_findings import starter_findings
+from tacitrec.llm.texts import whole_text
 from tacitrec.sources.tables import table_path
 
 SCHEMAS = {
@@ -80,24 +80,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = multilingual_tokenizer(spark)
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
-
 
-def _ids_sha256(ids: str) -> Column:
-    """The digest of a list of ids written as little-endian unsigned 32-bit integers."""
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoded = tokenizer.encode_batch(texts)
+        fields = {
+            "n_tokens": encoded.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(to_array(ids.values).astype("<u4")).hexdigest() for ids in encoded],
+            "decoded_sha256": [hashlib.sha256(text.as_py()).hexdigest() for text in tokenizer.decode_batch(encoded)],
+        }
+        return pa.record_batch(fields).to_struct_array()
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        values = to_array(lists.values).astype("<i4", copy=False)
-        return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in pairwise(to_array(lists.offsets))])
-
-    return digest(ids)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return documents.select("doc_id", round_trip(whole_text("text")).alias("digests")).select("doc_id", "digests.*")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
