@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -167,16 +168,18 @@ def identify_languages(evidence: DataFrame, model: TextModel, fusion: Fusion = F
         F.coalesce("host", F.lit("")).alias("host"),
         model.evidence("text")["log_likelihoods"].alias("by_text"),
     )
-    read = stage(read, "text-likelihoods").table.withColumn("is_legible", F.array_max("by_text") > 0)
-    read = _with_shares(read, "likelihood", F.expr("transform(by_text, x -> exp(x - array_max(by_text)))"))
-    read = read.withColumn("vote", F.expr("transform(likelihood, x -> x * int(is_legible))"))
-    placed = _with_prior(_votes_around_hosts(read, len(model.languages)).onto(read, "host"), model.languages, fusion)
+    likelihood = _shares(F.expr("transform(by_text, x -> exp(x - best))")).alias("likelihood")
+    read = read.withColumn("best", F.array_max("by_text"))
+    read = read.select("id", "declared", "host", likelihood, F.expr("best > 0 AS is_legible"))
+    read = stage(read, "likelihoods").table.selectExpr("*", "transform(likelihood, x -> x * int(is_legible)) AS vote")
+    placed = _votes_around_hosts(read, len(model.languages)).onto(read, "host")
 
     wrong = (1 - fusion.declared_reliability) / max(len(model.languages) - 1, 1)
     by_markup = F.transform(
         languages, lambda language: F.when(F.col("declared") == language, fusion.declared_reliability).otherwise(wrong)
     )
-    fused = _with_shares(placed, "posterior", _times(_times(F.col("likelihood"), by_markup), F.col("prior")))
+    by_all = _times(_times(F.col("likelihood"), by_markup), _host_prior(model.languages, fusion))
+    fused = placed.withColumn("posterior", _shares(by_all))
     confidence = F.array_max("posterior")
     accepted = F.col("is_legible") & (confidence >= fusion.least_confidence)
     best = F.element_at(languages, F.array_position("posterior", confidence).cast("int"))
@@ -188,10 +191,13 @@ def _times(one: Column, other: Column) -> Column:
     return F.zip_with(one, other, lambda a, b: a * b)
 
 
-def _with_shares(table: DataFrame, name: str, weights: Column) -> DataFrame:
-    """Add a list of weights, scaled to a sum of 1."""
-    summed = table.withColumn(name, weights).withColumn("total", F.expr(f"aggregate({name}, 0D, (a, b) -> a + b)"))
-    return summed.withColumn(name, F.expr(f"zip_with({name}, array_repeat(total, size({name})), (a, b) -> a / b)"))
+def _shares(weights: Column) -> Column:
+    """A list of weights scaled to a sum of 1. As the argument of a lambda, the list is computed only once."""
+
+    def scaled(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), add, lambda total: F.transform(values, lambda value: value / total))
+
+    return F.transform(F.array(weights), scaled)[0]
 
 
 def _votes_around_hosts(read: DataFrame, width: int) -> Lookup:
@@ -214,8 +220,8 @@ def _votes_around_hosts(read: DataFrame, width: int) -> Lookup:
     return Lookup.of(around.drop("domain", "corpus"), "hosts")
 
 
-def _with_prior(placed: DataFrame, languages: Sequence[str], fusion: Fusion) -> DataFrame:
-    """Add the ``prior``, smoothed from the corpus down to the host. A row's own vote is left out: it counts as text."""
+def _host_prior(languages: Sequence[str], fusion: Fusion) -> Column:
+    """Dirichlet smoothing from the corpus down to the host. A row's own vote is left out, so it is not used twice."""
 
     def others(level: str) -> Column:
         counts = F.zip_with(f"{level}_votes", "vote", lambda total, own: F.greatest(total - own, F.lit(0.0)))
@@ -224,10 +230,11 @@ def _with_prior(placed: DataFrame, languages: Sequence[str], fusion: Fusion) ->
 
     native = [F.col("suffix").isin(*SUFFIXES_BY_LANGUAGE.get(language, ())).cast("int") for language in languages]
     by_suffix = F.zip_with(others("suffix"), F.array(native), lambda n, is_native: n + fusion.suffix_weight * is_native)
-    placed = placed.withColumn("prior", F.lit([1 / len(languages)] * len(languages)))
-    for counts in (others("corpus"), by_suffix, others("domain"), others("host")):
-        placed = _with_shares(placed, "prior", F.zip_with(counts, "prior", lambda n, p: n + fusion.smoothing * p))
-    return placed
+    return F.aggregate(
+        F.array(others("corpus"), by_suffix, others("domain"), others("host")),
+        F.lit([1 / len(languages)] * len(languages)).cast("array<double>"),
+        lambda above, counts: _shares(F.zip_with(counts, above, lambda n, share: n + fusion.smoothing * share)),
+    )
 
 
 def keep_identified(
