@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.functions.arrow import to_array
@@ -20,6 +20,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Tasks work on this many bytes of text at a time, so that their arrays stay small whatever a batch holds.
 _CHUNK_BYTES = 1 << 18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python 2 MB at a time.
+
+    With Spark's default of 64 MB, every Python worker and its buffers in the JVM keep hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as the operators read it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
