@@ -22,6 +22,7 @@ from tacitrec.llm.near_duplicates import drop_near_duplicates
 from tacitrec.llm.queries import TRAINING_MIX, multilingual_tokenizer, read_corpus_table
 from tacitrec.llm.secrets import SecretScanner
 from tacitrec.llm.starter_findings import starter_findings
+from tacitrec.llm.texts import use_small_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts go. A null ``lang`` or ``source`` is only missing evidence, and repeated rows fare alike.
     """
+    use_small_batches(spark)
     return keep_identified(docs, TextModel.fit(docs))
 
 
@@ -37,6 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows with the same id, one stays. Texts without words and rows without an id are in no group and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -56,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, even a repeated one: ``doc_id``, ``lang``, ``source``, ``ids`` and ``n_tokens``, 0 for null."""
+    use_small_batches(spark)
     encoded = docs.select("doc_id", "lang", "source", multilingual_tokenizer(spark).encode("text").alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
