@@ -53,7 +53,7 @@ def shuffled_epochs(
         _with_positions(slots, pages.positive_count, negatives, seed)
         .selectExpr("*", "posexplode_outer(positions) AS (place, position)")
         .where("position IS NOT NULL")
-        .selectExpr("epoch", "position", seat, bundle, "user_ix", "item_ixs[place] AS item_ix", _LABEL)
+        .selectExpr("epoch", "position", bundle, seat, "user_ix", "item_ixs[place] AS item_ix", _LABEL)
     )
 
 
