@@ -20,16 +20,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.functions.arrow import to_array
+from tacitrec.llm.pieces import SPLIT_PATTERN, UNICODE_VERSION, Splitter
 from tacitrec.llm.texts import as_lists, byte_view, map_chunks, offsets_of, runs_by_weight, spans, whole_text
 
-# The usual split of byte-level vocabularies: contractions, letters, numbers, other marks and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _NO_TOKEN = -1
 _MOST_TOKENS = 1 << 21
 # Pieces up to this many bytes advance together, a byte at a time; longer ones are too few for that to pay.
@@ -246,11 +243,8 @@ def _encode_pieces(vocabulary: Vocabulary, pieces: pa.Array) -> tuple[np.ndarray
     return last[ends_token].astype(np.int32), offsets_of(ends_token)[offsets]
 
 
-def _encode_texts(vocabulary: Vocabulary, splitter: regex.Pattern, texts: pa.Array) -> pa.Array:
-    def split(some: pa.Array) -> pa.Array:
-        return pa.array([splitter.findall(text, concurrent=False) for text in some.to_pylist()], pa.list_(pa.string()))
-
-    matches = map_chunks(split, texts, 1 << 15)
+def _encode_texts(vocabulary: Vocabulary, splitter: Splitter, texts: pa.Array) -> pa.Array:
+    matches = splitter.split(texts)
     pieces = matches.flatten().dictionary_encode()
     ids, offsets = _encode_pieces(vocabulary, pieces.dictionary)
     which = to_array(pieces.indices)
@@ -266,10 +260,14 @@ class Tokenizer:
     same inside an Arrow function of one's own.
     """
 
-    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
-        if regex.compile(pattern).groups:
-            raise ValueError("the split pattern must not have capturing groups")
-        self._pattern = pattern
+    def __init__(
+        self,
+        spark: SparkSession,
+        vocabulary: Vocabulary,
+        pattern: str = SPLIT_PATTERN,
+        unicode_version: str = UNICODE_VERSION,
+    ):
+        self._splitter = Splitter.of(spark, pattern, unicode_version)
         # Plain fields, which executors can read without this package.
         self._shared = spark.sparkContext.broadcast(vars(vocabulary))
 
@@ -294,7 +292,7 @@ class Tokenizer:
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """The lists of ids of texts that are not null."""
-        encode = partial(_encode_texts, Vocabulary(**self._shared.value), regex.compile(self._pattern))
+        encode = partial(_encode_texts, Vocabulary(**self._shared.value), self._splitter)
         return map_chunks(encode, texts, _CHUNK_BYTES)
 
     def decode_batch(self, lists: pa.Array) -> pa.Array:

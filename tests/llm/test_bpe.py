@@ -3,12 +3,14 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tacitrec.llm.bpe import SPLIT_PATTERN, PrefixTable, Tokenizer, Vocabulary, read_ranks
+from tacitrec.llm.bpe import PrefixTable, Tokenizer, Vocabulary, read_ranks
+from tacitrec.llm.pieces import SPLIT_PATTERN, UNICODE_VERSION, Splitter
 from tacitrec.llm.queries import RANK_FILE
 from tests.builders import rows_of, table
 from tests.llm.corpus import documents, prose
@@ -47,6 +49,19 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, rank
     assert found == [(n, expected.encode_ordinary(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(spark, kind):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    [pieces] = Splitter.of(spark, kind, UNICODE_VERSION).split(pa.array([everything])).to_pylist()
+    assert set("".join(pieces)) == set(bytes(library(BYTES, kind).encode_ordinary(everything)).decode())
+
+
+def test_letters_of_a_later_unicode_encode_as_in_the_library(spark, ranks, vocabulary):
+    texts = ["\U000323b0's", "it\u088f'll do", "plain's"]
+    encoded = documents(spark, enumerate(texts)).select("doc_id", Tokenizer(spark, vocabulary).encode("text"))
+    assert [ids for _, ids in rows_of(encoded)] == library(ranks).encode_ordinary_batch(texts)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_text_have_no_tokens(spark, texts):
     encoded = documents(spark, enumerate(texts)).select(Tokenizer(spark, Vocabulary.of(BYTES)).encode("text"))
