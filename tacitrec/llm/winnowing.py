@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tacitrec.functions.arrow import to_array
 from tacitrec.llm.texts import as_lists, map_chunks, offsets_of, scramble, spans, whole_text
 
 # An odd base, so that it has an inverse modulo 2^64.
@@ -111,14 +112,21 @@ def resemblance(one: Column, other: Column) -> Column:
 
 
 def shared_positions(one: Column, other: Column) -> Column:
-    """Where two texts match: for each hash in both fingerprints, its first ``position`` and ``other_position``."""
+    """Where two texts match: for each hash in both fingerprints, its first ``position`` and ``other_position``.
 
-    def first_position(fingerprint: Column, value: Column) -> Column:
-        return F.element_at(fingerprint["positions"], F.array_position(fingerprint["hashes"], value).cast("int"))
+    The matches are in the order of the first text. They are found by sorting, so very long texts cost no more than
+    their share. If either fingerprint is null, so is the result.
+    """
+    match = pa.struct({"position": pa.int32(), "other_position": pa.int32()})
+
+    def matches(*pair: pa.StructScalar) -> list[tuple[int, int]] | None:
+        if not all(side.is_valid for side in pair):
+            return None
+        _, *firsts = np.intersect1d(*(to_array(side["hashes"].values) for side in pair), return_indices=True)
+        return sorted(zip(*(to_array(side["positions"].values)[at].tolist() for side, at in zip(pair, firsts))))
+
+    @F.arrow_udf("array<struct<position: int, other_position: int>>")
+    def locate(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(list(map(matches, ones, others)), pa.list_(match))
 
-    return F.transform(
-        F.array_intersect(one["hashes"], other["hashes"]),
-        lambda value: F.struct(
-            first_position(one, value).alias("position"), first_position(other, value).alias("other_position")
-        ),
-    )
+    return locate(one, other)

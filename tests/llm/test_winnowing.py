@@ -58,6 +58,14 @@ def test_every_shared_passage_of_the_guaranteed_length_is_found_and_located(spar
         assert matches and all(one[a : a + settings.gram] == other[b : b + settings.gram] for a, b in matches)
 
 
+def test_very_long_texts_are_aligned_and_texts_without_hashes_match_nowhere(spark):
+    text = "".join(random.Random(0).choices("abcdefghij", k=2_000_000))
+    shifted, empty, missing = compare(spark, [(text, f"moved {text}"), ("", None), (text[:99], None)], shared_positions)
+    assert len(shifted) > 100_000 and shifted == sorted(shifted) and {b - a for a, b in shifted} == {len("moved ")}
+    assert empty == missing == []
+    assert compare(spark, [("a", "a")], lambda one, other: shared_positions(one, F.nullif(other, other))) == [None]
+
+
 def test_resemblance_falls_with_the_share_that_was_changed(spark):
     text, other = prose(0, 600), prose(1, 600)
     pairs = [(text, text), (None, ""), (text, text[:2000] + other[:1500]), (text, other), (text, None)]
