@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, StructType, VariantType
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -22,5 +22,14 @@ def declared(table: DataFrame) -> str:
 
 
 def flat_columns(table: DataFrame) -> list[str]:
-    """The quoted names of the columns that are not nested, and so are cheap to hash."""
-    return [f"`{field.name}`" for field in table.schema if isinstance(field.dataType, AtomicType)]
+    """The quoted paths of the single values in a row, those inside structs included. They are cheap to hash."""
+
+    def paths(fields: StructType, prefix: str) -> Iterator[str]:
+        for field in fields:
+            path = f"{prefix}`{field.name.replace('`', '``')}`"
+            if isinstance(field.dataType, StructType):
+                yield from paths(field.dataType, f"{path}.")
+            elif isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType):
+                yield path
+
+    return list(paths(table.schema, ""))

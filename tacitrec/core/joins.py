@@ -79,6 +79,6 @@ def _join_salted(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return ways.selectExpr("* EXCEPT (_key_hash, _ways)", f"{salt} AS _salt")
 
     # The salt is a function of the row, so a repeated task sends every row the same way again.
-    spread_facts = salted(facts, f"pmod(xxhash64({', '.join(flat_columns(facts))}), coalesce(_ways, 1))")
+    spread_facts = salted(facts, f"if(_ways IS NULL, 0, pmod(xxhash64({', '.join(flat_columns(facts))}), _ways))")
     copies = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return spread_facts.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -39,6 +39,13 @@ def test_a_hot_key_is_spread_over_the_tasks(facts, lookup, are_copies, tight_lim
     assert rows_per_task.total() == 200 and max(rows_per_task.values()) < 160
 
 
+def test_rows_that_differ_only_inside_a_struct_are_spread_too(facts, lookup, tight_limits):
+    nested = facts.selectExpr("key", "struct(map(1, 2) AS m, parse_json('1') AS v, struct(id AS `a.``b`) AS s) AS row")
+    joined = join_lookup(nested, lookup, "key", lookup_rows=50)
+    rows_per_task = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0)
+    assert rows_per_task.total() == 200 and max(rows_per_task.values()) < 160
+
+
 @pytest.mark.parametrize(("lookup_rows", "is_broadcast"), [(50, True), (10**9, False)])
 def test_only_a_lookup_within_the_limit_gets_a_broadcast_hint(facts, lookup, capsys, lookup_rows, is_broadcast):
     join_lookup(facts, lookup, "key", lookup_rows=lookup_rows).explain("extended")
