@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.core.scratch import stage
 from tacitrec.functions.arrow import slices, to_array, to_lists
-from tacitrec.llm.lookups import Lookup, keyed_rows, row_key
+from tacitrec.llm.lookups import Lookup, keyed_rows, numbered_facts, row_key
 from tacitrec.llm.texts import byte_view, map_chunks, text_chunks, whole_text
 
 # ISO 639 for a language that could not be determined.
@@ -171,7 +171,8 @@ def identify_languages(evidence: DataFrame, model: TextModel, fusion: Fusion = F
     likelihood = _shares(F.expr("transform(by_text, x -> exp(x - best))")).alias("likelihood")
     read = read.withColumn("best", F.array_max("by_text"))
     read = read.select("id", "declared", "host", likelihood, F.expr("best > 0 AS is_legible"))
-    read = stage(read, "likelihoods").table.selectExpr("*", "transform(likelihood, x -> x * int(is_legible)) AS vote")
+    read = numbered_facts(read, "likelihoods")
+    read = read.selectExpr("*", "transform(likelihood, x -> x * int(is_legible)) AS vote")
     placed = _votes_around_hosts(read, len(model.languages)).onto(read, "host")
 
     wrong = (1 - fusion.declared_reliability) / max(len(model.languages) - 1, 1)

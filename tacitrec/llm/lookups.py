@@ -43,6 +43,11 @@ def _variable_bytes(field: StructField) -> str:
     return f"8L * coalesce(array_size(`{field.name}`), 0)" if isinstance(field.dataType, ArrayType) else "0"
 
 
+def numbered_facts(table: DataFrame, purpose: str) -> DataFrame:
+    """A table written to scratch with a ``row_no``, by which a lookup can spread even equal rows over tasks."""
+    return stage(table.withColumn("row_no", F.monotonically_increasing_id()), purpose).table
+
+
 def row_key(*parts: Column | str) -> Column:
     """A 128-bit key, never null, that is equal where all parts are equal or null alike."""
     named = [(F.col(part) if isinstance(part, str) else part).alias(str(place)) for place, part in enumerate(parts)]

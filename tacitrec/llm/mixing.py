@@ -22,7 +22,7 @@ from tacitrec.core.scratch import stage
 from tacitrec.functions.arithmetic import ceil_div
 from tacitrec.functions.arrow import to_array
 from tacitrec.functions.draws import random_key, stream_bits
-from tacitrec.llm.lookups import Lookup, keyed_rows, row_key
+from tacitrec.llm.lookups import Lookup, keyed_rows, numbered_facts, row_key
 from tacitrec.llm.texts import WORD, word_count
 
 # Adds a column ``weight`` to a table with one row per ``source``.
@@ -100,7 +100,8 @@ def _sized_rows(documents: DataFrame, id_column: str, text_column: str, source_c
     sized = documents.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text_column).alias("size")
     )
-    return stage(sized, "sizes").table.withColumns({"key": row_key("id", "source"), "source_key": row_key("source")})
+    keys = {"key": row_key("id", "source"), "source_key": row_key("source")}
+    return numbered_facts(sized, "sizes").withColumns(keys)
 
 
 def _source_targets(rows: DataFrame, mix: Mix) -> Lookup:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tacitrec.core.scratch import stage
 from tacitrec.functions.arrow import to_array, to_lists, to_matrix
+from tacitrec.llm.lookups import Lookup, numbered_facts
 from tacitrec.llm.texts import byte_view, distinct_values, hashed_shingles, hashed_words, map_chunks, whole_text
 
 # The bytes of each kind of character whose share of a text is a statistic.
@@ -208,9 +209,11 @@ def score_quality(
     those with a null id. Without any label, every score is 0.5. Other columns are not read.
     """
     described = documents.select(F.col(id_column).alias("id"), text_statistics(text_column).alias("statistics"))
-    described = stage(described, "text-statistics").table
+    described = numbered_facts(described, "text-statistics")
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).try_cast("int").alias("label"))
-    examples = stage(described.join(known.where("label IN (0, 1)").distinct(), "id"), "quality-examples")
+    known = Lookup.of(known.where("label IN (0, 1)").distinct(), "quality-labels")
+    examples = stage(known.onto(described, "id"), "quality-examples")
+    known.folder.remove()
     model = fit_discriminant(examples.table, settings=settings)
     examples.folder.remove()
     scored = described.select("id", model.log_odds_of("statistics").alias("log_odds"))

@@ -1,6 +1,9 @@
 """Long texts decide their language alone; markup, suffix and host decide what the text leaves open."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tacitrec.llm.language import TextModel, identify_languages, keep_identified, page_evidence
 from tacitrec.llm.queries import SCHEMAS
@@ -60,6 +63,14 @@ def test_accepted_rows_stay_as_they_are(spark, model):
     assert kept.columns == docs.columns and rows_of(kept) == rows_of(documents(spark, staying))
 
 
+def test_a_large_group_of_copies_on_one_host_is_spread_over_the_tasks(spark, model, tight_limits):
+    identified = identify_languages(table(spark, [("same", prose(1), "en", "a")] * 200, EVIDENCE), model)
+    kept = keep_identified(documents(spark, [*((n, prose(1), "en", "a") for n in range(200)), (200, "")]), model)
+    for result in (identified, kept):
+        rows_per_task = Counter(row["task"] for row in result.withColumn("task", F.spark_partition_id()).collect())
+        assert rows_per_task.total() == 200 and max(rows_per_task.values()) < 160
+
+
 def test_empty_tables_train_nothing_and_keep_nothing(spark, model):
     assert keep_identified(documents(spark, []), model).collect() == []
     assert keep_identified(documents(spark, [(1, prose(1))]), TextModel.fit(documents(spark, []))).collect() == []

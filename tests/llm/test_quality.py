@@ -31,7 +31,7 @@ def test_log_odds_are_the_difference_of_two_shrunken_gaussians(spark):
     np.testing.assert_allclose(model.log_odds(probes), densities[1] - densities[0], rtol=1e-4)
 
 
-def test_unlabelled_and_odd_documents_are_scored_despite_wrong_labels(spark):
+def test_unlabelled_and_odd_documents_are_scored_despite_wrong_labels(spark, any_limits):
     texts = [prose(n, 40 + n) if n % 4 else junk(n) for n in range(400)]
     odd = [(1000, None), (1001, ""), (1002, prose(0, 100_000)), (None, texts[1]), (1, texts[1])]
     labels = [(n, int(n % 4 > 0 or n in (0, 4, 8))) for n in range(300)]
