@@ -3,7 +3,8 @@
 A token sequence is the BPE encoding of its bytes exactly if each two neighbours in it encode to themselves (Berglund
 and van der Merwe, "Formalizing BPE Tokenization", 2023). So among the tokens that end a prefix, just one can follow
 the last token of what precedes it. Storing that token for each prefix gives the encoding by walking back from the end.
-It also lets a text grow, or change in one place, without encoding the rest again: see :class:`PrefixTable`.
+It also lets a text grow, or change in one place, without encoding the rest again: see :class:`PrefixTable` for one
+piece, and :meth:`Tokenizer.edit` for a column of encoded texts.
 
 Encoding is a map without a shuffle. The vocabulary, whose size does not depend on the data, is broadcast.
 """
@@ -11,6 +12,8 @@ Encoding is a map without a shuffle. The vocabulary, whose size does not depend
 from __future__ import annotations
 
 import base64
+import re
+import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -33,6 +36,9 @@ _MOST_TOKENS = 1 << 21
 _LOCKSTEP_BYTES = 96
 # Within this much text, each distinct piece is encoded once.
 _CHUNK_BYTES = 1 << 22
+# A blank after a word starts a new piece whatever else the text holds, so no edit has an effect beyond one.
+_UP_TO_LAST_SEAM = re.compile(r"(?s).*\S(?= )|")
+_NEXT_SEAM = re.compile(r"(?<=\S) |\Z")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -290,6 +296,25 @@ class Tokenizer:
 
         return decode(ids)
 
+    def edit(self, ids: Column | str, start: Column | str, length: Column | str, replacement: Column | str) -> Column:
+        """The ids of an encoded text once ``length`` code points from ``start``, counted from 0, are replaced.
+
+        Only the words that the edit touches are encoded again, yet the ids are those of the whole new text, provided
+        that the pattern starts a piece at each blank after a word, as the usual ones do. A span is clipped to the
+        text, and a null replacement is empty. The result is null if the start or the length is null, or if the ids do
+        not decode to UTF-8.
+        """
+
+        @F.arrow_udf("array<int>")
+        def edit(lists: pa.Array, starts: pa.Array, lengths: pa.Array, replacements: pa.Array) -> pa.Array:
+            return self.edit_batch(lists, starts, lengths, replacements)
+
+        return edit(ids, start, length, whole_text(replacement))
+
+    def append(self, ids: Column | str, text: Column | str) -> Column:
+        """The ids of an encoded text with more text at its end; otherwise as :meth:`edit`."""
+        return self.edit(ids, F.lit(sys.maxsize), F.lit(0), text)
+
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """The lists of ids of texts that are not null."""
         encode = partial(_encode_texts, Vocabulary(**self._shared.value), self._splitter)
@@ -301,6 +326,39 @@ class Tokenizer:
         chunks = runs_by_weight(_list_lengths(lists), 1 << 18)
         return pa.concat_arrays([_spell(spellings, lists[rows]) for rows in chunks])
 
+    def edit_batch(self, lists: pa.Array, starts: pa.Array, lengths: pa.Array, replacements: pa.Array) -> pa.Array:
+        """The lists of ids after one edit each. No replacement may be null."""
+        edits = (column.to_pylist() for column in (self.decode_batch(lists), starts, lengths, replacements))
+        cuts = list(map(partial(_cut_around_edit, self._shared.value["lengths"]), lists, *edits))
+        middles = self.encode_batch(pa.array([cut.middle if cut else "" for cut in cuts], pa.string()))
+        joined = [cut and np.concatenate([cut.head, to_array(ids.values), cut.tail]) for cut, ids in zip(cuts, middles)]
+        return pa.array(joined, pa.list_(pa.int32()))
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """The ids that stand before and after an edit, and the new text between them."""
+
+    head: np.ndarray
+    middle: str
+    tail: np.ndarray
+
+
+def _cut_around_edit(
+    token_bytes: np.ndarray, ids: pa.ListScalar, data: bytes | None, start: int | None, length: int | None, new: str
+) -> _Cut | None:
+    if None in (data, start, length):
+        return None
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        return None
+    before, after = text[: max(start, 0)], text[max(start, start + length, 0) :]
+    left, right = _UP_TO_LAST_SEAM.match(before).end(), _NEXT_SEAM.search(after).start()
+    tokens, seams = to_array(ids.values), [len(before[:left].encode()), len(data) - len(after[right:].encode())]
+    first, last = np.searchsorted(offsets_of(token_bytes[tokens]), seams)
+    return _Cut(tokens[:first], before[left:] + new + after[:right], tokens[last:])
+
 
 def _spell(spellings: pa.Array, lists: pa.Array) -> pa.Array:
     tokens = to_array(lists.flatten().fill_null(_NO_TOKEN))

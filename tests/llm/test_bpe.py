@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tacitrec.llm.bpe import PrefixTable, Tokenizer, Vocabulary, read_ranks
 from tacitrec.llm.pieces import SPLIT_PATTERN, UNICODE_VERSION, Splitter
@@ -98,6 +99,42 @@ def test_an_edit_recomputes_only_its_neighbourhood(vocabulary, unsplit):
     assert prefixes.ids() == unsplit.encode_ordinary(f"{text[:5000]}xylophone{text[5003:]}")
 
 
+def test_edited_and_extended_columns_equal_the_encoding_of_the_new_texts(spark, ranks, vocabulary):
+    generator = random.Random(0)
+
+    def noise(most):
+        return "".join(generator.choices("aelrst   \n\t''09.é世😀\x1c\xa0", k=generator.randint(0, most)))
+
+    edits = [(n, noise(40), generator.randint(0, 30), generator.randint(0, 6), noise(5)) for n in range(3000)]
+    edits.append((3000, prose(0, 50_000), 100_001, 7, "xylophone"))
+    tokenizer, encode = Tokenizer(spark, vocabulary), library(ranks).encode_ordinary
+    encoded = table(spark, edits, "id int, text string, start int, length int, new string")
+    encoded = encoded.withColumn("ids", tokenizer.encode("text"))
+    changed = encoded.select("id", tokenizer.edit("ids", "start", "length", "new"), tokenizer.append("ids", "new"))
+    assert rows_of(changed.toDF("id", "edited", "extended")) == [
+        (n, encode(text[:start] + new + text[start + length :]), encode(text + new))
+        for n, text, start, length, new in edits
+    ]
+
+
+def test_odd_edits_are_clipped_or_null_and_leave_distant_ids_alone(spark):
+    cases = [
+        ([97, 98, 32, 120, 32, 97], 6, 0, "b", [97, 98, 32, 120, 32, 256]),
+        ([97, 120, 98], 1, 1, None, [256]),
+        ([120, 98], -3, 4, "a", [256]),
+        ([97], 1, -1, "b", [256]),
+        ([], 5, 5, "", []),
+        ([97], None, 0, "b", None),
+        ([97], 0, None, "b", None),
+        *((ids, 0, 0, "a", None) for ids in (None, [None], [999], [255])),
+    ]
+    columns = "id int, ids array<int>, start int, length int, new string, expected array<int>"
+    edits = table(spark, [(n, *case) for n, case in enumerate(cases)], columns)
+    edited = Tokenizer(spark, Vocabulary.of(BYTES | {b"ab": 256})).edit("ids", "start", "length", "new").alias("found")
+    assert rows_of(edits.select("id", edited)) == rows_of(edits, "id", "expected")
+    assert edits.where(F.col("id") < 0).select(edited).collect() == []
+
+
 @pytest.mark.parametrize("faulty", [{b"a": 0}, BYTES | {b"abc": 256, b"ab": 257}])
 def test_a_vocabulary_needs_all_bytes_and_ranks_in_merge_order(faulty):
     with pytest.raises(ValueError):
