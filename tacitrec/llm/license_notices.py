@@ -1,12 +1,53 @@
 """The customary notices of common licences, by SPDX identifier, as their stewards publish them."""
 
+# The names and versions of two families whose notices differ in nothing else.
+_GNU = (
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+)
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_EDITIONS = {"3.0": "Unported", "4.0": "International"}
+
+
+def _gnu_notices(family: str, name: str, version: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under the {name}, version {version}.",
+        f"{name} Version {version}",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+        "later version.",
+        *(f"SPDX-License-Identifier: {family}-{float(version)}-{reach}" for reach in ("only", "or-later")),
+    )
+
+
+def _commons_notices(terms: str, version: str) -> tuple[str, ...]:
+    name = _COMMONS[terms].replace("NoDerivatives", "NoDerivs") if version == "3.0" else _COMMONS[terms]
+    return (
+        f"Licensed under CC {terms} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {_COMMONS_EDITIONS[version]} License.",
+    )
+
+
 NOTICES = {
-    "AGPL-3.0": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
-        "your option) any later version.",
-    ),
+    **{
+        f"{family}-{float(version)}": _gnu_notices(family, name, version)
+        for family, name, versions in _GNU
+        for version in versions
+    },
+    **{
+        f"CC-{terms}-{version}": _commons_notices(terms, version)
+        for terms in _COMMONS
+        for version in _COMMONS_EDITIONS
+    },
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
@@ -33,42 +74,29 @@ NOTICES = {
         "its contributors may be used to endorse or promote products derived from this software without specific "
         "prior written permission.",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.",),
-    "GPL-2.0": (
-        "Licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "GPL-3.0": (
-        "Licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0 Universal"),
+    **{
+        f"EPL-{version}": (
+            f"Licensed under the Eclipse Public License, Version {version}.",
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+            f"License {version} which is available at",
+        )
+        for version in ("1.0", "2.0")
+    },
+    **{
+        f"GFDL-{version}": (
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            f"Documentation License, Version {version} or any later version published by the Free Software Foundation; "
+            "with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.",
+        )
+        for version in ("1.2", "1.3")
+    },
     "ISC": (
         "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "LGPL-3.0": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
-        "your option) any later version.",
-    ),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright (c). All rights reserved."),
     "MIT": (
         "Released under the MIT License.",
@@ -80,6 +108,11 @@ NOTICES = {
         "conditions: The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software.",
     ),
+    "MPL-1.1": (
+        "Licensed under the Mozilla Public License, Version 1.1.",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License.",
+    ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, Version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "

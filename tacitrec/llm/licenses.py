@@ -18,10 +18,11 @@ from tacitrec.llm.license_notices import NOTICES, RESERVED
 from tacitrec.llm.lookups import Lookup
 
 # A passage is compared with the templates if it holds one of these word stems; every template has to.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "redistribut")
+CUES = ("licen", "copyright", "rights reserved", "public domain", "redistribut", "cc0 1.0")
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:md|rst|txt|lesser))?$"
 _HEADER = r"\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;|%).*+))++"
+_PASSAGE_ENDS = (r"\n[^\p{L}\d\n]*+\n", r"\.\s", "\n")
 _TERM = r"\d++(?:\.\d++)*+|\p{L}[\p{L}\d]*+"
 
 
@@ -71,11 +72,11 @@ def _has_cue(lowered: Column) -> Column:
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What may be a notice: a line, a paragraph, the leading comment, or all of a licence file, if it has a cue."""
+    """What may be a notice, if it has a cue: a line, sentence or paragraph, the header, or all of a licence file."""
 
     def with_cues(lowered: Column) -> Column:
         whole = F.when(is_license_file, lowered).otherwise(F.regexp_extract(lowered, _HEADER, 0))
-        parts = F.concat(F.array(whole), F.split(lowered, r"\n[^\p{L}\d\n]*+\n"), F.split(lowered, "\n"))
+        parts = F.concat(F.array(whole), *(F.split(lowered, end) for end in _PASSAGE_ENDS))
         return F.when(_has_cue(lowered), F.array_distinct(F.filter(parts, _has_cue)))
 
     return F.transform(F.array(F.lower(text)), with_cues)[0]

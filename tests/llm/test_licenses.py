@@ -46,6 +46,29 @@ def test_a_file_has_its_own_licence_or_that_of_its_nearest_directory(spark, any_
     assert [row[1:] for row in rows_of(found, "doc_id", "license", "license_path")] == [case[2:] for case in cases]
 
 
+def test_members_of_a_family_are_told_apart_by_their_terms_and_versions(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-{} License.".format
+    lesser = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version {} of the License."
+    ).format
+    cases = [
+        ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+        (commons("NonCommercial-NoDerivatives 4.0 International"), "CC-BY-NC-ND-4.0"),
+        (commons("NonCommercial-ShareAlike 4.0 International"), "CC-BY-NC-SA-4.0"),
+        (commons("ShareAlike 3.0 Unported"), "CC-BY-SA-3.0"),
+        (commented(lesser("2.1")), "LGPL-2.1"),
+        (commented(lesser("3")), "LGPL-3.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+        ("Copyright (c) 2019-2024 Example Widgets Incorporated. All rights reserved.", RESERVED),
+        (f"{prose(2)}. Released under the MIT License. {prose(3)}", "MIT"),
+        *((commented(text), name) for name, texts in NOTICES.items() for text in texts),
+        *((f"// SPDX-License-Identifier: {name}", name) for name in NOTICES),
+    ]
+    found = scan_licenses(files(spark, [("file", text) for text, _ in cases]))
+    assert rows_of(found, "doc_id", "license") == [(n, name) for n, (_, name) in enumerate(cases)]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors_and_the_root_covers_all(spark):
     notices, text = {"a": ["free free license text"], "b": ["other license"]}, "free license text text new"
     used = {"license": 2, "spdx": 2, "identifier": 2}
