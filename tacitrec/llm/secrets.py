@@ -17,19 +17,45 @@ from tacitrec.llm.forest import Forest
 
 REDACTED = "[REDACTED]"
 
-# A candidate is a private key block, a web token, the password in a URL, a long token that is not a plain word, or a
-# value that is assigned to a name. The first look-behind lets the search pass over the inside of words quickly.
-_TOKEN = r"[A-Za-z0-9_+/-]"
-CANDIDATE = (
-    rf"(?<!{_TOKEN})(?=\S{{6}})(?:"
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:\s|\\n)++(?:(?:Proc-Type|DEK-Info): \S++|[A-Za-z0-9+/=]{16,}+))++"
-    r"(?:[A-Za-z0-9+/=\s\\]{0,32}-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
-    r"|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
-    r"|(?<=:)(?<=://[\w.-]{1,32}:)[^\s/@]++(?=@)"
-    rf"|(?={_TOKEN}{{16}})(?=A[KS]IA[A-Z0-9]{{16}}|{_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++"
-    r"(?:={1,2}(?![\w\x22']))?(?![=!@#$%^&*]\w)"
-    r"|(?<=[=:]\x20?[\x22']?)(?!//)[^\s\x22'=:,;<>()\[\]]{6,}+(?![=:]\S))"
+# Names that announce a credential, and names that announce harmless random-looking values. The shortest must start a
+# word, because they are also the ends of "compass" and "monkey".
+_SECRET_NAMES = (
+    r"pass(?:word|wd|phrase)|pwd|secret|token|credentials?|bearer|authorization"
+    r"|(?:api|access|private|secret)key|(?<![a-z])(?:pass|auth|key)"
 )
+_HARMLESS_NAMES = r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|guid|id|integrity|version|public[_ ]key"
+
+_TOKEN = r"[A-Za-z0-9_+/-]"
+_QUOTE = r"[\x22']"
+_BLANKS = r"[\x20\t]{0,16}"
+_ASSIGNED = rf"(?:=>|[=:]){_BLANKS}"
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_LINE = r"(?:Proc-Type|DEK-Info): \S++|(?:Version|Comment): [^\n\\]++|[A-Za-z0-9+/=]{16,}+"
+
+# The forms of a candidate. Where several start at one place, the first is taken.
+_FORMS = {
+    "private key block": (
+        rf"-----BEGIN {_KEY_LABEL}(?:(?:\s|\\n)++(?:{_KEY_LINE}))++(?:[A-Za-z0-9+/=\s\\]{{0,32}}-----END {_KEY_LABEL})?"
+    ),
+    "web token": r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    "password in a URL": r"(?<=:)(?<=://[\w.%-]{0,32}:)[^\s/@]++(?=@)",
+    "parameter of a URL": r"(?<==)[\w.%+/~-]{6,}+(?=&[\w.-]++=)",
+    "quoted password": (
+        rf"(?<={_QUOTE})(?<=(?i:password|passwd|pwd|secret){_QUOTE}?{_BLANKS}:?{_ASSIGNED}{_QUOTE})"
+        rf"[^\s\x22']{{6,}}+(?={_QUOTE})"
+    ),
+    "long token that is no plain word": (
+        rf"(?={_TOKEN}{{16}})(?=A[KS]IA[A-Z0-9]{{16}}|{_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++"
+        r"(?:={1,2}(?![\w\x22']))?(?![=!@#$%^&*]\w)"
+    ),
+    "value of a name, an element or an option": (
+        rf"(?:(?<![\w.,] )(?<={_ASSIGNED}{_QUOTE}?)|(?<=>)(?<=(?i:password|secret|token|key)>)"
+        r"|(?<=--(?:password|secret|token|api-key) ))"
+        r"(?!//|--|(?i:bearer) )[^\s\x22'=:,;<>()\[\]]{6,}+(?![=:]\S)"
+    ),
+}
+# The first look-behind lets the search pass over the inside of words quickly.
+CANDIDATE = rf"(?<!{_TOKEN})(?=\S{{6}})(?:{'|'.join(_FORMS.values())})"
 
 # Words of which names and placeholders are made, longest first where one starts another.
 DICTIONARY = (
@@ -42,19 +68,23 @@ DICTIONARY = (
     "time todo token true type update user util value version view write your"
 ).split()
 
-# Names that announce a credential, and names that announce harmless random-looking values.
-_SECRET_NAMES = r"pass(?:word|wd|phrase)?|pwd|secret|token|credentials?|bearer|authorization|auth|key"
-_HARMLESS_NAMES = r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|guid|id|integrity|version|public[_ ]key"
 # The prefixes with which well-known services start their credentials.
 _SERVICE_PREFIX = (
-    r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|sk-|AIza|eyJ|-----BEGIN)"
+    r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|sk-|AIza|eyJ|-----BEGIN"
+    r"|hf_[A-Za-z]{34,}$|npm_[A-Za-z0-9]{36}$)"
+)
+# How the text before a credential ends: with its name, its scheme of authorization, or the user of a URL.
+_ANNOUNCEMENT = (
+    rf"(?:{_SECRET_NAMES}){_QUOTE}?\s*(?:=>|:=|[=:>])\s*{_QUOTE}?$|--[\w-]*(?:{_SECRET_NAMES}) $"
+    r"|bearer $|authorization\W+(?:basic|token) $|://\S*:$"
 )
-_CONTEXT_CHARACTERS = 40
+_CONTEXT_CHARACTERS = 48
 
 
 def candidate_features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
     """What the forest sees of a candidate, as a struct of numbers. A null path or context counts as empty."""
-    before = F.lower(F.right(F.coalesce(before, F.lit("")), F.lit(_CONTEXT_CHARACTERS)))
+    before = F.right(F.coalesce(before, F.lit("")), F.lit(_CONTEXT_CHARACTERS))
+    before = F.lower(F.regexp_replace(before, "(?<=[a-z])(?=Key|Pass|Auth|Id)", "_"))
     after = F.lower(F.left(F.coalesce(after, F.lit("")), F.lit(_CONTEXT_CHARACTERS)))
     path, length = F.lower(F.coalesce(path, F.lit(""))), F.greatest(F.length(candidate), F.lit(1))
 
@@ -77,7 +107,7 @@ def candidate_features(candidate: Column, before: Column, after: Column, path: C
         "settings_path": path.rlike(r"\.env|config|settings|credentials|secrets|\.(?:ini|ya?ml|properties|pem)$"),
         "sample_path": path.rlike(r"test|example|sample|fixture|docs?/|\.md$"),
         "checksum_path": path.rlike(r"lock|\.sum$|checksum|\.svg$"),
-        "secret_name_before": before.rlike(rf"(?:{_SECRET_NAMES})[\x22']?\s*[=:]\s*[\x22']?$|bearer $|://\S+:$"),
+        "secret_name_before": before.rlike(_ANNOUNCEMENT),
         "secret_word_near": before.rlike(rf"(?<![a-z])(?:{_SECRET_NAMES})(?![a-z])"),
         "harmless_name_before": before.rlike(rf"(?<![a-z])(?:{_HARMLESS_NAMES})[\s=:\x22']+$"),
         "code_after": after.rlike(r"^(?:[(\[]|\.[a-z])"),

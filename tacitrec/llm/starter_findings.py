@@ -23,6 +23,7 @@ _SECRET_NAMES = ("password", "passwd", "DB_PASSWORD", "token", "auth_token", "se
 _HARMLESS_NAMES = ("sha256", "md5", "commit", "checksum", "etag", "id", "request_id", "uuid", "digest", "public_key")
 _OTHER_NAMES = ("name", "title", "path", "mode", "result", "note", "see", "date")
 _ASSIGNMENTS = (("=", ""), (" = ", ""), (": ", ""), (' = "', '"'), ("='", "'"), ('": "', '",'))
+_ANNOUNCEMENTS = ("Authorization: Bearer", "Authorization: Basic", "--password", "--token")
 _PLAIN_PATHS = (None, "crawl", "src/client.py", "app/main.js", "notes.txt", "docs/setup.md", "tests/test_api.py")
 _SETTINGS_PATHS = (".env", "config/production.yaml", "settings.ini")
 _CHECKSUM_PATHS = ("package-lock.json", "go.sum")
@@ -50,6 +51,8 @@ class _Inventor:
             ("ASIA", string.ascii_uppercase, 16, 16),
             ("ghp_", _BASE62, 36, 36),
             ("glpat-", _BASE62, 20, 20),
+            ("hf_", string.ascii_letters, 34, 34),
+            ("npm_", _BASE62, 36, 36),
             ("xoxb-" + self.characters(string.digits, 11, 13) + "-", _BASE62, 24, 32),
             ("sk_live_", _BASE62, 24, 32),
             ("sk-", _BASE62, 32, 48),
@@ -65,7 +68,8 @@ class _Inventor:
 
     def password(self) -> str:
         typed = self.word(4, 8) + self.characters(string.digits, 1, 4) + self.characters("!#$%*", 0, 1)
-        return self.random.choice((typed, self.characters(_BASE62 + "!#$%&*@", 8, 20), self.characters(_HEX, 10, 20)))
+        generated = self.characters(_BASE62 + "!#$%&*@:;,", 8, 20)
+        return self.random.choice((typed, generated, self.characters(_HEX, 10, 20)))
 
     def uuid(self) -> str:
         return "-".join(self.characters(_HEX, length, length) for length in (8, 4, 4, 4, 12))
@@ -84,9 +88,19 @@ class _Inventor:
         groups = [self.characters(string.digits, 2, 4) for _ in range(4)]
         return self.random.choice((self.characters(string.digits, 6, 24), self.random.choice("-./").join(groups)))
 
+    def date(self) -> str:
+        year, month, day = (self.random.randint(*bounds) for bounds in ((1990, 2039), (1, 12), (1, 28)))
+        return self.random.choice("-./").join((str(year), f"{month:02}", f"{day:02}"))
+
     def among_words(self) -> tuple[str, str]:
         return f"{self.prose()} ", f" {self.prose()}"
 
+    def in_url(self) -> tuple[str, str]:
+        return f"{self.prose()} {self.word()}://{self.word(0)}:", f"@{self.word()}.example {self.prose()}"
+
+    def announced(self) -> tuple[str, str]:
+        return f"{self.prose()} {self.random.choice(_ANNOUNCEMENTS)} ", f" {self.prose()}"
+
     def assigned_to(self, names: tuple[str, ...]) -> Callable[[], tuple[str, str]]:
         def surroundings() -> tuple[str, str]:
             opening, closing = self.random.choice(_ASSIGNMENTS)
@@ -98,13 +112,15 @@ class _Inventor:
         secret, harmless, other = map(self.assigned_to, (_SECRET_NAMES, _HARMLESS_NAMES, _OTHER_NAMES))
         kinds = [
             (True, self.service_credential, (self.among_words, self.among_words, secret, harmless, other)),
-            (True, self.random_value, (secret, secret)),
-            (True, self.password, (secret, secret)),
+            (True, self.random_value, (secret, secret, self.announced)),
+            (True, self.password, (secret, secret, self.in_url)),
             (False, self.random_value, (self.among_words, harmless)),
+            (False, self.password, (other,)),
             (False, self.uuid, (self.among_words, harmless)),
             (False, self.identifier, (self.among_words, secret, other)),
-            (False, self.placeholder, (secret, other)),
+            (False, self.placeholder, (secret, other, self.in_url)),
             (False, self.number, (self.among_words, other)),
+            (False, self.date, (secret,)),
             (False, lambda: self.word(6, 30), (self.among_words, other)),
         ]
         for is_secret, value, places in kinds:
