@@ -115,6 +115,24 @@ def candidate_features(candidate: Column, before: Column, after: Column, path: C
     return F.struct([feature.cast("double").alias(name) for name, feature in features.items()])
 
 
+def _near_ends(piece: Column) -> Column:
+    """A piece of text without its middle, which no neighbour's context reaches."""
+    reach = F.lit(_CONTEXT_CHARACTERS)
+    return F.when(F.length(piece) > 2 * reach, F.concat(F.left(piece, reach), F.right(piece, reach))).otherwise(piece)
+
+
+def _surroundings(pieces: Column, number: Column) -> tuple[Column, Column]:
+    """The text before and after candidate ``number``, from ``pieces`` that are gaps and candidates in turn.
+
+    No candidate is empty, so two pieces per character always fill the context. Cutting it from the text by offsets
+    would walk the text from its start for every candidate.
+    """
+    earlier, reach = 2 * number + 1, F.lit(_CONTEXT_CHARACTERS)
+    count = F.least(earlier, 2 * reach)
+    before, after = F.slice(pieces, earlier - count + 1, count), F.slice(pieces, earlier + 2, 2 * reach)
+    return F.substring(F.array_join(before, ""), -reach, reach), F.substring(F.array_join(after, ""), 1, reach)
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """A trained forest, and the vote from which a candidate is a secret.
@@ -165,8 +183,15 @@ class SecretScanner:
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         """Add a text's ``candidates``, their ``scores``, and the ``gaps`` before, between and after them."""
-        gaps = F.col("gaps")
-        features = F.transform("candidates", lambda c, i: candidate_features(c, gaps[i], gaps[i + 1], F.col("path")))
+        gaps, path = F.col("gaps"), F.col("path")
+
+        def described(pieces: Column) -> Column:
+            around = F.transform("candidates", lambda _, number: F.array(*_surroundings(pieces, number)))
+            return F.zip_with("candidates", around, lambda c, sides: candidate_features(c, sides[0], sides[1], path))
+
+        in_turn = F.flatten(F.zip_with(gaps, "candidates", lambda gap, c: F.array(gap, c)))
+        # As a lambda's argument the pieces are built once per text; as a column, Spark would inline them per candidate.
+        features = F.transform(F.array(F.transform(in_turn, _near_ends)), described)[0]
         return (
             rows.withColumn("gaps", F.split("text", CANDIDATE))
             .withColumn(
