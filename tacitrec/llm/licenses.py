@@ -1,8 +1,9 @@
 """The licence of each file: its own notice if it has one, else the licence file of its nearest directory.
 
 Headers, other notices and licence files are matched with templates by the cosine of sparse TF-IDF vectors. The
-vectors are rows of (passage, term, weight), and the dot products a join with the templates' few terms. Inheritance
-joins each directory's ancestors with the directories that hold a licence file.
+vectors are rows of (passage, term, weight), and the dot products a join with the templates' few terms. Where no whole
+passage names a licence, the runs of words around its cues are matched in the same way. Inheritance joins each
+directory's ancestors with the directories that hold a licence file.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:md|r
 _HEADER = r"\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;|%).*+))++"
 _PASSAGE_ENDS = (r"\n[^\p{L}\d\n]*+\n", r"\.\s", "\n")
 _TERM = r"\d++(?:\.\d++)*+|\p{L}[\p{L}\d]*+"
+_IS_NUMBER = "term RLIKE '^[0-9]'"
+# A run of words is up to this many words shorter or longer than a template.
+_RUN_SLACK = 2
 
 
 def scan_licenses(
@@ -41,9 +45,12 @@ def scan_licenses(
     over. Ties go to the first licence by name, then the first path. Repeated rows each get a row, an empty table gives
     an empty result, and other columns are not read.
 
+    A notice is also found inside a longer sentence, if it has the template's numbers and most of its terms. It counts
+    where no whole line, sentence, paragraph, header or licence file names a licence.
+
     Args:
         notices: template texts by licence. Each licence's SPDX tag is added to them.
-        least_similarity: the cosine from which a passage matches.
+        least_similarity: the cosine from which a passage matches, and the share of a template's terms that is "most".
     """
     path = F.regexp_replace(F.regexp_replace(path_column, r"[/\\]+", "/"), r"^(?:\.?/)+", "")
     listed = files.select(
@@ -84,11 +91,11 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     terms = passages.select(*keys, F.explode(F.regexp_extract_all("passage", F.lit(_TERM), 0)).alias("term"))
-    return terms.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS frequency"))
+    return terms.groupBy(*keys, "term").agg(F.expr("count(*) AS uses"), F.expr("1 + ln(count(*)) AS frequency"))
 
 
 def _template_vectors(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> tuple[Lookup, Lookup]:
-    """The ``idf`` of each term, by how few licences use it, and the templates as unit vectors."""
+    """The ``idf`` of each term, by how few licences use it, and the templates as unit vectors with their sizes."""
     rows = [
         {"license": name, "template": number, "passage": text.lower()}
         for name, texts in notices.items()
@@ -101,8 +108,15 @@ def _template_vectors(spark: SparkSession, notices: Mapping[str, Sequence[str]])
     rarity = terms.groupBy("term").agg(F.log(1 + len(notices) / F.size(F.collect_set("license"))).alias("idf"))
     rarity = Lookup.of(rarity, "term-rarity", highest="max(idf)")
     weighted = rarity.onto(terms, "term").withColumn("weight", F.expr("frequency * idf"))
+    in_template = "OVER (PARTITION BY license, template)"
     vectors = weighted.selectExpr(
-        "term", "license", "template", "weight / sqrt(sum(weight * weight) OVER (PARTITION BY license, template)) unit"
+        "term",
+        "license",
+        "template",
+        f"weight / sqrt(sum(weight * weight) {in_template}) AS unit",
+        f"int(sum(uses) {in_template}) AS n_words",
+        f"count(*) {in_template} AS n_terms",
+        f"count_if({_IS_NUMBER}) {in_template} AS n_numbers",
     )
     return rarity, Lookup.of(vectors, "template-vectors")
 
@@ -111,7 +125,62 @@ def _best_matches(listed: DataFrame, notices: Mapping[str, Sequence[str]], least
     """The ``license`` and ``similarity`` of each ``notice``. Equal passages, however many, are scored once."""
     rarity, templates = _template_vectors(listed.sparkSession, notices)
     parts = listed.selectExpr("notice", "explode(passages) AS passage").withColumn("key", F.unhex(F.md5("passage")))
-    passages = parts.select("key", "passage").distinct().repartition("key")
+
+    def by_notice(cosines: DataFrame, among: DataFrame, is_run: bool) -> DataFrame:
+        matched = Lookup.of(cosines.groupBy("key", "license").agg(F.max("similarity").alias("similarity")), "cosines")
+        found = matched.onto(among.select("notice", "key").distinct(), "key")
+        return found.select("notice", "license", "similarity", F.lit(is_run).alias("is_run"))
+
+    def best(matches: DataFrame) -> DataFrame:
+        order = F.struct(F.col("license") == RESERVED, "is_run", -F.col("similarity"), "license", "similarity")
+        chosen = matches.groupBy("notice").agg(F.min(order).alias("best"))
+        return chosen.select("notice", "best.license", "best.similarity", "best.is_run")
+
+    cosines = _cosines(parts.select("key", "passage").distinct(), rarity, templates, least_similarity)
+    whole = Lookup.of(best(by_notice(cosines, parts, False)), "passage-matches")
+    unsettled = whole.onto(parts, "notice", "left").where(F.coalesce("license", F.lit(RESERVED)) == RESERVED)
+    unsettled = stage(unsettled.select("notice", "key", "passage").distinct(), "unsettled-passages").table
+    runs = _runs(unsettled.select("key", "passage").distinct(), templates, least_similarity)
+    cosines = _cosines(runs, rarity, templates, least_similarity).where("has_wording")
+    inside = by_notice(cosines.withColumn("key", F.col("key.key")), unsettled, True)
+    return best(whole.table.unionByName(inside)).drop("is_run")
+
+
+def _has_wording(least_share: float) -> Column:
+    """Aggregate the terms shared with a template: whether they are enough of its terms, and all of its numbers.
+
+    A few words picked from a sentence reach a high cosine by one rare name alone, as in "sold a license to MIT", or
+    without the version that tells a family's members apart.
+    """
+    return F.expr(f"count(*) / max(n_terms) >= {least_share!r}D AND count_if({_IS_NUMBER}) = max(n_numbers)")
+
+
+def _runs(passages: DataFrame, templates: Lookup, least_similarity: float) -> DataFrame:
+    """Every run of words that has a cue and is about as long as a template whose wording its passage holds.
+
+    The runs are passages too. Their ``key`` is a struct that starts with the ``key`` of the whole passage.
+    """
+    worded = passages.select("key", F.regexp_extract_all("passage", F.lit(_TERM), 0).alias("words"))
+    shared = templates.onto(worded.selectExpr("key", "explode(array_distinct(words)) AS term"), "term")
+    held = shared.groupBy("key", "license", "template", "n_words").agg(_has_wording(least_similarity).alias("held"))
+    near = f"explode(sequence(greatest(n_words - {_RUN_SLACK}, 1), n_words + {_RUN_SLACK})) AS width"
+    widths = held.where("held").selectExpr("key", near).distinct()
+    words, width = F.col("words"), F.col("width")
+
+    def run(start: Column, length: Column | int) -> Column:
+        return F.array_join(F.slice(words, start, length), " ")
+
+    # A cue has one word or two.
+    cues = F.filter(F.transform(words, lambda _, place: place + 1), lambda start: _has_cue(run(start, 2)))
+    starts = F.flatten(F.transform(cues, lambda cue: F.sequence(F.greatest(cue - width + 1, F.lit(1)), cue)))
+    runs = F.filter(F.array_distinct(F.transform(F.array_distinct(starts), lambda start: run(start, width))), _has_cue)
+    cut = worded.join(widths, "key").select("key", "width", F.posexplode(runs).alias("place", "passage"))
+    return cut.select(F.struct("key", "width", "place").alias("key"), "passage")
+
+
+def _cosines(passages: DataFrame, rarity: Lookup, templates: Lookup, least_similarity: float) -> DataFrame:
+    """For each passage's ``key`` and each template that it matches: ``similarity`` and ``has_wording``."""
+    passages = passages.repartition("key")
     # A term that no template has is as rare as any; it adds to a passage's length but to no dot product.
     weight = F.col("frequency") * F.coalesce("idf", F.lit(rarity.measures["highest"]))
     terms = rarity.onto(_term_frequencies(passages, "key"), "term", "left").withColumn("weight", weight)
@@ -123,13 +192,10 @@ def _best_matches(listed: DataFrame, notices: Mapping[str, Sequence[str]], least
     in_reach = stage(vectors.where(F.col("known_length") >= F.col("length") * (least_similarity - 1e-9)), "vectors")
     products = templates.onto(in_reach.table.selectExpr("key", "length", "inline(known)"), "term")
     cosines = products.groupBy("key", "license", "template").agg(
-        F.expr("round(sum(weight * unit / length), 9) AS similarity")
+        F.expr("round(sum(weight * unit / length), 9) AS similarity"),
+        _has_wording(least_similarity).alias("has_wording"),
     )
-    matched = Lookup.of(cosines.where(F.col("similarity") >= least_similarity), "cosines")
-    order = F.struct(F.col("license") == RESERVED, -F.col("similarity"), "license", "similarity")
-    by_notice = matched.onto(parts.select("notice", "key").distinct(), "key").groupBy("notice")
-    best = by_notice.agg(F.min(order).alias("best"))
-    return best.select("notice", "best.license", "best.similarity")
+    return cosines.where(F.col("similarity") >= least_similarity)
 
 
 def _inherited(own: DataFrame) -> Lookup:

@@ -69,6 +69,27 @@ def test_members_of_a_family_are_told_apart_by_their_terms_and_versions(spark):
     assert rows_of(found, "doc_id", "license") == [(n, name) for n, (_, name) in enumerate(cases)]
 
 
+def test_a_notice_is_found_inside_a_longer_sentence(spark, any_limits):
+    header = "This source code is licensed under the {} license found in the LICENSE file in the root directory.".format
+    readme = "This project is licensed under the {} License - see the LICENSE.md file for details".format
+    cases = [
+        (commented(header("MIT")), "MIT"),
+        (commented(f"Copyright (c) Example Widgets. All rights reserved. {header('MIT')}"), "MIT"),
+        (readme("MIT"), "MIT"),
+        (readme("Apache 2.0"), "Apache-2.0"),
+        (readme("BSD 3-Clause"), "BSD-3-Clause"),
+        ("Our little widget gets distributed under the terms of the MIT license, so feel welcome", "MIT"),
+        (f"{prose(4, 5_000)} licensed under CC BY-NC-SA 4.0 {prose(5, 5_000)}", "CC-BY-NC-SA-4.0"),
+        ("The company sold a license to MIT for the patent last year", None),
+        ("Our little widget falls under the GNU General Public License, so please read about it", None),
+        (header("BSD-style"), None),
+        (readme("Example Widgets"), None),
+    ]
+    found = scan_licenses(files(spark, [*(("a/x.js", text) for text, _ in cases), ("a/LICENSE", NOTICES["ISC"][0])]))
+    expected = [(name, "own") if name else ("ISC", "inherited") for _, name in cases]
+    assert [row[1:] for row in rows_of(found, "doc_id", "license", "origin")] == [*expected, ("ISC", "own")]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors_and_the_root_covers_all(spark):
     notices, text = {"a": ["free free license text"], "b": ["other license"]}, "free license text text new"
     used = {"license": 2, "spdx": 2, "identifier": 2}
