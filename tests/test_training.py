@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline
 from tacitrec.core.scratch import stage
 from tacitrec.functions.measures import reaches
 from tacitrec.model import schedules
+from tacitrec.model.network import Shape
 from tacitrec.model.optimizer import Adam, Penalties, UpdateRule
 from tacitrec.model.schedules import InBlocks, InOrder
 from tacitrec.model.tensors import Tensor
@@ -229,6 +230,36 @@ def test_a_large_model_follows_dense_adam_without_being_rewritten_at_each_step(s
     assert sum(staged.rows for staged in written) < 6 * 2300
 
 
+def test_small_batches_share_few_jobs_and_still_follow_dense_adam(spark, tight_limits, monkeypatch):
+    spark.conf.set("spark.tacitrec.group_rows", 900)
+    spark.conf.set("spark.tacitrec.broadcast_values", 1 << 16)
+    weights, examples = random_weights(users=900, items=40, shape=Shape()), random_examples(1800, 900, 40)
+    model, rule, purposes = model_of(spark, weights), UpdateRule(Adam(0.001)), []
+
+    def counting_stage(rows, purpose, *arguments, **measures):
+        purposes.append(purpose)
+        return stage(rows, purpose, *arguments, **measures)
+
+    monkeypatch.setattr(schedules, "stage", counting_stage)
+    trainer, reports = run_epoch(InOrder(spark, model.size, rule, batch_size=2), model, examples)
+    expected, losses = brute_force.adam_steps(weights, in_batches(examples, 2), rule.adam)
+    assert_same_weights(matrices(trainer.state()), expected)
+    assert [report.loss.mean for report in reports] == pytest.approx([before for before, *_ in losses])
+    assert purposes.count("moved-weights") == 2
+
+
+@pytest.mark.parametrize("gradient", [0.0, 1e-12, 1e-8, 1e-4, 10.0])
+def test_missed_updates_are_made_up_at_once_for_gradients_of_any_size(gradient, monkeypatch):
+    adam, last_steps = Adam(), np.array([0, 3, 500, 880, 899, 900])
+    start = np.random.default_rng(0).random((3, 6, 2)) * np.array([0, gradient, gradient**2])[:, None, None]
+    lazy, eager = (Tensor(np.arange(6), *start.copy()) for _ in range(2))
+    for step in range(1, 901):
+        eager.update_rows(np.flatnonzero(last_steps < step), adam, 0.0, 0.0, step)
+    monkeypatch.delattr(Tensor, "update_rows")
+    lazy.catch_up(adam, 0.0, last_steps, 900)
+    np.testing.assert_allclose(lazy.vec, eager.vec, rtol=1e-13)
+
+
 @pytest.mark.parametrize("broadcast_values", [0, 200])
 def test_large_batches_step_on_just_the_vectors_that_they_name(spark, tight_limits, broadcast_values):
     spark.conf.set("spark.tacitrec.broadcast_values", broadcast_values)
