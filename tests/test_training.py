@@ -39,6 +39,7 @@ from tests.builders import (
     model_of,
     random_weights,
     rows_of,
+    shuffled_bytes,
     table,
 )
 
@@ -211,6 +212,37 @@ def test_each_weight_becomes_the_mean_of_the_blocks_that_moved_it(spark):
     assert_same_weights(matrices(trainer.state()), expected)
 
 
+@pytest.mark.parametrize("syncs", [1, 2])
+def test_many_blocks_give_the_mean_of_their_own_runs(spark, any_limits, syncs):
+    weights, rule = random_weights(users=40, items=12), UpdateRule(Adam(0.1, beta1=0.0, beta2=0.0, epsilon=0.1))
+    examples = random_examples(240, 60, 10)
+    examples.users[examples.users >= 35] = 17
+    examples.users[examples.users < 3] = 4
+    model = model_of(spark, weights)
+    schedule = InBlocks(spark, model.size, rule, batch_size=5, block_batches=syncs, syncs=syncs)
+    trainer, _ = run_epoch(schedule, model, examples)
+
+    expected, blocks = weights, np.sort(np.argsort(examples.users, kind="stable").reshape(-1, 5 * syncs))
+    for places in np.split(blocks, syncs, axis=1):
+        batches = [examples._make(column[batch] for column in examples) for batch in places]
+        runs = [brute_force.adam_steps(expected, [batch], rule.adam)[0] for batch in batches]
+        copies = {name: len(runs) for name in weights}
+        for column, side in enumerate(("user", "item")):
+            named = sum(np.isin(np.arange(len(weights[side])), batch[column]) for batch in batches)
+            copies[side] = np.maximum(named, 1)[:, None]
+        expected = {name: old + sum(run[name] - old for run in runs) / copies[name] for name, old in expected.items()}
+    assert trainer.state().count() == model.weights().count()
+    assert_same_weights(matrices(trainer.state()), expected)
+
+
+def test_the_catalog_is_not_shuffled_once_per_block(spark):
+    items, blocks = 100, 25 * spark.sparkContext.defaultParallelism
+    model = model_of(spark, random_weights(users=50, items=items, shape=Shape()))
+    schedule = InBlocks(spark, model.size, UpdateRule(), batch_size=200, block_batches=1, syncs=1)
+    shuffled = shuffled_bytes(spark, lambda: run_epoch(schedule, model, random_examples(200 * blocks, 50, items)))
+    assert 0 < shuffled < blocks * items * Shape().width * 3 * 8 / 2
+
+
 def test_a_large_model_follows_dense_adam_without_being_rewritten_at_each_step(spark, tight_limits, monkeypatch):
     spark.conf.set("spark.tacitrec.group_rows", 270)
     monkeypatch.setattr(schedules, "_PARTS", 3)
