@@ -14,10 +14,12 @@ from tacitrec.functions.measures import reaches
 from tacitrec.model import schedules
 from tacitrec.model.network import Shape
 from tacitrec.model.optimizer import Adam, Penalties, UpdateRule
+from tacitrec.model.placement import Placement
 from tacitrec.model.schedules import InBlocks, InOrder
 from tacitrec.model.tensors import Tensor
 from tacitrec.model.trainer import ReplicatedTrainer, ShardedTrainer, start_trainer
 from tacitrec.model.weights import single_weights
+from tacitrec.operators.evaluation import rank_lists, stage_lists
 from tacitrec.operators.ratings import build_ratings, index_and_split
 from tacitrec.plans import training
 from tacitrec.plans.benchmark import FIXED_EPOCHS, run_benchmark
@@ -243,6 +245,23 @@ def test_the_catalog_is_not_shuffled_once_per_block(spark):
     assert 0 < shuffled < blocks * items * Shape().width * 3 * 8 / 2
 
 
+@pytest.mark.parametrize("routed", [["user"], ["user", "item"]])
+def test_stored_lists_rank_alike_and_travel_packed_to_a_large_model(spark, tight_limits, routed):
+    model = model_of(spark, random_weights(users=200, items=150))
+    drawn = np.random.default_rng(0).integers(0, 150, (200, 1000)).tolist()
+    rows = [(user, user, items) for user, items in enumerate(drawn)]
+    lists = table(spark, rows, "list_id bigint, user_ix bigint, item_ixs array<bigint>")
+    spark.conf.set("spark.tacitrec.broadcast_values", 0 if "item" in routed else model.size.values("item"))
+    spark.conf.set("spark.tacitrec.group_rows", 50_000)
+    placement, stored, found = Placement.of(model), stage_lists(lists), []
+    assert list(placement.routed_sides) == routed
+    columns = "list_id", "position", "position_deduped"
+    shuffled = shuffled_bytes(spark, lambda: found.extend(rows_of(rank_lists(stored.table, placement, 200), *columns)))
+    assert len(found) == 200 and found == rows_of(rank_lists(lists, placement, 200), *columns)
+    if routed == ["user"]:
+        assert 0 < shuffled < 1.5 * 200 * 1000
+
+
 def test_a_large_model_follows_dense_adam_without_being_rewritten_at_each_step(spark, tight_limits, monkeypatch):
     spark.conf.set("spark.tacitrec.group_rows", 270)
     monkeypatch.setattr(schedules, "_PARTS", 3)
