@@ -86,9 +86,10 @@ def draw_eval_lists(sampler: NegativeSampler, holdouts: DataFrame, seed: int = 0
 
 
 def _per_slot(pages: DataFrame, positive_count: int, epochs: Sequence[int], negatives: int) -> DataFrame:
-    """Each page once per ``epoch`` and ``slot``."""
+    """Each page once per ``epoch`` and ``slot``. A task takes its users in order, which keeps parcels few and small."""
     return (
         spread(pages, ["user_ix", "page"], epoch_size(positive_count, negatives) * len(epochs))
+        .sortWithinPartitions("user_ix", "page")
         .selectExpr("*", f"explode(array({', '.join(map(str, epochs))})) AS epoch")
         .selectExpr("*", f"explode(sequence(0, {negatives})) AS slot")
     )

@@ -20,7 +20,10 @@ from tacitrec.model.tensors import Tensor
 from tacitrec.model.trainer import ReplicatedTrainer, ShardedTrainer, start_trainer
 from tacitrec.model.weights import single_weights
 from tacitrec.operators.evaluation import rank_lists, stage_lists
+from tacitrec.operators.negatives import negative_sampler
+from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import build_ratings, index_and_split
+from tacitrec.operators.sampling import shuffled_epochs
 from tacitrec.plans import training
 from tacitrec.plans.benchmark import FIXED_EPOCHS, run_benchmark
 from tacitrec.plans.epochs import TrainingSettings
@@ -262,6 +265,13 @@ def test_stored_lists_rank_alike_and_travel_packed_to_a_large_model(spark, tight
         assert 0 < shuffled < 1.5 * 200 * 1000
 
 
+def test_a_task_samples_its_users_in_order_so_that_a_block_needs_few_parcels(spark):
+    positives = spark.range(900).selectExpr("id % 300 AS user_ix", "id % 7 AS item_ix")
+    examples = shuffled_epochs(negative_sampler(PositivePages.build(positives, 300, 20)), [0])
+    found = [tuple(row) for row in examples.selectExpr("spark_partition_id()", "user_ix").collect()]
+    assert len(found) == 4500 and found == sorted(found)
+
+
 def test_a_large_model_follows_dense_adam_without_being_rewritten_at_each_step(spark, tight_limits, monkeypatch):
     spark.conf.set("spark.tacitrec.group_rows", 270)
     monkeypatch.setattr(schedules, "_PARTS", 3)
