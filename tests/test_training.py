@@ -19,13 +19,16 @@ from tacitrec.model.schedules import InBlocks, InOrder
 from tacitrec.model.tensors import Tensor
 from tacitrec.model.trainer import ReplicatedTrainer, ShardedTrainer, start_trainer
 from tacitrec.model.weights import single_weights
+from tacitrec.operators.batching import random_batches
 from tacitrec.operators.evaluation import rank_lists, stage_lists
 from tacitrec.operators.negatives import negative_sampler
 from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import build_ratings, index_and_split
+from tacitrec.operators.records import record_examples
 from tacitrec.operators.sampling import shuffled_epochs
 from tacitrec.plans import training
 from tacitrec.plans.benchmark import FIXED_EPOCHS, run_benchmark
+from tacitrec.plans.dataset import InputMetadata
 from tacitrec.plans.epochs import TrainingSettings
 from tacitrec.plans.progress import Logging
 from tacitrec.plans.run_records import report_on_runs
@@ -272,6 +275,20 @@ def test_a_task_samples_its_users_in_order_so_that_a_block_needs_few_parcels(spa
     assert len(found) == 4500 and found == sorted(found)
 
 
+def test_stored_records_are_trained_on_without_sorting_them_all(spark, folder):
+    model = model_of(spark, random_weights(users=200, items=100))
+    records = random_batches(spark, 200, 100, batch_size=1000, batches=300)
+    records = records.selectExpr("*", "batch_id AS record_id", "0 AS cycle")
+    settings, runs = replace(SETTINGS, batch_size=5000, block_batches=8), []
+    metadata = InputMetadata(model.users, model.items, 1000)
+    shuffled = shuffled_bytes(
+        spark, lambda: runs.append(training.train_on_records(records, None, metadata, folder, settings))
+    )
+    examples = record_examples(records, 1000).count()
+    assert [report["examples"] for report in runs[0].history] == [examples]
+    assert 0 < shuffled < 25 * examples
+
+
 def test_a_large_model_follows_dense_adam_without_being_rewritten_at_each_step(spark, tight_limits, monkeypatch):
     spark.conf.set("spark.tacitrec.group_rows", 270)
     monkeypatch.setattr(schedules, "_PARTS", 3)
