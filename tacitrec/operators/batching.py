@@ -11,15 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacitrec.core.numbering import number_rows
+from tacitrec.core.parcels import in_parcels, packed, unpack
 from tacitrec.core.partitions import explode_range, spread, task_count
 from tacitrec.functions.arithmetic import ceil_div, next_multiple
-from tacitrec.functions.arrow import to_array, to_lists
+from tacitrec.functions.arrow import to_array, to_lists, to_matrix
 from tacitrec.functions.draws import random_below
-from tacitrec.functions.lists import collect_in_order, number_list
+from tacitrec.functions.lists import number_list
 from tacitrec.operators.sampling import EVAL_NEGATIVES, LIST_LENGTH, TRAIN_NEGATIVES, epoch_size
 
 SYNTHETIC_BATCHES = 2000
 
+_PACKED_LISTS = (
+    "batch_id bigint, real_lists int, user_ixs array<bigint>, item_ixs array<bigint>, is_duplicate array<boolean>"
+)
+
+# Every task has slots for every batch, so it gathers this much before it makes parcels of them.
+_GATHERED_BYTES = 1 << 24
+
 
 @dataclass(frozen=True)
 class EpochPlan:
@@ -101,14 +109,17 @@ def pack_examples(slots: DataFrame, batches_per_epoch: int, slot_count: int) ->
     """
     lists = {"user_ixs": "user_ix", "item_ixs": "item_ix", "is_positive": "label", "is_valid": "is_valid"}
 
-    def pack(batch: pa.Table) -> pa.Table:
-        in_order = np.empty(batch.num_rows, np.int64)
-        in_order[to_array(batch["pos"])] = np.arange(batch.num_rows)
-        packed = {name: to_lists(to_array(batch[source])[None, in_order]) for name, source in lists.items()}
-        return pa.table({"record_id": batch["record_id"][:1], **packed})
+    def pack(parcels: pa.Table) -> pa.Table:
+        places = unpack(parcels["pos"])
+        record = {"record_id": parcels["record_id"][:1]}
+        for name, source in lists.items():
+            values = np.empty(len(places), np.int64 if name.endswith("_ixs") else bool)
+            values[places] = unpack(parcels[source])
+            record[name] = to_lists(values[None, :])
+        return pa.table(record)
 
     keyed = slots.selectExpr(f"epoch * {batches_per_epoch}L + batch_id AS record_id", "pos", *lists.values())
-    records = spread(keyed, ["record_id"], slot_count).groupBy("record_id")
+    records = spread(in_parcels(keyed, "record_id", _GATHERED_BYTES), ["record_id"], slot_count).groupBy("record_id")
     return records.applyInArrow(
         pack,
         "record_id bigint, user_ixs array<bigint>, item_ixs array<bigint>, is_positive array<boolean>, "
@@ -148,19 +159,22 @@ def batch_eval_lists(lists: DataFrame, user_count: int, batch_size: int) -> Data
 
 def pack_eval_lists(seated: DataFrame, slot_count: int) -> DataFrame:
     """Turn :func:`batch_eval_lists` into one row per batch, whose first ``real_lists`` lists are not padding."""
-    contents = collect_in_order("seat", "struct(user_ix, item_ixs, is_duplicate)")
-    return (
-        spread(seated.drop("positive_ix", "duplicates", "weight"), ["batch_id"], slot_count)
-        .groupBy("batch_id")
-        .agg(F.expr("int(count_if(NOT is_padding)) AS real_lists"), contents.alias("lists"))
-        .selectExpr(
-            "batch_id",
-            "real_lists",
-            f"flatten(transform(lists.user_ix, user_ix -> array_repeat(user_ix, {LIST_LENGTH}))) AS user_ixs",
-            "flatten(lists.item_ixs) AS item_ixs",
-            "flatten(lists.is_duplicate) AS is_duplicate",
+
+    def pack(lists: pa.Table) -> pa.Table:
+        lists = lists.sort_by("seat")
+        return pa.table(
+            {
+                "batch_id": lists["batch_id"][:1],
+                "real_lists": pa.array([np.count_nonzero(~to_array(lists["is_padding"]))], pa.int32()),
+                "user_ixs": to_lists(np.repeat(to_array(lists["user_ix"]), LIST_LENGTH)[None, :]),
+                "item_ixs": to_lists(unpack(lists["item_ixs"])[None, :]),
+                "is_duplicate": to_lists(to_matrix(lists["is_duplicate"], bool).reshape(1, -1)),
+            }
         )
-    )
+
+    item_ixs = packed("item_ixs").alias("item_ixs")
+    lists = seated.select("batch_id", "seat", "is_padding", "user_ix", item_ixs, "is_duplicate")
+    return spread(lists, ["batch_id"], slot_count).groupBy("batch_id").applyInArrow(pack, _PACKED_LISTS)
 
 
 def unpack_eval_lists(batches: DataFrame) -> DataFrame:

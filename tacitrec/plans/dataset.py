@@ -226,7 +226,8 @@ def _publish(rows: DataFrame, data_folder: str, subfolders: Sequence[str] = (),
     spark = rows.sparkSession
     draft = files.OwnFolder(spark, data_folder, "_draft")
     try:
-        rows.write.partitionBy("folder", *subfolders).option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
+        writer = rows.write.partitionBy("folder", *subfolders).option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(draft.path, compression="zstd")
         for name in files.list_names(spark, draft.path):
             if name.startswith("folder="):
                 final = posixpath.join(data_folder, name.removeprefix("folder="))

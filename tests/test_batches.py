@@ -15,7 +15,7 @@ from tacitrec.operators.ratings import build_ratings
 from tacitrec.operators.sampling import draw_eval_lists, shuffled_epochs
 from tacitrec.plans.dataset import DatasetSettings, write_dataset
 from tacitrec.sources import schemas
-from tests.builders import at, rows_of, table
+from tests.builders import at, rows_of, shuffled_bytes, table
 
 
 def record(record_id, users, cycle=0, shard=0, items=(0, 0, 0)):
@@ -94,6 +94,17 @@ def test_the_positive_is_never_the_duplicate(spark):
     assert rows_of(records.duplicate_slots(lists)) == [(1, 0, 7, 999), (1, 2, 2**62, 1)]
 
 
+def test_examples_reach_their_batches_in_a_few_bytes_each(spark):
+    count, found = 200_000, []
+    columns = "id DIV 50 AS user_ix", "pmod(xxhash64(id), 3000) AS item_ix", "id % 5 = 0 AS label"
+    examples = spark.range(count, numPartitions=2).selectExpr("0 AS epoch", f"id * 7919 % {count} AS position", *columns)
+    sizes = {"examples_per_epoch": count, "batch_size": 50_000, "user_count": 4000, "item_count": 3000}
+    packed = batching.pack_examples(batching.batch_examples(examples, [0], **sizes), 4, count)
+    assert 0 < shuffled_bytes(spark, lambda: found.extend(rows_of(packed))) < 8 * count
+    slots = [slot for _, *lists in found for slot in zip(*lists, strict=True)]
+    assert slots == [(*example, True) for _, _, *example in rows_of(examples)]
+
+
 def test_a_cycle_is_published_before_the_next_is_computed(spark, folder, monkeypatch, tight_limits):
     bought = [(user, (user * step) % 9, at(step)) for user in range(1, 6) for step in range(4)]
     ratings = build_ratings(table(spark, bought, "user_id bigint, item_id bigint, ts timestamp_ntz"))
