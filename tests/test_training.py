@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline
 from tacitrec.core.scratch import stage
 from tacitrec.functions.measures import reaches
 from tacitrec.model import schedules
+from tacitrec.model.gradients import TOTALS, collect_gradients, partial_gradients
 from tacitrec.model.network import Shape
 from tacitrec.model.optimizer import Adam, Penalties, UpdateRule
 from tacitrec.model.placement import Placement
@@ -109,6 +110,18 @@ def test_steps_are_exact_wherever_the_weights_live(spark, tight_limits, broadcas
     assert [*losses, trainer.penalty()] == pytest.approx([reports[0][0], reports[1][0], reports[1][2]])
 
 
+def test_a_gradient_is_collected_as_one_matrix_per_tensor_in_its_own_precision(spark):
+    model = model_of(spark, random_weights(users=50, items=20))
+    columns = "id AS bundle", "id % 50 AS user_ix", "id % 7 * 2 AS item_ix", "id % 3 = 0 AS label"
+    examples = spark.range(200, numPartitions=1).selectExpr(*columns)
+    placement = Placement.of_weights(model.weights(), model.size, "float32")
+    parts, rows = collect_gradients(placement, examples, 200), rows_of(partial_gradients(placement, examples, 200))
+    assert sorted(part.tensor for part in parts) == sorted({tensor for tensor, *_ in rows})
+    assert {part.values.dtype.name for part in parts if part.tensor != TOTALS} == {"float32"}
+    found = [(name, *row) for name, row_nos, values in parts for row in zip(row_nos, values.tolist(), strict=True)]
+    assert sorted(found) == rows
+
+
 def test_a_whole_run_is_the_same_under_the_plans_for_huge_data(ratings, uninterrupted, folder, tight_limits):
     trained = training.train_on_ratings(ratings, folder, replace(SETTINGS, epochs_between_evals=2))
     assert_same_weights(matrices(trained.model().weights()), uninterrupted[1])
