@@ -13,7 +13,7 @@ from tacitrec.core.scratch import stage
 from tacitrec.functions.measures import reaches
 from tacitrec.model import schedules
 from tacitrec.model.gradients import TOTALS, collect_gradients, partial_gradients
-from tacitrec.model.network import Shape
+from tacitrec.model.network import Network, Shape
 from tacitrec.model.optimizer import Adam, Penalties, UpdateRule
 from tacitrec.model.placement import Placement
 from tacitrec.model.schedules import InBlocks, InOrder
@@ -122,6 +122,25 @@ def test_a_gradient_is_collected_as_one_matrix_per_tensor_in_its_own_precision(s
     assert sorted(found) == rows
 
 
+def test_a_wide_model_scores_lists_exactly_without_multiplying_idle_units():
+    weights, products = random_weights(users=3, items=200, shape=FIXED_EPOCHS.shape), []
+    weights["bias_1"][0, ::2] = -1e6
+
+    class CountingKernel(np.ndarray):
+        def __array_ufunc__(self, function, method, *operands, **options):
+            result = getattr(function, method)(*map(np.asarray, operands), **options)
+            if function is np.matmul:
+                products.append(result.size * len(operands[1]))
+            return result
+
+    network = Network.from_tensors(weights | {"kernel_2": weights["kernel_2"].view(CountingKernel)})
+    lists = np.random.default_rng(0).integers(0, 200, (3, 1000))
+    logits = network.list_logits(*(network.project(side, weights[side]) for side in ("user", "item")), lists)
+    expected = Network.from_tensors(weights).logits(weights["user"].repeat(1000, axis=0), weights["item"][lists.ravel()])
+    np.testing.assert_allclose(logits.ravel(), expected, rtol=1e-12, atol=1e-9)
+    assert 0 < sum(products) <= 3 * 200 * weights["kernel_2"].size / 2
+
+
 def test_a_whole_run_is_the_same_under_the_plans_for_huge_data(ratings, uninterrupted, folder, tight_limits):
     trained = training.train_on_ratings(ratings, folder, replace(SETTINGS, epochs_between_evals=2))
     assert_same_weights(matrices(trained.model().weights()), uninterrupted[1])
