@@ -97,7 +97,8 @@ def test_the_positive_is_never_the_duplicate(spark):
 def test_examples_reach_their_batches_in_a_few_bytes_each(spark):
     count, found = 200_000, []
     columns = "id DIV 50 AS user_ix", "pmod(xxhash64(id), 3000) AS item_ix", "id % 5 = 0 AS label"
-    examples = spark.range(count, numPartitions=2).selectExpr("0 AS epoch", f"id * 7919 % {count} AS position", *columns)
+    position = f"id * 7919 % {count} AS position"
+    examples = spark.range(count, numPartitions=2).selectExpr("0 AS epoch", position, *columns)
     sizes = {"examples_per_epoch": count, "batch_size": 50_000, "user_count": 4000, "item_count": 3000}
     packed = batching.pack_examples(batching.batch_examples(examples, [0], **sizes), 4, count)
     assert 0 < shuffled_bytes(spark, lambda: found.extend(rows_of(packed))) < 8 * count

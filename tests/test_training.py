@@ -136,7 +136,8 @@ def test_a_wide_model_scores_lists_exactly_without_multiplying_idle_units():
     network = Network.from_tensors(weights | {"kernel_2": weights["kernel_2"].view(CountingKernel)})
     lists = np.random.default_rng(0).integers(0, 200, (3, 1000))
     logits = network.list_logits(*(network.project(side, weights[side]) for side in ("user", "item")), lists)
-    expected = Network.from_tensors(weights).logits(weights["user"].repeat(1000, axis=0), weights["item"][lists.ravel()])
+    pairs = weights["user"].repeat(1000, axis=0), weights["item"][lists.ravel()]
+    expected = Network.from_tensors(weights).logits(*pairs)
     np.testing.assert_allclose(logits.ravel(), expected, rtol=1e-12, atol=1e-9)
     assert 0 < sum(products) <= 3 * 200 * weights["kernel_2"].size / 2
 
