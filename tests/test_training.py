@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 
+from tacitrec.core.partitions import spread
 from tacitrec.core.scratch import stage
 from tacitrec.functions.measures import reaches
 from tacitrec.model import schedules
@@ -21,7 +22,7 @@ from tacitrec.model.tensors import Tensor
 from tacitrec.model.trainer import ReplicatedTrainer, ShardedTrainer, start_trainer
 from tacitrec.model.weights import single_weights
 from tacitrec.operators.batching import random_batches
-from tacitrec.operators.evaluation import rank_lists, stage_lists
+from tacitrec.operators.evaluation import rank_lists, ranking_measures, stage_lists
 from tacitrec.operators.negatives import negative_sampler
 from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import build_ratings, index_and_split
@@ -301,6 +302,30 @@ def test_stored_lists_rank_alike_and_travel_packed_to_a_large_model(spark, tight
         assert 0 < shuffled < 1.5 * 200 * 1000
 
 
+def test_a_run_with_many_users_evaluates_without_shuffling_its_lists(spark, tight_limits, folder):
+    users, items, count = 200, 150, 3000
+    model = model_of(spark, random_weights(users=users, items=items))
+    spark.conf.set("spark.tacitrec.broadcast_values", model.size.values("item"))
+    spark.conf.set("spark.tacitrec.group_rows", 1 << 20)
+    drawn = f"transform(sequence(1, 1000), slot -> pmod(xxhash64(id, slot), {items})) AS item_ixs"
+    lists = spark.range(count).selectExpr("id AS list_id", f"IF(id % 3 = 0, 7, id % {users + 11}) AS user_ix", drawn)
+    records = random_batches(spark, users, items, batch_size=100, batches=2)
+    records = records.selectExpr("*", "batch_id AS record_id", "int(batch_id) AS cycle")
+    metadata, runs, tables = InputMetadata(model.users, model.items, 100), [], spark.catalog.listTables()
+    shuffled = shuffled_bytes(
+        spark, lambda: runs.append(training.train_on_records(records, lists, metadata, folder, SETTINGS))
+    )
+    # The lists are spread over tasks once, unpacked; both evaluations together must cost less than packed lists.
+    spread_once = shuffled_bytes(spark, lambda: spread(lists, ["list_id"], users * 1000).toArrow())
+    assert len(runs[0].history) == 2 and 0 < shuffled - spread_once < count * 1000 / 2
+    assert spark.catalog.listTables() == tables
+
+    spark.conf.set("spark.tacitrec.broadcast_values", 1 << 24)
+    measures = ranking_measures(rank_lists(lists, Placement.of(runs[0].model()))).where("NOT drop_duplicates").first()
+    found = [runs[0].history[-1][name] for name in ("hr", "ndcg", "eval_loss")]
+    assert found == pytest.approx([measures["hr"], measures["ndcg"], measures["loss"]], rel=1e-12)
+
+
 def test_a_task_samples_its_users_in_order_so_that_a_block_needs_few_parcels(spark):
     positives = spark.range(900).selectExpr("id % 300 AS user_ix", "id % 7 AS item_ix")
     examples = shuffled_epochs(negative_sampler(PositivePages.build(positives, 300, 20)), [0])
