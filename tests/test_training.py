@@ -28,12 +28,12 @@ from tacitrec.operators.positives import PositivePages
 from tacitrec.operators.ratings import build_ratings, index_and_split
 from tacitrec.operators.records import record_examples
 from tacitrec.operators.sampling import shuffled_epochs
-from tacitrec.plans import training
+from tacitrec.plans import epochs, training
 from tacitrec.plans.benchmark import FIXED_EPOCHS, run_benchmark
 from tacitrec.plans.dataset import InputMetadata
 from tacitrec.plans.epochs import TrainingSettings
 from tacitrec.plans.progress import Logging
-from tacitrec.plans.run_records import report_on_runs
+from tacitrec.plans.run_records import report_on_runs, write_compliance_log
 from tacitrec.sources import run_log
 from tacitrec.sources.model_store import ModelStore
 from tacitrec.sources.versions import Version
@@ -326,6 +326,26 @@ def test_a_run_with_many_users_evaluates_without_shuffling_its_lists(spark, tigh
     assert found == pytest.approx([measures["hr"], measures["ndcg"], measures["loss"]], rel=1e-12)
 
 
+def test_the_evaluations_in_a_compliance_log_move_vectors_and_no_lists(spark, tight_limits, folder, monkeypatch):
+    users, items, shuffled, evaluate = 600, 150, [], epochs._evaluate
+    spark.conf.set("spark.tacitrec.broadcast_values", items * SMALL_SHAPE.width)
+    spark.conf.set("spark.tacitrec.group_rows", 1 << 20)
+    item = f"pmod(id DIV 3 + id % 3 * 7, {items}) AS item_id"
+    bought = spark.range(3 * users).selectExpr("id DIV 3 AS user_id", item, "timestamp_seconds(id) AS ts")
+
+    def measured_evaluation(*arguments):
+        measures = {}
+        shuffled.append(shuffled_bytes(spark, lambda: measures.update(evaluate(*arguments))))
+        return measures
+
+    monkeypatch.setattr(epochs, "_evaluate", measured_evaluation)
+    trained = training.train_on_ratings(build_ratings(bought), folder, SETTINGS)
+    assert len(shuffled) == 2 and 0 < max(shuffled) < users * 1000 / 2
+    marks = write_compliance_log(spark, folder, trained.run_id).where("tag = 'eval_accuracy'")
+    logged = [json.loads(value)["value"] for _, value in rows_of(marks, "occurrence", "value")]
+    assert logged == [report["hr"] for report in trained.history]
+
+
 def test_a_task_samples_its_users_in_order_so_that_a_block_needs_few_parcels(spark):
     positives = spark.range(900).selectExpr("id % 300 AS user_ix", "id % 7 AS item_ix")
     examples = shuffled_epochs(negative_sampler(PositivePages.build(positives, 300, 20)), [0])
